@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 LATE_AFTER_MICROS = 3_600_000_000
 
 
-def parameter(key: str) -> Column:
-    """The typed slots of the first `event_params` entry with this key, or null.
+def _slot(key: str, slot: str) -> Column:
+    """One typed slot of the first `event_params` entry with this key, or null.
 
-    Unlike a lambda over the list, array_position stays in generated code and lets Spark read only the
-    slots that are used.
+    Unlike a lambda over the list, this stays in generated code and reads only the slots that are used.
     """
-    return F.get("event_params", (F.array_position("event_params.key", key) - 1).cast("int"))["value"]
+    return F.expr(f"get(event_params.value.{slot}, int(array_position(event_params.key, '{key}')) - 1)")
 
 
 def int_parameter(key: str) -> Column:
-    """The integer slot of a parameter."""
-    return parameter(key)["int_value"]
+    """A parameter that is sent as an integer."""
+    return _slot(key, "int_value")
 
 
 def string_parameter(key: str) -> Column:
-    """The string slot of a parameter."""
-    return parameter(key)["string_value"]
+    """A parameter that is sent as a string."""
+    return _slot(key, "string_value")
 
 
 def parameter_as_text(key: str) -> Column:
     """A parameter that trackers send either as a string or as an integer."""
-    slots = parameter(key)
-    return F.coalesce(slots["string_value"], slots["int_value"].cast("string"))
+    return F.coalesce(string_parameter(key), int_parameter(key).cast("string"))
 
 
 def is_event(name: str) -> Column:

@@ -20,13 +20,16 @@ from weekglass.functions.once import bind
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Atomic and possessive groups keep matching linear and off the stack. The character classes inside them
+# stay greedy, which Java runs as a tight loop.
+_REST_OF_STRING = r'(?>[^"\\]*(?:\\.[^"\\]*)*+")'
 _STRING = f'"{_REST_OF_STRING}'
-_KEY = rf"{_STRING}\s*+:"
-_NUMBER = r"-?\d[\d.eE+-]*+"
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_KEY})*+)'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)'
-_UP_TO_QUOTED_NUMBER = rf'\G((?:[^"]++|{_KEY}|"~{_REST_OF_STRING})*+)'
+_KEY = rf"{_STRING}\s*:"
+_NUMBER = r"-?\d[\d.eE+-]*"
+_PUNCTUATION_OR_KEYWORD = r"[ \t\r\n{}\[\]:,truefalsn]+"
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]+|{_KEY})*+)'
+_UP_TO_NUMBER = rf"\G((?:{_PUNCTUATION_OR_KEYWORD}|{_STRING})*+)"
+_UP_TO_QUOTED_NUMBER = rf'\G((?:[^"]+|{_KEY}|"~{_REST_OF_STRING})*+)'
 
 
 def is_one_object(text: Column | str) -> Column:

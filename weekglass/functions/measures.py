@@ -24,10 +24,9 @@ def percent_change(current: Column, previous: Column) -> Column:
     return percent_of(current - previous, previous)
 
 
-def stamped(moment: Column, value: Column) -> Column:
-    """Pair a value with its time, or give null for a null value.
+def earliest(value: str, moment: str) -> Column:
+    """Aggregate: (at, value) of the non-null value with the lowest moment; ties go to the lowest value.
 
-    The minimum of such pairs is the earliest non-null value, with ties going to the lowest value. It
-    can be taken in any order and in any number of steps, which is what makes late data mergeable.
+    The earliest of several such pairs is their minimum, which is what makes late data mergeable.
     """
-    return F.when(F.isnotnull(value), F.named_struct(F.lit("at"), moment, F.lit("value"), value))
+    return F.expr(f"min(struct({moment} AS at, {value} AS value)) FILTER (WHERE {value} IS NOT NULL)")

@@ -11,6 +11,7 @@ from weekglass.sources.inputs import between_days
 from weekglass.sources.schemas import WEB_EVENTS
 from weekglass.sources.scratch import written
 from weekglass.sources.shards import LOADED, parse_lines
+from weekglass.sources.spread import spread
 from weekglass.sources.store import Table
 
 # With this name, the target of a load can be the data folder of every other job.
@@ -55,7 +56,7 @@ class ShardLoader:
     def load(self, lines: DataFrame) -> None:
         """Load all lines of some shards. They are parsed once for both tables."""
         is_loaded = F.col("outcome") == LOADED
-        parsed = parse_lines(lines).select(
+        parsed = parse_lines(spread(lines)).select(
             "line_id",
             "shard",
             folder_name("shard").alias("shard_folder"),

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs.history import History
 from weekglass.jobs.warehouse import Warehouse
-from weekglass.operators.anomalies import STANDARD_RULES, Rules
+from weekglass.operators import marts, sessions
+from weekglass.operators.anomalies import STANDARD_RULES, Rules, detect
 from weekglass.operators.kpis import as_only_property
 from weekglass.operators.payload import ShopTables, build_payloads
+from weekglass.operators.quality import field_completeness
 from weekglass.operators.weeks import calendar_of_segments, focus_on
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events, read_input
-from weekglass.sources.scratch import checkpointed
+from weekglass.sources.scratch import checkpointed, checkpointed_together, written
 
 log = logging.getLogger(__name__)
 
@@ -89,3 +91,22 @@ class WeeklyAnalysis:
         signals = self.history.signals.read_partitions(weeks)
         self.history.payloads.upsert_partitions(build_payloads(tables, calendar, signals, self.source, datetime.now(UTC)))
         self.history.store_runs(weeks, mode)
+
+
+def write_payloads(spark: SparkSession, source: str, target: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Write only the payloads of all reported weeks, straight from the export, and read them back."""
+    events = read_events(spark, source)
+    visits, orders, product_days = side_by_side(
+        spark,
+        lambda: written(sessions.build_sessions(events), "sessions"),
+        lambda: written(sessions.build_orders(events), "orders"),
+        lambda: written(marts.build_product_days(events), "product-days"),
+    )
+    weekly, completeness = checkpointed_together(
+        spark, lambda: marts.build_weekly_segments(visits), lambda: field_completeness(visits, product_days)
+    )
+    tables = ShopTables(weekly, orders, product_days, completeness, read_input(spark, source, "retail_calendar"))
+    calendar, signals = checkpointed(calendar_of_segments(weekly)), detect(as_only_property(weekly), rules)
+    payloads = History(spark, target).payloads
+    payloads.upsert_partitions(build_payloads(tables, calendar, signals, source, datetime.now(UTC)))
+    return payloads.read()

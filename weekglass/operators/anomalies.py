@@ -13,9 +13,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekglass.functions.measures import cents, percent_change
+from weekglass.functions.measures import percent_change
+from weekglass.functions.once import with_computed
 from weekglass.functions.text import NOT_SET, WITHHELD, contains_any, look_up, place_in
-from weekglass.operators.kpis import PROPERTY_WEEK, RATES, complete_totals, reported_weeks, values_of, with_rates
+from weekglass.operators.kpis import (
+    PROPERTY_WEEK,
+    RATES,
+    complete_totals,
+    property_weeks,
+    reported_weeks,
+    values_of,
+    with_rates,
+)
 from weekglass.operators.marts import SEGMENT, TOTAL
 
 
@@ -104,43 +113,41 @@ def measure_changes(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     Each has its change, the whole business's change, the segment's share and its baseline scores.
     """
     lags = range(1, rules.baseline_weeks + 1)
-    catalogue = [F.lit([getattr(check, field) for check in rules.checks]) for field in ("metric", "label", "share_of")]
-    lists = {
-        "current_value": "this.values",
-        "enough_volume": "this.enough",
-        "enough_previous_volume": "last.enough",
-        "total_value": "this.totals",
-        "previous_total_value": "last.totals",
-        **{f"value_{lag}": f"values_{lag}" for lag in lags},
+    catalogue = {
+        "metrics": F.lit([check.metric for check in rules.checks]),
+        "labels": F.lit([check.label for check in rules.checks]),
+        "by_revenue": F.lit([check.share_of == "revenue" for check in rules.checks]),
     }
     per_metric = (
         _segment_histories(weekly, rules)
-        .select("*", F.posexplode(F.arrays_zip(*catalogue)).alias("metric_order", "check"))
+        .selectExpr("*", "posexplode(values) AS (metric_order, current_value)")
+        .withColumns(catalogue)
         .selectExpr(
             *PROPERTY_WEEK,
             *SEGMENT,
             "metric_order",
-            "check['0'] AS metric",
-            "check['1'] AS metric_label",
-            "if(check['2'] = 'revenue', revenue_share_pct, sessions_share_pct) AS segment_share_pct",
-            "segment_revenue_current",
-            "segment_revenue_delta",
+            "metrics[metric_order] AS metric",
+            "labels[metric_order] AS metric_label",
+            "current_value",
+            *(f"values_{lag}[metric_order] AS value_{lag}" for lag in lags),
+            "total_changes[metric_order] AS total_change_pct",
+            "this.enough[metric_order] AND last.enough[metric_order] AS enough_volume",
+            "if(by_revenue[metric_order], revenue_share_pct, sessions_share_pct) AS segment_share_pct",
+            "greatest(revenue_share_pct, sessions_share_pct) AS larger_share_pct",
+            "round(this.revenue, 2) AS segment_revenue_current",
+            "round(this.revenue - last.revenue, 2) AS segment_revenue_delta",
             "sessions_change_pct",
-            *(f"{source}[metric_order] AS {name}" for name, source in lists.items()),
         )
     )
     baseline = [f"value_{lag}" for lag in reversed(lags)]
     current, previous = F.col("current_value"), F.col("value_1")
     change = percent_change(current, previous)
-    total_change = percent_change(F.col("total_value"), F.col("previous_total_value"))
     measured = per_metric.withColumns(
         {
             "previous_value": previous,
             "change_abs": current - previous,
             "change_pct": change,
-            "total_change_pct": total_change,
-            "gap_vs_total_pts": F.when(~_is_total(), change - total_change),
-            "enough_volume": F.expr("enough_volume AND enough_previous_volume"),
+            "gap_vs_total_pts": F.when(~_is_total(), change - F.col("total_change_pct")),
             "baseline_n": F.expr(_count(baseline)),
             "baseline_mean": F.expr(_mean(baseline)),
             "older_mean": F.expr(_mean(baseline[:-1])),
@@ -151,53 +158,49 @@ def measure_changes(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
             "z_score": _score("current_value", "baseline_mean", baseline),
             "z_prev": _score("previous_value", "older_mean", baseline[:-1]),
         }
-    ).drop(*baseline, "older_mean", "total_value", "previous_total_value", "enough_previous_volume")
+    ).drop(*baseline, "older_mean")
 
 
 def _segment_histories(weekly: DataFrame, rules: Rules) -> DataFrame:
-    """Each segment's week (`this`) beside its previous week (`last`) and the values of its baseline weeks."""
+    """Each segment's `values` beside those of its baseline weeks, and its size in `this` and the `last` week."""
     values = values_of(["revenue" if check.metric == DIVERGENCE else check.metric for check in rules.checks])
-    enough = F.array(*(F.expr(f"{check.volume} >= {check.min_volume}") for check in rules.checks))
     totals = complete_totals(weekly).select(
         *PROPERTY_WEEK,
         "week_index",
-        values.alias("totals"),
+        F.zip_with(values, F.lag(values).over(property_weeks()), percent_change).alias("total_changes"),
         F.expr("greatest(revenue, 1) AS total_revenue"),
         F.expr("greatest(sessions, 1) AS total_sessions"),
     )
-    week = F.struct(
-        values.alias("values"),
-        enough.alias("enough"),
-        "totals",
-        "revenue",
-        "sessions",
-        F.expr("revenue / total_revenue * 100 AS revenue_share"),
-        F.expr("sessions / total_sessions * 100 AS sessions_share"),
+    enough = ", ".join(f"{check.volume} >= {check.min_volume}" for check in rules.checks)
+    size = F.expr(
+        f"""struct(
+            array({enough}) AS enough, revenue, sessions,
+            revenue / total_revenue * 100 AS revenue_share, sessions / total_sessions * 100 AS sessions_share
+        ) AS this"""
+    )
+    rows = (
+        with_rates(weekly)
+        .join(totals, PROPERTY_WEEK)
+        .select(*PROPERTY_WEEK, *SEGMENT, "week_index", "total_changes", values.alias("values"), size)
     )
-    rows = with_rates(weekly).join(totals, PROPERTY_WEEK).select(*PROPERTY_WEEK, *SEGMENT, "week_index", week.alias("this"))
 
     # A segment may skip weeks, so an earlier row only counts if its week is recent enough.
     in_order = Window.partitionBy("property_id", *SEGMENT).orderBy("week_index")
-    oldest = F.col("week_index") - rules.baseline_weeks
-    earlier = {
-        f"values_{lag}": F.when(F.lag("week_index", lag).over(in_order) >= oldest, F.lag("this", lag).over(in_order)["values"])
-        for lag in range(1, rules.baseline_weeks + 1)
-    }
+
+    def looking_back(column: str, lag: int, at_most_weeks: int) -> Column:
+        weeks_back = F.col("week_index") - F.lag("week_index", lag).over(in_order)
+        return F.when(weeks_back <= at_most_weeks, F.lag(column, lag).over(in_order))
+
+    span = rules.baseline_weeks
+    earlier = {f"values_{lag}": looking_back("values", lag, span) for lag in range(1, span + 1)}
     shares = {
         f"{name}_pct": F.when(_is_total(), 100.0).otherwise(F.greatest(f"this.{name}", f"last.{name}"))
         for name in ("revenue_share", "sessions_share")
     }
     return (
-        rows.withColumns({"last": F.lag("this").over(in_order), "last_index": F.lag("week_index").over(in_order), **earlier})
-        .where("last_index = week_index - 1")
-        .withColumns(
-            {
-                **shares,
-                "segment_revenue_current": cents("this.revenue"),
-                "segment_revenue_delta": cents(F.expr("this.revenue - last.revenue")),
-                "sessions_change_pct": percent_change(F.col("this.sessions"), F.col("last.sessions")),
-            }
-        )
+        rows.withColumns({"last": looking_back("this", 1, 1), **earlier})
+        .where("last IS NOT NULL")
+        .withColumns({**shares, "sessions_change_pct": percent_change(F.col("this.sessions"), F.col("last.sessions"))})
     )
 
 
@@ -232,6 +235,8 @@ def keep_candidates(changes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
         ~name.isin(*UNNAMED_SEGMENTS)
         & ~contains_any(name, WITHHELD)
         & F.col("enough_volume")
+        # Implied by the next test, but Spark can apply this one before a segment is unfolded into metrics.
+        & (F.col("larger_share_pct") >= rules.min_share)
         & (F.col("segment_share_pct") >= rules.min_share)
         & F.isnotnull("change_pct")
         & (is_divergence() | gap.isNull() | (F.abs(gap) >= rules.min_gap_to_total))
@@ -258,7 +263,9 @@ def grade(candidates: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     def reaches(min_change: float, min_score: float) -> Column:
         return (size >= min_change) & (score.isNull() | (F.abs(score) >= min_score))
 
-    ruled = candidates.where(F.when(divergence, diverges).otherwise(size >= rules.watch_change)).withColumn(
+    # The generator also splits the stage's generated method, which in one piece is too long for the JIT.
+    ruled = with_computed(
+        candidates.where(F.when(divergence, diverges).otherwise(size >= rules.watch_change)),
         "rule",
         F.when(divergence, "divergence")
         .when(reverts, "reverting_to_baseline")
@@ -302,7 +309,7 @@ def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         .where(F.col("segment_rank") <= allowance)
         .withColumns({"signal_rank": rank_within(), "direction_rank": rank_within("direction")})
         .withColumn("in_payload", F.col("direction_rank") <= look_up("direction", SIGNALS_LISTED))
-        .drop("segment_rank", "metric_order", "enough_volume")
+        .drop("segment_rank", "metric_order", "enough_volume", "larger_share_pct")
     )
 
 

@@ -4,7 +4,7 @@ A *turn* is one question, with the model's raw plan_text and its raw answer_text
 never sees a table; it may only quote numbers that its lookups returned.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from weekglass.operators.lookups import TOOLS, asks_for, resolve_weeks
 from weekglass.operators.ranking import list_in_order
 from weekglass.operators.replies import with_objects
 from weekglass.operators.validation import count_claims, invalid_numbers, passages
+from weekglass.sources.scratch import checkpointed_together
 
 MAX_CALLS = 3
 MAX_ANSWERS = 2
@@ -85,8 +86,12 @@ def run_calls(calls: DataFrame, payloads: DataFrame) -> DataFrame:
     """
     lookup = F.struct("tool", "site_id", "payload_id", F.col("week_start").cast("string").alias("week_text"), *FILTERS)
     calls = calls.withColumn("request_id", lookup)
-    requests = calls.select("request_id").distinct().select("request_id", "request_id.*")
-    rows = (_as_json(tool.answer(requests.where(asks_for(name)), payloads)) for name, tool in TOOLS.items())
+
+    def answer(tool: str) -> DataFrame:
+        requests = calls.where(asks_for(tool)).select("request_id").distinct().select("request_id", "request_id.*")
+        return _as_json(TOOLS[tool].answer(requests, payloads))
+
+    rows = checkpointed_together(calls.sparkSession, *(partial(answer, tool) for tool in TOOLS))
     results = (
         reduce(DataFrame.unionByName, rows)
         .groupBy("request_id")

@@ -24,6 +24,7 @@ from weekglass.operators.validation import (
     with_allowed_numbers,
 )
 from weekglass.sources.archive import readable, with_sections
+from weekglass.sources.spread import spread
 
 RUN = ("payload_id", "model", "run_no")
 MAX_ATTEMPTS = 3
@@ -51,7 +52,7 @@ def resolve_runs(replies: DataFrame, archive: DataFrame) -> DataFrame:
 
     Runs are gathered before they meet their payload, so nothing is grouped by the payload alone.
     """
-    drafts = draft_briefs(top(replies.distinct(), RUN, ["attempt", "reply_id"], MAX_ATTEMPTS))
+    drafts = draft_briefs(spread(top(replies.distinct(), RUN, ["attempt", "reply_id"], MAX_ATTEMPTS)))
     draft = F.struct("reply_id", "json_status", "bad_fields", "brief", "passages", *COSTS)
     gathered = drafts.groupBy(*RUN).agg(list_in_order(draft, "position").alias("drafts"))
     runs = join_hot_keys(gathered, _payload_facts(archive), "payload_id", "left")
@@ -65,10 +66,10 @@ def resolve_runs(replies: DataFrame, archive: DataFrame) -> DataFrame:
     settled = judged.withColumn("winner", F.expr(f"int(nullifzero(array_position(verdicts.outcome, '{PASSED}')))"))
     settled = settled.withColumns({"status": status, "attempts": F.coalesce("winner", F.array_size("drafts"))})
     fell_back = F.col("status") == "fallback"
-    chosen = F.element_at("drafts", F.col("winner"))
+    chosen = F.get("drafts", F.col("winner") - 1)
     brief = F.when(fell_back, F.col("fallback")).otherwise(chosen["brief"])
     checked = F.when(fell_back, count_claims(passages(texts_of("fallback")))).otherwise(
-        F.element_at("verdicts.numbers_checked", F.col("winner"))
+        F.get("verdicts.numbers_checked", F.col("winner") - 1)
     )
     log = F.expr("arrays_zip(drafts.reply_id, verdicts.outcome, drafts.bad_fields, verdicts.invalid)").cast(ATTEMPT_LOG)
     return settled.select(

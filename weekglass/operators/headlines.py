@@ -10,6 +10,7 @@ from weekglass.operators.anomalies import SEVERITIES
 from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.marts import TOTAL
 from weekglass.sources.archive import latest_weeks, with_sections
+from weekglass.sources.spread import spread
 
 # The wording of headlines.
 RISK_TAGS = {"critical": "CRITICAL RISK", "warning": "WARNING", "watch": "WATCH"}
@@ -61,7 +62,7 @@ def run_figures(payloads: DataFrame) -> DataFrame:
 
 def scan_archive(archive: DataFrame) -> DataFrame:
     """One typed row per document. An unreadable document keeps its row, with nulls for all figures."""
-    judged = with_computed(archive, "readable", is_one_object("payload_json"))
+    judged = with_computed(spread(archive), "readable", is_one_object("payload_json"))
     salvage_nothing = judged.withColumn("payload_json", F.when(F.col("readable"), F.col("payload_json")))
     return run_figures(with_sections(salvage_nothing, "calendar_events", "kpis", "funnel", "anomalies")).select(
         "payload_id",

@@ -6,7 +6,7 @@ weeks. Windows here run over one property's total rows, so they hold one row per
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import run_id
@@ -67,13 +67,18 @@ def values_of(metrics: Sequence[str]) -> Column:
     return F.array(*metrics).cast("array<double>")
 
 
+def property_weeks() -> WindowSpec:
+    """The window over one property's total rows in date order."""
+    return Window.partitionBy("property_id").orderBy("week_start")
+
+
 def complete_totals(weekly: DataFrame) -> DataFrame:
     """The total rows of complete weeks, with rates, week_index from 0 and previous_week_start."""
     totals = weekly.where((F.col("dimension") == TOTAL) & (F.col("days_in_data") >= DAYS_IN_WEEK))
     return with_rates(totals).withColumns(
         {
-            "week_index": F.row_number().over(_property_weeks()) - 1,
-            "previous_week_start": F.lag("week_start").over(_property_weeks()),
+            "week_index": F.row_number().over(property_weeks()) - 1,
+            "previous_week_start": F.lag("week_start").over(property_weeks()),
         }
     )
 
@@ -101,7 +106,7 @@ def compare_values(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str])
 def compare_kpis(weekly: DataFrame, metrics: Sequence[str] = HEADLINE_KPIS) -> DataFrame:
     """The whole business in each reported week against its previous week, one row per metric."""
     values = values_of(metrics)
-    pairs = complete_totals(weekly).withColumns({"current": values, "previous": F.lag(values).over(_property_weeks())})
+    pairs = complete_totals(weekly).withColumns({"current": values, "previous": F.lag(values).over(property_weeks())})
     return compare_values(pairs.where("week_index > 0"), [*PROPERTY_WEEK, "previous_week_start"], metrics)
 
 
@@ -173,7 +178,3 @@ def trends(stored_snapshots: DataFrame, metrics: Sequence[str] = TREND_METRICS)
         "value",
         (F.col("value") / peak).alias("share_of_peak"),
     )
-
-
-def _property_weeks() -> Window:
-    return Window.partitionBy("property_id").orderBy("week_start")

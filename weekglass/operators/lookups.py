@@ -205,7 +205,7 @@ def brief(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 def _serve(requests: DataFrame, rows: DataFrame, identity: str, *selectors: str) -> DataFrame:
     """Each request's rows, under its request_id in place of the `identity` by which they were found."""
     keys = [identity, *selectors]
-    answers = join_hot_keys(requests.select("request_id", *keys), rows, keys)
+    answers = requests.select("request_id", *keys).join(rows, keys)
     return answers.select("request_id", *(name for name in rows.columns if name != identity))
 
 

@@ -1,12 +1,13 @@
 """The reporting tables: users, daily traffic, weekly segments and the daily product funnel."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import export_day, week_of, weekday_bit
-from weekglass.functions.measures import cents, money_sum, stamped
+from weekglass.functions.measures import cents, earliest, money_sum
 from weekglass.functions.text import NOT_SET
 from weekglass.sources.schemas import TRAFFIC_MEASURES
 
@@ -25,6 +26,7 @@ PRODUCT_DAYS = """
 
 TOTAL = "total"
 ALL_TRAFFIC = "All traffic"
+DIMENSIONS = (TOTAL, "channel", "device", "country", "campaign")
 SEGMENT = ("dimension", "dimension_value")
 PRODUCT_DAY = ("date", "item_id", "item_name", "item_category")
 PRODUCT_MEASURES = ("views", "adds_to_cart", "purchase_lines", "units", "item_revenue")
@@ -45,7 +47,6 @@ _ADDITIVE = {
 def build_users(sessions: DataFrame) -> DataFrame:
     """One profile per user: activity span, purchases and how they first arrived."""
     purchase_date = F.when(F.col("transactions") > 0, F.col("session_date"))
-    start = F.col("session_start_ts")
     firsts = {"first_source": "source", "first_medium": "medium", "first_device": "device", "country": "country"}
     return sessions.groupBy("user_pseudo_id").agg(
         F.min("session_date").alias("first_seen"),
@@ -55,7 +56,7 @@ def build_users(sessions: DataFrame) -> DataFrame:
         money_sum("revenue").alias("revenue"),
         F.min(purchase_date).alias("first_purchase_date"),
         F.max(purchase_date).alias("last_purchase_date"),
-        *(F.min(stamped(start, F.col(column)))["value"].alias(name) for name, column in firsts.items()),
+        *(earliest(column, "session_start_ts")["value"].alias(name) for name, column in firsts.items()),
         (F.min("session_number") == 1).alias("new_in_window"),
     )
 
@@ -66,9 +67,10 @@ def build_daily_metrics(sessions: DataFrame) -> DataFrame:
     return _traffic(sessions.withColumn("date", F.col("session_date")), keys).drop("days_in_data")
 
 
-def build_weekly_segments(sessions: DataFrame) -> DataFrame:
+def build_weekly_segments(sessions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The long weekly table: one row per week for the whole business and for each of its segments."""
-    return _traffic(by_segment(sessions.withColumn("week_start", week_of("session_date"))), ("week_start", *SEGMENT))
+    dated = sessions.withColumn("week_start", week_of("session_date"))
+    return _traffic(by_segment(dated, dimensions), ("week_start", *SEGMENT))
 
 
 def channel() -> Column:
@@ -76,15 +78,11 @@ def channel() -> Column:
     return F.expr("concat(coalesce(source, '(none)'), ' / ', coalesce(medium, '(none)'))")
 
 
-def by_segment(sessions: DataFrame) -> DataFrame:
-    """Each session five times, once per segment it belongs to, so that one pass serves all dimensions."""
-    values = {
-        TOTAL: F.lit(ALL_TRAFFIC),
-        "channel": channel(),
-        **{name: F.coalesce(name, F.lit(NOT_SET)) for name in ("device", "country", "campaign")},
-    }
-    pairs = (part for name, value in values.items() for part in (F.lit(name), value))
-    return sessions.select("*", F.stack(F.lit(len(values)), *pairs).alias(*SEGMENT))
+def by_segment(sessions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Each session once per dimension, with its segment there, so that one pass serves all dimensions."""
+    labels = {TOTAL: F.lit(ALL_TRAFFIC), "channel": channel()}
+    pairs = [(F.lit(name), labels.get(name, F.coalesce(name, F.lit(NOT_SET)))) for name in dimensions]
+    return sessions.select("*", F.stack(F.lit(len(pairs)), *chain(*pairs)).alias(*SEGMENT))
 
 
 def _traffic(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:

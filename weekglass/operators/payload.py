@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from weekglass.operators.joins import join_weeks
 from weekglass.operators.ranking import list_in_order
 from weekglass.operators.weeks import with_occasions
 from weekglass.sources.archive import OPTIONAL_MEMBERS, SECTIONS, SEGMENT_SECTIONS, payload_schema
-from weekglass.sources.scratch import checkpointed
+from weekglass.sources.scratch import checkpointed, checkpointed_together
 
 SIGNAL_LISTS = {"risks": "down", "opportunities": "up"}
+PRODUCT_LISTS = ("top_gainers", "top_decliners", "high_interest_low_conversion")
 NOTE = "Every figure in this document was computed from the event export."
 
 
@@ -42,15 +43,20 @@ def build_payloads(
     Each section is cut to its few listed rows by a distributed top-k before it is gathered by week.
     """
     weekly = kpis.as_only_property(tables.weekly)
-    parts = [
-        _kpis(weekly),
-        _funnel(weekly),
-        _signals(signals),
-        _segments(weekly),
-        *_customers(tables.orders, calendar),
-        *_products(tables.product_days, calendar),
-    ]
-    weeks = with_occasions(calendar, tables.retail_calendar)
+    product_weeks = products.product_weeks(tables.product_days)
+    weeks, data_quality, *parts = checkpointed_together(
+        calendar.sparkSession,
+        partial(with_occasions, calendar, tables.retail_calendar),
+        partial(_data_quality, tables.completeness),
+        partial(_kpis, weekly),
+        partial(_funnel, weekly),
+        partial(_signals, signals),
+        partial(_segments, weekly),
+        partial(_purchasers, tables.orders, calendar),
+        partial(_customer_segments, tables.orders, calendar),
+        partial(_products, product_weeks, calendar),
+        partial(_categories, product_weeks, calendar),
+    )
     gathered = reduce(lambda joined, part: join_weeks(joined, part, "left"), parts, weeks)
     run = F.struct(
         F.col("week_start").cast("string").alias("week_start"),
@@ -61,7 +67,6 @@ def build_payloads(
         F.lit(NOTE).alias("note"),
     )
     counts = F.struct(*(F.coalesce(f"{name}_counts", F.create_map()).alias(name) for name in SIGNAL_LISTS))
-    product_lists = ("top_gainers", "top_decliners", "high_interest_low_conversion", "categories")
     documents = gathered.select(
         "week_start",
         run.alias("run"),
@@ -73,8 +78,8 @@ def build_payloads(
         F.struct(F.col("purchasers").alias("this_week"), "rfm_high_value_threshold", _or_empty("rfm_segments")).alias(
             "customers"
         ),
-        F.struct(*map(_or_empty, product_lists)).alias("products"),
-        _data_quality(tables.completeness).alias("data_quality"),
+        F.struct(*map(_or_empty, (*PRODUCT_LISTS, "categories"))).alias("products"),
+        data_quality.scalar().alias("data_quality"),
     )
     return _as_json(documents)
 
@@ -133,37 +138,36 @@ def _segments(weekly: DataFrame) -> DataFrame:
     )
 
 
-def _customers(orders: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-    purchasers = customers.compare_purchasers(orders, calendar)
+def _purchasers(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    measures = _comparisons("metric", customers.PURCHASER_MEASURES)
+    return customers.compare_purchasers(orders, calendar).groupBy("week_start").agg(measures.alias("purchasers"))
+
+
+def _customer_segments(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     segments = rfm.summarise_segments(rfm.weekly_customers(orders, calendar))
-    movement = rfm.segment_movement(segments, calendar).withColumn(
-        "description", look_up("segment", rfm.SEGMENT_DESCRIPTIONS)
+    description = look_up("segment", rfm.SEGMENT_DESCRIPTIONS)
+    movement = rfm.segment_movement(segments, calendar).withColumn("description", description)
+    return movement.groupBy("week_start").agg(
+        F.max("high_value_threshold").alias("rfm_high_value_threshold"),
+        _listed(movement, place_in("segment", rfm.SEGMENT_RULES)).alias("rfm_segments"),
     )
-    return [
-        purchasers.groupBy("week_start").agg(_comparisons("metric", customers.PURCHASER_MEASURES).alias("purchasers")),
-        movement.groupBy("week_start").agg(
-            F.max("high_value_threshold").alias("rfm_high_value_threshold"),
-            _listed(movement, place_in("segment", rfm.SEGMENT_RULES)).alias("rfm_segments"),
-        ),
-    ]
 
 
-def _products(product_days: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-    weekly = products.product_weeks(product_days)
-    compared = checkpointed(products.compare_products(weekly, calendar))
-    movers, converters = products.movers(compared), products.poor_converters(compared)
-    categories = products.leading_categories(weekly, calendar)
-    return [
-        movers.groupBy("week_start").agg(
-            *(_listed(movers, only_if=F.col("list_name") == name).alias(name) for name in ("top_gainers", "top_decliners"))
-        ),
-        converters.groupBy("week_start").agg(_listed(converters).alias("high_interest_low_conversion")),
-        categories.groupBy("week_start").agg(_listed(categories).alias("categories")),
-    ]
+def _products(product_weeks: DataFrame, calendar: DataFrame) -> DataFrame:
+    compared = checkpointed(products.compare_products(product_weeks, calendar))
+    converters = products.poor_converters(compared).withColumn("list_name", F.lit("high_interest_low_conversion"))
+    entries = products.movers(compared).unionByName(converters, allowMissingColumns=True)
+    return entries.groupBy("week_start").agg(
+        *(_listed(entries, only_if=F.col("list_name") == name).alias(name) for name in PRODUCT_LISTS)
+    )
+
+
+def _categories(product_weeks: DataFrame, calendar: DataFrame) -> DataFrame:
+    categories = products.leading_categories(product_weeks, calendar)
+    return categories.groupBy("week_start").agg(_listed(categories).alias("categories"))
 
 
-def _data_quality(completeness: DataFrame) -> Column:
-    worst_first = F.struct(F.negative("unusable_pct"), "field")
-    fields = completeness.agg(_listed(completeness, worst_first))
+def _data_quality(completeness: DataFrame) -> DataFrame:
+    fields = _listed(completeness, F.struct(F.negative("unusable_pct"), "field"))
     notes = quality.quality_notes(completeness).agg(list_in_order(F.col("note"), "position"))
-    return F.struct(fields.scalar().alias("fields"), notes.scalar().alias("notes"))
+    return completeness.agg(fields.alias("fields")).select(F.struct("fields", notes.scalar().alias("notes")))

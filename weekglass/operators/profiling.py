@@ -1,6 +1,7 @@
 """Getting to know an export: its size, events, parameters, fields and audience."""
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,34 +74,33 @@ def parameter_inventory(events: DataFrame) -> DataFrame:
 
 
 def schema_profile(events: DataFrame, field_notes: DataFrame) -> DataFrame:
-    """Every field of the table at any depth, with its type, fill count and meaning, from one scan."""
-    fields = list(_fields(events.schema, "", None, 0))
-    entries = (
-        F.named_struct(
-            F.lit("field_path"), F.lit(path), F.lit("field_type"), F.lit(kind), F.lit("filled"), F.zeroifnull(filled)
-        )
-        for path, kind, filled in fields
-    )
-    profile = events.agg(F.array(*entries).alias("fields")).select(F.inline("fields"))
+    """Every field of the table at any depth, with its type, fill count and meaning."""
+    profile = reduce(DataFrame.unionByName, _fill_counts(events))
     return profile.join(field_notes, "field_path", "left")
 
 
-def _fields(schema: StructType, prefix: str, parent: Column | None, lists: int) -> Iterator[tuple[str, str, Column]]:
-    """Path, type name and fill-count aggregate of each field below `parent`, which lies in `lists` lists."""
-    for field in schema:
-        path, data_type = prefix + field.name, field.dataType
-        values = F.col(f"`{field.name}`") if parent is None else parent[field.name]
-        depth = lists
-        while isinstance(data_type, ArrayType):
-            values = F.flatten(F.array_compact(values)) if depth else values
-            data_type, depth = data_type.elementType, depth + 1
-        if not depth:
-            filled = F.count(values)
+def _fill_counts(records: DataFrame, list_path: str | None = None) -> Iterator[DataFrame]:
+    """One aggregation over the records, and one over each list of records in them. No column is read twice."""
+    counts = [] if list_path is None else [(list_path, "REPEATED RECORD", F.count("*"))]
+    for path, data_type, column in _fields(records.schema, f"{list_path}." if list_path else "", ""):
+        if not isinstance(data_type, ArrayType):
+            counts.append((path, _type_name(data_type), F.count(column)))
+        elif isinstance(data_type.elementType, StructType):
+            yield from _fill_counts(records.select(F.inline(column)), path)
         else:
-            filled = F.sum(F.array_size(values if depth > lists else F.array_compact(values)))
-        yield path, _type_name(field.dataType), filled
-        if isinstance(data_type, StructType):
-            yield from _fields(data_type, f"{path}.", values, depth)
+            counts.append((path, _type_name(data_type), F.zeroifnull(F.sum(F.array_size(column)))))
+    if counts:
+        entries = F.array(*(F.struct(F.lit(path), F.lit(kind), filled) for path, kind, filled in counts))
+        yield records.agg(entries.alias("entries")).select(F.inline("entries").alias("field_path", "field_type", "filled"))
+
+
+def _fields(schema: StructType, path_prefix: str, column_prefix: str) -> Iterator[tuple[str, DataType, str]]:
+    """Path, type and quoted column name of each field that can be reached without entering a list."""
+    for field in schema:
+        path, column = path_prefix + field.name, f"{column_prefix}`{field.name}`"
+        yield path, field.dataType, column
+        if isinstance(field.dataType, StructType):
+            yield from _fields(field.dataType, f"{path}.", f"{column}.")
 
 
 def _type_name(data_type: DataType) -> str:

@@ -57,7 +57,8 @@ def with_objects(rows: DataFrame, reply: str) -> DataFrame:
     from the first opening to the last closing brace, and is unwrapped if it only holds another object.
     """
     # An unclosed tag takes the rest of the text with it and puts it back, so no later tag is searched again.
-    spoken = F.regexp_replace(reply, "(?s)<think>.*?</think>|(<think>.*)", "$1")
+    thoughts_removed = F.regexp_replace(reply, "(?s)<think>.*?</think>|(<think>.*)", "$1")
+    spoken = F.when(F.contains(reply, F.lit("<think>")), thoughts_removed).otherwise(F.col(reply))
     braced = F.regexp_extract("spoken", r"(?s)^[^{]*+(\{.*\})", 1)
     status = (
         F.when(F.col(reply) == OUT_OF_TOKENS_MARKER, "out_of_tokens")

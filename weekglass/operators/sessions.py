@@ -5,7 +5,7 @@ Summaries combine in any order, so the same three steps serve a full build, a la
 stream, and a user with a huge share of the events is reduced on the map side like any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import export_day
@@ -17,7 +17,7 @@ from weekglass.functions.events import (
     session_key,
     string_parameter,
 )
-from weekglass.functions.measures import stamped
+from weekglass.functions.measures import earliest
 
 SESSIONS = """
     session_key string, user_pseudo_id string, session_date date, session_start_ts timestamp,
@@ -52,9 +52,9 @@ _EVENT_COUNTS = {
 }
 _MINIMUMS = {
     "session_date": "date",
-    "start_micros": "bigint",
+    "session_start_ts": "timestamp",
     "session_number": "bigint",
-    **dict.fromkeys(_EARLIEST, "struct<at: bigint, value: string>"),
+    **dict.fromkeys(_EARLIEST, "struct<at: timestamp, value: string>"),
 }
 _SUMS = {
     "events": "bigint",
@@ -69,7 +69,7 @@ SUMMARIES = ", ".join(
 )
 
 
-def flatten_parameters(events: DataFrame) -> DataFrame:
+def flatten_parameters(events: DataFrame, *extra_columns: Column | str) -> DataFrame:
     """One row per event, with the parameters that the models use as typed columns."""
     return events.select(
         export_day("event_date").alias("event_date"),
@@ -79,6 +79,7 @@ def flatten_parameters(events: DataFrame) -> DataFrame:
         *(int_parameter(key).alias(key) for key in ("ga_session_id", "ga_session_number", "engagement_time_msec")),
         *(string_parameter(key).alias(key) for key in ("source", "medium", "campaign", "page_location")),
         parameter_as_text("session_engaged").alias("session_engaged"),
+        *extra_columns,
     )
 
 
@@ -93,30 +94,32 @@ def summarise_events(events: DataFrame) -> DataFrame:
     Events without a session id belong to no session. Those without a user can't be told apart and
     form a single session with a null key.
     """
-    moment, session_id = F.col("event_timestamp"), int_parameter("ga_session_id")
-    candidates = {
-        **{key: string_parameter(key) for key in ("source", "medium", "campaign")},
-        "first_touch_source": F.col("traffic_source.source"),
-        "first_touch_medium": F.col("traffic_source.medium"),
-        "first_touch_campaign": F.col("traffic_source.name"),
-        "device": F.col("device.category"),
-        "country": F.col("geo.country"),
-        "landing_page": F.when(is_event("page_view"), string_parameter("page_location")),
+    context = {
+        "first_touch_source": "traffic_source.source",
+        "first_touch_medium": "traffic_source.medium",
+        "first_touch_campaign": "traffic_source.name",
+        "device": "device.category",
+        "country": "geo.country",
     }
-    single_events = events.where(F.isnotnull(session_id)).select(
-        "user_pseudo_id",
-        F.when(F.isnotnull("user_pseudo_id"), session_id).alias("session_id"),
-        export_day("event_date").alias("session_date"),
-        moment.alias("start_micros"),
-        int_parameter("ga_session_number").alias("session_number"),
-        *(stamped(moment, value).alias(name) for name, value in candidates.items()),
-        F.lit(1).alias("events"),
-        *(is_event(event).cast("int").alias(name) for name, event in _EVENT_COUNTS.items()),
-        parameter_as_text("session_engaged").eqNullSafe("1").cast("int").alias("engaged_events"),
-        purchase_revenue().alias("revenue"),
-        F.zeroifnull(int_parameter("engagement_time_msec")).cast("double").alias("engagement_msec"),
+    flat = flatten_parameters(
+        events, purchase_revenue().alias("revenue"), *(F.expr(f"{path} AS {name}") for name, path in context.items())
+    )
+    return (
+        flat.where("ga_session_id IS NOT NULL")
+        .withColumn("landing_page", F.when(is_event("page_view"), F.col("page_location")))
+        .groupBy("user_pseudo_id", F.expr("if(user_pseudo_id IS NULL, NULL, ga_session_id) AS session_id"))
+        .agg(
+            F.min("event_date").alias("session_date"),
+            F.min("event_ts").alias("session_start_ts"),
+            F.min("ga_session_number").alias("session_number"),
+            *(earliest(name, "event_ts").alias(name) for name in _EARLIEST),
+            F.count("*").alias("events"),
+            *(F.expr(f"count_if(event_name = '{event}') AS {name}") for name, event in _EVENT_COUNTS.items()),
+            F.expr("count_if(session_engaged = '1') AS engaged_events"),
+            F.sum("revenue").alias("revenue"),
+            F.expr("sum(double(zeroifnull(engagement_time_msec))) AS engagement_msec"),
+        )
     )
-    return combine_summaries(single_events)
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def finish_sessions(summaries: DataFrame, *extra_columns: str) -> DataFrame:
         "session_key",
         "user_pseudo_id",
         "session_date",
-        "timestamp_micros(start_micros) AS session_start_ts",
+        "session_start_ts",
         "session_number",
         "coalesce(source.value, first_touch_source.value) AS source",
         "coalesce(medium.value, first_touch_medium.value) AS medium",

@@ -12,6 +12,7 @@ from weekglass.operators.headlines import headline
 from weekglass.sources.archive import readable, with_sections
 from weekglass.sources.inputs import read_input
 from weekglass.sources.scratch import checkpointed, new_folder
+from weekglass.sources.spread import spread
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "brief_replies").select("reply_id", "payload_id", "raw_text").distinct()
+    log = read_input(spark, data_dir, "brief_replies")
+    return spread(log.select("reply_id", "payload_id", "raw_text").distinct())
 
 
 def _checked_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekglass.jobs.weekly import WeeklyAnalysis
+from weekglass.jobs.weekly import WeeklyAnalysis, write_payloads
 from weekglass.operators import anomalies, kpis, weeks
 from weekglass.operators.joins import join_weeks
-from weekglass.operators.marts import SEGMENT
-from weekglass.plans.models import complete_weeks, mart_weekly_dimensions
+from weekglass.operators.marts import SEGMENT, TOTAL, build_weekly_segments
+from weekglass.plans.models import complete_weeks, mart_weekly_dimensions, stg_sessions
 from weekglass.sources.archive import with_sections
 from weekglass.sources.inputs import read_input
 from weekglass.sources.scratch import checkpointed, new_folder
@@ -15,7 +15,8 @@ from weekglass.sources.scratch import checkpointed, new_folder
 
 def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each headline KPI moved against the previous complete week."""
-    return kpis.compare_kpis(kpis.as_only_property(mart_weekly_dimensions(spark, data_dir))).drop("property_id")
+    totals = build_weekly_segments(stg_sessions(spark, data_dir), [TOTAL])
+    return kpis.compare_kpis(kpis.as_only_property(totals)).drop("property_id")
 
 
 def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payload of every reported week, and return it with a few facts read back from it."""
-    stored = _replayed(spark, data_dir).history.payloads.read()
+    stored = write_payloads(spark, data_dir, new_folder(spark, "payloads"))
     return with_sections(stored, "run", "kpis", "funnel", "anomalies", "channels", "products").selectExpr(
         "week_start",
         "date(run.previous_week_start) AS previous_week_start",
@@ -48,7 +49,8 @@ def weekly_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis for every reported week, and return the summary file with its two rates unrounded."""
-    analysis = _replayed(spark, data_dir)
+    analysis = WeeklyAnalysis(spark, data_dir, new_folder(spark, "replay"))
+    analysis.run("replay")
     summary = analysis.history.read_summary()
     unrounded = (
         kpis.compare_kpis(kpis.as_only_property(analysis.warehouse.weekly.read()))
@@ -59,9 +61,3 @@ def replay_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return join_weeks(summary.drop("revenue_change_pct", "conversion_rate"), unrounded).select(*summary.columns)
-
-
-def _replayed(spark: SparkSession, data_dir: str) -> WeeklyAnalysis:
-    analysis = WeeklyAnalysis(spark, data_dir, new_folder(spark, "replay"))
-    analysis.run("replay")
-    return analysis

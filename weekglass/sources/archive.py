@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.json_text import is_one_object
+from weekglass.sources.spread import spread
 
 Weeks = Literal["all", "latest"] | Collection[date]
 
@@ -92,7 +93,7 @@ def payload_schema(*sections: str, amount: str = "double", percent: str = "doubl
 
 def readable(archive: DataFrame) -> DataFrame:
     """The documents that are one complete JSON object. Nothing is salvaged from the others."""
-    return archive.where(is_one_object("payload_json"))
+    return spread(archive).where(is_one_object("payload_json"))
 
 
 def with_sections(payloads: DataFrame, *sections: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekglass.session import side_by_side
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names. Only a local session may go without the setting."""
@@ -30,6 +33,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_together(spark: SparkSession, *parts: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and checkpoint several independent results at the same time.
+
+    Adaptive execution plans a whole query again after each of its stages, so many small branches are
+    far cheaper as queries of their own.
+    """
+    shared_folder(spark)
+    return side_by_side(spark, *(lambda part=part: checkpointed(part()) for part in parts))
+
+
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once for several readers, as a Parquet table.
 

@@ -9,8 +9,8 @@ from weekglass.sources.schemas import INPUTS
 
 
 def read_feed(spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in `inbox`, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUTS[table])
+    """The Parquet files that arrive under `inbox`, as a stream with the declared schema of an input table."""
+    reader = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

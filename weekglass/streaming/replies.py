@@ -11,6 +11,7 @@ from weekglass.session import side_by_side
 from weekglass.sources.archive import readable
 from weekglass.sources.schemas import BRIEF_REPLIES
 from weekglass.sources.scratch import checkpointed, written
+from weekglass.sources.spread import spread
 from weekglass.sources.store import Table
 from weekglass.streaming.feeds import merge_batches
 
@@ -46,7 +47,7 @@ class ReplyStore:
             for table in (self.passed, self.quarantine)
         )
         fresh = dated.distinct().join(passed.union(quarantined), "reply_id", "left_anti")
-        judged = checkpointed(review_replies(fresh, allowed).withColumn("delivery", F.lit(delivery)))
+        judged = checkpointed(review_replies(spread(fresh), allowed).withColumn("delivery", F.lit(delivery)))
         counts = judged.groupBy(*TALLY_KEY, "reply_week", "delivery").agg(
             F.count("*").alias("replies"), F.zeroifnull(F.sum(F.array_size("invalid"))).alias("invented_numbers")
         )
