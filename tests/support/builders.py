@@ -102,7 +102,7 @@ def document(risks=(), opportunities=(), occasions=(), notes=(), **kpis) -> dict
     """A payload with few figures; a keyword replaces one KPI by (current, previous, change_pct)."""
     values = {"revenue": (18240, 41370, -55.9), "sessions": (26480, 30100, -12), "conversion_rate": (1.37, 1.6, -14.4)}
     return {
-        "run": {"week_start": "2020-11-09", "generated_at": "2020-11-16T00:00:00+00:00"},
+        "run": {"week_start": "2020-11-09"},
         "calendar_events": {"this_week": list(occasions), "previous_week": []},
         "kpis": {
             name: dict(zip(("current", "previous", "change_pct"), triple, strict=True))

@@ -24,6 +24,11 @@ def percent_change(current: Column, previous: Column) -> Column:
     return percent_of(current - previous, previous)
 
 
+def signed_percent(change: Column) -> Column:
+    """A percent change as readers see it: +4.0%, -12.5% or n/a."""
+    return F.when(change.isNull(), "n/a").otherwise(F.format_string("%+.1f%%", F.round(change, 1)))
+
+
 def earliest(value: str, moment: str) -> Column:
     """Aggregate: (at, value) of the non-null value with the lowest moment; ties go to the lowest value.
 

@@ -1,13 +1,16 @@
 """The assistant in bulk: auditing logged turns, and putting new questions to a language model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekglass.jobs.briefs import published_from_log
 from weekglass.jobs.chat import Chat, ask, message
 from weekglass.jobs.drafting import unknown_numbers_complaint
 from weekglass.operators import assistant
 from weekglass.operators.lookups import TOOLS, saved_results
+from weekglass.sources.inputs import read_input
 from weekglass.sources.scratch import checkpointed, written
+from weekglass.sources.store import Table
 
 PLANNING_INSTRUCTIONS = "\n".join(
     [
@@ -34,6 +37,14 @@ def audit_turns(turns: DataFrame, archive: DataFrame, published: DataFrame) -> D
     return assistant.settle_turns(turns, payloads, _look_up(turns, payloads))
 
 
+def audit_logged_turns(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Audit the turns of a data folder, and store each with the data that it retrieved."""
+    turns, archive = read_input(spark, source, "assistant_turns"), read_input(spark, source, "saved_payloads")
+    audited = Table(spark, target, "audited_turns", assistant.SETTLED_TURNS)
+    audited.replace(audit_turns(turns, archive, published_from_log(spark, source)))
+    return audited.read()
+
+
 def answer_with_model(
     questions: DataFrame, archive: DataFrame, published: DataFrame, chat: Chat, target: str, parallel_calls: int = 8
 ) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from weekglass.functions.text import folder_name
 from weekglass.operators import evaluation, headlines
-from weekglass.operators.briefs import ATTEMPT_LOG, BRIEF, RUN_COLUMNS, current_runs, resolve_runs
+from weekglass.operators.briefs import ATTEMPT_LOG, BRIEF, RUN, RUN_COLUMNS, current_runs, resolve_runs
 from weekglass.operators.joins import join_hot_keys
+from weekglass.operators.reports import REPORTS, render_reports
 from weekglass.session import side_by_side
 from weekglass.sources.archive import Weeks, select_weeks
 from weekglass.sources.inputs import read_input
-from weekglass.sources.ledger import Ledger
 from weekglass.sources.scratch import checkpointed
 from weekglass.sources.store import Table
 
@@ -48,34 +48,50 @@ def logged_runs(spark: SparkSession, source: str, models: Collection[str] | None
     return resolve_runs(replies, archive)
 
 
+def published_from_log(spark: SparkSession, source: str) -> DataFrame:
+    """The briefs that readers see, going by the whole reply log of a data folder."""
+    return evaluation.published_briefs(checkpointed(logged_runs(spark, source)))
+
+
 def store_briefs(runs: DataFrame, target: str) -> DataFrame:
     """Write each finished run's brief and attempts as JSON, and list the 'error' runs for a rerun.
 
-    The briefs of a model and week that occurs in `runs` are replaced; those of others stay. Returns the
-    outcome of every run.
+    Briefs of other runs stay, and the list is that of this call. Returns the outcome of every run. `runs`
+    are read three times.
     """
-    spark, runs = runs.sparkSession, checkpointed(runs)
-    briefs = Table(spark, target, "briefs", BRIEFS, ("model_folder", "week_start"), "json")
+    spark = runs.sparkSession
+    briefs = Table(spark, target, "briefs", BRIEFS, ("week_start", "model_folder"), "json")
     finished = runs.where("status != 'error'").withColumn("model_folder", folder_name("model"))
     side_by_side(
         spark,
-        lambda: briefs.upsert_partitions(finished),
+        lambda: briefs.upsert_rows(finished, RUN),
         lambda: Table(spark, target, "runs_to_repeat", FAILED_RUNS).replace(runs.where("status = 'error'")),
     )
     return runs.select(*RUN_COLUMNS)
 
 
+def store_reports(runs: DataFrame, archive: DataFrame, target: str) -> DataFrame:
+    """Write the HTML page of each payload and model among `runs`, and return all stored pages."""
+    pages = Table(runs.sparkSession, target, "reports", REPORTS, ("week_start",))
+    pages.upsert_rows(render_reports(current_runs(runs), archive), ("payload_id", "model"))
+    return pages.read()
+
+
 class AuditTrail:
-    """One current record per payload and model, on top of a ledger that keeps every run ever loaded."""
+    """One current record per payload and model, derived from a log of every run that was ever loaded."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = Ledger(spark, folder, "insight_loads", AUDIT_RECORDS, "week_start")
+        self.log = Table(spark, folder, "insight_log", AUDIT_RECORDS, ("week_start",))
         self.records = Table(spark, folder, "insights", AUDIT_RECORDS, ("week_start",))
 
-    def apply(self, runs: DataFrame, load: int) -> None:
-        """Upsert a numbered load of runs. A higher run_no wins, in whichever order loads come."""
-        touched = self._ledger.record(runs.where("status != 'error'").select(*self.records.schema.names), load)
-        self.records.upsert_partitions(current_runs(touched.entries))
+    def apply(self, runs: DataFrame) -> None:
+        """Upsert a load of runs, which are read twice.
+
+        The highest run_no in the log wins, so loads may come in any order and any number of times.
+        """
+        finished = runs.where("status != 'error'")
+        self.log.append(finished)
+        self.records.upsert_partitions(current_runs(self.log.read_partitions(self.log.partitions_of(finished))))
 
 
 class Evaluation:

@@ -11,6 +11,7 @@ from weekglass.operators import anomalies, kpis
 from weekglass.operators.headlines import run_figures
 from weekglass.operators.joins import join_weeks
 from weekglass.sources.archive import with_sections
+from weekglass.sources.schemas import INPUTS
 from weekglass.sources.store import Table
 
 BY_WEEK = ("week_start",)
@@ -93,9 +94,9 @@ class History:
             runs = join_weeks(runs, stored, "left").fillna(0, [name])
         return runs
 
-    def as_archive(self, site_id: int) -> DataFrame:
-        """The stored payloads as one site's part of an archive, ready for briefs and lookups."""
+    def publish(self, site_id: int, data_dir: str) -> None:
+        """Make the stored payloads one site's part of a data folder's archive, for briefs and lookups."""
         site = F.lit(site_id).cast("bigint")
-        return self.payloads.read().select(
-            F.xxhash64(site, "week_start").alias("payload_id"), site.alias("site_id"), "week_start", "payload_json"
-        )
+        documents = self.payloads.read().withColumns({"site_id": site, "payload_id": F.xxhash64(site, "week_start")})
+        archive = Table(documents.sparkSession, data_dir, "saved_payloads.parquet", INPUTS["saved_payloads"], ("site_id",))
+        archive.upsert_partitions(documents)

@@ -13,7 +13,7 @@ from weekglass.operators.profiling import last_event_day
 
 HORIZON_DAYS = 28
 HASHED_FEATURES = 1 << 12
-REGULARISATION = 0.02
+REGULARISATION = 0.002
 MAX_ITERATIONS = 25
 
 # Partial sums meet in a different order on every run, which stirs the last digits of the weights.
@@ -34,7 +34,8 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+    # Penalising unscaled weights shrinks rare values most, which is where the noise is.
+    regression = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(labelled.unionByName(prior, allowMissingColumns=True))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.json_text import is_one_object
+from weekglass.functions.measures import signed_percent
 from weekglass.functions.once import bind, with_computed
 from weekglass.functions.text import look_up, place_in
 from weekglass.operators.anomalies import SEVERITIES
@@ -28,13 +29,13 @@ def headline() -> Column:
     leading = F.when(upside_leads, upside.withField("tag", look_up(upside["severity"], UPSIDE_TAGS))).otherwise(
         risk.withField("tag", look_up(risk["severity"], RISK_TAGS))
     )
-    stable = F.format_string(STABLE_HEADLINE, _signed_percent(F.col("kpis.revenue.change_pct")))
+    stable = F.format_string(STABLE_HEADLINE, signed_percent(F.col("kpis.revenue.change_pct")))
     return F.coalesce(bind(leading, _describe), stable)
 
 
 def _describe(signal: Column) -> Column:
     parts = (
-        F.format_string(SIGNAL_HEADLINE, signal["tag"], signal["metric_label"], _signed_percent(signal["change_pct"])),
+        F.format_string(SIGNAL_HEADLINE, signal["tag"], signal["metric_label"], signed_percent(signal["change_pct"])),
         F.when(signal["dimension"] != TOTAL, F.format_string("[%s: %s]", signal["dimension"], signal["dimension_value"])),
         F.when(signal["rule"] == "reverting_to_baseline", REVERTING_REMARK),
         F.when(signal["check_tracking"], TRACKING_REMARK),
@@ -42,10 +43,6 @@ def _describe(signal: Column) -> Column:
     return F.when(signal.isNotNull(), F.concat_ws(" ", *parts))
 
 
-def _signed_percent(change: Column) -> Column:
-    return F.when(change.isNull(), "n/a").otherwise(F.format_string("%+.1f%%", F.round(change, 1)))
-
-
 def run_figures(payloads: DataFrame) -> DataFrame:
     """Add the figures by which a run is summed up, from the sections calendar_events, kpis and anomalies."""
     return payloads.withColumn("headline", headline()).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekglass.functions import json_text
 from weekglass.functions.numbers import quotable_numbers, without_dates, written_numbers
-from weekglass.jobs.briefs import AuditTrail, Evaluation, logged_runs, scan_payloads, store_briefs
+from weekglass.jobs.briefs import AuditTrail, Evaluation, logged_runs, scan_payloads, store_briefs, store_reports
 from weekglass.operators import briefs, evaluation, replies, validation
 from weekglass.operators.fallback import with_fallback_briefs
 from weekglass.operators.headlines import headline
@@ -95,7 +95,7 @@ def invented_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle and store one brief per logged run: the first reply that passes, else the fallback."""
-    return store_briefs(logged_runs(spark, data_dir), new_folder(spark, "briefs"))
+    return store_briefs(checkpointed(logged_runs(spark, data_dir)), new_folder(spark, "briefs"))
 
 
 def brief_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,8 @@ def insight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail after loading the first runs and then the reruns."""
     runs = checkpointed(logged_runs(spark, data_dir).drop("brief", "attempt_log"))
     trail = AuditTrail(spark, new_folder(spark, "audit"))
-    trail.apply(runs.where("run_no <= 1"), load=1)
-    trail.apply(runs.where("run_no > 1"), load=2)
+    trail.apply(runs.where("run_no <= 1"))
+    trail.apply(runs.where("run_no > 1"))
     return trail.records.read()
 
 
@@ -127,6 +127,12 @@ def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.report_caveats(briefs.current_runs(logged_runs(spark, data_dir)))
 
 
+def brief_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current brief as an HTML page with its KPIs, revenue history and caveats."""
+    archive = read_input(spark, data_dir, "saved_payloads")
+    return store_reports(logged_runs(spark, data_dir), archive, new_folder(spark, "reports"))
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(read_input(spark, data_dir, "saved_payloads"))
 

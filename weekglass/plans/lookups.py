@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekglass.jobs.assistant import audit_turns
-from weekglass.jobs.briefs import logged_runs
+from weekglass.jobs.assistant import audit_logged_turns
+from weekglass.jobs.briefs import published_from_log
 from weekglass.operators import assistant, briefs, lookups
-from weekglass.operators.evaluation import published_briefs
 from weekglass.sources.archive import readable
 from weekglass.sources.inputs import read_input
-from weekglass.sources.scratch import checkpointed, new_folder
-from weekglass.sources.store import Table
+from weekglass.sources.scratch import new_folder
 
 
 def asof_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +49,12 @@ def get_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for a week's brief by the primary model."""
-    return _answer(spark, data_dir, "get_brief", _published(spark, data_dir))
+    return _answer(spark, data_dir, "get_brief", published_from_log(spark, data_dir))
 
 
 def week_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's dashboard overview, from its published brief or else from its signals."""
-    return briefs.week_overview(_archive(spark, data_dir), _published(spark, data_dir))
+    return briefs.week_overview(_archive(spark, data_dir), published_from_log(spark, data_dir))
 
 
 def assistant_plan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +65,12 @@ def assistant_plan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every logged question, store it with the data that it retrieved, and return its outcome."""
-    turns = read_input(spark, data_dir, "assistant_turns")
-    audited = audit_turns(turns, _archive(spark, data_dir), _published(spark, data_dir))
-    table = Table(spark, new_folder(spark, "assistant"), "audited_turns", assistant.SETTLED_TURNS)
-    table.replace(audited)
-    return table.read().drop("retrieved")
+    return audit_logged_turns(spark, data_dir, new_folder(spark, "assistant")).drop("retrieved")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "saved_payloads")
 
 
-def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_briefs(checkpointed(logged_runs(spark, data_dir)))
-
-
 def _answer(spark: SparkSession, data_dir: str, tool: str, published: DataFrame | None = None) -> DataFrame:
     return lookups.answer_requests(tool, read_input(spark, data_dir, "lookup_requests"), _archive(spark, data_dir), published)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekglass.sources.schemas import INPUTS
 
@@ -14,8 +15,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    """An input table with exactly its declared columns, however its folders are partitioned."""
+    schema = StructType.fromDDL(INPUTS[name])
+    return spark.read.schema(schema).parquet(input_path(data_dir, name)).select(*schema.names)
 
 
 def read_events(

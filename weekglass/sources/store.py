@@ -1,6 +1,6 @@
 """Result tables: plain folders of Parquet, JSON, CSV or text files with a declared schema."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekglass.sources.scratch import checkpointed
+from weekglass.sources.scratch import checkpointed, written
 
 # CSV that gives back quotes, padding and line breaks as they were written.
 FORMAT_OPTIONS = {
@@ -88,6 +88,14 @@ class Table:
         """Replace the partitions that occur in `rows` and leave the others alone."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
+    def upsert_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace rows by a key that fixes their partition, rewriting only those partitions."""
+        if self.exists():
+            rows = written(rows.select(*self.schema.names), "upsert")
+            neighbours = self.read_partitions(self.partitions_of(rows)).join(rows, list(key), "left_anti")
+            rows = checkpointed(neighbours.unionByName(rows))
+        self.upsert_partitions(rows)
+
     def replace_partitions(self, rows: DataFrame, values: Collection[date | int]) -> None:
         """Make `rows` the contents of the listed partitions, even of those for which it has no row."""
         (column,) = self.partition_by
@@ -110,8 +118,11 @@ class Table:
         return {value for value in values if path_exists(self.spark, self._folder_of(value))}
 
     def _load(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self._options)
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self._options)
+        # The text reader takes a declared partition column for data unless it finds a folder of that name.
+        if self.file_format == "text" and not reader.load(folders).inputFiles():
+            return self.empty()
+        return reader.schema(self.schema).load(folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
