@@ -69,7 +69,9 @@ def event_lines() -> list[dict]:
     whole = json.dumps(sale)
     lines += [f" {whole}\t", whole + whole, whole + "]", f"[{whole}]", "null", " ", whole.replace('"', "'")]
     lines.append(whole[:-1] + ', "event_name": "refund"}')
-    return [{"line_id": BASE_ID + n, "shard": f"odd/{n}" if n else "", "raw_line": line} for n, line in enumerate(lines)]
+    return [
+        {"line_id": BASE_ID + n, "shard": f"odd/{n}" if n else "", "raw_line": line} for n, line in enumerate(lines)
+    ]
 
 
 def property_weeks() -> list[dict]:
@@ -124,7 +126,9 @@ def brief_replies() -> list[dict]:
         brief(what_changed=["text", {"title": 1, "detail": "", "severity": " HIGH "}], actions=action()),
         brief(actions=[action(owner="Paid DATA team", priority=" P1"), action(), action(), "ignored"]),
         brief(actions=[action(owner="Nobody", priority="Soon "), action(owner=None)]),
-        brief(actions=[action(why="Drop <OTHER>.")], headline="The STOCKTAKE: done.", data_caveats=["Same.", "Track it."]),
+        brief(
+            actions=[action(why="Drop <OTHER>.")], headline="The STOCKTAKE: done.", data_caveats=["Same.", "Track it."]
+        ),
         brief()[:-1] + ', "headline": "Last wins.", "risks": [{"a": "old", "b": "kept", "a": "new"}]}',
         f'{{"w": 1, "w": {brief()}}}',
         f'{{"outer": {{"inner": {brief()}}}}}',
@@ -149,7 +153,9 @@ def brief_replies() -> list[dict]:
 
 
 def lookup_requests() -> list[dict]:
-    weeks = [None, "", "2020-11-16", "2020-11-17x", " 2020-11-16", "2020-02-30", "0000-01-01", "1999-01-01", "2020-1-16"]
+    weeks = [
+        None, "", "2020-11-16", "2020-11-17x", " 2020-11-16", "2020-02-30", "0000-01-01", "1999-01-01", "2020-1-16"
+    ]
     filters = [(None, None, None), ("", "country", "UP"), ("watch", "", "down"), ("Watch", "device", "up")]
     asked = [
         *((SITE, tool, week, *filters[0]) for tool, week in product(TOOLS, weeks)),
@@ -193,5 +199,7 @@ def assistant_turns() -> list[dict]:
 
 TABLES = {
     build.__name__: build
-    for build in (web_events, event_lines, property_weeks, saved_payloads, brief_replies, lookup_requests, assistant_turns)
+    for build in (
+        web_events, event_lines, property_weeks, saved_payloads, brief_replies, lookup_requests, assistant_turns
+    )
 }

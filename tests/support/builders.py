@@ -129,7 +129,9 @@ def saved(payload_id: int, content: dict | str | None, site_id=1, week=1) -> dic
 
 def action(**members) -> dict:
     """A well-formed action of a brief."""
-    return {"action": "Look.", "why": "It fell.", "owner": "Merchandising", "priority": "low", "evidence": "-", **members}
+    return {
+        "action": "Look.", "why": "It fell.", "owner": "Merchandising", "priority": "low", "evidence": "-", **members
+    }
 
 
 def brief(**sections) -> str:

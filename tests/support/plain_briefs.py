@@ -117,7 +117,9 @@ def broken_sections(found: dict, texts: dict[str, str]) -> str:
     for section, most in MAX_ITEMS.items():
         items = found.get(section, [])
         size = min(len(items), most) if type(items) is list else 1 if type(items) is str else -1
-        members = [(key, texts.get(f"{section}[{n}].{key}")) for n in range(size) for key in ITEM_MEMBERS.get(section, ())]
+        members = [
+            (key, texts.get(f"{section}[{n}].{key}")) for n in range(size) for key in ITEM_MEMBERS.get(section, ())
+        ]
         unfit = any(text is None or text not in VOCABULARIES.get(key, [text]) for key, text in members)
         if unfit or size < MIN_ITEMS.get(section, 0):
             broken.add(section)
@@ -131,15 +133,26 @@ def fallback_texts(payload_json: str) -> dict[str, str]:
     for side in ("risks", "opportunities"):
         for found in payload["anomalies"][side]:
             label, grade = found["metric_label"], found["severity"]
-            place = "the whole business" if found["dimension"] == "total" else "{dimension} {dimension_value}".format(**found)
+            place = "the whole business" if found["dimension"] == "total" else "{dimension} {dimension_value}".format(
+                **found
+            )
             move = "{previous_value} to {current_value} ({change_pct}%).".format(**found)
             headlines.append(f"{label} changed {found['change_pct']}% vs previous week in {place}.")
             changes.append((f"{label} ({place})", move, grade if side == "risks" else "positive"))
             team = "Analytics & tracking" if "check_tracking" in found else METRIC_OWNERS.get(found["metric"])
             task = (f"Investigate {label.lower()} in {place}.", f"Flagged {grade} by the anomaly engine.")
             if side == "risks":
-                actions.append((*task, team or "Performance marketing", "high" if grade == "critical" else "medium", f"{label} {move}"))
-    rest = ("No action needed beyond routine monitoring.", "No material risks detected.", "Performance marketing", "low")
+                actions.append(
+                    (
+                        *task,
+                        team or "Performance marketing",
+                        "high" if grade == "critical" else "medium",
+                        f"{label} {move}",
+                    )
+                )
+    rest = (
+        "No action needed beyond routine monitoring.", "No material risks detected.", "Performance marketing", "low"
+    )
     items = {
         "what_changed": changes[:4] or [("Stable week", "No material changes.", "watch")],
         "actions": actions or [(*rest, f"Revenue {money['change_pct']}%.")],
@@ -158,7 +171,9 @@ def fallback_texts(payload_json: str) -> dict[str, str]:
 
 
 def headline_of(payload: dict) -> str:
-    tags = {"risks": ["CRITICAL RISK", "WARNING", "WATCH"], "opportunities": ["MAJOR UPSIDE", "NOTABLE UPSIDE", "UPSIDE"]}
+    tags = {
+        "risks": ["CRITICAL RISK", "WARNING", "WATCH"], "opportunities": ["MAJOR UPSIDE", "NOTABLE UPSIDE", "UPSIDE"]
+    }
     for level, grade in enumerate(GRADES):
         for side in tags:
             for found in payload["anomalies"][side][:1]:
@@ -186,7 +201,9 @@ class PlainBriefs:
 
     def __init__(self, data_dir: str):
         self.data_dir = data_dir
-        self.archive = [{**row, "doc": strict_object(row["payload_json"])} for row in read_table(data_dir, "saved_payloads")]
+        self.archive = [
+            {**row, "doc": strict_object(row["payload_json"])} for row in read_table(data_dir, "saved_payloads")
+        ]
         self.payloads = {row["payload_id"]: row for row in self.archive if row["doc"] is not None}
         self.allowed = {key: magnitudes(row["doc"]) for key, row in self.payloads.items()}
 
@@ -228,7 +245,11 @@ class PlainBriefs:
         else:
             return {**run, "status": "error"}
         texts, doc = run["texts"], payload["doc"]
-        watched = [*doc["anomalies"]["risks"], *doc["anomalies"]["opportunities"], *doc["products"]["high_interest_low_conversion"]]
+        watched = [
+            *doc["anomalies"]["risks"],
+            *doc["anomalies"]["opportunities"],
+            *doc["products"]["high_interest_low_conversion"],
+        ]
         if any(entry.get("check_tracking") for entry in watched):
             heeded = any("track" in text.lower() for text in under(texts, "data_caveats"))
             run["tracking_flag_respected"] = heeded or "Analytics & tracking" in under(texts, ".*owner")
@@ -257,7 +278,9 @@ class PlainBriefs:
 
     def payload_scan(self):
         for row in self.archive:
-            doc, weeks = row["doc"], [other["week_start"] for other in self.payloads.values() if other["site_id"] == row["site_id"]]
+            doc, weeks = row["doc"], [
+                other["week_start"] for other in self.payloads.values() if other["site_id"] == row["site_id"]
+            ]
             yield pick(row, "payload_id", "site_id", "week_start") | {
                 "readable": doc is not None,
                 "is_latest": doc is not None and row["week_start"] == max(weeks),
@@ -277,7 +300,9 @@ class PlainBriefs:
     def fallback_brief(self):
         for key, row in self.payloads.items():
             texts = fallback_texts(row["payload_json"])
-            yield from ({"payload_id": key, "path": path, "text": texts[path]} for path in texts if "actions" not in path)
+            yield from (
+                {"payload_id": key, "path": path, "text": texts[path]} for path in texts if "actions" not in path
+            )
 
     def fallback_actions(self):
         for key, row in self.payloads.items():
@@ -293,7 +318,9 @@ class PlainBriefs:
 
     def brief_texts(self):
         for row in self.replies:
-            yield from ({"reply_id": row["reply_id"], "path": path, "text": text} for path, text in row["texts"].items())
+            yield from (
+                {"reply_id": row["reply_id"], "path": path, "text": text} for path, text in row["texts"].items()
+            )
 
     def brief_normalise(self):
         for row in self.replies:
@@ -325,11 +352,15 @@ class PlainBriefs:
         return [dict(zip(names, (*key, replies[key], invented[key]), strict=True)) for key in replies]
 
     def generate_briefs(self):
-        columns = ("payload_id", "model", "run_no", "status", "attempts", "chosen_reply_id", "headline", "numbers_checked")
+        columns = (
+            "payload_id", "model", "run_no", "status", "attempts", "chosen_reply_id", "headline", "numbers_checked"
+        )
         return [pick(run, *columns, *COSTS) for run in self.runs]
 
     def brief_score(self):
-        columns = ("payload_id", "model", "run_no", "status", "attempts", "first_try_pass", "invented_numbers_first_try")
+        columns = (
+            "payload_id", "model", "run_no", "status", "attempts", "first_try_pass", "invented_numbers_first_try"
+        )
         flags = ("format_failures", "tracking_flag_respected", "action_on_placeholder", "calendar_used")
         return [pick(run, *columns, *flags, *COSTS) for run in self.runs if run["status"] != "error"]
 
@@ -339,7 +370,9 @@ class PlainBriefs:
             return mean(known) if known else None
 
         for model in {model for _, model in self.current}:
-            runs = [{**run, "ok": run["status"] == "validated"} for run in self.current.values() if run["model"] == model]
+            runs = [
+                {**run, "ok": run["status"] == "validated"} for run in self.current.values() if run["model"] == model
+            ]
             yield {
                 "model": model,
                 "weeks": len(runs),
@@ -356,7 +389,9 @@ class PlainBriefs:
 
     def pick_primary_model(self):
         def merit(row: dict) -> tuple:
-            return -row["validated_pct"], row["invented_first_try_avg"] is None, row["invented_first_try_avg"], row["model"]
+            return -row["validated_pct"], row["invented_first_try_avg"] is None, row["invented_first_try_avg"], row[
+                "model"
+            ]
 
         columns = ("model", "weeks", "validated_pct", "invented_first_try_avg")
         ranked = enumerate(sorted(self.evaluate_models(), key=merit), 1)

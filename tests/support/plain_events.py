@@ -108,16 +108,22 @@ class PlainEvents:
 
     def build_data_dictionary(self):
         (whole,) = self._sql("dataset_overview")
+        days = whole["first_day"] and f"{whole['first_day']} to {whole['last_day']}"
         entries = [
-            ("overview", f"{whole['first_day']} to {whole['last_day']}", whole["events"], whole["users"], None),
+            ("overview", days, whole["events"], whole["users"], None),
             *(("event", row["event_name"], row["events"], row["users"], None) for row in self._sql("event_inventory")),
-            *(("parameter", row["param_key"], row["occurrences"], None, row["stored_in"]) for row in self._sql("param_inventory")),
+            *(
+                ("parameter", row["param_key"], row["occurrences"], None, row["stored_in"])
+                for row in self._sql("param_inventory")
+            ),
             *(("field", row["field_path"], row["filled"], None, row["meaning"]) for row in self.schema_profile()),
         ]
         return [dict(zip(("section", "entry", "total", "users", "detail"), entry, strict=True)) for entry in entries]
 
     def identity_stitching(self):
-        seen = run_sql(self.data_dir, "SELECT DISTINCT user_pseudo_id, user_id FROM web_events WHERE user_pseudo_id NOTNULL")
+        seen = run_sql(
+            self.data_dir, "SELECT DISTINCT user_pseudo_id, user_id FROM web_events WHERE user_pseudo_id NOTNULL"
+        )
         pairs = [(("cookie", row["user_pseudo_id"]), row["user_id"]) for row in seen]
         groups = groups_of([(cookie, ("account", account) if account else cookie) for cookie, account in pairs])
         for group in {id(group): group for group in groups.values()}.values():

@@ -25,7 +25,9 @@ class PlainLookups(PlainBriefs):
         return list({row["request_id"]: row for row in read_table(self.data_dir, "lookup_requests")}.values())
 
     def _weeks(self, site_id: int | None) -> list[dict]:
-        return sorted((row for row in self.payloads.values() if row["site_id"] == site_id), key=lambda row: row["week_start"])
+        return sorted(
+            (row for row in self.payloads.values() if row["site_id"] == site_id), key=lambda row: row["week_start"]
+        )
 
     def _resolve(self, site_id: int | None, week_text: str | None) -> tuple[str, dict]:
         weeks = self._weeks(site_id)
@@ -62,7 +64,12 @@ class PlainLookups(PlainBriefs):
         doc = week["doc"]
         counts = {f"n_{grade}": doc["anomalies"]["counts"]["risks"].get(grade, 0) for grade in GRADES[:2]}
         revenue = doc["kpis"]["revenue"]
-        yield {"revenue": revenue["current"], "revenue_change_pct": revenue["change_pct"], **counts, "headline": headline_of(doc)}
+        yield {
+            "revenue": revenue["current"],
+            "revenue_change_pct": revenue["change_pct"],
+            **counts,
+            "headline": headline_of(doc),
+        }
 
     def _anomalies(self, week, request):
         wanted = {**request, "direction": request["direction"] in ("up", "down") and request["direction"]}
@@ -77,12 +84,21 @@ class PlainLookups(PlainBriefs):
         others = {"device": "devices", "country": "countries", "campaign": "campaigns"}
         dimension = request["dimension"] if request["dimension"] in others else "channel"
         for position, entry in enumerate(week["doc"][others.get(dimension, "channels")], 1):
-            yield {**entry, "position": position, "dimension": dimension, "charted": entry["revenue_change_pct"] is not None}
+            yield {
+                **entry,
+                "position": position,
+                "dimension": dimension,
+                "charted": entry["revenue_change_pct"] is not None,
+            }
 
     def _customers(self, week, request):
         section = week["doc"]["customers"]
         entries = [("measure", name, figures) for name, figures in section["this_week"].items()] + [
-            ("rfm", entry["segment"], {**entry, "current": entry["customers"], "previous": entry["customers_previous_week"]})
+            (
+                "rfm",
+                entry["segment"],
+                {**entry, "current": entry["customers"], "previous": entry["customers_previous_week"]},
+            )
             for entry in section["rfm_segments"]
         ]
         for kind, name, entry in entries:
@@ -95,7 +111,9 @@ class PlainLookups(PlainBriefs):
         for list_name, entries in week["doc"]["products"].items():
             for position, entry in enumerate(entries, 1):
                 plain = {key.removeprefix("item_").replace("category", "name"): value for key, value in entry.items()}
-                figures = pick(plain, "name", "revenue_cur", "revenue_prev", "revenue_delta", "view_to_purchase_pct", *counts)
+                figures = pick(
+                    plain, "name", "revenue_cur", "revenue_prev", "revenue_delta", "view_to_purchase_pct", *counts
+                )
                 yield {"list_name": list_name, "position": position, **figures, **pick(entry, "check_tracking")}
 
     def _brief(self, week, request):
@@ -125,10 +143,14 @@ class PlainLookups(PlainBriefs):
     def week_overview(self):
         for payload_id, row in self.payloads.items():
             risks = [
-                risk["metric_label"] + " ({dimension}: {dimension_value})".format(**risk) * (risk["dimension"] != "total")
+                risk["metric_label"] + " ({dimension}: {dimension_value})".format(**risk) * (
+                    risk["dimension"] != "total"
+                )
                 for risk in row["doc"]["anomalies"]["risks"][:5]
             ]
-            run = self.published.get(payload_id, {"status": "signals", "headline": headline_of(row["doc"]), "texts": {}})
+            run = self.published.get(
+                payload_id, {"status": "signals", "headline": headline_of(row["doc"]), "texts": {}}
+            )
             yield pick(row, "payload_id", "site_id", "week_start") | {
                 "origin": run["status"],
                 "headline": run["headline"],
@@ -169,7 +191,9 @@ class PlainLookups(PlainBriefs):
         ]
         texts = (turn["answer_texts"] or [])[:2]
         for attempt, text in enumerate(texts, 1):
-            said = pick(find_object(text)[1] or {}, "answer", "evidence", "likely_drivers", "recommended_action", "data_used")
+            said = pick(
+                find_object(text)[1] or {}, "answer", "evidence", "likely_drivers", "recommended_action", "data_used"
+            )
             checked, invented = check(said, magnitudes(returned))
             if type(said["answer"]) is str and said["answer"] and not invented:
                 return {"status": "answered", "attempts": attempt, "answer": said["answer"], "numbers_checked": checked}

@@ -30,8 +30,8 @@ FOLLOWER = ("country", "Follower")
 
 @pytest.fixture(scope="module")
 def grades(spark):
-    measures = "change_pct z_score z_prev previous_value sessions_change_pct baseline_mean total_change_pct gap_vs_total_pts"
-    names = measures.split()
+    left_null = ["previous_value", "sessions_change_pct", "baseline_mean", "total_change_pct", "gap_vs_total_pts"]
+    names = ["change_pct", "z_score", "z_prev", *left_null]
     schema = "dimension string, metric string, " + ", ".join(f"{name} double" for name in names)
     rows = [{"dimension": "total", "metric": "aov", **dict(zip(names, case, strict=False))} for case in GRADES]
     graded = rows_of(grade(frame(spark, schema, rows)))
@@ -49,7 +49,9 @@ def test_baselines_span_four_complete_weeks_and_do_not_replace_missing_ones(spar
     rows += [figures(week, MOBILE, revenue=revenues[week]) for week in (0, 1, 5, 6)]
     rows += [figures(week, FOLLOWER, revenue=0.1 if week < 6 else 5.0) for week in (2, 4, 5, 6)]
     changes = measure_changes(frame(spark, "property_weeks", rows))
-    last = {row["dimension"]: row for row in rows_of(changes.where(f"metric = 'revenue' AND week_start = '{monday(6)}'"))}
+    last = {
+        row["dimension"]: row for row in rows_of(changes.where(f"metric = 'revenue' AND week_start = '{monday(6)}'"))
+    }
     assert (last["total"]["baseline_n"], last["total"]["baseline_mean"], last["total"]["z_prev"]) == (4, 30.0, 4.0)
     assert (last["device"]["baseline_n"], last["device"]["baseline_mean"], last["device"]["z_score"]) == (2, 35.0, None)
     assert (last["country"]["baseline_n"], last["country"]["z_score"]) == (3, None)

@@ -33,7 +33,10 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark, max_remainder):
 def test_earlier_sessions_are_counted_across_hours_but_not_across_ties(spark):
     generator = random.Random(4)
     rows = [
-        {"user_pseudo_id": generator.choice("aab"), "session_start_ts": START + timedelta(minutes=20 * generator.randrange(30))}
+        {
+            "user_pseudo_id": generator.choice("aab"),
+            "session_start_ts": START + timedelta(minutes=20 * generator.randrange(30)),
+        }
         for _ in range(90)
     ]
     counted = rows_of(over_earlier_sessions(frame(spark, SESSIONS, rows), {"earlier": running_sum(F.lit(1))}))
@@ -71,7 +74,9 @@ def test_removal_effects_match_following_the_chain_once_per_channel(spark, max_c
 
 def test_without_a_purchase_no_channel_has_an_effect(spark):
     rows = rows_of(attribution.removal_effects(journey_steps(spark, ["ab", "b"])))
-    assert [(row["conversion_all"], row["conversion_without"], row["removal_effect"]) for row in rows] == [(0, 0, 0)] * 2
+    assert [
+        (row["conversion_all"], row["conversion_without"], row["removal_effect"]) for row in rows
+    ] == [(0, 0, 0)] * 2
 
 
 def test_user_estimates_of_small_segments_are_exact(spark, data_dir):

@@ -31,7 +31,9 @@ SEGMENTS = {
 
 def test_a_customer_gets_the_first_segment_that_applies(spark):
     standings = [(monday(0), *case) for case in SEGMENTS]
-    rows = rows_of(classify(spark.createDataFrame(standings, "as_of date, frequency long, recency_days int, monetary double")))
+    rows = rows_of(
+        classify(spark.createDataFrame(standings, "as_of date, frequency long, recency_days int, monetary double"))
+    )
     assert {(row["frequency"], row["recency_days"], row["monetary"]): row["segment"] for row in rows} == SEGMENTS
 
 
@@ -49,8 +51,12 @@ def test_the_bracketed_quantile_is_exact(spark, fraction):
     groups += [[7.0] * 900 + [generator.random() for _ in range(300)], [-1.0] * 60]
     rows = [{"day": monday(n), "value": value} for n, group in enumerate(groups) for value in [*group, None]]
     values = frame(spark, "day date, value double", rows).repartition(7)
-    found = {row["day"]: row["quantile"] for row in rows_of(exact_quantile(values, "day", "value", fraction, accuracy=50))}
-    assert found == pytest.approx({monday(n): np.quantile(group, fraction) for n, group in enumerate(groups)}, rel=1e-12)
+    found = {
+        row["day"]: row["quantile"] for row in rows_of(exact_quantile(values, "day", "value", fraction, accuracy=50))
+    }
+    assert found == pytest.approx(
+        {monday(n): np.quantile(group, fraction) for n, group in enumerate(groups)}, rel=1e-12
+    )
 
 
 def test_estimated_thresholds_are_within_one_percent_in_rank(spark, data_dir):

@@ -16,7 +16,12 @@ SCALARS = st.none() | st.booleans() | st.integers(-(10**9), 10**9) | st.floats(-
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=6)
 BATCHES = st.lists(st.dictionaries(TEXTS, VALUES, max_size=4), min_size=20, max_size=30)
 few_batches = settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 
 

@@ -47,7 +47,9 @@ def test_propensity_scores_every_later_session_better_than_chance(scores, sample
 def test_a_score_ignores_what_happens_in_the_session_and_the_order_of_rows(events, scores, tmp_path):
     single_visits = scores.groupBy("user_pseudo_id").count().where("count = 1")
     first_days = events.groupBy("user_pseudo_id").agg(F.min("event_date").alias("first_day"))
-    newcomers = single_visits.join(first_days, "user_pseudo_id").where("first_day > '20210110'").select("user_pseudo_id")
+    newcomers = single_visits.join(first_days, "user_pseudo_id").where("first_day > '20210110'").select(
+        "user_pseudo_id"
+    )
     marked = events.join(newcomers.withColumn("new_name", F.lit("purchase")), "user_pseudo_id", "left")
     altered = marked.withColumn("event_name", F.coalesce("new_name", "event_name")).repartition(5)
     assert_same_rows(score_recent_sessions(altered, str(tmp_path)).drop("purchased"), scores.drop("purchased"))

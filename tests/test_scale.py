@@ -19,7 +19,15 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["dim_users", "revenue_reconciliation", "top_segments", "anomaly_counts", "category_revenue", "brief_score", "asof_week"],
+    [
+        "dim_users",
+        "revenue_reconciliation",
+        "top_segments",
+        "anomaly_counts",
+        "category_revenue",
+        "brief_score",
+        "asof_week",
+    ],
 )
 def test_no_join_pairs_all_rows_and_no_row_leaves_the_jvm(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(QUERIES[name](spark, sample_dir)))
@@ -93,7 +101,9 @@ def test_a_property_with_very_many_segments_is_split(cramped):
         "7 AS days_in_data",
         *measures,
     )
-    assert_splits_hot_key(anomalies.measure_changes(weekly.union(weekly.withColumn("week_start", F.date_add("week_start", 7)))))
+    assert_splits_hot_key(
+        anomalies.measure_changes(weekly.union(weekly.withColumn("week_start", F.date_add("week_start", 7))))
+    )
 
 
 def test_a_payload_with_very_many_replies_is_split(cramped):

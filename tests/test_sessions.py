@@ -61,12 +61,18 @@ def test_days_must_be_written_as_in_the_export(spark, sample_dir):
 
 
 def lines(spark, shard, *texts):
-    return frame(spark, "event_lines", [{"line_id": n, "shard": shard, "raw_line": text} for n, text in enumerate(texts)])
+    return frame(
+        spark, "event_lines", [{"line_id": n, "shard": shard, "raw_line": text} for n, text in enumerate(texts)]
+    )
 
 
 def test_fields_of_the_wrong_type_load_as_null(spark):
-    text = json.dumps(event(user=7, geo={"country": "~7", "city": True}, device=[], items=[5, {"price": "1", "quantity": 2}]))
-    (row,) = rows_of(parse_lines(lines(spark, "a", text.replace('"purchase_revenue": null', '"purchase_revenue": 1e999'))))
+    text = json.dumps(
+        event(user=7, geo={"country": "~7", "city": True}, device=[], items=[5, {"price": "1", "quantity": 2}])
+    )
+    (row,) = rows_of(
+        parse_lines(lines(spark, "a", text.replace('"purchase_revenue": null', '"purchase_revenue": 1e999')))
+    )
     loaded = row["event"]
     assert row["outcome"] == "loaded"
     assert (loaded["user_pseudo_id"], loaded["device"], loaded["geo"]) == (None, None, {"country": "~7", "city": None})
@@ -82,3 +88,14 @@ def test_shards_round_trip_and_load_only_once(spark, tmp_path):
     assert_same_rows(read_events(spark, str(tmp_path)), frame(spark, "web_events", EVENTS))
     (set_aside,) = rows_of(loader.quarantine.read())
     assert (set_aside["line_id"], set_aside["raw_line"], set_aside["outcome"]) == (6, "{cut", "malformed")
+
+
+def test_a_corrected_shard_replaces_all_that_it_brought_before(spark, tmp_path):
+    loader = ShardLoader(spark, str(tmp_path))
+    loader.load(lines(spark, "a", json.dumps(event(day=0)), "{cut").union(lines(spark, "b", json.dumps(event(day=0)))))
+    loader.load(lines(spark, "a", json.dumps(event(day=1))))
+    assert sorted((row["shard"], row["event_date"]) for row in rows_of(loader.events.read())) == [
+        ("a", "20201103"),
+        ("b", "20201102"),
+    ]
+    assert loader.quarantine.read().isEmpty()

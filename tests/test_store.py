@@ -48,7 +48,9 @@ def test_replacing_a_table_leaves_the_rest_of_its_folder_alone(spark, table, tmp
 
 
 def test_csv_gives_back_awkward_text(spark, tmp_path):
-    names = [' padded, "quoted" ', "two\nlines", "carriage\r\nreturn", "back\\slash\\", "#hash", "é\U0001f600", '""', None]
+    names = [
+        ' padded, "quoted" ', "two\nlines", "carriage\r\nreturn", "back\\slash\\", "#hash", "é\U0001f600", '""', None
+    ]
     rows = [row(0, name) for name in names]
     csv = Table(spark, str(tmp_path), "texts", COLUMNS, file_format="csv")
     csv.replace(frame(spark, COLUMNS, rows))

@@ -19,7 +19,9 @@ from weekglass.streaming.feeds import read_feed
 WEEK_SECONDS = int(timedelta(weeks=1).total_seconds())
 SALE = event("purchase", day=7, revenue=5.0, items=[{"item_id": None, "item_revenue": 0.004}])
 ON_TIME = [SALE, event(user="other", session=3 * WEEK_SECONDS, day=21), event(user=None, session=5, day=21)]
-LATE = [SALE, event(day=6, params=[("source", "mail"), ("page_location", "/first")]), event(user="new", session=2, day=0)]
+LATE = [
+    SALE, event(day=6, params=[("source", "mail"), ("page_location", "/first")]), event(user="new", session=2, day=0)
+]
 
 
 @pytest.fixture
@@ -60,7 +62,9 @@ def test_late_events_move_a_session_and_rewrite_only_its_weeks(spark, tmp_path):
     untouched = store.weekly.read_partitions([monday(3)]).inputFiles()
     for _ in range(2):
         assert store.merge(frame(spark, "web_events", LATE), 2) == [monday(0), monday(1)]
-    assert_same_rows(store.weekly.read(), build_weekly_segments(build_sessions(frame(spark, "web_events", ON_TIME + LATE))))
+    assert_same_rows(
+        store.weekly.read(), build_weekly_segments(build_sessions(frame(spark, "web_events", ON_TIME + LATE)))
+    )
     assert store.weekly.read_partitions([monday(1)]).isEmpty()
     assert store.weekly.read_partitions([monday(3)]).inputFiles() == untouched
 
@@ -84,7 +88,9 @@ def test_streamed_product_revenue_is_rounded_only_at_the_end(spark, tmp_path, de
 def test_a_purchase_is_appended_as_often_as_the_input_holds_it(spark, tmp_path, deliver):
     for rows in (ON_TIME, [], LATE):
         deliver(events.append_orders, "web_events", rows)
-    assert_same_rows(events.order_table(spark, str(tmp_path)).read(), build_orders(frame(spark, "web_events", [SALE, SALE])))
+    assert_same_rows(
+        events.order_table(spark, str(tmp_path)).read(), build_orders(frame(spark, "web_events", [SALE, SALE]))
+    )
 
 
 def test_a_late_week_withdraws_signals_that_no_longer_hold(spark, tmp_path, deliver, deliver_with_a_crash):
@@ -107,9 +113,14 @@ def test_a_reply_counts_once_however_late_its_copy_comes(spark, tmp_path, delive
         return replies.validate_replies(feed, archive, target)
 
     deliver(start, "brief_replies", [good, good, invented])
-    deliver_with_a_crash(start, "brief_replies", [good, invented, reply(3, brief()), reply(4, brief(), 2), reply(5, "{}")])
+    deliver_with_a_crash(
+        start, "brief_replies", [good, invented, reply(3, brief()), reply(4, brief(), 2), reply(5, "{}")]
+    )
     store = replies.ReplyStore(spark, str(tmp_path))
-    tally = {row["outcome"]: (row["reply_date"].day, row["replies"], row["invented_numbers"]) for row in rows_of(store.tally())}
+    tally = {
+        row["outcome"]: (row["reply_date"].day, row["replies"], row["invented_numbers"])
+        for row in rows_of(store.tally())
+    }
     assert tally == {"passed": (16, 2, 0), "invented": (16, 1, 2), "no_payload": (16, 1, 0), "bad_schema": (16, 1, 0)}
     assert sorted(row["reply_id"] for row in rows_of(store.passed.read())) == [1, 3]
     assert sorted(row["reply_id"] for row in rows_of(store.quarantine.read())) == [2, 4, 5]

@@ -46,7 +46,9 @@ def replayed(spark, tmp_path_factory):
 @pytest.fixture
 def analysis(spark, replayed, tmp_path):
     """The replayed history, with a source that has since been corrected and has grown by a week."""
-    return WeeklyAnalysis(spark, shop(tmp_path / "source", [5, 5, 5, 5]), str(shutil.copytree(replayed, tmp_path / "target")))
+    return WeeklyAnalysis(
+        spark, shop(tmp_path / "source", [5, 5, 5, 5]), str(shutil.copytree(replayed, tmp_path / "target"))
+    )
 
 
 def test_a_replay_stores_every_reported_week(analysis):
@@ -127,12 +129,18 @@ def test_payload_sections_hold_the_results_of_their_queries(spark, data_dir):
 
     def stated(name, for_the_shop=False):
         sql = statement(name)
-        rows = run_sql(data_dir, f"WITH property_weeks AS ({statement('shop_weeks')}) FROM ({sql})" if for_the_shop else sql)
+        rows = run_sql(
+            data_dir, f"WITH property_weeks AS ({statement('shop_weeks')}) FROM ({sql})" if for_the_shop else sql
+        )
         assert rows
         return [(payloads[row["week_start"]], row) for row in rows]
 
     def assert_comparison(entry, row):
-        figures = {"current": row["current_value"], "previous": row["previous_value"], **pick(row, "change_pct", "change_points")}
+        figures = {
+            "current": row["current_value"],
+            "previous": row["previous_value"],
+            **pick(row, "change_pct", "change_points"),
+        }
         assert {"change_points": None, **entry} == as_published(figures)
 
     for payload, row in stated("weekly_kpi_report"):
@@ -156,7 +164,9 @@ def test_payload_sections_hold_the_results_of_their_queries(spark, data_dir):
         facts = as_published(row, "high_value_threshold", "biggest_mover")
         # A mean that falls on a half cent may round either way, depending on the order of summation.
         assert pick(entry, *facts) == {**facts, "avg_spend": pytest.approx(row["avg_spend"], abs=0.005001)}
-        assert payload["customers"]["rfm_high_value_threshold"] == pytest.approx(row["high_value_threshold"], abs=0.005001)
+        assert payload["customers"]["rfm_high_value_threshold"] == pytest.approx(
+            row["high_value_threshold"], abs=0.005001
+        )
     for name in ("product_movers", "high_interest_low_conversion", "category_revenue"):
         for payload, row in stated(name):
             listed = payload["products"][row.get("list_name", name.replace("category_revenue", "categories"))]

@@ -45,4 +45,6 @@ def place_in(value: Column | str, order: Iterable[str]) -> Column:
 
 def folder_name(text: Column | str) -> Column:
     """A short, readable name that any file system accepts and that differs for texts that differ in case."""
-    return F.concat(F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), 1, 60), F.lit("-"), F.hex(F.xxhash64(text)))
+    return F.concat(
+        F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), 1, 60), F.lit("-"), F.hex(F.xxhash64(text))
+    )

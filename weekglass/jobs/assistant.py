@@ -62,7 +62,9 @@ def answer_with_model(
     payloads = _searchable(archive, published)
     asked = F.concat_ws("\n", "question", F.concat(F.lit("Week on screen: "), "selected_week"))
     answerable = assistant.with_data_flag(questions, payloads).where("has_data")
-    planning = answerable.withColumn("messages", F.array(message("system", PLANNING_INSTRUCTIONS), message("user", asked)))
+    planning = answerable.withColumn(
+        "messages", F.array(message("system", PLANNING_INSTRUCTIONS), message("user", asked))
+    )
     planned = questions.join(replies(planning, "plans", "plan_text"), "turn_id")
 
     briefing = F.concat_ws("\n", asked, F.expr("transform(retrieved, call -> call.tool || ': ' || call.data)"))

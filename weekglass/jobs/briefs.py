@@ -37,7 +37,9 @@ def scan_payloads(spark: SparkSession, source: str, target: str, weeks: Weeks =
     return headlines.flag_latest(scanned)
 
 
-def logged_runs(spark: SparkSession, source: str, models: Collection[str] | None = None, weeks: Weeks = "all") -> DataFrame:
+def logged_runs(
+    spark: SparkSession, source: str, models: Collection[str] | None = None, weeks: Weeks = "all"
+) -> DataFrame:
     """The settled runs of the reply log in a data folder, by default of all models and weeks."""
     replies = read_input(spark, source, "brief_replies")
     archive = select_weeks(read_input(spark, source, "saved_payloads"), weeks)
@@ -109,7 +111,9 @@ class Evaluation:
     def summarise(self) -> DataFrame:
         """Sum up the stored scores per model. The file has one decimal; the result is unrounded."""
         summary = checkpointed(self._summary())
-        shown = summary.select(*(F.round(name, 1).alias(name) if kind == "double" else name for name, kind in summary.dtypes))
+        shown = summary.select(
+            *(F.round(name, 1).alias(name) if kind == "double" else name for name, kind in summary.dtypes)
+        )
         Table(self.spark, self.folder, "evaluation/summary", shown.schema, file_format="csv").replace(shown)
         return summary
 

@@ -57,7 +57,9 @@ def _caller(chat: Chat) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def exchange(conversation: dict) -> dict:
         started = time.monotonic()
         try:
-            outcome = dict(zip(("raw_text", "prompt_tokens", "completion_tokens"), chat(conversation["messages"]), strict=True))
+            outcome = dict(
+                zip(("raw_text", "prompt_tokens", "completion_tokens"), chat(conversation["messages"]), strict=True)
+            )
         except Exception as error:
             outcome = {"failure": repr(error)}
         timing = {"replied_at": time.time_ns() // 1000, "latency_s": time.monotonic() - started}

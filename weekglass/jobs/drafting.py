@@ -33,6 +33,7 @@ def instructions() -> str:
         members = replies.ITEM_MEMBERS.get(section)
         return [{key: " | ".join(replies.VOCABULARIES.get(key, ["text"])) for key in members} if members else "text"]
 
+    form = json.dumps({name: outline(name) for name in replies.SECTIONS})
     lengths = ", ".join(f"{name} {replies.MIN_ITEMS.get(name, 0)}-{most}" for name, most in replies.MAX_ITEMS.items())
     return "\n".join(
         [
@@ -42,7 +43,7 @@ def instructions() -> str:
             "Offer causes as possibilities, and take occasions only from calendar_events.",
             f"Where check_tracking is true, add a caveat and give '{replies.TRACKING_OWNER}' an action to verify it.",
             f"{', '.join((NOT_SET, *WITHHELD))} stand for missing data, so no action may concern them.",
-            f"Reply with one JSON object of this form: {json.dumps({name: outline(name) for name in replies.SECTIONS})}",
+            f"Reply with one JSON object of this form: {form}",
             f"Items per list: {lengths}.",
         ]
     )
@@ -77,7 +78,12 @@ def request_briefs(
 
 
 def _as_replies(exchanges: DataFrame, model: str, run_no: int, attempt: int) -> DataFrame:
-    run = {"payload_id": F.col("conversation_id"), "model": F.lit(model), "run_no": F.lit(run_no), "attempt": F.lit(attempt)}
+    run = {
+        "payload_id": F.col("conversation_id"),
+        "model": F.lit(model),
+        "run_no": F.lit(run_no),
+        "attempt": F.lit(attempt),
+    }
     return (
         exchanges.where("failure IS NULL")
         .withColumns({**run, "reply_id": F.xxhash64(*run.values())})
@@ -87,24 +93,35 @@ def _as_replies(exchanges: DataFrame, model: str, run_no: int, attempt: int) ->
 
 def _as_errors(payloads: DataFrame, model: str, run_no: int) -> DataFrame:
     nothing_spent = dict.fromkeys(("attempts", "latency_s", "prompt_tokens", "completion_tokens"), F.lit(0))
-    return payloads.withColumns({"model": F.lit(model), "run_no": F.lit(run_no), "status": F.lit("error"), **nothing_spent})
+    return payloads.withColumns(
+        {"model": F.lit(model), "run_no": F.lit(run_no), "status": F.lit("error"), **nothing_spent}
+    )
 
 
 def _with_feedback(conversations: DataFrame, rejected: DataFrame) -> DataFrame:
-    turn = F.array(message("assistant", F.col("raw_text")), message("user", F.concat_ws("\n", _complaint(), F.lit(_ASK_AGAIN))))
+    turn = F.array(
+        message("assistant", F.col("raw_text")), message("user", F.concat_ws("\n", _complaint(), F.lit(_ASK_AGAIN)))
+    )
     turns = rejected.select(F.col("payload_id").alias("conversation_id"), turn.alias("turn"))
-    return conversations.join(turns, "conversation_id").select("conversation_id", F.concat("messages", "turn").alias("messages"))
+    return conversations.join(turns, "conversation_id").select(
+        "conversation_id", F.concat("messages", "turn").alias("messages")
+    )
 
 
 def _complaint() -> Column:
     return (
         F.when(F.col("outcome") == INVENTED, unknown_numbers_complaint())
-        .when(F.col("outcome") == "bad_schema", F.format_string("These sections don't have the required form: %s.", "bad_fields"))
+        .when(
+            F.col("outcome") == "bad_schema",
+            F.format_string("These sections don't have the required form: %s.", "bad_fields"),
+        )
         .otherwise(look_up("outcome", _NO_OBJECT_FEEDBACK))
     )
 
 
 def unknown_numbers_complaint() -> Column:
     """Feedback that quotes each number of the column `invalid` where it stands."""
-    lines = F.transform("invalid", lambda number: F.format_string('%s in %s: "%s"', number["token"], number["path"], number["context"]))
+    lines = F.transform(
+        "invalid", lambda number: F.format_string('%s in %s: "%s"', number["token"], number["path"], number["context"])
+    )
     return F.concat_ws("\n", F.lit("The data doesn't hold these numbers. Use ones that it does, or words:"), lines)

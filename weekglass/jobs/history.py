@@ -55,10 +55,15 @@ class History:
                 table.replace(table.empty())
 
     def store_signals(
-        self, weekly: DataFrame, weeks: Collection[date] | None = None, rules: anomalies.Rules = anomalies.STANDARD_RULES
+        self,
+        weekly: DataFrame,
+        weeks: Collection[date] | None = None,
+        rules: anomalies.Rules = anomalies.STANDARD_RULES,
     ) -> None:
         """Detect and store the signals of some weeks, by default all, for all properties of `weekly`."""
-        self._store(self.signals, anomalies.detect(weekly, rules).withColumn("run_id", run_id("week_start")), weekly, weeks)
+        self._store(
+            self.signals, anomalies.detect(weekly, rules).withColumn("run_id", run_id("week_start")), weekly, weeks
+        )
 
     def store_snapshots(self, weekly: DataFrame, weeks: Collection[date] | None = None) -> None:
         """Store the metrics of some weeks, by default all, for all properties of `weekly`."""
@@ -98,5 +103,7 @@ class History:
         """Make the stored payloads one site's part of a data folder's archive, for briefs and lookups."""
         site = F.lit(site_id).cast("bigint")
         documents = self.payloads.read().withColumns({"site_id": site, "payload_id": F.xxhash64(site, "week_start")})
-        archive = Table(documents.sparkSession, data_dir, "saved_payloads.parquet", INPUTS["saved_payloads"], ("site_id",))
+        archive = Table(
+            documents.sparkSession, data_dir, "saved_payloads.parquet", INPUTS["saved_payloads"], ("site_id",)
+        )
         archive.upsert_partitions(documents)

@@ -28,7 +28,9 @@ class SessionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, block_span: timedelta = timedelta(weeks=1)):
-        self._block = F.expr(f"int(coalesce(pmod(session_id div {int(block_span.total_seconds())}, {SESSION_BLOCKS}), -1))")
+        self._block = F.expr(
+            f"int(coalesce(pmod(session_id div {int(block_span.total_seconds())}, {SESSION_BLOCKS}), -1))"
+        )
         self._ledger = Ledger(spark, folder, "session_deliveries", f"{sessions.SUMMARIES}, block int", "block")
         self._sessions = Table(spark, folder, "live_sessions", f"{sessions.SESSIONS}, block int", ("block",))
         self.weekly = Table(spark, folder, "live_weekly_dimensions", WEEKLY_SEGMENTS, ("week_start",))
@@ -82,6 +84,8 @@ class ProductStore:
     def merge(self, events: DataFrame, delivery: int) -> None:
         """Add a delivery. The ledger keeps unrounded sums, so only the final total is rounded."""
         week = week_of("date")
-        touched = self._ledger.record(marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week), delivery)
+        touched = self._ledger.record(
+            marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week), delivery
+        )
         totals = marts.add_product_days(touched.entries)
         self._days.upsert_partitions(totals.withColumns({"item_revenue": cents("item_revenue"), "week_start": week}))

@@ -50,7 +50,11 @@ class ShardLoader:
         self.spark = spark
         self.events = Table(spark, folder, EVENT_TABLE, f"{WEB_EVENTS}, {origin}", ("event_date", "shard_folder"))
         self.quarantine = Table(
-            spark, folder, "quarantined_lines", f"line_id bigint, raw_line string, outcome string, {origin}", ("shard_folder",)
+            spark,
+            folder,
+            "quarantined_lines",
+            f"line_id bigint, raw_line string, outcome string, {origin}",
+            ("shard_folder",),
         )
 
     def load(self, lines: DataFrame) -> None:
@@ -65,10 +69,11 @@ class ShardLoader:
             "event.*",
         )
         parsed = written(parsed, "parsed-lines")
+        shards = self.quarantine.partitions_of(parsed)
         side_by_side(
             self.spark,
-            lambda: self.events.upsert_partitions(parsed.where(is_loaded)),
-            lambda: self.quarantine.upsert_partitions(parsed.where(~is_loaded)),
+            lambda: self.events.replace_partitions(parsed.where(is_loaded), shards),
+            lambda: self.quarantine.replace_partitions(parsed.where(~is_loaded), shards),
         )
 
     def report(self) -> DataFrame:

@@ -64,7 +64,9 @@ class Warehouse:
             (self.weekly, revenue),
         ]
         lines = (
-            table.read().agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), total.alias("revenue"))
+            table.read().agg(
+                F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), total.alias("revenue")
+            )
             for table, total in revenues
         )
         return reduce(DataFrame.unionByName, lines)

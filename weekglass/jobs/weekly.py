@@ -89,7 +89,9 @@ class WeeklyAnalysis:
             lambda: self.history.store_snapshots(weekly, weeks),
         )
         signals = self.history.signals.read_partitions(weeks)
-        self.history.payloads.upsert_partitions(build_payloads(tables, calendar, signals, self.source, datetime.now(UTC)))
+        self.history.payloads.upsert_partitions(
+            build_payloads(tables, calendar, signals, self.source, datetime.now(UTC))
+        )
         self.history.store_runs(weeks, mode)
 
 

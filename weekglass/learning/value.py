@@ -68,7 +68,9 @@ def describe_users(days: DataFrame, cutoff: Column) -> DataFrame:
             money_sum(F.expr("if(age < 0, revenue, 0)")).alias("actual_revenue"),
         )
     )
-    return per_user.where("active_days > 0").selectExpr("*", *(f"{value} AS {name}" for name, value in FEATURES.items()))
+    return per_user.where("active_days > 0").selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in FEATURES.items())
+    )
 
 
 def train(days: DataFrame, cutoff: Column) -> ValueModel:

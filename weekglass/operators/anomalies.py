@@ -125,6 +125,7 @@ def measure_changes(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
         .selectExpr(
             *PROPERTY_WEEK,
             *SEGMENT,
+            "week_index",
             "metric_order",
             "metrics[metric_order] AS metric",
             "labels[metric_order] AS metric_label",
@@ -324,6 +325,29 @@ def count_signals(weekly: DataFrame, signals: DataFrame) -> DataFrame:
     return reported_weeks(weekly).select(*PROPERTY_WEEK).join(per_week, PROPERTY_WEEK, "left").fillna(0, list(counts))
 
 
+def streaks(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Metrics that moved materially the same way in two or more complete weeks running, with the whole move.
+
+    A slow slide never earns more than 'watch' in any one week, and may fall under the caps every time.
+    """
+    series = ("property_id", *SEGMENT, "metric", "direction")
+    graded = grade(keep_candidates(measure_changes(weekly, rules), rules), rules).where(~is_divergence())
+    streak = F.col("week_index") - F.row_number().over(Window.partitionBy(*series).orderBy("week_index"))
+    whole_move = percent_change(F.max_by("current_value", "week_index"), F.min_by("previous_value", "week_index"))
+    return (
+        graded.withColumn("streak", streak)
+        .groupBy(*series, "streak")
+        .agg(
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count("*").alias("weeks"),
+            whole_move.alias("change_pct"),
+        )
+        .where("weeks >= 2")
+        .drop("streak")
+    )
+
+
 def browse(
     signals: DataFrame,
     severities: Collection[str] = ("critical", "warning"),

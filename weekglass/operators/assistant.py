@@ -47,7 +47,9 @@ def plan_calls(turns: DataFrame, payloads: DataFrame) -> DataFrame:
     records = F.transform(chosen, lambda call: json_text.as_record(call, ["tool", "args"]))
     calls = (
         plans.select("turn_id", "site_id", "selected_week", F.posexplode(records).alias("place", "call"))
-        .withColumns({"tool": json_text.as_string("call.tool"), "args": json_text.as_record("call.args", ["week", *FILTERS])})
+        .withColumns(
+            {"tool": json_text.as_string("call.tool"), "args": json_text.as_record("call.args", ["week", *FILTERS])}
+        )
         .where(F.col("tool").isin(*TOOLS))
     )
     names_a_week = F.array_contains(json_text.member_names("call.args"), "week").eqNullSafe(True)
@@ -115,7 +117,9 @@ def _as_json(answers: DataFrame) -> DataFrame:
     row = F.struct(*(name for name in answers.columns if name != "request_id"))
     figures = F.struct(*(name for name in answers.columns if name not in _ADDRESS_COLUMNS))
     place = F.col("position") if "position" in answers.columns else F.lit(0)
-    return answers.select("request_id", place.alias("place"), F.to_json(row).alias("row"), F.to_json(figures).alias("figures"))
+    return answers.select(
+        "request_id", place.alias("place"), F.to_json(row).alias("row"), F.to_json(figures).alias("figures")
+    )
 
 
 def _json_list(objects: str) -> Column:
@@ -146,7 +150,9 @@ def _strings_under(name: str) -> Column:
     strings = F.when(json_text.is_string(member), F.array(json_text.as_string(member))).otherwise(
         json_text.strings_within(json_text.unmark(member))
     )
-    return F.transform(F.coalesce(strings, F.array()), lambda text: F.struct(F.lit(name).alias("path"), text.alias("text")))
+    return F.transform(
+        F.coalesce(strings, F.array()), lambda text: F.struct(F.lit(name).alias("path"), text.alias("text"))
+    )
 
 
 def with_data_flag(turns: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -165,16 +171,29 @@ def settle_turns(turns: DataFrame, payloads: DataFrame, looked_up: DataFrame) ->
     texts = (
         with_data_flag(turns.select("turn_id", "site_id", "answer_texts"), payloads)
         .join(looked_up, "turn_id", "left")
-        .select("turn_id", "has_data", "calls", "retrieved", "allowed", F.posexplode_outer(tried).alias("place", "answer_text"))
+        .select(
+            "turn_id",
+            "has_data",
+            "calls",
+            "retrieved",
+            "allowed",
+            F.posexplode_outer(tried).alias("place", "answer_text"),
+        )
     )
     passing = "if(accepted, struct(place + 1 AS attempts, answer, numbers_checked), NULL)"
     return (
         review_answers(texts)
         .groupBy("turn_id", "has_data", "calls")
-        .agg(F.min(F.expr(passing)).alias("accepted"), F.count("place").alias("tried"), F.first("retrieved").alias("retrieved"))
+        .agg(
+            F.min(F.expr(passing)).alias("accepted"),
+            F.count("place").alias("tried"),
+            F.first("retrieved").alias("retrieved"),
+        )
         .selectExpr(
             "turn_id",
-            "CASE WHEN has_data IS NULL THEN 'no_data' WHEN accepted IS NULL THEN 'data_only' ELSE 'answered' END AS status",
+            """CASE WHEN has_data IS NULL THEN 'no_data'
+                    WHEN accepted IS NULL THEN 'data_only'
+                    ELSE 'answered' END AS status""",
             "zeroifnull(calls) AS calls",
             "coalesce(accepted.attempts, int(tried)) AS attempts",
             "accepted.answer",

@@ -36,7 +36,11 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
         "previous": running_max(F.struct("session_start_ts", "session_key", "channel", "purchased")),
     }
     return over_earlier_sessions(visits, history, tie_breaker="session_key").selectExpr(
-        "user_pseudo_id", "journey", "if(previous.purchased, NULL, previous.channel) AS came_from", "channel", "purchased"
+        "user_pseudo_id",
+        "journey",
+        "if(previous.purchased, NULL, previous.channel) AS came_from",
+        "channel",
+        "purchased",
     )
 
 

@@ -73,7 +73,8 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
         .agg(F.bool_or("purchased").alias("bought"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("user_pseudo_id")))
     )
-    cells = active_weeks.groupBy("cohort_week", F.expr("int(datediff(week_start, cohort_week) div 7) AS weeks_since")).agg(
+    weeks_since = F.expr("int(datediff(week_start, cohort_week) div 7) AS weeks_since")
+    cells = active_weeks.groupBy("cohort_week", weeks_since).agg(
         F.count("*").alias("active_users"), F.count_if("bought").alias("buyers"), F.sum("revenue").alias("takings")
     )
     so_far = Window.partitionBy("cohort_week").orderBy("weeks_since")

@@ -80,7 +80,12 @@ def rank_models(summary: DataFrame) -> DataFrame:
     best_first = Window.orderBy(F.desc("validated_pct"), F.asc_nulls_last("invented_first_try_avg"), "model")
     rank = F.row_number().over(best_first)
     return summary.select(
-        "model", rank.alias("model_rank"), "weeks", "validated_pct", "invented_first_try_avg", (rank == 1).alias("is_primary")
+        "model",
+        rank.alias("model_rank"),
+        "weeks",
+        "validated_pct",
+        "invented_first_try_avg",
+        (rank == 1).alias("is_primary"),
     )
 
 

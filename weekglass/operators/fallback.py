@@ -53,7 +53,9 @@ def with_fallback_briefs(payloads: DataFrame) -> DataFrame:
     no_action = _item("actions", *map(F.lit, NO_ACTION), _say(REVENUE_EVIDENCE, revenue["change_pct"]))
     no_sentences = F.array().cast("array<string>")
     sections = {
-        "headline": F.coalesce(F.get(F.transform(signals, _headline), 0), _say(REVENUE_HEADLINE, revenue["change_pct"])),
+        "headline": F.coalesce(
+            F.get(F.transform(signals, _headline), 0), _say(REVENUE_HEADLINE, revenue["change_pct"])
+        ),
         "executive_summary": F.array(
             _say(REVENUE_SUMMARY, revenue["current"], revenue["previous"], revenue["change_pct"]),
             _say(TRAFFIC_SUMMARY, sessions["current"], sessions["change_pct"], conversion_rate),

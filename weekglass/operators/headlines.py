@@ -36,7 +36,9 @@ def headline() -> Column:
 def _describe(signal: Column) -> Column:
     parts = (
         F.format_string(SIGNAL_HEADLINE, signal["tag"], signal["metric_label"], signed_percent(signal["change_pct"])),
-        F.when(signal["dimension"] != TOTAL, F.format_string("[%s: %s]", signal["dimension"], signal["dimension_value"])),
+        F.when(
+            signal["dimension"] != TOTAL, F.format_string("[%s: %s]", signal["dimension"], signal["dimension_value"])
+        ),
         F.when(signal["rule"] == "reverting_to_baseline", REVERTING_REMARK),
         F.when(signal["check_tracking"], TRACKING_REMARK),
     )

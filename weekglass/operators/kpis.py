@@ -44,6 +44,7 @@ SEGMENTS_LISTED = {"channel": 8, "device": 5, "country": 8, "campaign": 6}
 RANKED_BY_REVENUE = ("channel", "device")
 SEGMENT_METRICS = ("revenue", "sessions", "transactions", "conversion_rate")
 
+REVENUE_FACTORS = {"traffic": "sessions", "order_rate": "transactions / sessions", "order_value": "aov"}
 SNAPSHOT_MIN_SESSIONS = 100
 TREND_METRICS = ("revenue", "sessions", "conversion_rate", "aov", "cart_to_checkout_rate", "view_to_cart_rate")
 COMPARISON = ("current_value", "previous_value", "change_pct", "change_points")
@@ -58,7 +59,10 @@ def with_rates(weekly: DataFrame) -> DataFrame:
     """Add the standard rates. A rate is null unless its denominator is positive."""
     return weekly.selectExpr(
         "*",
-        *(f"if({whole} > 0, {part} / {whole} * {factor}, NULL) AS {name}" for name, (part, whole, factor) in RATES.items()),
+        *(
+            f"if({whole} > 0, {part} / {whole} * {factor}, NULL) AS {name}"
+            for name, (part, whole, factor) in RATES.items()
+        ),
     )
 
 
@@ -124,6 +128,30 @@ def compare_funnel(weekly: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(weekly: DataFrame) -> DataFrame:
+    """Split each reported week's change in revenue into the effects of traffic, order rate and order value.
+
+    Revenue is the product of the three. Each gets its Shapley value, its effect averaged over all orders
+    of changing them, so the effects add up to the change. Both weeks need sessions and transactions.
+    """
+    factors = F.expr(f"if(sessions > 0 AND transactions > 0, array({', '.join(REVENUE_FACTORS.values())}), NULL)")
+    pairs = complete_totals(weekly).withColumns(
+        {
+            "new": factors,
+            "old": F.lag(factors).over(property_weeks()),
+            "previous_revenue": F.lag("revenue").over(property_weeks()),
+        }
+    )
+    effects = []
+    for own, name in enumerate(REVENUE_FACTORS):
+        one, other = (own + 1) % 3, (own + 2) % 3
+        in_step = f"old[{one}] * old[{other}] + new[{one}] * new[{other}]"
+        crossed = f"old[{one}] * new[{other}] + new[{one}] * old[{other}]"
+        effects.append(f"(new[{own}] - old[{own}]) * (({in_step}) / 3 + ({crossed}) / 6) AS {name}_effect")
+    comparable = pairs.where("new IS NOT NULL AND old IS NOT NULL")
+    return comparable.selectExpr(*PROPERTY_WEEK, "previous_revenue", *effects, "revenue")
+
+
 def leading_segments(weekly: DataFrame) -> DataFrame:
     """The top channels, devices, countries and campaigns of each reported week, with their changes.
 
@@ -131,7 +159,9 @@ def leading_segments(weekly: DataFrame) -> DataFrame:
     """
     segments = with_rates(weekly.where(F.col("dimension") != TOTAL)).select(*PROPERTY_WEEK, *SEGMENT, *SEGMENT_METRICS)
     size = F.when(F.col("dimension").isin(*RANKED_BY_REVENUE), F.col("revenue")).otherwise(F.col("sessions"))
-    leaders = top(segments, [*PROPERTY_WEEK, "dimension"], [size.desc(), "dimension_value"], max(SEGMENTS_LISTED.values()))
+    leaders = top(
+        segments, [*PROPERTY_WEEK, "dimension"], [size.desc(), "dimension_value"], max(SEGMENTS_LISTED.values())
+    )
     earlier = segments.select(
         "property_id",
         F.col("week_start").alias("previous_week_start"),
@@ -157,7 +187,9 @@ def leading_segments(weekly: DataFrame) -> DataFrame:
 
 def snapshots(weekly: DataFrame) -> DataFrame:
     """Every known metric of the segments with enough traffic in reported weeks, in long form."""
-    rows = weekly.where(F.col("sessions") >= SNAPSHOT_MIN_SESSIONS).join(reported_weeks(weekly), PROPERTY_WEEK, "left_semi")
+    rows = weekly.where(F.col("sessions") >= SNAPSHOT_MIN_SESSIONS).join(
+        reported_weeks(weekly), PROPERTY_WEEK, "left_semi"
+    )
     return (
         with_rates(rows)
         .unpivot([*PROPERTY_WEEK, *SEGMENT], [*VOLUMES, *RATES], "metric", "value")

@@ -70,7 +70,12 @@ def week_kpis(requests: DataFrame, payloads: DataFrame) -> DataFrame:
         "stack(2, 'kpi', kpis, 'funnel', funnel.steps) AS (section, members)",
     ).selectExpr("*", "explode(members) AS (name, figures)")
     rows = members.selectExpr(
-        "payload_id", "week_start", "section", *_COMPARISON, "section = 'funnel' AND name <=> leak AS biggest_leak", "occasions"
+        "payload_id",
+        "week_start",
+        "section",
+        *_COMPARISON,
+        "section = 'funnel' AND name <=> leak AS biggest_leak",
+        "occasions",
     )
     return _serve(requests, rows, "payload_id")
 
@@ -121,10 +126,14 @@ def anomalies(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     passes = """signal -> coalesce(severity, '') IN ('', signal.severity)
         AND coalesce(dimension, '') IN ('', signal.dimension)
         AND if(direction IN ('up', 'down'), direction = signal.direction, true)"""
-    scoped = requests.withColumn("scope", F.expr("struct(site_id, if(week_text != '', payload_id, NULL) AS searched_payload)"))
+    scoped = requests.withColumn(
+        "scope", F.expr("struct(site_id, if(week_text != '', payload_id, NULL) AS searched_payload)")
+    )
     return (
         join_hot_keys(scoped, per_scope, "scope")
-        .selectExpr("request_id", f"posexplode(slice(filter(signals, {passes}), 1, {SIGNALS_RETURNED})) AS (place, signal)")
+        .selectExpr(
+            "request_id", f"posexplode(slice(filter(signals, {passes}), 1, {SIGNALS_RETURNED})) AS (place, signal)"
+        )
         .selectExpr("request_id", "place + 1 AS position", "signal.*")
     )
 
@@ -133,7 +142,9 @@ def segments(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """The week's leading segments of the requested dimension; channels unless it names another one."""
     lists = (part for dimension, section in SEGMENT_SECTIONS.items() for part in (F.lit(dimension), section))
     rows = (
-        payloads.select("payload_id", "week_start", F.stack(F.lit(len(SEGMENT_SECTIONS)), *lists).alias("dimension", "listed"))
+        payloads.select(
+            "payload_id", "week_start", F.stack(F.lit(len(SEGMENT_SECTIONS)), *lists).alias("dimension", "listed")
+        )
         .selectExpr("*", "posexplode(listed) AS (place, segment)")
         .selectExpr(
             "payload_id",
@@ -237,7 +248,9 @@ def saved_results(archive: DataFrame, *tools: str, published: DataFrame | None =
     return payloads.join(published.select("payload_id", "status", "brief"), "payload_id", "left")
 
 
-def answer_requests(tool: str, requests: DataFrame, archive: DataFrame, published: DataFrame | None = None) -> DataFrame:
+def answer_requests(
+    tool: str, requests: DataFrame, archive: DataFrame, published: DataFrame | None = None
+) -> DataFrame:
     """Answer every request for one tool, once, from a single pass over the archive."""
     payloads = checkpointed(saved_results(archive, tool, published=published))
     return TOOLS[tool].answer(resolve_weeks(requests.where(asks_for(tool)).distinct(), payloads), payloads)

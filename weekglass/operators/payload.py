@@ -92,7 +92,9 @@ def _as_json(documents: DataFrame) -> DataFrame:
         section = without_null_members(F.to_json(name, {"ignoreNullFields": "false"}), OPTIONAL_MEMBERS.get(name, ()))
         members.append(F.concat(F.lit(f'"{name}":'), section))
     text = without_trailing_zeros(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
-    return documents.to(StructType.fromDDL(f"week_start date, {layout}")).select("week_start", text.alias("payload_json"))
+    return documents.to(StructType.fromDDL(f"week_start date, {layout}")).select(
+        "week_start", text.alias("payload_json")
+    )
 
 
 def _or_empty(name: str) -> Column:
@@ -134,7 +136,10 @@ def _signals(signals: DataFrame) -> DataFrame:
 def _segments(weekly: DataFrame) -> DataFrame:
     leaders = kpis.leading_segments(weekly).withColumnRenamed("dimension_value", "name")
     return leaders.groupBy("week_start").agg(
-        *(_listed(leaders, only_if=F.col("dimension") == name).alias(section) for name, section in SEGMENT_SECTIONS.items())
+        *(
+            _listed(leaders, only_if=F.col("dimension") == name).alias(section)
+            for name, section in SEGMENT_SECTIONS.items()
+        )
     )
 
 

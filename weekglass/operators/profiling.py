@@ -61,7 +61,9 @@ def parameter_inventory(events: DataFrame) -> DataFrame:
         per_event_name.drop("event_name")
         .unionByName(named.select("param_key", "event_name"), allowMissingColumns=True)
         .groupBy("param_key")
-        .agg(*(F.sum(name).alias(name) for name in ("occurrences", *slots)), F.collect_list("event_name").alias("names"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("occurrences", *slots)), F.collect_list("event_name").alias("names")
+        )
         .selectExpr(
             "param_key",
             "occurrences",
@@ -91,7 +93,9 @@ def _fill_counts(records: DataFrame, list_path: str | None = None) -> Iterator[D
             counts.append((path, _type_name(data_type), F.zeroifnull(F.sum(F.array_size(column)))))
     if counts:
         entries = F.array(*(F.struct(F.lit(path), F.lit(kind), filled) for path, kind, filled in counts))
-        yield records.agg(entries.alias("entries")).select(F.inline("entries").alias("field_path", "field_type", "filled"))
+        yield records.agg(entries.alias("entries")).select(
+            F.inline("entries").alias("field_path", "field_type", "filled")
+        )
 
 
 def _fields(schema: StructType, path_prefix: str, column_prefix: str) -> Iterator[tuple[str, DataType, str]]:

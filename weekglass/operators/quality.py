@@ -34,7 +34,9 @@ def field_completeness(sessions: DataFrame, product_days: DataFrame) -> DataFram
 
 
 def _count_unusable(table_name: str, rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("rows_checked"), *(F.count_if(bad).alias(name) for name, bad in checks.items()))
+    counts = rows.agg(
+        F.count("*").alias("rows_checked"), *(F.count_if(bad).alias(name) for name, bad in checks.items())
+    )
     return (
         counts.where("rows_checked > 0")
         .unpivot("rows_checked", list(checks), "field", "unusable_rows")

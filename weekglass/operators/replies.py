@@ -20,7 +20,9 @@ OUT_OF_TOKENS_MARKER = "__EMPTY_OUT_OF_TOKENS__"
 # The form of a brief: its sections in order, how many items each list keeps and needs, and the members
 # of the items that are objects. A list that needs no item may be absent.
 SECTIONS = ("headline", "executive_summary", "what_changed", "likely_drivers", "risks", "actions", "data_caveats")
-MAX_ITEMS = {"executive_summary": 4, "what_changed": 5, "likely_drivers": 4, "risks": 4, "actions": 3, "data_caveats": 4}
+MAX_ITEMS = {
+    "executive_summary": 4, "what_changed": 5, "likely_drivers": 4, "risks": 4, "actions": 3, "data_caveats": 4
+}
 MIN_ITEMS = {"executive_summary": 2, "what_changed": 1, "actions": 1}
 ITEM_MEMBERS = {
     "what_changed": ("title", "detail", "severity"),
@@ -101,7 +103,9 @@ def _section(name: str) -> Column:
         wanted = ITEM_MEMBERS[name]
         items = F.slice(json_text.as_list(member), 1, MAX_ITEMS[name])
         records = F.transform(items, lambda item: json_text.as_record(item, wanted))
-        return F.transform(records, lambda item: F.struct(*(json_text.as_string(item[key]).alias(key) for key in wanted)))
+        return F.transform(
+            records, lambda item: F.struct(*(json_text.as_string(item[key]).alias(key) for key in wanted))
+        )
     items = (
         F.when(~F.array_contains("names", name), F.array())
         .when(json_text.is_string(member), F.array(member))

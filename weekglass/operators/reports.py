@@ -38,7 +38,10 @@ def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
         weeks.groupBy("site_id", "week_start")
         .agg(F.max_by("kpis.revenue.current", "payload_id").alias("revenue"))
         .groupBy("site_id")
-        .agg(list_in_order(F.struct("week_start", "revenue"), "week_start").alias("history"), F.max("revenue").alias("peak"))
+        .agg(
+            list_in_order(F.struct("week_start", "revenue"), "week_start").alias("history"),
+            F.max("revenue").alias("peak"),
+        )
     )
     facts = join_hot_keys(runs.join(weeks.select("payload_id", "kpis"), "payload_id"), histories, "site_id")
     subject = F.concat(F.lit("Weekly brief for "), F.col("week_start").cast("string"))
@@ -106,7 +109,9 @@ def _history_line(week: Column) -> Column:
     share = F.zeroifnull(F.try_divide(week["revenue"], "peak"))
     cell = F.when(week["week_start"] == F.col("week_start"), "th").otherwise("td")
     template = '<tr><%1$s>%2$s</%1$s><td>%3$s</td><td><meter value="%4$.3f"></meter></td></tr>'
-    return F.format_string(template, cell, week["week_start"].cast("string"), _figure("revenue", week["revenue"]), share)
+    return F.format_string(
+        template, cell, week["week_start"].cast("string"), _figure("revenue", week["revenue"]), share
+    )
 
 
 def _provenance() -> Column:

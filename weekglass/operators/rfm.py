@@ -71,7 +71,9 @@ def weekly_standings(orders: DataFrame, weeks: DataFrame) -> DataFrame:
         weeks.agg(F.collect_set(week_end("week_start"))).scalar().alias("sundays"),
     )
     valid_on = F.expr("filter(sundays, day -> day >= last_order AND coalesce(day < next_purchase_week, true))")
-    spans = checkpointed(running.select("user_pseudo_id", "last_order", "frequency", "monetary", valid_on.alias("days")))
+    spans = checkpointed(
+        running.select("user_pseudo_id", "last_order", "frequency", "monetary", valid_on.alias("days"))
+    )
     return spans.withColumn("as_of", F.explode("days")).select(
         "user_pseudo_id", "as_of", F.datediff("as_of", "last_order").alias("recency_days"), "frequency", "monetary"
     )

@@ -31,7 +31,8 @@ ORDERS = """
     transaction_id string, revenue double, items bigint, device string, country string
 """
 
-SESSION_IDENTITY = ("user_pseudo_id", "session_id")
+# Text minimums make Spark aggregate by sorting. With the id first, that sort rarely has to compare strings.
+SESSION_IDENTITY = ("session_id", "user_pseudo_id")
 _EARLIEST = (
     "source",
     "medium",
@@ -88,11 +89,11 @@ def build_sessions(events: DataFrame) -> DataFrame:
     return finish_sessions(summarise_events(events))
 
 
-def summarise_events(events: DataFrame) -> DataFrame:
-    """One summary per session among these events.
+def session_events(events: DataFrame) -> DataFrame:
+    """The events that belong to a session, flattened, with their session_id.
 
-    Events without a session id belong to no session. Those without a user can't be told apart and
-    form a single session with a null key.
+    Events without a session id belong to none. Those without a user can't be told apart, and form a
+    single session with a null key.
     """
     context = {
         "first_touch_source": "traffic_source.source",
@@ -104,10 +105,18 @@ def summarise_events(events: DataFrame) -> DataFrame:
     flat = flatten_parameters(
         events, purchase_revenue().alias("revenue"), *(F.expr(f"{path} AS {name}") for name, path in context.items())
     )
+    return flat.where("ga_session_id IS NOT NULL").selectExpr(
+        "*",
+        "if(user_pseudo_id IS NULL, NULL, ga_session_id) AS session_id",
+        "if(event_name = 'page_view', page_location, NULL) AS landing_page",
+    )
+
+
+def summarise_events(events: DataFrame) -> DataFrame:
+    """One summary per session among these events."""
     return (
-        flat.where("ga_session_id IS NOT NULL")
-        .withColumn("landing_page", F.when(is_event("page_view"), F.col("page_location")))
-        .groupBy("user_pseudo_id", F.expr("if(user_pseudo_id IS NULL, NULL, ga_session_id) AS session_id"))
+        session_events(events)
+        .groupBy(*SESSION_IDENTITY)
         .agg(
             F.min("event_date").alias("session_date"),
             F.min("event_ts").alias("session_start_ts"),

@@ -80,4 +80,6 @@ def focus_on(calendar: DataFrame, weeks: Collection[date]) -> DataFrame:
     """A calendar in which only these weeks are reported, and that keeps only them and their previous weeks."""
     wanted = F.col("reported") & F.col("week_start").isin(*weeks)
     is_compared_with = F.lead(wanted).over(Window.partitionBy("complete").orderBy("week_start"))
-    return calendar.withColumns({"needed": wanted | is_compared_with, "reported": wanted}).where("needed").drop("needed")
+    return calendar.withColumns(
+        {"needed": wanted | is_compared_with, "reported": wanted}
+    ).where("needed").drop("needed")

@@ -34,7 +34,9 @@ def allowed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fallback_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of each payload's rule-made brief, apart from its actions."""
     sections = tuple(name for name in replies.SECTIONS if name != "actions")
-    return with_fallback_briefs(_payloads(spark, data_dir)).select("payload_id", F.inline(replies.texts_of("fallback", sections)))
+    return with_fallback_briefs(_payloads(spark, data_dir)).select(
+        "payload_id", F.inline(replies.texts_of("fallback", sections))
+    )
 
 
 def fallback_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,9 @@ def brief_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number written in the briefs, leaving out dates and years."""
     numbers = F.posexplode(written_numbers(without_dates("text"))).alias("place", "number")
-    return brief_texts(spark, data_dir).select("*", numbers).selectExpr("reply_id", "path", "place + 1 AS position", "number.*")
+    return brief_texts(spark, data_dir).select("*", numbers).selectExpr(
+        "reply_id", "path", "place + 1 AS position", "number.*"
+    )
 
 
 def number_validate(spark: SparkSession, data_dir: str) -> DataFrame:

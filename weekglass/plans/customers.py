@@ -30,7 +30,9 @@ def rfm_users(spark: SparkSession, data_dir: str, as_of: date | None = None) ->
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven customer segments as they stood at the end of every complete week."""
-    return rfm.summarise_segments(rfm.weekly_customers(fct_transactions(spark, data_dir), complete_weeks(spark, data_dir)))
+    return rfm.summarise_segments(
+        rfm.weekly_customers(fct_transactions(spark, data_dir), complete_weeks(spark, data_dir))
+    )
 
 
 def rfm_movement(spark: SparkSession, data_dir: str) -> DataFrame:

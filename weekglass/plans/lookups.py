@@ -73,4 +73,6 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answer(spark: SparkSession, data_dir: str, tool: str, published: DataFrame | None = None) -> DataFrame:
-    return lookups.answer_requests(tool, read_input(spark, data_dir, "lookup_requests"), _archive(spark, data_dir), published)
+    return lookups.answer_requests(
+        tool, read_input(spark, data_dir, "lookup_requests"), _archive(spark, data_dir), published
+    )

@@ -25,6 +25,11 @@ def funnel_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.compare_funnel(_weekly(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's change in revenue is due to traffic, to order rate and to order value."""
+    return kpis.revenue_bridge(_weekly(spark, data_dir))
+
+
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's leading channels, devices, countries and campaigns, with their changes."""
     return kpis.leading_segments(_weekly(spark, data_dir))
@@ -77,6 +82,11 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.count_signals(weekly, anomalies.detect(weekly))
 
 
+def signal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics that kept moving the same way for two or more weeks."""
+    return anomalies.streaks(_weekly(spark, data_dir))
+
+
 def signals_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all signals, then list each property's critical and warning risks through its history."""
     history = History(spark, new_folder(spark, "history"))

@@ -1,6 +1,7 @@
 WITH pooled AS (
     SELECT graded.*, current_value, previous_value, metric_order
-    FROM anomaly_severity AS graded JOIN metric_changes USING (property_id, week_start, dimension, dimension_value, metric)
+    FROM anomaly_severity AS graded
+    JOIN metric_changes USING (property_id, week_start, dimension, dimension_value, metric)
     UNION ALL BY NAME
     SELECT *, 'traffic_vs_revenue' AS metric, 'divergence' AS rule, 'down' AS direction, false AS check_tracking,
         99 AS metric_order

@@ -9,7 +9,9 @@ WITH figures AS (
 ), worded AS (
     SELECT week_start, direction, severity, direction_rank,
         list_position(['critical', 'warning', 'watch'], severity) AS grade,
-        if(direction = 'down', ['CRITICAL RISK', 'WARNING', 'WATCH'], ['MAJOR UPSIDE', 'NOTABLE UPSIDE', 'UPSIDE'])[grade]
+        if(direction = 'down', ['CRITICAL RISK', 'WARNING', 'WATCH'], ['MAJOR UPSIDE', 'NOTABLE UPSIDE', 'UPSIDE'])
+            AS tags,
+        tags[grade]
             || printf(': %s %+.1f%% vs previous week', metric_label, round(change_pct, 1) + 0.0)
             || if(dimension = 'total', '', printf(' [%s: %s]', dimension, dimension_value))
             || if(rule = 'reverting_to_baseline', ' (returning to normal after an unusual week)', '')

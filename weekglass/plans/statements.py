@@ -27,7 +27,9 @@ def statement(name: str) -> str:
             texts[swap[2]] = f"SELECT * FROM {swap[1]}"
             pending.append(swap[1])
         pending.extend(table for table in _tables(texts[current]) if table not in texts and has_statement(table))
-    order = TopologicalSorter({step: [table for table in _tables(text) if table in texts] for step, text in texts.items()})
+    order = TopologicalSorter(
+        {step: [table for table in _tables(text) if table in texts] for step, text in texts.items()}
+    )
     steps = ",\n".join(f"{step} AS (\n{texts[step]}\n)" for step in order.static_order())
     return f"WITH {steps}\nSELECT * FROM {name}"
 

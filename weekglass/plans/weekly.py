@@ -28,7 +28,9 @@ def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's ranked risks and opportunities, with labels for readers."""
     signals = anomalies.detect(kpis.as_only_property(checkpointed(mart_weekly_dimensions(spark, data_dir))))
-    return signals.select("week_start", *SEGMENT, "metric", *anomalies.SIGNAL_FACTS, "metric_label", "change_abs", "in_payload")
+    return signals.select(
+        "week_start", *SEGMENT, "metric", *anomalies.SIGNAL_FACTS, "metric_label", "change_abs", "in_payload"
+    )
 
 
 def weekly_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekglass.sources.scratch import checkpointed, written
 
+# Partition values appear in folder names as they are, so text must come from `text.folder_name`.
+PartitionValue = date | int | str
+
 # CSV that gives back quotes, padding and line breaks as they were written.
 FORMAT_OPTIONS = {
     "csv": {
@@ -61,19 +64,18 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
-        return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<{self.schema.simpleString()}>")))
+        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written has none."""
-        return self._load([self.path]) if self.exists() else self.empty()
+        return self._load([self.path])
 
-    def read_partitions(self, values: Collection[date | int]) -> DataFrame:
-        """The rows with these values in the leading partition column. No other folder is even listed."""
-        folders = [self._folder_of(value) for value in self._existing(values)]
-        return self._load(folders) if folders else self.empty()
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows with these values in the first partition column. No other folder is even listed."""
+        return self._load([self._folder_of([value]) for value in set(values)])
 
-    def partitions_of(self, rows: DataFrame) -> list[date | int]:
-        """The values of the leading partition column among some rows: one per folder that they would fill."""
+    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
+        """The values of the first partition column among some rows: one per folder that they would fill."""
         return sorted(value for (value,) in rows.select(self.partition_by[0]).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
@@ -96,31 +98,35 @@ class Table:
             rows = checkpointed(neighbours.unionByName(rows))
         self.upsert_partitions(rows)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[date | int]) -> None:
-        """Make `rows` the contents of the listed partitions, even of those for which it has no row."""
-        (column,) = self.partition_by
-        stale = self._existing(values)
+    def replace_partitions(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
+        """Make `rows` all that is stored under these values of the last partition column.
+
+        A dynamic overwrite alone would keep the old rows of a partition for which there are no new ones.
+        """
+        stale = self._partitions_in(self.read().where(F.col(self.partition_by[-1]).isin(*values)))
         if stale:
             rows = checkpointed(rows)
-            stale -= set(self.partitions_of(rows))
+            stale -= self._partitions_in(rows)
         self.upsert_partitions(rows)
-        for value in stale:
-            self.empty().drop(column).write.save(self._folder_of(value), self.file_format, "overwrite", **self._options)
+        for partition in stale:
+            nothing = self.empty().drop(*self.partition_by)
+            nothing.write.save(self._folder_of(partition), self.file_format, "overwrite", **self._options)
 
     @property
     def _options(self) -> dict[str, str]:
         return FORMAT_OPTIONS.get(self.file_format, {})
 
-    def _folder_of(self, value: date | int) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+    def _partitions_in(self, rows: DataFrame) -> set[Row]:
+        return set(rows.select(*self.partition_by).distinct().collect())
 
-    def _existing(self, values: Collection[date | int]) -> set[date | int]:
-        return {value for value in values if path_exists(self.spark, self._folder_of(value))}
+    def _folder_of(self, values: Sequence[PartitionValue]) -> str:
+        return self.path + "".join(f"/{name}={value}" for name, value in zip(self.partition_by, values, strict=False))
 
     def _load(self, folders: list[str]) -> DataFrame:
+        folders = [folder for folder in folders if path_exists(self.spark, folder)]
         reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self._options)
         # The text reader takes a declared partition column for data unless it finds a folder of that name.
-        if self.file_format == "text" and not reader.load(folders).inputFiles():
+        if not folders or (self.file_format == "text" and not reader.load(folders).inputFiles()):
             return self.empty()
         return reader.schema(self.schema).load(folders).select(*self.schema.names)
 

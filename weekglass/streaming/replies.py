@@ -27,7 +27,9 @@ class ReplyStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, columns: str) -> Table:
-            return Table(spark, folder, name, f"{columns}, reply_week date, delivery bigint", ("reply_week", "delivery"))
+            return Table(
+                spark, folder, name, f"{columns}, reply_week date, delivery bigint", ("reply_week", "delivery")
+            )
 
         self.spark = spark
         self.passed = table("passed_replies", f"{BRIEF_REPLIES}, brief {BRIEF}, numbers_checked bigint")
@@ -40,7 +42,9 @@ class ReplyStore:
 
     def merge(self, replies: DataFrame, allowed: DataFrame, delivery: int) -> None:
         """Judge the replies that no earlier delivery brought, and file them."""
-        dated = replies.withColumn("reply_date", F.to_date("replied_at")).withColumn("reply_week", week_of("reply_date"))
+        dated = replies.withColumn("reply_date", F.to_date("replied_at")).withColumn(
+            "reply_week", week_of("reply_date")
+        )
         weeks = self.passed.partitions_of(dated)
         passed, quarantined = (
             table.read_partitions(weeks).where(F.col("delivery") < delivery).select("reply_id")

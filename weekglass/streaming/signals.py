@@ -25,7 +25,9 @@ class SignalStore:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES):
         self.rules = rules
-        self._figures = Table(spark, folder, "figure_deliveries", f"{INPUTS['property_weeks']}, delivery bigint", ("delivery",))
+        self._figures = Table(
+            spark, folder, "figure_deliveries", f"{INPUTS['property_weeks']}, delivery bigint", ("delivery",)
+        )
         self._revisions = Ledger(spark, folder, "signal_revisions", SIGNALS, "week_start")
         self.signals = Table(spark, folder, "live_signals", SIGNALS, ("week_start",))
 
