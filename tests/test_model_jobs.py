@@ -7,10 +7,12 @@ import pytest
 from tests.support.builders import action, brief, document, frame, saved, signal
 from tests.support.compare import assert_same_rows, rows_of
 from weekglass.jobs.assistant import answer_with_model
-from weekglass.jobs.briefs import AuditTrail, store_briefs, store_reports
+from weekglass.jobs.briefs import AuditTrail, BriefStore, Evaluation, logged_runs
+from weekglass.jobs.chat import Model
 from weekglass.jobs.drafting import request_briefs
 from weekglass.operators.briefs import BRIEF
 
+NAME = "vendor/model:free"
 GOOD = brief(headline="<b>Revenue</b> fell 55.9%.", actions=[action(owner="the data team", priority="URGENT")])
 INVENTED = brief(headline="Revenue fell 3.5x.")
 
@@ -44,7 +46,7 @@ def runs(archive, target):
         cues = [cue for cue in script if cue and cue in messages[-1]["content"]] if len(messages) > 2 else [""]
         return script[cues[0]], len(messages), 1
 
-    return request_briefs(archive, chat, "vendor/model:free", target, parallel_calls=2).checkpoint()
+    return request_briefs(archive, Model(NAME, chat, parallel_calls=2), target).checkpoint()
 
 
 def test_feedback_leads_to_a_brief_a_fallback_or_an_error(runs):
@@ -58,20 +60,37 @@ def test_feedback_leads_to_a_brief_a_fallback_or_an_error(runs):
     }
 
 
-def test_a_resumed_run_does_not_call_the_model_again(archive, target, runs):
-    assert_same_rows(request_briefs(archive, lambda _: ("changed my mind", 0, 0), "vendor/model:free", target), runs)
+def test_a_resumed_run_repeats_only_the_failed_calls_and_logs_each_reply_once(spark, archive, target, runs):
+    resumed = request_briefs(archive, Model(NAME, lambda _, text=GOOD: (text, 0, 0), 2), target).checkpoint()
+    assert_same_rows(resumed.where("payload_id <= 3"), runs.where("payload_id <= 3"))
+    retried = rows_of(resumed.where("payload_id > 3").orderBy("payload_id"))
+    assert [(row["status"], row["attempts"]) for row in retried] == [("validated", 1), ("validated", 2)]
+    archive.write.parquet(f"{target}/saved_payloads.parquet")
+    assert_same_rows(logged_runs(spark, target), resumed)
 
 
 def test_stored_briefs_say_why_attempts_failed_and_errors_are_listed(spark, runs, tmp_path):
-    store_briefs(runs, str(tmp_path))
-    assert sorted(row["payload_id"] for row in rows_of(spark.read.parquet(str(tmp_path / "runs_to_repeat")))) == [4, 5]
-    store_briefs(runs.where("payload_id = 1"), str(tmp_path))
+    store = BriefStore(spark, str(tmp_path))
+    store.store(runs)
+    assert sorted(row["payload_id"] for row in rows_of(store.runs_to_repeat.read())) == [4, 5]
+    store.store(runs.where("payload_id = 1"))
     files = sorted(tmp_path.glob("briefs/week_start=*/model_folder=vendor_model_free-*/*.json"))
     first, _, third = (json.loads(file.read_text()) for file in files)
     assert first["brief"]["actions"] == [action(owner="Analytics & tracking", priority="high")]
     assert [attempt["outcome"] for attempt in third["attempt_log"]] == ["bad_schema", "invented", "out_of_tokens"]
 
 
+def test_only_the_primary_models_briefs_are_published(spark, runs, tmp_path):
+    store, evaluation = BriefStore(spark, str(tmp_path)), Evaluation(spark, str(tmp_path))
+    store.store(runs)
+    store.store(runs.replace(NAME, "other", "model"))
+    assert store.published().isEmpty()
+    evaluation.store_scores(runs)
+    evaluation.choose_primary()
+    columns = ("payload_id", "model", "brief")
+    assert_same_rows(store.published().select(*columns), runs.where("status != 'error'").select(*columns))
+
+
 def test_the_audit_trail_keeps_the_highest_finished_run_in_any_order(spark, runs, tmp_path):
     trail = AuditTrail(spark, str(tmp_path))
     reruns = runs.where("payload_id < 3").withColumn("run_no", runs.run_no + 1)
@@ -83,14 +102,15 @@ def test_the_audit_trail_keeps_the_highest_finished_run_in_any_order(spark, runs
     ) == [(1, 1), (2, 2), (3, 1)]
 
 
-def test_reports_show_the_figures_and_escape_what_the_model_wrote(runs, archive, tmp_path):
-    pages = {row["payload_id"]: row["html"] for row in rows_of(store_reports(runs, archive, str(tmp_path)))}
+def test_reports_show_the_figures_and_escape_what_the_model_wrote(spark, runs, archive, tmp_path):
+    stored = BriefStore(spark, str(tmp_path)).store_reports(runs, archive)
+    pages = {row["payload_id"]: row["html"] for row in rows_of(stored)}
     assert set(pages) == {1, 2, 3}
     assert "<h1>&lt;b&gt;Revenue&lt;/b&gt; fell 55.9%.</h1>" in pages[1]
     assert "<td>Revenue</td><td>$18,240</td><td>$41,370</td><td>-55.9%</td>" in pages[1]
     assert '<th>2020-11-09</th><td>$18,240</td><td><meter value="1.000">' in pages[1]
     assert "<h2>Risks</h2>" not in pages[1]
-    assert "vendor/model:free" in pages[1]
+    assert NAME in pages[1]
     assert "by rule" in pages[3]
 
 
@@ -107,7 +127,9 @@ def test_the_assistant_plans_looks_up_answers_and_retries(spark, archive, tmp_pa
     turns = [{"turn_id": n, "site_id": site, "question": text} for n, (site, text) in enumerate(asked)]
     questions = frame(spark, "turn_id long, site_id long, selected_week string, question string", turns)
     unpublished = frame(spark, f"payload_id long, status string, brief {BRIEF}", [])
-    rows = rows_of(answer_with_model(questions, archive, unpublished, chat, str(tmp_path), 2).orderBy("turn_id"))
+    rows = rows_of(
+        answer_with_model(questions, archive, unpublished, Model(NAME, chat, 2), str(tmp_path)).orderBy("turn_id")
+    )
     assert [(row["status"], row["attempts"], row["answer"]) for row in rows] == [
         ("answered", 1, "It was 18,240."),
         ("answered", 2, "It was 18,240."),

@@ -9,15 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs import assistant, briefs, dictionary, drafting, ingest, warehouse
+from weekglass.jobs.chat import Model
 from weekglass.jobs.history import History
 from weekglass.jobs.incremental import SessionStore
 from weekglass.jobs.weekly import WeeklyAnalysis
+from weekglass.operators.assistant import SETTLED_TURNS
 from weekglass.plans.catalogue import QUERIES
 from weekglass.session import build_session
 from weekglass.sources.archive import Weeks, select_weeks
 from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.scratch import checkpointed
 from weekglass.sources.shards import read_shard_files
+from weekglass.sources.store import Table
 from weekglass.streaming import events, replies, signals
 from weekglass.streaming.feeds import read_feed
 
@@ -72,14 +75,18 @@ def _briefs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _draft(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask a language model for briefs, with up to three attempts each."""
     archive = select_weeks(read_input(spark, args.source, "saved_payloads"), args.weeks)
-    return _keep_briefs(spark, args, drafting.request_briefs(archive, args.chat, args.model, args.target, args.run_no))
+    return _keep_briefs(spark, args, drafting.request_briefs(archive, _model(args), args.target, args.run_no))
+
+
+def _model(args: argparse.Namespace) -> Model:
+    return Model(args.model, args.chat, args.parallel_calls)
 
 
 def _keep_briefs(spark: SparkSession, args: argparse.Namespace, runs: DataFrame) -> DataFrame:
-    runs = checkpointed(runs)
-    briefs.store_reports(runs, read_input(spark, args.source, "saved_payloads"), args.target)
+    runs, store = checkpointed(runs), briefs.BriefStore(spark, args.target)
+    store.store_reports(runs, read_input(spark, args.source, "saved_payloads"))
     briefs.AuditTrail(spark, args.target).apply(runs)
-    return briefs.store_briefs(runs, args.target).groupBy("model", "status").count().orderBy("model", "status")
+    return store.store(runs).groupBy("model", "status").count().orderBy("model", "status")
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +102,15 @@ def _audit_assistant(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return assistant.audit_logged_turns(spark, args.source, args.target).groupBy("status").count()
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Put a table of questions to a language model, which answers from the saved results."""
+    questions, archive = spark.read.parquet(args.questions), read_input(spark, args.source, "saved_payloads")
+    published = briefs.BriefStore(spark, args.target).published()
+    answers = Table(spark, args.target, "answers", SETTLED_TURNS)
+    answers.replace(assistant.answer_with_model(questions, archive, published, _model(args), args.target))
+    return answers.read().drop("retrieved")
+
+
 def _merge_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of events, however late, into the stored sessions and weekly table."""
     weeks = SessionStore(spark, args.target).merge(read_events(spark, args.source), args.delivery)
@@ -139,6 +155,8 @@ OPTIONS = {
     "--models": {"nargs": "+", "help": "by default all"},
     "--model": {"required": True, "help": "the name under which the replies are logged"},
     "--chat": {"required": True, "type": pkgutil.resolve_name, "help": "your model client, as module:function"},
+    "--parallel-calls": {"type": int, "default": Model.parallel_calls},
+    "--questions": {"required": True, "help": "Parquet with turn_id, site_id, selected_week and question"},
     "--run-no": {"type": int, "default": 1, "help": "raise it to ask again instead of resuming"},
     "--site-id": {"required": True, "type": int},
     "--delivery": {"required": True, "type": int, "help": "a number that stands for exactly these events"},
@@ -150,10 +168,11 @@ COMMANDS = {
     "build-models": (_build_models, "--source --target --first-day --last-day"),
     "weekly": (_weekly, "weeks --source --target --refresh"),
     "archive": (_archive, "--source --target --site-id"),
-    "draft": (_draft, "--source --target --chat --model --run-no --weeks"),
+    "draft": (_draft, "--source --target --chat --model --parallel-calls --run-no --weeks"),
     "briefs": (_briefs, "--source --target --models --weeks"),
     "evaluate": (_evaluate, "--source --target --models --weeks"),
     "audit-assistant": (_audit_assistant, "--source --target"),
+    "ask": (_ask, "--source --target --questions --chat --model --parallel-calls"),
     "merge-events": (_merge_events, "--source --target --delivery"),
     "stream": (_stream, "job --inbox --target --every"),
     "stream-replies": (_stream_replies, "--inbox --source --target --every"),

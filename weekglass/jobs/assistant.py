@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.jobs.briefs import published_from_log
-from weekglass.jobs.chat import Chat, ask, message
-from weekglass.jobs.drafting import unknown_numbers_complaint
+from weekglass.jobs.chat import Model, continued, opening, unknown_numbers_complaint
 from weekglass.operators import assistant
 from weekglass.operators.lookups import TOOLS, saved_results
 from weekglass.sources.inputs import read_input
@@ -46,44 +45,38 @@ def audit_logged_turns(spark: SparkSession, source: str, target: str) -> DataFra
 
 
 def answer_with_model(
-    questions: DataFrame, archive: DataFrame, published: DataFrame, chat: Chat, target: str, parallel_calls: int = 8
+    questions: DataFrame, archive: DataFrame, published: DataFrame, model: Model, target: str
 ) -> DataFrame:
-    """Have a model plan lookups for each question and answer from them, with one retry. Results as in the audit.
+    """Have a model plan lookups for each question and answer from them, with one retry.
 
-    `questions` holds turn_id, site_id, selected_week and question. The model's replies are kept in
-    `target`, which belongs to this one batch of questions.
+    `questions` holds turn_id, site_id, selected_week and question. The outcomes are those of the audit.
     """
-
-    def replies(rows: DataFrame, step: str, column: str) -> DataFrame:
-        conversations = rows.withColumnRenamed("turn_id", "conversation_id")
-        exchanges = ask(conversations, chat, target, f"assistant_replies/{step}", parallel_calls)
-        return exchanges.select(F.col("conversation_id").alias("turn_id"), F.col("raw_text").alias(column))
-
     payloads = _searchable(archive, published)
+    questions = questions.select("turn_id", "site_id", "selected_week", "question")
     asked = F.concat_ws("\n", "question", F.concat(F.lit("Week on screen: "), "selected_week"))
     answerable = assistant.with_data_flag(questions, payloads).where("has_data")
-    planning = answerable.withColumn(
-        "messages", F.array(message("system", PLANNING_INSTRUCTIONS), message("user", asked))
-    )
-    planned = questions.join(replies(planning, "plans", "plan_text"), "turn_id")
+    plans = model.ask(answerable.withColumn("messages", opening(PLANNING_INSTRUCTIONS, asked)), target, "turn_id")
+    planned = answerable.join(plans.selectExpr("turn_id", "raw_text AS plan_text"), "turn_id", "left")
 
     briefing = F.concat_ws("\n", asked, F.expr("transform(retrieved, call -> call.tool || ': ' || call.data)"))
-    conversations = planned.join(_look_up(planned, payloads), "turn_id", "left").withColumn(
-        "messages", F.array(message("system", ANSWERING_INSTRUCTIONS), message("user", briefing))
+    looked_up = answerable.join(_look_up(planned, payloads), "turn_id", "left").select(
+        "turn_id", "calls", "retrieved", "allowed", opening(ANSWERING_INSTRUCTIONS, briefing).alias("messages")
     )
-    conversations = checkpointed(conversations)
-    first = replies(conversations, "answers", "answer_text")
+    looked_up = written(looked_up, "conversations")
+    turns = questions.join(_answer_texts(looked_up, model, target), "turn_id", "left")
+    return assistant.settle_turns(turns, payloads, looked_up)
 
-    complaint = F.when(F.isnull("answer"), NO_ANSWER_FEEDBACK).otherwise(unknown_numbers_complaint())
-    rejected = assistant.review_answers(conversations.join(first, "turn_id")).where("NOT accepted")
-    feedback = F.array(message("assistant", F.col("answer_text")), message("user", complaint))
-    second = replies(rejected.withColumn("messages", F.concat("messages", feedback)), "retries", "retry_text")
 
-    texts = first.join(second.select("turn_id", F.array("retry_text").alias("retries")), "turn_id", "left").select(
-        "turn_id", F.concat(F.array("answer_text"), F.coalesce("retries", F.array())).alias("answer_texts")
+def _answer_texts(conversations: DataFrame, model: Model, target: str) -> DataFrame:
+    """The model's answer in each conversation, followed by a second one if the first was rejected."""
+    first = model.ask(conversations, target, "turn_id").withColumn("answer_text", F.col("raw_text"))
+    complaint = F.when(F.isnull("answer"), NO_ANSWER_FEEDBACK).otherwise(unknown_numbers_complaint())
+    rejected = assistant.review_answers(first).where("NOT accepted")
+    told_why = written(rejected.select("turn_id", continued(complaint).alias("messages")), "conversations")
+    second = model.ask(told_why, target, "turn_id").selectExpr("turn_id", "array(raw_text) AS retries")
+    return first.join(second, "turn_id", "left").selectExpr(
+        "turn_id", "array(answer_text) || coalesce(retries, array()) AS answer_texts"
     )
-    looked_up = conversations.select("turn_id", "calls", "retrieved", "allowed")
-    return assistant.settle_turns(questions.join(texts, "turn_id", "left"), payloads, looked_up)
 
 
 def _searchable(archive: DataFrame, published: DataFrame) -> DataFrame:

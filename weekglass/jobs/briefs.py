@@ -55,45 +55,56 @@ def published_from_log(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.published_briefs(checkpointed(logged_runs(spark, source)))
 
 
-def store_briefs(runs: DataFrame, target: str) -> DataFrame:
-    """Write each finished run's brief and attempts as JSON, and list the 'error' runs for a rerun.
-
-    Briefs of other runs stay, and the list is that of this call. Returns the outcome of every run. `runs`
-    are read three times.
-    """
-    spark = runs.sparkSession
-    briefs = Table(spark, target, "briefs", BRIEFS, ("week_start", "model_folder"), "json")
-    finished = runs.where("status != 'error'").withColumn("model_folder", folder_name("model"))
-    side_by_side(
-        spark,
-        lambda: briefs.upsert_rows(finished, RUN),
-        lambda: Table(spark, target, "runs_to_repeat", FAILED_RUNS).replace(runs.where("status = 'error'")),
-    )
-    return runs.select(*RUN_COLUMNS)
-
-
-def store_reports(runs: DataFrame, archive: DataFrame, target: str) -> DataFrame:
-    """Write the HTML page of each payload and model among `runs`, and return all stored pages."""
-    pages = Table(runs.sparkSession, target, "reports", REPORTS, ("week_start",))
-    pages.upsert_rows(render_reports(current_runs(runs), archive), ("payload_id", "model"))
-    return pages.read()
+class BriefStore:
+    """The briefs in a folder: JSON documents with their attempts, HTML pages, and the runs still to be repeated."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.briefs = Table(spark, folder, "briefs", BRIEFS, ("week_start", "model_folder"), "json")
+        self.reports = Table(spark, folder, "reports", REPORTS, ("week_start",))
+        self.runs_to_repeat = Table(spark, folder, "runs_to_repeat", FAILED_RUNS)
+
+    def store(self, runs: DataFrame) -> DataFrame:
+        """Upsert the briefs of finished runs, and list this call's 'error' runs. Returns each run's outcome.
+
+        `runs` are read three times.
+        """
+        finished = runs.where("status != 'error'").withColumn("model_folder", folder_name("model"))
+        side_by_side(
+            self.spark,
+            lambda: self.briefs.upsert_rows(finished, RUN),
+            lambda: self.runs_to_repeat.replace(runs.where("status = 'error'")),
+        )
+        return runs.select(*RUN_COLUMNS)
+
+    def store_reports(self, runs: DataFrame, archive: DataFrame) -> DataFrame:
+        """Upsert the page of each payload and model among `runs`, and return all stored pages."""
+        self.reports.upsert_rows(render_reports(current_runs(runs), archive), ("payload_id", "model"))
+        return self.reports.read()
+
+    def published(self) -> DataFrame:
+        """The current briefs of the primary model that an evaluation recorded in this folder."""
+        primary = Evaluation(self.spark, self.folder).primary_model.read()
+        return current_runs(self.briefs.read().join(primary, "model", "left_semi"))
 
 
 class AuditTrail:
     """One current record per payload and model, derived from a log of every run that was ever loaded."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = Table(spark, folder, "insight_log", AUDIT_RECORDS, ("week_start",))
+        self.log = Table(spark, folder, "insight_log", f"{AUDIT_RECORDS}, loaded_at timestamp", ("week_start",))
         self.records = Table(spark, folder, "insights", AUDIT_RECORDS, ("week_start",))
 
     def apply(self, runs: DataFrame) -> None:
         """Upsert a load of runs, which are read twice.
 
-        The highest run_no in the log wins, so loads may come in any order and any number of times.
+        The highest run_no in the log wins, so loads may come in any order and any number of times. Of
+        several versions of one run, the last loaded counts.
         """
         finished = runs.where("status != 'error'")
-        self.log.append(finished)
-        self.records.upsert_partitions(current_runs(self.log.read_partitions(self.log.partitions_of(finished))))
+        self.log.append(finished.withColumn("loaded_at", F.current_timestamp()))
+        logged = self.log.read_partitions(self.log.partitions_of(finished))
+        self.records.upsert_partitions(current_runs(logged, F.desc("loaded_at")))
 
 
 class Evaluation:

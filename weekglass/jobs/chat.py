@@ -5,68 +5,92 @@ The library has no client of its own: the caller supplies a `Chat`, which Spark
 
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from weekglass.sources.scratch import written
 from weekglass.sources.store import Table
 
 # Takes the messages so far, each {"role": ..., "content": ...}; returns (text, prompt tokens, completion tokens).
 Chat = Callable[[list[dict[str, str]]], tuple[str | None, int | None, int | None]]
+Batches = Iterator[pa.RecordBatch]
 
-EXCHANGES = """
-    conversation_id bigint, replied_at timestamp_ntz, raw_text string, latency_s double, prompt_tokens int,
+CALLS = """
+    call_key string, replied_at timestamp_ntz, raw_text string, latency_s double, prompt_tokens int,
     completion_tokens int, failure string
 """
 
 
-def message(role: str, content: Column | str) -> Column:
-    """One message of a conversation. A plain string is taken as the text itself."""
-    return F.struct(F.lit(role).alias("role"), F.coalesce(F.lit(content), F.lit("")).alias("content"))
+@dataclass(frozen=True)
+class Model:
+    """A language model: the name under which it is logged, its client, and how many calls it takes at a time."""
 
+    name: str
+    chat: Chat
+    parallel_calls: int = 8
 
-def ask(conversations: DataFrame, chat: Chat, folder: str, name: str, parallel_calls: int) -> DataFrame:
-    """The model's reply to the `messages` of each `conversation_id`, with at most so many calls at a time.
+    def ask(self, conversations: DataFrame, target: str, *identity: str) -> DataFrame:
+        """Add the reply to each row's `messages`. The `identity` columns tell rows apart; rows are read twice.
 
-    Calls cost money and never give the same text twice, so the replies are written to the table `name`
-    before anything reads them, and a table that is already complete is reused. A call that raises
-    gives a row with its `failure` and doesn't stop the others.
-    """
-    exchanges = Table(conversations.sparkSession, folder, name, EXCHANGES)
-    if not exchanges.is_complete():
-        queue = conversations.select("conversation_id", "messages").repartition(parallel_calls, "conversation_id")
-        exchanges.replace(queue.mapInArrow(_caller(chat), EXCHANGES))
-    return exchanges.read()
+        Calls cost money and never give the same text twice, so they are written to the table model_calls
+        in `target` before anything reads them, and one that succeeded before isn't made again. A call that
+        raises is stored with its failure and gives no row; it doesn't stop the others.
+        """
+        calls = Table(conversations.sparkSession, target, "model_calls", CALLS)
+        request = F.struct(F.lit(self.name).alias("asked_of"), *identity, "messages")
+        keyed = conversations.withColumn("call_key", F.sha2(F.to_json(request), 256))
+        unanswered = keyed.join(calls.read().where("failure IS NULL"), "call_key", "left_anti")
+        queue = unanswered.select("call_key", "messages").repartition(self.parallel_calls)
+        calls.append(queue.mapInArrow(_caller(self.chat, to_arrow_schema(calls.schema)), calls.schema))
+        answered = keyed.join(calls.read().where("failure IS NULL"), "call_key").drop("call_key", "failure")
+        # Within one plan Spark takes all reads of a folder for the same, even if it has grown in between.
+        return written(answered, "answered")
 
 
-def _caller(chat: Chat) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _caller(chat: Chat, columns: pa.Schema) -> Callable[[Batches], Batches]:
     """A closure, so that the executors need the model's client but not this package."""
-    columns = pa.schema(
-        {
-            "conversation_id": pa.int64(),
-            "replied_at": pa.timestamp("us"),
-            "raw_text": pa.string(),
-            "latency_s": pa.float64(),
-            "prompt_tokens": pa.int32(),
-            "completion_tokens": pa.int32(),
-            "failure": pa.string(),
-        }
-    )
-
-    def exchange(conversation: dict) -> dict:
+
+    def call(call_key: str, messages: list[dict[str, str]]) -> dict:
         started = time.monotonic()
         try:
-            outcome = dict(
-                zip(("raw_text", "prompt_tokens", "completion_tokens"), chat(conversation["messages"]), strict=True)
-            )
+            text, prompt_tokens, completion_tokens = chat(messages)
+            outcome = {"raw_text": text, "prompt_tokens": prompt_tokens, "completion_tokens": completion_tokens}
         except Exception as error:
             outcome = {"failure": repr(error)}
         timing = {"replied_at": time.time_ns() // 1000, "latency_s": time.monotonic() - started}
-        return {"conversation_id": conversation["conversation_id"], **timing, **outcome}
+        return {"call_key": call_key, **timing, **outcome}
 
-    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def call_all(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([exchange(row) for row in batch.to_pylist()], columns)
+            yield pa.RecordBatch.from_pylist([call(**row) for row in batch.to_pylist()], columns)
+
+    return call_all
+
+
+def opening(instructions: str, request: Column) -> Column:
+    """The first two messages of a conversation."""
+    return F.array(_message("system", F.lit(instructions)), _message("user", request))
+
+
+def continued(complaint: Column) -> Column:
+    """A conversation's `messages`, followed by the model's raw_text and by what is wrong with it."""
+    feedback = F.concat_ws("\n", complaint, F.lit("Send the whole corrected JSON object and nothing else."))
+    return F.concat("messages", F.array(_message("assistant", F.col("raw_text")), _message("user", feedback)))
+
+
+def unknown_numbers_complaint() -> Column:
+    """Feedback that quotes each number of the column `invalid` where it stands."""
+
+    def quoted(number: Column) -> Column:
+        return F.format_string('%s in %s: "%s"', number["token"], number["path"], number["context"])
+
+    lead = F.lit("The data doesn't hold these numbers. Use ones that it does, or words:")
+    return F.concat_ws("\n", lead, F.transform("invalid", quoted))
+
 
-    return call
+def _message(role: str, content: Column) -> Column:
+    return F.struct(F.lit(role).alias("role"), F.coalesce(content, F.lit("")).alias("content"))

@@ -2,20 +2,21 @@
 
 import json
 from functools import reduce
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.text import NOT_SET, WITHHELD, look_up
-from weekglass.jobs.chat import Chat, ask, message
+from weekglass.jobs.chat import Model, continued, opening, unknown_numbers_complaint
 from weekglass.operators import replies
-from weekglass.operators.briefs import MAX_ATTEMPTS, resolve_runs
-from weekglass.operators.validation import INVENTED, PASSED, review_replies, with_allowed_numbers
+from weekglass.operators.briefs import COSTS, MAX_ATTEMPTS, RUN, resolve_runs
+from weekglass.operators.validation import INVENTED, PASSED, draft_briefs, with_allowed_numbers, with_verdicts
 from weekglass.sources.archive import readable
-from weekglass.sources.scratch import checkpointed
+from weekglass.sources.schemas import BRIEF_REPLIES
+from weekglass.sources.scratch import written
+from weekglass.sources.store import Table
 
-_ASK_AGAIN = "Send the whole corrected JSON object and nothing else."
+_FORM_FEEDBACK = "These sections don't have the required form: %s."
 _NO_OBJECT_FEEDBACK = {
     "out_of_tokens": "You ran out of tokens before the brief began. Think less and answer sooner.",
     "empty": "Your reply was empty.",
@@ -49,79 +50,50 @@ def instructions() -> str:
     )
 
 
-def request_briefs(
-    archive: DataFrame, chat: Chat, model: str, target: str, run_no: int = 1, parallel_calls: int = 8
-) -> DataFrame:
-    """Run one model on all readable payloads, and return the settled runs.
+def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int = 1) -> DataFrame:
+    """Run a model on all readable payloads, and return the settled runs.
 
     Each attempt is one Spark job over the payloads that are still open: the model is called, the usual
-    checks judge its replies, and each failure joins its conversation as feedback. The replies are kept
-    in `target`, so running the same model and run_no again resumes without repeating a finished attempt.
-    A payload whose call raises ends as an 'error' run.
+    checks judge its replies, and each failure joins its conversation as feedback. A payload whose call
+    raises ends as an 'error' run; running the same run_no again takes it up where it stopped. The replies
+    also go into the table brief_replies of `target`, from which models are evaluated.
     """
-    payloads = checkpointed(with_allowed_numbers(readable(archive)))
-    opening = F.array(message("system", instructions()), message("user", F.col("payload_json")))
-    conversations = payloads.select(F.col("payload_id").alias("conversation_id"), opening.alias("messages"))
-    log_name = f"model_replies/{quote(model, safe='')}/run_{run_no}"
+    conversations = with_allowed_numbers(readable(archive)).select(
+        "payload_id",
+        F.lit(model.name).alias("model"),
+        F.lit(run_no).alias("run_no"),
+        "site_id",
+        "week_start",
+        "allowed",
+        opening(instructions(), F.col("payload_json")).alias("messages"),
+    )
+    started = conversations = written(conversations, "conversations")
 
-    logs = []
+    attempts = []
     for attempt in range(1, MAX_ATTEMPTS + 1):
-        exchanges = ask(conversations, chat, target, f"{log_name}/attempt_{attempt}", parallel_calls)
-        logs.append(_as_replies(exchanges, model, run_no, attempt))
+        attempts.append(model.ask(conversations, target, *RUN).withColumn("attempt", F.lit(attempt)))
         if attempt < MAX_ATTEMPTS:
-            rejected = review_replies(logs[-1], payloads).where(F.col("outcome") != PASSED)
-            conversations = checkpointed(_with_feedback(conversations, rejected))
-
-    log = reduce(DataFrame.unionByName, logs)
-    unanswered = payloads.join(log, "payload_id", "left_anti").select("payload_id", "site_id", "week_start")
-    return resolve_runs(log, archive).unionByName(_as_errors(unanswered, model, run_no), allowMissingColumns=True)
+            rejected = with_verdicts(draft_briefs(attempts[-1])).where(F.col("outcome") != PASSED)
+            told_why = rejected.withColumn("messages", continued(_complaint()))
+            conversations = written(told_why.select(*started.columns), "conversations")
 
-
-def _as_replies(exchanges: DataFrame, model: str, run_no: int, attempt: int) -> DataFrame:
-    run = {
-        "payload_id": F.col("conversation_id"),
-        "model": F.lit(model),
-        "run_no": F.lit(run_no),
-        "attempt": F.lit(attempt),
-    }
-    return (
-        exchanges.where("failure IS NULL")
-        .withColumns({**run, "reply_id": F.xxhash64(*run.values())})
-        .drop("conversation_id", "failure")
-    )
-
-
-def _as_errors(payloads: DataFrame, model: str, run_no: int) -> DataFrame:
-    nothing_spent = dict.fromkeys(("attempts", "latency_s", "prompt_tokens", "completion_tokens"), F.lit(0))
-    return payloads.withColumns(
-        {"model": F.lit(model), "run_no": F.lit(run_no), "status": F.lit("error"), **nothing_spent}
-    )
-
-
-def _with_feedback(conversations: DataFrame, rejected: DataFrame) -> DataFrame:
-    turn = F.array(
-        message("assistant", F.col("raw_text")), message("user", F.concat_ws("\n", _complaint(), F.lit(_ASK_AGAIN)))
-    )
-    turns = rejected.select(F.col("payload_id").alias("conversation_id"), turn.alias("turn"))
-    return conversations.join(turns, "conversation_id").select(
-        "conversation_id", F.concat("messages", "turn").alias("messages")
-    )
+    columns = f"{BRIEF_REPLIES}, week_start date"
+    log = Table(archive.sparkSession, target, "brief_replies.parquet", columns, ("week_start",))
+    received = reduce(DataFrame.unionByName, attempts).withColumn("reply_id", F.xxhash64(*RUN, "attempt"))
+    received = received.select(*log.schema.names)
+    log.upsert_rows(received, RUN)
+    return resolve_runs(received, archive).unionByName(_never_answered(started, received), allowMissingColumns=True)
 
 
 def _complaint() -> Column:
     return (
         F.when(F.col("outcome") == INVENTED, unknown_numbers_complaint())
-        .when(
-            F.col("outcome") == "bad_schema",
-            F.format_string("These sections don't have the required form: %s.", "bad_fields"),
-        )
+        .when(F.col("outcome") == "bad_schema", F.format_string(_FORM_FEEDBACK, "bad_fields"))
         .otherwise(look_up("outcome", _NO_OBJECT_FEEDBACK))
     )
 
 
-def unknown_numbers_complaint() -> Column:
-    """Feedback that quotes each number of the column `invalid` where it stands."""
-    lines = F.transform(
-        "invalid", lambda number: F.format_string('%s in %s: "%s"', number["token"], number["path"], number["context"])
-    )
-    return F.concat_ws("\n", F.lit("The data doesn't hold these numbers. Use ones that it does, or words:"), lines)
+def _never_answered(started: DataFrame, received: DataFrame) -> DataFrame:
+    """The runs whose very first call failed, which the log doesn't show."""
+    runs = started.join(received, "payload_id", "left_anti").select(*RUN, "site_id", "week_start")
+    return runs.withColumns({"status": F.lit("error"), **dict.fromkeys(("attempts", *COSTS), F.lit(0))})

@@ -4,8 +4,9 @@ Each delivery has a number. Merging the same delivery again, whole or after a st
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import week_of
@@ -15,22 +16,32 @@ from weekglass.sources.ledger import Ledger
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
 from weekglass.sources.store import Table
 
-SESSION_BLOCKS = 512
 
-
-class SessionStore:
-    """The session table, and the weekly table on top of it, kept current delivery by delivery.
+class SessionBlocks(NamedTuple):
+    """How a session store is partitioned. It must stay the same for the life of the store.
 
     A late event can change a session's date but never its id, so sessions are stored in blocks of
-    neighbouring ids. Trackers use the starting second as the id, which makes a block one `block_span` of
-    time, and a delivery touch only the few recent ones. Any other ids give the same result, more slowly.
-    The span of a store must not change.
+    neighbouring ids. Trackers use the starting second as the id, which makes a block one `span` of time.
+    A delivery rewrites the few blocks that it touches, so a busy shop wants a span of hours. Blocks are
+    reused after `limit` spans. Ids of any other kind give the same result, more slowly.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, block_span: timedelta = timedelta(weeks=1)):
-        self._block = F.expr(
-            f"int(coalesce(pmod(session_id div {int(block_span.total_seconds())}, {SESSION_BLOCKS}), -1))"
-        )
+    span: timedelta = timedelta(weeks=1)
+    limit: int = 512
+
+    def of_session(self) -> Column:
+        """The block of a session_id; -1 for the session of events without a user."""
+        return F.expr(f"int(coalesce(pmod(session_id div {int(self.span.total_seconds())}, {self.limit}), -1))")
+
+
+WEEKLY_BLOCKS = SessionBlocks()
+
+
+class SessionStore:
+    """The session table, and the weekly table on top of it, kept current delivery by delivery."""
+
+    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = WEEKLY_BLOCKS):
+        self._block = blocks.of_session()
         self._ledger = Ledger(spark, folder, "session_deliveries", f"{sessions.SUMMARIES}, block int", "block")
         self._sessions = Table(spark, folder, "live_sessions", f"{sessions.SESSIONS}, block int", ("block",))
         self.weekly = Table(spark, folder, "live_weekly_dimensions", WEEKLY_SEGMENTS, ("week_start",))
@@ -84,8 +95,6 @@ class ProductStore:
     def merge(self, events: DataFrame, delivery: int) -> None:
         """Add a delivery. The ledger keeps unrounded sums, so only the final total is rounded."""
         week = week_of("date")
-        touched = self._ledger.record(
-            marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week), delivery
-        )
-        totals = marts.add_product_days(touched.entries)
+        delivered = marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week)
+        totals = marts.add_product_days(self._ledger.record(delivered, delivery).entries)
         self._days.upsert_partitions(totals.withColumns({"item_revenue": cents("item_revenue"), "week_start": week}))

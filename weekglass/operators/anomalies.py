@@ -360,8 +360,12 @@ def browse(
         matches = matches.where(F.col("direction") == direction)
     if dimensions is not None:
         matches = matches.where(F.col("dimension").isin(*dimensions))
-    position = F.row_number().over(Window.partitionBy("property_id").orderBy("week_start", "signal_rank"))
-    return matches.select(
+    # Counting the earlier weeks first keeps a property's whole history out of any one window.
+    earlier = F.sum("count").over(property_weeks()) - F.col("count")
+    offsets = matches.groupBy(*PROPERTY_WEEK).count().select(*PROPERTY_WEEK, earlier.alias("earlier"))
+    in_week = F.row_number().over(Window.partitionBy(*PROPERTY_WEEK).orderBy("signal_rank"))
+    position = (F.col("earlier") + in_week).cast("int")
+    return matches.join(offsets, PROPERTY_WEEK).select(
         *SIGNAL_KEY, position.alias("position"), "severity", "previous_value", "current_value", "change_pct"
     )
 

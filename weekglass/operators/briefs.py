@@ -117,9 +117,10 @@ def _payload_facts(archive: DataFrame) -> DataFrame:
     )
 
 
-def current_runs(runs: DataFrame) -> DataFrame:
+def current_runs(runs: DataFrame, *tie_breakers: Column) -> DataFrame:
     """The latest finished run of each payload and model. An 'error' run replaces nothing."""
-    return top(runs.where("status != 'error'"), ["payload_id", "model"], [F.desc("run_no")], 1).drop("position")
+    finished = runs.where("status != 'error'")
+    return top(finished, ["payload_id", "model"], [F.desc("run_no"), *tie_breakers], 1).drop("position")
 
 
 def report_caveats(runs: DataFrame) -> DataFrame:

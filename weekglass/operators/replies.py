@@ -152,7 +152,8 @@ def _inverse(synonyms: Mapping[str, tuple[str, ...]]) -> dict[str, str]:
 
 
 def _bad_fields() -> Column:
-    return F.concat_ws(",", *(F.expr(f"if({_requirement(name)}, NULL, '{name}')") for name in sorted(SECTIONS)))
+    failing = (F.expr(f"if({_requirement(name)}, NULL, '{name}')") for name in sorted(SECTIONS))
+    return F.when(F.isnotnull("brief"), F.concat_ws(",", *failing))
 
 
 def _requirement(section: str) -> str:

@@ -79,8 +79,13 @@ def verdict(draft: Column, allowed: Column) -> Column:
     return bind(F.when(allowed.isNotNull(), invalid_numbers(draft["passages"], allowed)), judged)
 
 
+def with_verdicts(drafts: DataFrame) -> DataFrame:
+    """Add the members of their verdict to drafts that have their `allowed` numbers beside them."""
+    judgement = verdict(F.struct("json_status", "bad_fields", "passages"), F.col("allowed"))
+    return with_computed(drafts, "verdict", judgement).select(*drafts.columns, "verdict.*")
+
+
 def review_replies(replies: DataFrame, allowed: DataFrame) -> DataFrame:
     """Add to each reply its brief, bad_fields and verdict. `allowed` holds payload_id and its numbers."""
     drafts = join_hot_keys(draft_briefs(replies), allowed.select("payload_id", "allowed"), "payload_id", "left")
-    judgement = verdict(F.struct("json_status", "bad_fields", "passages"), F.col("allowed"))
-    return with_computed(drafts, "verdict", judgement).select(*replies.columns, "brief", "bad_fields", "verdict.*")
+    return with_verdicts(drafts).drop("json_status", "passages", "allowed")

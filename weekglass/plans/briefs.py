@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekglass.functions import json_text
 from weekglass.functions.numbers import quotable_numbers, without_dates, written_numbers
-from weekglass.jobs.briefs import AuditTrail, Evaluation, logged_runs, scan_payloads, store_briefs, store_reports
+from weekglass.jobs.briefs import AuditTrail, BriefStore, Evaluation, logged_runs, scan_payloads
 from weekglass.operators import briefs, evaluation, replies, validation
 from weekglass.operators.fallback import with_fallback_briefs
 from weekglass.operators.headlines import headline
@@ -99,7 +99,7 @@ def invented_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle and store one brief per logged run: the first reply that passes, else the fallback."""
-    return store_briefs(checkpointed(logged_runs(spark, data_dir)), new_folder(spark, "briefs"))
+    return BriefStore(spark, new_folder(spark, "briefs")).store(checkpointed(logged_runs(spark, data_dir)))
 
 
 def brief_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
 def brief_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current brief as an HTML page with its KPIs, revenue history and caveats."""
     archive = read_input(spark, data_dir, "saved_payloads")
-    return store_reports(logged_runs(spark, data_dir), archive, new_folder(spark, "reports"))
+    return BriefStore(spark, new_folder(spark, "reports")).store_reports(logged_runs(spark, data_dir), archive)
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

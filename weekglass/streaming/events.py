@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weekglass.jobs.incremental import ProductStore, SessionStore
+from weekglass.jobs.incremental import WEEKLY_BLOCKS, ProductStore, SessionBlocks, SessionStore
 from weekglass.operators.sessions import ORDERS, build_orders
 from weekglass.sources.store import Table
 from weekglass.streaming.feeds import merge_batches, writer_for
 
 
-def keep_sessions(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def keep_sessions(
+    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = WEEKLY_BLOCKS
+) -> StreamingQuery:
     """Keep the sessions of a `SessionStore` current."""
-    return merge_batches(events, SessionStore(events.sparkSession, target).merge_sessions, target, "sessions", every)
+    store = SessionStore(events.sparkSession, target, blocks)
+    return merge_batches(events, store.merge_sessions, target, "sessions", every)
 
 
 def keep_product_days(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
