@@ -85,8 +85,8 @@ class PlainEvents:
             event = strict_object(text) if line_outcome(text) == "loaded" else {}
             total["item_lines"] += len(event["items"]) if type(event.get("items")) is list else 0
             match event:
-                case {"event_name": "purchase", "ecommerce": {"purchase_revenue": int(amount) | float(amount)}}:
-                    total["revenue"] += amount
+                case {"event_name": "purchase", "ecommerce": {"purchase_revenue": amount}}:
+                    total["revenue"] += amount if type(amount) in (int, float) else 0
         return [{"shard": shard, "outcome": outcome, **total} for (shard, outcome), total in totals.items()]
 
     def schema_profile(self):

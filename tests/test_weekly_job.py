@@ -6,10 +6,12 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import event, monday, write_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain_briefs import pick
+from weekglass.cli import main
 from weekglass.jobs.history import History
 from weekglass.jobs.warehouse import Warehouse
 from weekglass.jobs.weekly import WeeklyAnalysis
@@ -17,6 +19,7 @@ from weekglass.operators import marts
 from weekglass.plans.briefs import weekly_headline
 from weekglass.plans.statements import statement
 from weekglass.plans.weekly import weekly_payload
+from weekglass.sources.inputs import read_events
 
 ONE_DECIMAL = ("change_pct", "gap_vs_total_pts", "segment_share_pct", "avg_recency_days")
 
@@ -92,6 +95,18 @@ def test_the_monday_job_reuses_the_stored_tables_and_touches_one_week(analysis):
     assert runs_of(analysis) == {**before, monday(2): ("latest", *before[monday(2)][1:])}
 
 
+def test_live_tables_give_the_same_history_as_a_rebuild(spark, replayed, tmp_path):
+    source, inbox, target = str(replayed.parent / "source"), str(tmp_path / "inbox"), str(tmp_path / "target")
+    for arrived in ("event_date >= '20201111'", "event_date < '20201111'"):
+        read_events(spark, source).where(arrived).write.mode("append").parquet(inbox)
+        main(["stream", "warehouse", "--inbox", inbox, "--target", target])
+    main(["weekly", "all", "--live", "--source", source, "--target", target])
+    undated = F.regexp_replace("payload_json", '"generated_at":"[^"]*"', "").alias("payload")
+    live, rebuilt = History(spark, target), History(spark, str(replayed))
+    assert_same_rows(live.payloads.read().select(undated), rebuilt.payloads.read().select(undated))
+    assert_same_rows(live.read_summary(), rebuilt.read_summary())
+
+
 def test_a_replay_forgets_the_earlier_history(analysis):
     analysis.run("replay", weeks=[])
     history = analysis.history

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekglass.jobs import assistant, briefs, dictionary, drafting, ingest, warehouse
 from weekglass.jobs.chat import Model
 from weekglass.jobs.history import History
-from weekglass.jobs.incremental import SessionStore
+from weekglass.jobs.incremental import LiveWarehouse
 from weekglass.jobs.weekly import WeeklyAnalysis
 from weekglass.operators.assistant import SETTLED_TURNS
 from weekglass.plans.catalogue import QUERIES
@@ -28,6 +28,7 @@ ROWS_SHOWN = 50
 
 # Each streaming job with the input table whose rows it takes.
 STREAMS = {
+    "warehouse": ("web_events", events.keep_warehouse),
     "sessions": ("web_events", events.keep_sessions),
     "orders": ("web_events", events.append_orders),
     "products": ("web_events", events.keep_product_days),
@@ -55,10 +56,14 @@ def _build_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse weeks: all of them into a fresh history, or the latest or listed ones into the existing one."""
     analysis = WeeklyAnalysis(spark, args.source, args.target)
-    if args.weeks in ("all", "latest"):
-        analysis.run("replay" if args.weeks == "all" else "latest", refresh=args.refresh)
+    if isinstance(args.weeks, str):
+        mode, weeks = {"all": "replay", "latest": "latest"}[args.weeks], None
     else:
-        analysis.run("single", args.weeks, args.refresh)
+        mode, weeks = "single", args.weeks
+    if args.live:
+        analysis.analyse(LiveWarehouse(spark, args.target).tables(), mode, weeks)
+    else:
+        analysis.run(mode, weeks, args.refresh)
     return analysis.history.read_summary().orderBy("week_start")
 
 
@@ -112,8 +117,8 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _merge_events(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge one delivery of events, however late, into the stored sessions and weekly table."""
-    weeks = SessionStore(spark, args.target).merge(read_events(spark, args.source), args.delivery)
+    """Merge one delivery of events, however late, into the live tables."""
+    weeks = LiveWarehouse(spark, args.target).merge(read_events(spark, args.source), args.delivery)
     print("Weeks rewritten:", *weeks)
 
 
@@ -151,6 +156,7 @@ OPTIONS = {
     "--first-day": {"help": "yyyyMMdd, inclusive"},
     "--last-day": {"help": "yyyyMMdd, inclusive"},
     "--refresh": {"action": "store_true", "help": "rebuild the analytics tables first"},
+    "--live": {"action": "store_true", "help": "read the live tables in the target instead of built ones"},
     "--weeks": {"type": _parse_weeks, "default": "all", "help": "all, latest, or comma-separated Mondays"},
     "--models": {"nargs": "+", "help": "by default all"},
     "--model": {"required": True, "help": "the name under which the replies are logged"},
@@ -166,7 +172,7 @@ COMMANDS = {
     "load-shards": (_load_shards, "--inbox --target"),
     "dictionary": (_dictionary, "--source --target --first-day --last-day"),
     "build-models": (_build_models, "--source --target --first-day --last-day"),
-    "weekly": (_weekly, "weeks --source --target --refresh"),
+    "weekly": (_weekly, "weeks --source --target --refresh --live"),
     "archive": (_archive, "--source --target --site-id"),
     "draft": (_draft, "--source --target --chat --model --parallel-calls --run-no --weeks"),
     "briefs": (_briefs, "--source --target --models --weeks"),

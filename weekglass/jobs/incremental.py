@@ -1,6 +1,7 @@
 """Merging deliveries of events into stored tables without rebuilding them.
 
 Each delivery has a number. Merging the same delivery again, whole or after a stop, changes nothing.
+A folder takes its numbers from one source only: a single stream, or the caller.
 """
 
 from datetime import date, timedelta
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from weekglass.functions.dates import week_of
 from weekglass.functions.measures import cents
-from weekglass.operators import marts, sessions
+from weekglass.operators import marts, quality, sessions
+from weekglass.operators.payload import ShopTables
+from weekglass.session import side_by_side
 from weekglass.sources.ledger import Ledger
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
+from weekglass.sources.scratch import checkpointed
 from weekglass.sources.store import Table
 
 
@@ -98,3 +102,29 @@ class ProductStore:
         delivered = marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week)
         totals = marts.add_product_days(self._ledger.record(delivered, delivery).entries)
         self._days.upsert_partitions(totals.withColumns({"item_revenue": cents("item_revenue"), "week_start": week}))
+
+
+class LiveWarehouse:
+    """All that the weekly analysis reads, kept current so that the Monday job never reads old events again."""
+
+    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = WEEKLY_BLOCKS):
+        self.sessions = SessionStore(spark, folder, blocks)
+        self.products = ProductStore(spark, folder)
+        self._orders = Table(spark, folder, "order_deliveries", f"{sessions.ORDERS}, delivery bigint", ("delivery",))
+
+    def merge(self, events: DataFrame, delivery: int) -> list[date]:
+        """Add a delivery to all tables. Returns the weeks whose sessions changed, which may need restating."""
+        orders = sessions.build_orders(events).withColumn("delivery", F.lit(delivery))
+        weeks, _, _ = side_by_side(
+            events.sparkSession,
+            lambda: self.sessions.merge(events, delivery),
+            lambda: self.products.merge(events, delivery),
+            lambda: self._orders.upsert_partitions(orders),
+        )
+        return weeks
+
+    def tables(self) -> ShopTables:
+        """The tables as of the last delivery."""
+        product_days = self.products.read()
+        completeness = checkpointed(quality.field_completeness(self.sessions.read_sessions(), product_days))
+        return ShopTables(self.sessions.weekly.read(), self._orders.read().drop("delivery"), product_days, completeness)

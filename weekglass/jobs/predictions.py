@@ -27,7 +27,7 @@ def forecast_customer_value(events: DataFrame, target: str) -> DataFrame:
     spark, cutoff = events.sparkSession, cutoff_day(events)
     days = checkpointed(value.user_days(events))
     trained = value.train(days, cutoff)
-    spend = Table(spark, target, "value_model/spend", "typical_spend double")
+    spend = Table(spark, target, "value_model/spend", value.SPEND)
     spend.replace(trained.spend)
     model = value.ValueModel(_stored(trained.will_buy, f"{target}/value_model/will_buy"), spend.read())
     forecasts = Table(spark, target, "value_forecasts", FORECASTS)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from weekglass.functions.measures import money_sum
 from weekglass.operators import marts, quality, sessions
+from weekglass.operators.payload import ShopTables
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
+from weekglass.sources.scratch import checkpointed_together, written
 from weekglass.sources.store import Table
 
 
@@ -51,6 +53,10 @@ class Warehouse:
         )
         self._finished.replace(self.spark.sql("SELECT current_timestamp() AS finished_at"))
 
+    def tables(self) -> ShopTables:
+        """What the weekly analysis reads."""
+        return ShopTables(self.weekly.read(), self.orders.read(), self.product_days.read(), self.completeness.read())
+
     def report(self) -> DataFrame:
         """Rows and revenue of each stored table. Sessions, users and days agree, and weeks hold five times that."""
         revenue = money_sum("revenue")
@@ -79,3 +85,19 @@ def build_warehouse(
     warehouse = Warehouse(spark, target)
     warehouse.build(read_events(spark, source, first_day, last_day))
     return warehouse.report()
+
+
+def scratch_tables(events: DataFrame) -> ShopTables:
+    """Just what the weekly analysis reads, for a one-off run that keeps no warehouse."""
+    visits, orders, product_days = side_by_side(
+        events.sparkSession,
+        lambda: written(sessions.build_sessions(events), "sessions"),
+        lambda: written(sessions.build_orders(events), "orders"),
+        lambda: written(marts.build_product_days(events), "product-days"),
+    )
+    weekly, completeness = checkpointed_together(
+        events.sparkSession,
+        lambda: marts.build_weekly_segments(visits),
+        lambda: quality.field_completeness(visits, product_days),
+    )
+    return ShopTables(weekly, orders, product_days, completeness)

@@ -3,21 +3,19 @@
 import logging
 from collections.abc import Collection
 from datetime import UTC, date, datetime
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs.history import History
 from weekglass.jobs.warehouse import Warehouse
-from weekglass.operators import marts, sessions
 from weekglass.operators.anomalies import STANDARD_RULES, Rules, detect
 from weekglass.operators.kpis import as_only_property
-from weekglass.operators.payload import ShopTables, build_payloads
-from weekglass.operators.quality import field_completeness
+from weekglass.operators.payload import ShopTables, build_payloads, gather_facts
 from weekglass.operators.weeks import calendar_of_segments, focus_on
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events, read_input
-from weekglass.sources.scratch import checkpointed, checkpointed_together, written
+from weekglass.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +30,7 @@ class Outcome(NamedTuple):
 
 
 class WeeklyAnalysis:
-    """The analysis of the shop whose export lies in `source`, with its tables and history in `target`."""
+    """The analysis of the shop whose data folder is `source`, with its tables and history in `target`."""
 
     def __init__(self, spark: SparkSession, source: str, target: str, rules: Rules = STANDARD_RULES):
         self.spark, self.source, self.rules = spark, source, rules
@@ -40,20 +38,21 @@ class WeeklyAnalysis:
         self.history = History(spark, target)
 
     def run(self, mode: Mode, weeks: Collection[date] | None = None, refresh: bool = False) -> Outcome:
-        """Analyse some weeks, all in one plan, and put them in the history.
+        """`analyse` the stored analytics tables. They are built first if they are missing or `refresh` is set."""
+        _check_mode(mode, weeks)
+        if refresh or not self.warehouse.is_built():
+            self.warehouse.build(read_events(self.spark, self.source))
+        return self.analyse(self.warehouse.tables(), mode, weeks)
+
+    def analyse(self, tables: ShopTables, mode: Mode, weeks: Collection[date] | None = None) -> Outcome:
+        """Analyse some weeks, all in one go, and put them in the history.
 
         'replay' starts the history afresh, with every reported week unless `weeks` are given. 'latest'
         runs the newest reported week and 'single' the weeks that start on the given Mondays; both leave
-        all other weeks alone. The stored analytics tables are reused unless `refresh` is set.
+        all other weeks alone.
         """
-        if mode not in ("replay", "latest", "single"):
-            raise ValueError(f"Unknown mode {mode!r}")
-        if mode != "replay" and (mode == "single") == (weeks is None):
-            raise ValueError("Mode 'single' needs weeks, and mode 'latest' takes none")
-        if refresh or not self.warehouse.is_built():
-            self.warehouse.build(read_events(self.spark, self.source))
-
-        reported = self.reported_weeks()
+        _check_mode(mode, weeks)
+        reported = reported_mondays(tables)
         if weeks is None:
             weeks = reported[-1:] if mode == "latest" else reported
         outcome = Outcome(sorted(set(weeks) & set(reported)), sorted(set(weeks) - set(reported)))
@@ -62,53 +61,46 @@ class WeeklyAnalysis:
         if mode == "replay":
             self.history.reset()
         if outcome.analysed:
-            self._analyse(outcome.analysed, mode)
+            self._record(tables, outcome.analysed, mode)
         return outcome
 
-    def reported_weeks(self) -> list[date]:
-        """The Mondays of the weeks that the stored tables allow to be analysed, in order."""
-        return self.history.runs.partitions_of(self._calendar().where("reported"))
-
-    def _calendar(self) -> DataFrame:
-        return calendar_of_segments(self.warehouse.weekly.read())
+    def write_payloads(self, tables: ShopTables) -> DataFrame:
+        """Write only the payloads of all reported weeks, and read them back."""
+        facts, signals = side_by_side(
+            self.spark,
+            lambda: self._facts(tables, calendar_of_segments(tables.weekly)),
+            lambda: checkpointed(detect(as_only_property(tables.weekly), self.rules)),
+        )
+        self._store_payloads(facts, signals)
+        return self.history.payloads.read()
 
-    def _analyse(self, weeks: list[date], mode: Mode) -> None:
+    def _record(self, tables: ShopTables, weeks: list[date], mode: Mode) -> None:
         """A run is listed last, so a new week never shows before all its parts are stored."""
-        tables = ShopTables(
-            weekly=self.warehouse.weekly.read(),
-            orders=self.warehouse.orders.read(),
-            product_days=self.warehouse.product_days.read(),
-            completeness=self.warehouse.completeness.read(),
-            retail_calendar=read_input(self.spark, self.source, "retail_calendar"),
-        )
         weekly = as_only_property(tables.weekly)
-        calendar, _, _ = side_by_side(
+        facts, _, _ = side_by_side(
             self.spark,
-            lambda: checkpointed(focus_on(self._calendar(), weeks)),
+            lambda: self._facts(tables, focus_on(calendar_of_segments(tables.weekly), weeks)),
             lambda: self.history.store_signals(weekly, weeks, self.rules),
             lambda: self.history.store_snapshots(weekly, weeks),
         )
-        signals = self.history.signals.read_partitions(weeks)
-        self.history.payloads.upsert_partitions(
-            build_payloads(tables, calendar, signals, self.source, datetime.now(UTC))
-        )
+        self._store_payloads(facts, self.history.signals.read_partitions(weeks))
         self.history.store_runs(weeks, mode)
 
+    def _facts(self, tables: ShopTables, calendar: DataFrame) -> DataFrame:
+        return gather_facts(tables, calendar, read_input(self.spark, self.source, "retail_calendar"))
+
+    def _store_payloads(self, facts: DataFrame, signals: DataFrame) -> None:
+        self.history.payloads.upsert_partitions(build_payloads(facts, signals, self.source, datetime.now(UTC)))
+
+
+def reported_mondays(tables: ShopTables) -> list[date]:
+    """The weeks that the tables allow to be analysed, in order."""
+    reported = calendar_of_segments(tables.weekly).where("reported")
+    return sorted(week.week_start for week in reported.collect())
+
 
-def write_payloads(spark: SparkSession, source: str, target: str, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Write only the payloads of all reported weeks, straight from the export, and read them back."""
-    events = read_events(spark, source)
-    visits, orders, product_days = side_by_side(
-        spark,
-        lambda: written(sessions.build_sessions(events), "sessions"),
-        lambda: written(sessions.build_orders(events), "orders"),
-        lambda: written(marts.build_product_days(events), "product-days"),
-    )
-    weekly, completeness = checkpointed_together(
-        spark, lambda: marts.build_weekly_segments(visits), lambda: field_completeness(visits, product_days)
-    )
-    tables = ShopTables(weekly, orders, product_days, completeness, read_input(spark, source, "retail_calendar"))
-    calendar, signals = checkpointed(calendar_of_segments(weekly)), detect(as_only_property(weekly), rules)
-    payloads = History(spark, target).payloads
-    payloads.upsert_partitions(build_payloads(tables, calendar, signals, source, datetime.now(UTC)))
-    return payloads.read()
+def _check_mode(mode: Mode, weeks: Collection[date] | None) -> None:
+    if mode not in get_args(Mode):
+        raise ValueError(f"Unknown mode {mode!r}")
+    if mode != "replay" and (mode == "single") == (weeks is None):
+        raise ValueError("Mode 'single' needs weeks, and mode 'latest' takes none")

@@ -1,7 +1,8 @@
 """Each known user's expected revenue over the next four weeks.
 
 The forecast is the chance that the user buys at all, times what they spend if they do. Both parts are
-learned by stepping back four weeks from the cutoff and watching what happened up to it.
+learned by stepping back four weeks from the cutoff and watching what happened up to it. So the forecast
+assumes a season like those four weeks: it ranks users well, but runs high after a sales peak.
 """
 
 from typing import NamedTuple
@@ -16,22 +17,20 @@ from weekglass.functions.measures import money_sum
 from weekglass.learning.classifier import HORIZON_DAYS, train_classifier, with_probability
 from weekglass.sources.scratch import checkpointed
 
+# Habits are measured over the last four weeks only, so they mean the same however long the history is.
 FEATURES = {
-    "idleness": "log1p(idle_days)",
-    "tenure": "log1p(known_days)",
-    "regularity": "log(active_days)",
+    "idle_weeks": "idle_days / 7",
+    "regularity": "log1p(active_days)",
     "cart_habit": "log1p(cart_days)",
     "order_habit": "log1p(order_days)",
-    "spending": "log1p(greatest(revenue_before, 0))",
+    "spending": "log1p(recent_revenue)",
     "account": "int(signed_in)",
 }
-
-# The typical buyer counts as this many purchase days beside a user's own.
-PRIOR_WEIGHT = 3
+SPEND = "base_spend double, carry_over double"
 
 
 class ValueModel(NamedTuple):
-    """Who will buy, and one row with the `typical_spend` of those who do."""
+    """Who will buy, and one row on what buyers spend: base_spend plus carry_over times their recent revenue."""
 
     will_buy: PipelineModel
     spend: DataFrame
@@ -53,40 +52,46 @@ def user_days(events: DataFrame) -> DataFrame:
 
 def describe_users(days: DataFrame, cutoff: Column) -> DataFrame:
     """The users known by the cutoff with their features then, and their actual_revenue in the next four weeks."""
-    per_user = (
+    age, revenue = F.col("age"), F.col("revenue")
+    before, recent = age >= 0, age.between(0, HORIZON_DAYS - 1)
+    return (
         days.withColumn("age", F.datediff(cutoff, "day"))
-        .where(F.col("age") >= -HORIZON_DAYS)
+        .where(age >= -HORIZON_DAYS)
         .groupBy("user_pseudo_id")
         .agg(
-            F.expr("min(age) FILTER (WHERE age >= 0) AS idle_days"),
-            F.expr("max(age) AS known_days"),
-            F.expr("count_if(age >= 0) AS active_days"),
-            F.expr("count_if(age >= 0 AND carted) AS cart_days"),
-            F.expr("count_if(age >= 0 AND ordered) AS order_days"),
-            F.expr("bool_or(age >= 0 AND signed_in) AS signed_in"),
-            money_sum(F.expr("if(age >= 0, revenue, 0)")).alias("revenue_before"),
-            money_sum(F.expr("if(age < 0, revenue, 0)")).alias("actual_revenue"),
+            F.min(F.when(before, age)).alias("idle_days"),
+            F.count_if(recent).alias("active_days"),
+            F.count_if(recent & F.col("carted")).alias("cart_days"),
+            F.count_if(recent & F.col("ordered")).alias("order_days"),
+            F.bool_or(before & F.col("signed_in")).alias("signed_in"),
+            F.greatest(money_sum(F.when(recent, revenue)), F.lit(0)).alias("recent_revenue"),
+            money_sum(F.when(before, revenue)).alias("revenue_before"),
+            money_sum(F.when(~before, revenue)).alias("actual_revenue"),
         )
-    )
-    return per_user.where("active_days > 0").selectExpr(
-        "*", *(f"{value} AS {name}" for name, value in FEATURES.items())
+        .where("idle_days IS NOT NULL")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in FEATURES.items()))
     )
 
 
 def train(days: DataFrame, cutoff: Column) -> ValueModel:
     """Learn from the days up to the cutoff alone."""
-    examples = checkpointed(
-        describe_users(days, F.date_sub(cutoff, HORIZON_DAYS)).withColumn("bought", F.col("actual_revenue") > 0)
+    earlier = describe_users(days, F.date_sub(cutoff, HORIZON_DAYS))
+    examples = checkpointed(earlier.withColumn("bought", F.col("actual_revenue") > 0))
+    carry_over = "round(least(greatest(regr_slope(actual_revenue, recent_revenue), 0), 1), 4)"
+    intercept = f"avg(actual_revenue) - {carry_over} * avg(recent_revenue)"
+    spend = examples.where("bought").selectExpr(
+        f"round(greatest({intercept}, min(actual_revenue), 0), 2) AS base_spend",
+        f"{carry_over} AS carry_over",
     )
-    spend = examples.where("bought").agg(F.expr("zeroifnull(round(avg(actual_revenue), 2)) AS typical_spend"))
     return ValueModel(train_classifier(examples, list(FEATURES), "bought"), spend)
 
 
 def forecast(model: ValueModel, days: DataFrame, cutoff: Column) -> DataFrame:
     """Every known user's revenue before the cutoff, after it, and as predicted from the days before."""
-    spend = (F.greatest("revenue_before", F.lit(0)) + PRIOR_WEIGHT * model.spend.scalar()) / (
-        F.col("order_days") + PRIOR_WEIGHT
-    )
-    return with_probability(model.will_buy, describe_users(days, cutoff), "chance").select(
-        "user_pseudo_id", "revenue_before", "actual_revenue", (F.col("chance") * spend).alias("predicted_revenue")
+    users = with_probability(model.will_buy, describe_users(days, cutoff), "chance")
+    return users.withColumn("spend", model.spend.select(F.struct("*")).scalar()).selectExpr(
+        "user_pseudo_id",
+        "revenue_before",
+        "actual_revenue",
+        "chance * (spend.base_spend + spend.carry_over * recent_revenue) AS predicted_revenue",
     )

@@ -84,7 +84,8 @@ def _filled_string(member: str) -> Column:
 def run_calls(calls: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per turn: the number of `calls`, the data they `retrieved`, and the numbers that this makes `allowed`.
 
-    A lookup that many turns share is answered once. Both inputs are read once per tool.
+    A lookup that many turns share is answered once. Its rows are gathered into one text; they come from one
+    payload, or are one per week of a site. Both inputs are read once per tool.
     """
     lookup = F.struct("tool", "site_id", "payload_id", F.col("week_start").cast("string").alias("week_text"), *FILTERS)
     calls = calls.withColumn("request_id", lookup)

@@ -98,7 +98,7 @@ def _solve_as_matrix(channels: DataFrame, moves: DataFrame) -> DataFrame:
 def _inverted(matrix: np.ndarray) -> np.ndarray:
     """Invert a diagonally dominant matrix in place. With rare channels first, most steps touch few rows.
 
-    numpy.linalg.inv isn't used because it can hang in a process that has forked, as PySpark does at start.
+    numpy.linalg.inv isn't used because its threaded LAPACK has been seen to hang once PySpark has started a JVM.
     """
     for step, row in enumerate(matrix):
         pivot, row[step] = row[step], 1.0
@@ -112,22 +112,26 @@ def _inverted(matrix: np.ndarray) -> np.ndarray:
 def _solve_by_walking(channels: DataFrame, moves: DataFrame) -> DataFrame:
     """The same chances for any number of channels, by moving probability along the chain with joins.
 
-    A walk starts in every channel and goes on until all of it has won, lost or come back.
+    A walk starts in every channel and goes on until all of it has won, lost or come back. Each pass holds
+    one row per channel and place that its walk has reached, so this is far dearer than the matrix.
     """
-    stays = channels.selectExpr("channel AS place", "stays", "wins")
-    onward = join_hot_keys(moves.toDF("place", "next_place", "count"), stays, "place")
-    exits = written(
-        onward.selectExpr("place", "next_place", "count / stays AS odds").union(
-            stays.selectExpr("place", "NULL", "wins / stays")
-        ),
-        "chain",
-    )
+    exits = written(_exits(channels, moves), "chain")
     walks = channels.selectExpr("channel", "channel AS place", "1d AS chance")
-    under_way = F.isnotnull("place")
-    while not walks.where(under_way).groupBy("channel").agg(F.sum("chance").alias("open")).where(
-        F.col("open") > NEGLIGIBLE_CHANCE
-    ).isEmpty():
+    while _is_under_way(walks):
         moved = walks.join(exits, "place").selectExpr("channel", "next_place AS place", "chance * odds AS chance")
-        merged = moved.where("NOT place <=> channel").union(walks.where(~under_way)).groupBy("channel", "place")
-        walks = written(merged.agg(F.sum("chance").alias("chance")), "walks")
-    return walks.where(~under_way).select("channel", "chance")
+        not_back = moved.where("NOT place <=> channel").union(walks.where("place IS NULL"))
+        walks = written(not_back.groupBy("channel", "place").agg(F.sum("chance").alias("chance")), "walks")
+    return walks.where("place IS NULL").select("channel", "chance")
+
+
+def _exits(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    """The odds of each way on from a place. A null next_place is a win."""
+    stays = channels.selectExpr("channel AS place", "stays", "wins")
+    onward = join_hot_keys(moves.toDF("place", "next_place", "count"), stays, "place")
+    winning = stays.selectExpr("place", "NULL", "wins / stays")
+    return onward.selectExpr("place", "next_place", "count / stays AS odds").union(winning)
+
+
+def _is_under_way(walks: DataFrame) -> bool:
+    undecided = walks.where("place IS NOT NULL").groupBy("channel").agg(F.sum("chance").alias("chance"))
+    return not undecided.where(F.col("chance") > NEGLIGIBLE_CHANCE).isEmpty()

@@ -2,7 +2,7 @@
 
 A *request* has a request_id, a site_id, a tool, a week_text and the filters severity, dimension and
 direction. Each payload is reduced once to the rows that a tool can return, and requests join those.
-Busy sites and popular weeks are hot keys of these joins; nothing is grouped or windowed by them.
+Busy sites and popular weeks are hot keys of these joins; requests are never grouped or windowed by them.
 """
 
 from collections.abc import Callable
@@ -25,6 +25,18 @@ from weekglass.sources.scratch import checkpointed
 SIGNALS_RETURNED = 12
 BRIEF_SECTIONS_RETURNED = ("headline", "executive_summary", "actions", "data_caveats")
 
+_SIGNAL_COLUMNS = (
+    "week_start",
+    "severity",
+    "direction",
+    "dimension",
+    "dimension_value",
+    "metric_label",
+    "current_value",
+    "previous_value",
+    "change_pct",
+    "check_tracking",
+)
 _COMPARISON = (
     "name",
     "figures.current AS current_value",
@@ -90,61 +102,43 @@ def revenue_trend(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def anomalies(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """The first twelve listed signals that pass the filters, of one week or, without a week_text, of all."""
-    shown = (
-        "week_start",
-        "severity",
-        "direction",
-        "dimension",
-        "dimension_value",
-        "metric_label",
-        "current_value",
-        "previous_value",
-        "change_pct",
-        "check_tracking",
+    scope = F.expr("struct(site_id, if(week_text != '', payload_id, NULL) AS searched_payload)")
+    matches = """filter(signals, signal ->
+        coalesce(severity, '') IN ('', signal.severity)
+        AND coalesce(dimension, '') IN ('', signal.dimension)
+        AND if(direction IN ('up', 'down'), direction = signal.direction, true)
+    )"""
+    return (
+        join_hot_keys(requests.withColumn("scope", scope), _signals_by_scope(payloads), "scope")
+        .selectExpr("request_id", f"posexplode(slice({matches}, 1, {SIGNALS_RETURNED})) AS (place, signal)")
+        .selectExpr("request_id", "place + 1 AS position", "signal.*")
     )
+
+
+def _signals_by_scope(payloads: DataFrame) -> DataFrame:
+    """For each payload, and for each site as a whole, the signals that a request could return, in order.
+
+    Whatever the filters, a returned signal is among the first twelve with its own severity, dimension and
+    direction. Keeping only those bounds a site's list, however long its history is.
+    """
+    sides = "stack(2, 'down', anomalies.risks, 'up', anomalies.opportunities) AS (direction, listed)"
+    rank = F.struct("week_start", place_in("severity", SEVERITIES), "direction", "place", "payload_id")
     signals = (
-        payloads.selectExpr(
-            "payload_id",
-            "site_id",
-            "week_start",
-            "stack(2, 'down', anomalies.risks, 'up', anomalies.opportunities) AS (direction, listed)",
-        )
-        .selectExpr("payload_id", "site_id", "week_start", "direction", "posexplode(listed) AS (place, signal)")
+        payloads.selectExpr("payload_id", "site_id", "week_start", sides)
+        .selectExpr("* EXCEPT (listed)", "posexplode(listed) AS (place, signal)")
         .selectExpr("*", "signal.*", "explode(array(payload_id, NULL)) AS searched_payload")
         .fillna(False, ["check_tracking"])
-        .withColumns(
-            {
-                "scope": F.struct("site_id", "searched_payload"),
-                "rank": F.struct("week_start", place_in("severity", SEVERITIES), "direction", "place", "payload_id"),
-            }
-        )
+        .withColumns({"scope": F.struct("site_id", "searched_payload"), "rank": rank})
     )
-    # Whatever the filters, a returned signal is among the first twelve of those that are just like it.
     contenders = top(signals, ["scope", "severity", "dimension", "direction"], ["rank"], SIGNALS_RETURNED)
-    per_scope = contenders.groupBy("scope").agg(list_in_order(F.struct(*shown), "rank").alias("signals"))
-
-    passes = """signal -> coalesce(severity, '') IN ('', signal.severity)
-        AND coalesce(dimension, '') IN ('', signal.dimension)
-        AND if(direction IN ('up', 'down'), direction = signal.direction, true)"""
-    scoped = requests.withColumn(
-        "scope", F.expr("struct(site_id, if(week_text != '', payload_id, NULL) AS searched_payload)")
-    )
-    return (
-        join_hot_keys(scoped, per_scope, "scope")
-        .selectExpr(
-            "request_id", f"posexplode(slice(filter(signals, {passes}), 1, {SIGNALS_RETURNED})) AS (place, signal)"
-        )
-        .selectExpr("request_id", "place + 1 AS position", "signal.*")
-    )
+    return contenders.groupBy("scope").agg(list_in_order(F.struct(*_SIGNAL_COLUMNS), "rank").alias("signals"))
 
 
 def segments(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """The week's leading segments of the requested dimension; channels unless it names another one."""
-    lists = (part for dimension, section in SEGMENT_SECTIONS.items() for part in (F.lit(dimension), section))
+    lists = ", ".join(f"'{dimension}', {section}" for dimension, section in SEGMENT_SECTIONS.items())
     rows = (
-        payloads.select(
-            "payload_id", "week_start", F.stack(F.lit(len(SEGMENT_SECTIONS)), *lists).alias("dimension", "listed")
-        )
+        payloads.selectExpr("payload_id", "week_start", f"explode(map({lists})) AS (dimension, listed)")
         .selectExpr("*", "posexplode(listed) AS (place, segment)")
         .selectExpr(
             "payload_id",

@@ -32,32 +32,34 @@ class ShopTables:
     orders: DataFrame
     product_days: DataFrame
     completeness: DataFrame
-    retail_calendar: DataFrame
 
 
-def build_payloads(
-    tables: ShopTables, calendar: DataFrame, signals: DataFrame, data_source: str, generated_at: datetime
-) -> DataFrame:
-    """week_start and payload_json for every reported week of the calendar.
+def gather_facts(tables: ShopTables, calendar: DataFrame, retail_calendar: DataFrame) -> DataFrame:
+    """One row per reported week of the calendar, with all that its payload holds apart from the signals.
 
     Each section is cut to its few listed rows by a distributed top-k before it is gathered by week.
     """
     weekly = kpis.as_only_property(tables.weekly)
     product_weeks = products.product_weeks(tables.product_days)
+    calendar = checkpointed(calendar)
     weeks, data_quality, *parts = checkpointed_together(
         calendar.sparkSession,
-        partial(with_occasions, calendar, tables.retail_calendar),
+        partial(with_occasions, calendar, retail_calendar),
         partial(_data_quality, tables.completeness),
         partial(_kpis, weekly),
         partial(_funnel, weekly),
-        partial(_signals, signals),
         partial(_segments, weekly),
         partial(_purchasers, tables.orders, calendar),
         partial(_customer_segments, tables.orders, calendar),
         partial(_products, product_weeks, calendar),
         partial(_categories, product_weeks, calendar),
     )
-    gathered = reduce(lambda joined, part: join_weeks(joined, part, "left"), parts, weeks)
+    gathered = reduce(partial(join_weeks, how="left"), parts, weeks)
+    return gathered.withColumn("data_quality", data_quality.scalar())
+
+
+def build_payloads(facts: DataFrame, signals: DataFrame, data_source: str, generated_at: datetime) -> DataFrame:
+    """week_start and payload_json for every week of `gather_facts`."""
     run = F.struct(
         F.col("week_start").cast("string").alias("week_start"),
         week_end("week_start").cast("string").alias("week_end"),
@@ -67,7 +69,8 @@ def build_payloads(
         F.lit(NOTE).alias("note"),
     )
     counts = F.struct(*(F.coalesce(f"{name}_counts", F.create_map()).alias(name) for name in SIGNAL_LISTS))
-    documents = gathered.select(
+    buyers = F.struct(F.col("purchasers").alias("this_week"), "rfm_high_value_threshold", _or_empty("rfm_segments"))
+    documents = join_weeks(facts, _signals(signals), "left").select(
         "week_start",
         run.alias("run"),
         F.struct("this_week", "previous_week").alias("calendar_events"),
@@ -75,11 +78,9 @@ def build_payloads(
         "funnel",
         F.struct(counts.alias("counts"), *map(_or_empty, SIGNAL_LISTS)).alias("anomalies"),
         *map(_or_empty, SEGMENT_SECTIONS.values()),
-        F.struct(F.col("purchasers").alias("this_week"), "rfm_high_value_threshold", _or_empty("rfm_segments")).alias(
-            "customers"
-        ),
+        buyers.alias("customers"),
         F.struct(*map(_or_empty, (*PRODUCT_LISTS, "categories"))).alias("products"),
-        data_quality.scalar().alias("data_quality"),
+        "data_quality",
     )
     return _as_json(documents)
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekglass.jobs.weekly import WeeklyAnalysis, write_payloads
+from weekglass.jobs.warehouse import scratch_tables
+from weekglass.jobs.weekly import WeeklyAnalysis
 from weekglass.operators import anomalies, kpis, weeks
 from weekglass.operators.joins import join_weeks
 from weekglass.operators.marts import SEGMENT, TOTAL, build_weekly_segments
 from weekglass.plans.models import complete_weeks, mart_weekly_dimensions, stg_sessions
 from weekglass.sources.archive import with_sections
-from weekglass.sources.inputs import read_input
+from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.scratch import checkpointed, new_folder
 
 
@@ -35,7 +36,8 @@ def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payload of every reported week, and return it with a few facts read back from it."""
-    stored = write_payloads(spark, data_dir, new_folder(spark, "payloads"))
+    analysis = WeeklyAnalysis(spark, data_dir, new_folder(spark, "payloads"))
+    stored = analysis.write_payloads(scratch_tables(read_events(spark, data_dir)))
     return with_sections(stored, "run", "kpis", "funnel", "anomalies", "channels", "products").selectExpr(
         "week_start",
         "date(run.previous_week_start) AS previous_week_start",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weekglass.jobs.incremental import WEEKLY_BLOCKS, ProductStore, SessionBlocks, SessionStore
+from weekglass.jobs.incremental import WEEKLY_BLOCKS, LiveWarehouse, ProductStore, SessionBlocks, SessionStore
 from weekglass.operators.sessions import ORDERS, build_orders
 from weekglass.sources.store import Table
 from weekglass.streaming.feeds import merge_batches, writer_for
@@ -22,6 +22,13 @@ def keep_product_days(events: DataFrame, target: str, every: str | None = None)
     return merge_batches(events, ProductStore(events.sparkSession, target).merge, target, "product_daily", every)
 
 
+def keep_warehouse(
+    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = WEEKLY_BLOCKS
+) -> StreamingQuery:
+    """Keep a whole `LiveWarehouse` current, in place of the streams for its single tables."""
+    return merge_batches(events, LiveWarehouse(events.sparkSession, target, blocks).merge, target, "warehouse", every)
+
+
 def order_table(spark: SparkSession, target: str) -> Table:
     """The table that `append_orders` fills."""
     return Table(spark, target, "live_transactions", ORDERS, ("transaction_date",))
