@@ -50,12 +50,13 @@ def numbers_in(text: str) -> list[dict]:
         text = re.sub(rf"(?i)\b{pattern}\b", " ", text)
     return [
         {
+            "position": position,
             "token": found[0].rstrip(),
             "value": float(found["digits"].replace(",", "")),
             "decimals": len(found["digits"].partition(".")[2]),
             "suffix": found["suffix"].lower(),
         }
-        for found in re.finditer(_NUMBER, text)
+        for position, found in enumerate(re.finditer(_NUMBER, text), 1)
     ]
 
 
@@ -73,7 +74,7 @@ def magnitudes(value: object) -> set[float]:
 def check(texts: object, allowed: set[float]) -> tuple[int, list[str]]:
     """How many numbers the strings within `texts` claim, and the tokens that `allowed` doesn't back."""
 
-    def backed(token: str, value: float, decimals: int, suffix: str) -> bool:
+    def backed(value: float, decimals: int, suffix: str, **_) -> bool:
         divisor = {"k": 1000, "m": 1000000}.get(suffix, 1)
         units = [10.0**-decimals]
         if value >= 100 and not decimals and divisor == 1:
@@ -335,8 +336,7 @@ class PlainBriefs:
 
     def number_extract(self):
         for row in self.brief_texts():
-            for position, number in enumerate(numbers_in(row["text"]), 1):
-                yield {**pick(row, "reply_id", "path"), "position": position, **number}
+            yield from (pick(row, "reply_id", "path") | number for number in numbers_in(row["text"]))
 
     def number_validate(self):
         columns = ("reply_id", "payload_id", "numbers_checked", "invalid_count", "invalid_tokens", "passed")

@@ -7,7 +7,9 @@ import pytest
 
 from tests.support.builders import figures, frame, monday
 from tests.support.compare import rows_of
-from weekglass.operators.anomalies import STANDARD_RULES, browse, detect, grade, measure_changes
+from weekglass.operators.anomalies import browse, detect, grade
+from weekglass.operators.baselines import measure_changes
+from weekglass.operators.rules import STANDARD_RULES
 
 # (change_pct, z_score, z_prev) and the grade that it earns.
 GRADES = {

@@ -74,9 +74,8 @@ def test_removal_effects_match_following_the_chain_once_per_channel(spark, max_c
 
 def test_without_a_purchase_no_channel_has_an_effect(spark):
     rows = rows_of(attribution.removal_effects(journey_steps(spark, ["ab", "b"])))
-    assert [
-        (row["conversion_all"], row["conversion_without"], row["removal_effect"]) for row in rows
-    ] == [(0, 0, 0)] * 2
+    figures = [(row["conversion_all"], row["conversion_without"], row["removal_effect"]) for row in rows]
+    assert figures == [(0, 0, 0)] * 2
 
 
 def test_user_estimates_of_small_segments_are_exact(spark, data_dir):

@@ -97,9 +97,8 @@ def test_the_audit_trail_keeps_the_highest_finished_run_in_any_order(spark, runs
     failed = reruns.where("payload_id = 1").replace("validated", "error")
     for load in (reruns.where("payload_id = 2"), runs, runs, failed):
         trail.apply(load)
-    assert sorted(
-        (row["payload_id"], row["run_no"]) for row in rows_of(trail.records.read())
-    ) == [(1, 1), (2, 2), (3, 1)]
+    kept = [(row["payload_id"], row["run_no"]) for row in rows_of(trail.records.read())]
+    assert sorted(kept) == [(1, 1), (2, 2), (3, 1)]
 
 
 def test_reports_show_the_figures_and_escape_what_the_model_wrote(spark, runs, archive, tmp_path):

@@ -44,6 +44,14 @@ def test_an_invented_number_keeps_its_path_and_surroundings(verdicts):
     assert verdicts[text]["invalid"][1] == {"path": "headline", "token": "55.8%", "context": text}
 
 
+def test_every_number_of_a_very_long_text_is_checked_where_it_stands(spark):
+    text = " ".join(f"Then shop {n}.25% \U0001f600 fell." for n in range(3_000, 33_000))
+    allowed = with_allowed_numbers(frame(spark, "saved_payloads", [saved(1, document())]))
+    (row,) = rows_of(review_replies(frame(spark, "brief_replies", [reply(1, brief(headline=text))]), allowed))
+    assert row["numbers_checked"] == len(row["invalid"]) == 30_000
+    assert all(f"shop {number['token']} " in number["context"] for number in row["invalid"])
+
+
 def test_numbers_are_found_as_by_a_plain_regular_expression(spark):
     pieces = [*"0125,.-+$£% kKmM_xé− ", "000", "12", "20", "19", "2020-11-09", "th", " May", "dec "]
     generator = random.Random(3)

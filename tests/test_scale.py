@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import brief, document, frame, saved
 from weekglass.jobs.ingest import daily_volumes, store_by_day
-from weekglass.operators import anomalies, briefs, lookups, validation
+from weekglass.operators import baselines, briefs, lookups, validation
 from weekglass.plans.catalogue import QUERIES
 from weekglass.sources.inputs import read_events
 from weekglass.sources.schemas import TRAFFIC_MEASURES
@@ -102,7 +102,7 @@ def test_a_property_with_very_many_segments_is_split(cramped):
         *measures,
     )
     assert_splits_hot_key(
-        anomalies.measure_changes(weekly.union(weekly.withColumn("week_start", F.date_add("week_start", 7))))
+        baselines.measure_changes(weekly.union(weekly.withColumn("week_start", F.date_add("week_start", 7))))
     )
 
 

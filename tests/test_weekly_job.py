@@ -39,6 +39,11 @@ def runs_of(analysis):
     return {row["week_start"]: tuple(row[name] for name in columns) for row in rows_of(analysis.history.read_runs())}
 
 
+def payloads_of(history):
+    undated = F.regexp_replace("payload_json", '"generated_at":"[^"]*"', "")
+    return rows_of(history.payloads.read().select(undated.alias("payload")))
+
+
 @pytest.fixture(scope="module")
 def replayed(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("replay")
@@ -90,8 +95,9 @@ def test_a_restated_week_loses_its_old_rows_even_if_the_first_try_stops(analysis
 
 
 def test_the_monday_job_reuses_the_stored_tables_and_touches_one_week(analysis):
-    before = runs_of(analysis)
+    before, payloads = runs_of(analysis), payloads_of(analysis.history)
     assert analysis.run("latest").analysed == [monday(2)]
+    assert_same_rows(payloads_of(analysis.history), payloads)
     assert runs_of(analysis) == {**before, monday(2): ("latest", *before[monday(2)][1:])}
 
 
@@ -101,9 +107,8 @@ def test_live_tables_give_the_same_history_as_a_rebuild(spark, replayed, tmp_pat
         read_events(spark, source).where(arrived).write.mode("append").parquet(inbox)
         main(["stream", "warehouse", "--inbox", inbox, "--target", target])
     main(["weekly", "all", "--live", "--source", source, "--target", target])
-    undated = F.regexp_replace("payload_json", '"generated_at":"[^"]*"', "").alias("payload")
     live, rebuilt = History(spark, target), History(spark, str(replayed))
-    assert_same_rows(live.payloads.read().select(undated), rebuilt.payloads.read().select(undated))
+    assert_same_rows(payloads_of(live), payloads_of(rebuilt))
     assert_same_rows(live.read_summary(), rebuilt.read_summary())
 
 

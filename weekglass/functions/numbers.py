@@ -21,6 +21,7 @@ NUMBER_PATTERN = (
 
 SUFFIX_SCALES = {"k": 1_000, "m": 1_000_000}
 LARGEST_PLAIN_COUNT = 10
+CONTEXT_CHARACTERS = 30
 SLACK = 1e-9
 
 
@@ -43,10 +44,11 @@ def token_value(token: Column) -> Column:
 
 
 def written_numbers(undated_text: Column) -> Column:
-    """The numbers of a text as a list of (token, value, decimals, suffix)."""
+    """The numbers of a text as a list of (position, token, value, decimals, suffix); positions count from 1."""
     return F.transform(
         number_tokens(undated_text),
-        lambda token: F.struct(
+        lambda token, place: F.struct(
+            (place + 1).alias("position"),
             token.alias("token"),
             token_value(token).alias("value"),
             F.length(F.regexp_extract(token, r"\.(\d+)", 1)).alias("decimals"),
@@ -55,6 +57,17 @@ def written_numbers(undated_text: Column) -> Column:
     )
 
 
+def number_contexts(undated_text: Column) -> Column:
+    """Each of a text's numbers with the characters on either side of it, in time linear in the text."""
+    reach = CONTEXT_CHARACTERS
+    # Both sides are only looked at, so they may overlap other numbers. Java takes the shortest look back.
+    ahead = f"(?=({NUMBER_PATTERN}.{{0,{reach}}}))"
+    behind = f"(?<=(.{{{reach},{2 * reach}}}|^.{{0,{2 * reach}}}))"
+    pattern = F.lit(f"(?s){ahead}{behind}{NUMBER_PATTERN}")
+    onwards, lead_ins = (F.regexp_extract_all(undated_text, pattern, group) for group in (1, 2))
+    return F.zip_with(lead_ins, onwards, lambda lead_in, rest: F.concat(lead_in, rest))
+
+
 def claims(undated_text: Column) -> Column:
     """The written numbers that need backing: all but small plain counts, as in "2 weeks"."""
     return F.filter(

@@ -10,6 +10,7 @@ from weekglass.functions.dates import run_id, week_end
 from weekglass.operators import anomalies, kpis
 from weekglass.operators.headlines import run_figures
 from weekglass.operators.joins import join_weeks
+from weekglass.operators.rules import STANDARD_RULES, Rules
 from weekglass.sources.archive import with_sections
 from weekglass.sources.schemas import INPUTS
 from weekglass.sources.store import Table
@@ -55,15 +56,11 @@ class History:
                 table.replace(table.empty())
 
     def store_signals(
-        self,
-        weekly: DataFrame,
-        weeks: Collection[date] | None = None,
-        rules: anomalies.Rules = anomalies.STANDARD_RULES,
+        self, weekly: DataFrame, weeks: Collection[date] | None = None, rules: Rules = STANDARD_RULES
     ) -> None:
         """Detect and store the signals of some weeks, by default all, for all properties of `weekly`."""
-        self._store(
-            self.signals, anomalies.detect(weekly, rules).withColumn("run_id", run_id("week_start")), weekly, weeks
-        )
+        signals = anomalies.detect(weekly, rules).withColumn("run_id", run_id("week_start"))
+        self._store(self.signals, signals, weekly, weeks)
 
     def store_snapshots(self, weekly: DataFrame, weeks: Collection[date] | None = None) -> None:
         """Store the metrics of some weeks, by default all, for all properties of `weekly`."""

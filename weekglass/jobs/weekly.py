@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs.history import History
 from weekglass.jobs.warehouse import Warehouse
-from weekglass.operators.anomalies import STANDARD_RULES, Rules, detect
+from weekglass.operators.anomalies import detect
 from weekglass.operators.kpis import as_only_property
 from weekglass.operators.payload import ShopTables, build_payloads, gather_facts
+from weekglass.operators.rules import STANDARD_RULES, Rules
 from weekglass.operators.weeks import calendar_of_segments, focus_on
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events, read_input

@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from weekglass.sources.scratch import checkpointed
 
 CLUSTERS = 7
-CUSTOMERS_PER_TASK = 1_000_000
+MIN_TASKS = 8
+CUSTOMERS_PER_TASK = 250_000
 AXES = {"recency": "log1p(recency_days)", "orders": "log(frequency)", "spend": "log1p(greatest(monetary, 0))"}
 
 
 def standardise(customers: DataFrame) -> DataFrame:
     """Add the three coordinates, each with mean 0 and deviation 1; one that is constant becomes 0."""
     points = customers.selectExpr("*", *(f"{value} AS {axis}" for axis, value in AXES.items()))
-    scales = (
-        F.expr(
-            f"struct(avg({axis}) AS mean, if(min({axis}) < max({axis}), stddev_pop({axis}), 0) AS spread)"
-        ).alias(axis)
-        for axis in AXES
-    )
+    scale = "struct(avg({0}) AS mean, if(min({0}) < max({0}), stddev_pop({0}), 0) AS spread) AS {0}"
+    scales = (F.expr(scale.format(axis)) for axis in AXES)
     return points.withColumn("scales", points.agg(F.struct(*scales)).scalar()).selectExpr(
         *customers.columns,
         *(f"zeroifnull(try_divide({axis} - scales.{axis}.mean, scales.{axis}.spread)) AS {axis}" for axis in AXES),
@@ -44,8 +41,7 @@ def _assign(points: DataFrame, clusters: int) -> DataFrame:
         return points.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
     # The starting centres are drawn by position, so the layout must follow from the customers alone.
-    laid_out = vectors.repartition(
-        1 + size // CUSTOMERS_PER_TASK, "user_pseudo_id"
-    ).sortWithinPartitions("user_pseudo_id")
+    tasks = max(MIN_TASKS, size // CUSTOMERS_PER_TASK)
+    laid_out = vectors.repartition(tasks, "user_pseudo_id").sortWithinPartitions("user_pseudo_id")
     model = KMeans(k=clusters, seed=1, maxIter=50, tol=0.01, predictionCol="cluster").fit(laid_out)
     return model.transform(vectors).drop("features")

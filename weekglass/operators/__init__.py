@@ -1 +1,9 @@
-"""The analysis itself, as functions from DataFrames to DataFrames."""
+"""The analysis itself, as functions from DataFrames to DataFrames.
+
+From events to tables:   sessions, marts, quality, profiling, tracking
+Week over week:          weeks, kpis, rules, baselines, anomalies, customers, rfm, products, payload, headlines
+Briefs:                  replies, validation, fallback, briefs, evaluation, reports
+Serving saved results:   lookups, assistant
+Audience:                reach, identity, attribution
+Building blocks:         joins, ranking, quantiles, sequences
+"""

@@ -1,14 +1,9 @@
 """Finding the week's risks and opportunities, for all properties and weeks in one plan.
 
     measure_changes -> keep_candidates -> grade -> rank_signals
-
-Segment rows are shuffled to meet their week's total and again to line up each segment's weeks. They
-are unfolded into one row per metric only after that, and filtered in the same stage.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,73 +11,12 @@ from pyspark.sql import functions as F
 from weekglass.functions.measures import percent_change
 from weekglass.functions.once import with_computed
 from weekglass.functions.text import NOT_SET, WITHHELD, contains_any, look_up, place_in
-from weekglass.operators.kpis import (
-    PROPERTY_WEEK,
-    RATES,
-    complete_totals,
-    property_weeks,
-    reported_weeks,
-    values_of,
-    with_rates,
-)
-from weekglass.operators.marts import SEGMENT, TOTAL
-
-
-class Check(NamedTuple):
-    """A watched metric. It needs `min_volume` of `volume` in both weeks, and a share of `share_of`."""
-
-    metric: str
-    label: str
-    volume: str
-    min_volume: int
-    share_of: str
-
-
-# Revenue that fails to follow growing traffic is watched like a metric, under rules of its own.
-DIVERGENCE = "traffic_vs_revenue"
-
-# The watched metrics, in the order that breaks ties between signals.
-CHECKS = (
-    Check("revenue", "Revenue", "transactions", 20, "revenue"),
-    Check("transactions", "Transactions", "transactions", 20, "revenue"),
-    Check("sessions", "Sessions", "sessions", 1000, "sessions"),
-    Check("users", "Users", "sessions", 1000, "sessions"),
-    Check("conversion_rate", "Conversion rate", "sessions", 1000, "sessions"),
-    Check("engagement_rate", "Engagement rate", "sessions", 1000, "sessions"),
-    Check("aov", "Average order value", "transactions", 30, "revenue"),
-    Check("revenue_per_session", "Revenue per session", "sessions", 1000, "sessions"),
-    Check("view_to_cart_rate", "Product view to cart rate", "sessions_with_product_view", 300, "sessions"),
-    Check("cart_to_checkout_rate", "Cart to checkout rate", "sessions_with_add_to_cart", 150, "sessions"),
-    Check("checkout_to_purchase_rate", "Checkout to purchase rate", "sessions_with_checkout", 100, "sessions"),
-    Check(DIVERGENCE, "Traffic up, revenue not following", "sessions", 1000, "sessions"),
-)
-
-
-@dataclass(frozen=True)
-class Rules:
-    """The thresholds of detection. Changes and shares are percentages; scores are standard deviations."""
-
-    checks: tuple[Check, ...] = CHECKS
-    baseline_weeks: int = 4
-    min_share: float = 5
-    min_gap_to_total: float = 15
-    watch_change: float = 10
-    warning_change: float = 15
-    warning_score: float = 1.5
-    critical_change: float = 25
-    critical_score: float = 2
-    unusual_previous_score: float = 2
-    tracking_change: float = 50
-    divergence_traffic_growth: float = 20
-    divergence_revenue_growth: float = 2
-    divergence_warning_change: float = -5
-    signals_for_total: int = 6
-    signals_per_segment: int = 2
+from weekglass.operators.baselines import measure_changes
+from weekglass.operators.kpis import PROPERTY_WEEK, RATES, property_weeks, reported_weeks
+from weekglass.operators.marts import SEGMENT, is_total
+from weekglass.operators.rules import DIVERGENCE, STANDARD_RULES, Rules
 
-
-STANDARD_RULES = Rules()
 SEVERITIES = ("critical", "warning", "watch")
-MIN_BASELINE_VALUES = 3
 UNNAMED_SEGMENTS = ("", NOT_SET, "(none) / (none)")
 SIGNALS_LISTED = {"down": 8, "up": 5}
 
@@ -107,128 +41,6 @@ def detect(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return rank_signals(grade(keep_candidates(measure_changes(weekly, rules), rules), rules), rules)
 
 
-def measure_changes(weekly: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """One row per check and segment that is present in a reported week and in the week before.
-
-    Each has its change, the whole business's change, the segment's share and its baseline scores.
-    """
-    lags = range(1, rules.baseline_weeks + 1)
-    catalogue = {
-        "metrics": F.lit([check.metric for check in rules.checks]),
-        "labels": F.lit([check.label for check in rules.checks]),
-        "by_revenue": F.lit([check.share_of == "revenue" for check in rules.checks]),
-    }
-    per_metric = (
-        _segment_histories(weekly, rules)
-        .selectExpr("*", "posexplode(values) AS (metric_order, current_value)")
-        .withColumns(catalogue)
-        .selectExpr(
-            *PROPERTY_WEEK,
-            *SEGMENT,
-            "week_index",
-            "metric_order",
-            "metrics[metric_order] AS metric",
-            "labels[metric_order] AS metric_label",
-            "current_value",
-            *(f"values_{lag}[metric_order] AS value_{lag}" for lag in lags),
-            "total_changes[metric_order] AS total_change_pct",
-            "this.enough[metric_order] AND last.enough[metric_order] AS enough_volume",
-            "if(by_revenue[metric_order], revenue_share_pct, sessions_share_pct) AS segment_share_pct",
-            "greatest(revenue_share_pct, sessions_share_pct) AS larger_share_pct",
-            "round(this.revenue, 2) AS segment_revenue_current",
-            "round(this.revenue - last.revenue, 2) AS segment_revenue_delta",
-            "sessions_change_pct",
-        )
-    )
-    baseline = [f"value_{lag}" for lag in reversed(lags)]
-    current, previous = F.col("current_value"), F.col("value_1")
-    change = percent_change(current, previous)
-    measured = per_metric.withColumns(
-        {
-            "previous_value": previous,
-            "change_abs": current - previous,
-            "change_pct": change,
-            "gap_vs_total_pts": F.when(~_is_total(), change - F.col("total_change_pct")),
-            "baseline_n": F.expr(_count(baseline)),
-            "baseline_mean": F.expr(_mean(baseline)),
-            "older_mean": F.expr(_mean(baseline[:-1])),
-        }
-    )
-    return measured.withColumns(
-        {
-            "z_score": _score("current_value", "baseline_mean", baseline),
-            "z_prev": _score("previous_value", "older_mean", baseline[:-1]),
-        }
-    ).drop(*baseline, "older_mean")
-
-
-def _segment_histories(weekly: DataFrame, rules: Rules) -> DataFrame:
-    """Each segment's `values` beside those of its baseline weeks, and its size in `this` and the `last` week."""
-    values = values_of(["revenue" if check.metric == DIVERGENCE else check.metric for check in rules.checks])
-    totals = complete_totals(weekly).select(
-        *PROPERTY_WEEK,
-        "week_index",
-        F.zip_with(values, F.lag(values).over(property_weeks()), percent_change).alias("total_changes"),
-        F.expr("greatest(revenue, 1) AS total_revenue"),
-        F.expr("greatest(sessions, 1) AS total_sessions"),
-    )
-    enough = ", ".join(f"{check.volume} >= {check.min_volume}" for check in rules.checks)
-    size = F.expr(
-        f"""struct(
-            array({enough}) AS enough, revenue, sessions,
-            revenue / total_revenue * 100 AS revenue_share, sessions / total_sessions * 100 AS sessions_share
-        ) AS this"""
-    )
-    rows = (
-        with_rates(weekly)
-        .join(totals, PROPERTY_WEEK)
-        .select(*PROPERTY_WEEK, *SEGMENT, "week_index", "total_changes", values.alias("values"), size)
-    )
-
-    # A segment may skip weeks, so an earlier row only counts if its week is recent enough.
-    in_order = Window.partitionBy("property_id", *SEGMENT).orderBy("week_index")
-
-    def looking_back(column: str, lag: int, at_most_weeks: int) -> Column:
-        weeks_back = F.col("week_index") - F.lag("week_index", lag).over(in_order)
-        return F.when(weeks_back <= at_most_weeks, F.lag(column, lag).over(in_order))
-
-    span = rules.baseline_weeks
-    earlier = {f"values_{lag}": looking_back("values", lag, span) for lag in range(1, span + 1)}
-    shares = {
-        f"{name}_pct": F.when(_is_total(), 100.0).otherwise(F.greatest(f"this.{name}", f"last.{name}"))
-        for name in ("revenue_share", "sessions_share")
-    }
-    return (
-        rows.withColumns({"last": looking_back("this", 1, 1), **earlier})
-        .where("last IS NOT NULL")
-        .withColumns({**shares, "sessions_change_pct": percent_change(F.col("this.sessions"), F.col("last.sessions"))})
-    )
-
-
-def _count(columns: Sequence[str]) -> str:
-    return " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in columns)])
-
-
-def _mean(columns: Sequence[str]) -> str:
-    total = " + ".join(["0", *(f"coalesce({name}, 0)" for name in columns)])
-    return f"try_divide({total}, {_count(columns)})"
-
-
-def _score(value: str, mean: str, baseline: Sequence[str]) -> Column:
-    """How many sample standard deviations a value lies from the mean of the non-null baseline columns.
-
-    Equal values are recognised by comparing them, since their computed deviation may not be exactly 0.
-    """
-    if len(baseline) < MIN_BASELINE_VALUES:
-        return F.lit(None).cast("double")
-    count, listed = _count(baseline), ", ".join(baseline)
-    squares = " + ".join(f"coalesce(({name} - {mean}) * ({name} - {mean}), 0)" for name in baseline)
-    return F.expr(
-        f"""CASE WHEN {count} >= {MIN_BASELINE_VALUES} AND least({listed}) < greatest({listed})
-            THEN try_divide({value} - {mean}, sqrt(try_divide({squares}, {count} - 1))) END"""
-    )
-
-
 def keep_candidates(changes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The noise controls: a real segment, enough volume and share, and a move of its own."""
     name, gap = F.col("dimension_value"), F.col("gap_vs_total_pts")
@@ -280,7 +92,7 @@ def grade(candidates: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         {
             "severity": F.when(rule == "large_change", "critical").when(is_warning, "warning").otherwise("watch"),
             "direction": F.when(~divergence & (change > 0), "up").otherwise("down"),
-            "check_tracking": _is_total() & F.col("metric").isin(*RATES) & (size >= rules.tracking_change),
+            "check_tracking": is_total() & F.col("metric").isin(*RATES) & (size >= rules.tracking_change),
             "sessions_change_pct": F.when(divergence, F.col("sessions_change_pct")),
             **{name: F.when(~divergence, F.col(name)) for name in not_for_divergence},
         }
@@ -294,7 +106,7 @@ def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     """
     strongest_first = [
         place_in("severity", SEVERITIES),
-        _is_total().desc(),
+        is_total().desc(),
         F.abs("segment_revenue_delta").desc(),
         F.abs("change_pct").desc(),
         *SEGMENT,
@@ -304,7 +116,7 @@ def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     def rank_within(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*PROPERTY_WEEK, *group).orderBy(*strongest_first))
 
-    allowance = F.when(_is_total(), rules.signals_for_total).otherwise(rules.signals_per_segment)
+    allowance = F.when(is_total(), rules.signals_for_total).otherwise(rules.signals_per_segment)
     return (
         signals.withColumn("segment_rank", rank_within(*SEGMENT))
         .where(F.col("segment_rank") <= allowance)
@@ -373,7 +185,3 @@ def browse(
 def is_divergence() -> Column:
     """Whether a row belongs to the check of revenue against traffic."""
     return F.col("metric") == DIVERGENCE
-
-
-def _is_total() -> Column:
-    return F.col("dimension") == TOTAL

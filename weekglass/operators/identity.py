@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from weekglass.operators.joins import join_hot_keys
 from weekglass.sources.scratch import written
 
-MAX_REMAINDER_EDGES = 50_000
+MAX_REMAINDER_EDGES = 2_000
 _ENDS = ("one", "other")
 
 

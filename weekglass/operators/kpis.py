@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekglass.functions.dates import run_id
 from weekglass.functions.measures import percent_change
 from weekglass.functions.text import look_up, place_in
-from weekglass.operators.marts import SEGMENT, TOTAL
+from weekglass.operators.marts import SEGMENT, is_total
 from weekglass.operators.ranking import top
 from weekglass.operators.weeks import DAYS_IN_WEEK
 
@@ -78,7 +78,7 @@ def property_weeks() -> WindowSpec:
 
 def complete_totals(weekly: DataFrame) -> DataFrame:
     """The total rows of complete weeks, with rates, week_index from 0 and previous_week_start."""
-    totals = weekly.where((F.col("dimension") == TOTAL) & (F.col("days_in_data") >= DAYS_IN_WEEK))
+    totals = weekly.where(is_total() & (F.col("days_in_data") >= DAYS_IN_WEEK))
     return with_rates(totals).withColumns(
         {
             "week_index": F.row_number().over(property_weeks()) - 1,
@@ -157,7 +157,7 @@ def leading_segments(weekly: DataFrame) -> DataFrame:
 
     The lists are cut before anything is joined, so a property with very many segments costs one scan.
     """
-    segments = with_rates(weekly.where(F.col("dimension") != TOTAL)).select(*PROPERTY_WEEK, *SEGMENT, *SEGMENT_METRICS)
+    segments = with_rates(weekly.where(~is_total())).select(*PROPERTY_WEEK, *SEGMENT, *SEGMENT_METRICS)
     size = F.when(F.col("dimension").isin(*RANKED_BY_REVENUE), F.col("revenue")).otherwise(F.col("sessions"))
     leaders = top(
         segments, [*PROPERTY_WEEK, "dimension"], [size.desc(), "dimension_value"], max(SEGMENTS_LISTED.values())
@@ -202,7 +202,7 @@ def trends(stored_snapshots: DataFrame, metrics: Sequence[str] = TREND_METRICS)
     """The whole business's weekly series of some metrics, each relative to its own peak."""
     series = Window.partitionBy("property_id", "metric")
     peak = F.coalesce(F.nullifzero(F.max("value").over(series)), F.lit(1.0))
-    return stored_snapshots.where((F.col("dimension") == TOTAL) & F.col("metric").isin(*metrics)).select(
+    return stored_snapshots.where(is_total() & F.col("metric").isin(*metrics)).select(
         "property_id",
         "metric",
         "week_start",

@@ -73,6 +73,11 @@ def build_weekly_segments(sessions: DataFrame, dimensions: Sequence[str] = DIMEN
     return _traffic(by_segment(dated, dimensions), ("week_start", *SEGMENT))
 
 
+def is_total() -> Column:
+    """Whether a row of the weekly table stands for the whole business."""
+    return F.col("dimension") == TOTAL
+
+
 def channel() -> Column:
     """A session's source and medium as one label."""
     return F.expr("concat(coalesce(source, '(none)'), ' / ', coalesce(medium, '(none)'))")

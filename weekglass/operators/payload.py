@@ -93,9 +93,8 @@ def _as_json(documents: DataFrame) -> DataFrame:
         section = without_null_members(F.to_json(name, {"ignoreNullFields": "false"}), OPTIONAL_MEMBERS.get(name, ()))
         members.append(F.concat(F.lit(f'"{name}":'), section))
     text = without_trailing_zeros(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
-    return documents.to(StructType.fromDDL(f"week_start date, {layout}")).select(
-        "week_start", text.alias("payload_json")
-    )
+    conformed = documents.to(StructType.fromDDL(f"week_start date, {layout}"))
+    return conformed.select("week_start", text.alias("payload_json"))
 
 
 def _or_empty(name: str) -> Column:

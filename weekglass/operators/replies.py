@@ -21,7 +21,12 @@ OUT_OF_TOKENS_MARKER = "__EMPTY_OUT_OF_TOKENS__"
 # of the items that are objects. A list that needs no item may be absent.
 SECTIONS = ("headline", "executive_summary", "what_changed", "likely_drivers", "risks", "actions", "data_caveats")
 MAX_ITEMS = {
-    "executive_summary": 4, "what_changed": 5, "likely_drivers": 4, "risks": 4, "actions": 3, "data_caveats": 4
+    "executive_summary": 4,
+    "what_changed": 5,
+    "likely_drivers": 4,
+    "risks": 4,
+    "actions": 3,
+    "data_caveats": 4,
 }
 MIN_ITEMS = {"executive_summary": 2, "what_changed": 1, "actions": 1}
 ITEM_MEMBERS = {

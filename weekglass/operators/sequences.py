@@ -1,6 +1,7 @@
 """Looking back over a user's earlier sessions without ever sorting all of them in one task."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,17 +9,23 @@ from pyspark.sql import functions as F
 SLICE_MICROS = 3_600_000_000
 _BEFORE = (Window.unboundedPreceding, -1)
 
-Running = tuple[Callable[[Column], Column], Callable[[Column, Column], Column], Column]
+
+class Running(NamedTuple):
+    """A value, the aggregate that folds it over rows, and how the results of two stretches of rows merge."""
+
+    value: Column
+    fold: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
 
 
 def running_sum(value: Column) -> Running:
     """The sum of a value over earlier sessions; 0 if there are none."""
-    return F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), value
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def running_max(value: Column) -> Running:
     """The maximum of a value over earlier sessions; null if there are none."""
-    return F.max, F.greatest, value
+    return Running(value, F.max, F.greatest)
 
 
 def over_earlier_sessions(
@@ -41,12 +48,10 @@ def over_earlier_sessions(
         in_hour = in_hour.orderBy(start, tie_breaker).rowsBetween(*_BEFORE)
     earlier_hours = Window.partitionBy("user_pseudo_id").orderBy("hour").rowsBetween(*_BEFORE)
 
-    hours = sliced.groupBy(*user_hour).agg(*(fold(value).alias(name) for name, (fold, _, value) in columns.items()))
-    carried = F.struct(*(fold(F.col(name)).over(earlier_hours).alias(name) for name, (fold, _, _) in columns.items()))
-    return sliced.join(hours.select(*user_hour, carried.alias("carried")), user_hour).select(
-        *sessions.columns,
-        *(
-            merge(fold(value).over(in_hour), F.col(f"carried.{name}")).alias(name)
-            for name, (fold, merge, value) in columns.items()
-        ),
-    )
+    hourly, carried, results = [], [], []
+    for name, (value, fold, merge) in columns.items():
+        hourly.append(fold(value).alias(name))
+        carried.append(fold(F.col(name)).over(earlier_hours).alias(name))
+        results.append(merge(fold(value).over(in_hour), F.col(f"carried.{name}")).alias(name))
+    hours = sliced.groupBy(*user_hour).agg(*hourly).select(*user_hour, F.struct(*carried).alias("carried"))
+    return sliced.join(hours, user_hour).select(*sessions.columns, *results)

@@ -7,7 +7,7 @@ checked within its row. No pair of a written and an allowed number is ever shuff
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.functions.numbers import claims, is_backed, quotable_numbers, without_dates
+from weekglass.functions.numbers import claims, is_backed, number_contexts, quotable_numbers, without_dates
 from weekglass.functions.once import bind, with_computed
 from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.replies import texts_of, with_briefs
@@ -15,7 +15,6 @@ from weekglass.operators.replies import texts_of, with_briefs
 PASSED = "passed"
 INVENTED = "invented"
 INVALID_NUMBERS = "array<struct<path: string, token: string, context: string>>"
-CONTEXT_CHARACTERS = 40
 
 
 def with_allowed_numbers(payloads: DataFrame) -> DataFrame:
@@ -40,16 +39,25 @@ def count_claims(found: Column) -> Column:
 def invalid_numbers(found: Column, allowed: Column) -> Column:
     """The claims of some passages that nothing backs, each with its path and the words around it."""
 
-    def unbacked(passage: Column) -> Column:
-        def located(number: Column) -> Column:
-            token = number["token"]
-            start = F.greatest(F.position(token, passage["text"]) - CONTEXT_CHARACTERS, F.lit(1))
-            context = F.substr(passage["text"], start, F.length(token) + 2 * CONTEXT_CHARACTERS)
-            return F.struct(passage["path"].alias("path"), token.alias("token"), context.alias("context"))
+    def in_passage(passage: Column) -> Column:
+        unbacked = F.filter(passage["claims"], lambda number: ~is_backed(number, allowed))
+        return bind(unbacked, lambda numbers: _located(numbers, passage))
 
-        return F.transform(F.filter(passage["claims"], lambda number: ~is_backed(number, allowed)), located)
+    return F.flatten(F.transform(found, in_passage))
 
-    return F.flatten(F.transform(found, unbacked))
+
+def _located(numbers: Column, passage: Column) -> Column:
+    def described(contexts: Column) -> Column:
+        return F.transform(
+            numbers,
+            lambda number: F.struct(
+                passage["path"].alias("path"),
+                number["token"].alias("token"),
+                F.get(contexts, number["position"] - 1).alias("context"),
+            ),
+        )
+
+    return bind(F.when(F.array_size(numbers) > 0, number_contexts(passage["text"])), described)
 
 
 def draft_briefs(replies: DataFrame) -> DataFrame:

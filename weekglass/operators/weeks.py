@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekglass.functions.dates import week_of, weekday_bit
 from weekglass.operators.joins import join_weeks
-from weekglass.operators.marts import TOTAL
+from weekglass.operators.marts import is_total
 from weekglass.operators.ranking import list_in_order
 
 DAYS_IN_WEEK = 7
@@ -27,7 +27,7 @@ def calendar_of_sessions(sessions: DataFrame) -> DataFrame:
 
 def calendar_of_segments(weekly: DataFrame) -> DataFrame:
     """The same calendar, taken from a weekly table that is already built."""
-    return _calendar(weekly.where(F.col("dimension") == TOTAL).select("week_start", "days_in_data"))
+    return _calendar(weekly.where(is_total()).select("week_start", "days_in_data"))
 
 
 def _calendar(weeks: DataFrame) -> DataFrame:
@@ -80,6 +80,5 @@ def focus_on(calendar: DataFrame, weeks: Collection[date]) -> DataFrame:
     """A calendar in which only these weeks are reported, and that keeps only them and their previous weeks."""
     wanted = F.col("reported") & F.col("week_start").isin(*weeks)
     is_compared_with = F.lead(wanted).over(Window.partitionBy("complete").orderBy("week_start"))
-    return calendar.withColumns(
-        {"needed": wanted | is_compared_with, "reported": wanted}
-    ).where("needed").drop("needed")
+    marked = calendar.withColumns({"needed": wanted | is_compared_with, "reported": wanted})
+    return marked.where("needed").drop("needed")

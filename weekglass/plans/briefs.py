@@ -74,10 +74,7 @@ def brief_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number written in the briefs, leaving out dates and years."""
-    numbers = F.posexplode(written_numbers(without_dates("text"))).alias("place", "number")
-    return brief_texts(spark, data_dir).select("*", numbers).selectExpr(
-        "reply_id", "path", "place + 1 AS position", "number.*"
-    )
+    return brief_texts(spark, data_dir).select("reply_id", "path", F.inline(written_numbers(without_dates("text"))))
 
 
 def number_validate(spark: SparkSession, data_dir: str) -> DataFrame:

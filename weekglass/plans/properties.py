@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs.history import History
-from weekglass.operators import anomalies, kpis
+from weekglass.operators import anomalies, baselines, kpis
 from weekglass.operators.anomalies import SIGNAL_FACTS, SIGNAL_KEY, is_divergence
 from weekglass.operators.marts import SEGMENT
 from weekglass.sources.inputs import read_input
@@ -99,7 +99,7 @@ def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.measure_changes(_weekly(spark, data_dir))
+    return baselines.measure_changes(_weekly(spark, data_dir))
 
 
 def _graded(spark: SparkSession, data_dir: str) -> DataFrame:

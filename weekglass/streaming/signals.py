@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weekglass.functions.dates import run_id
 from weekglass.jobs.history import SIGNALS
-from weekglass.operators.anomalies import STANDARD_RULES, Rules, detect
+from weekglass.operators.anomalies import detect
 from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.kpis import PROPERTY_WEEK, reported_weeks
+from weekglass.operators.rules import STANDARD_RULES, Rules
 from weekglass.sources.ledger import Ledger
 from weekglass.sources.schemas import INPUTS
 from weekglass.sources.store import Table
