@@ -19,8 +19,8 @@ EVENT_TABLE = "web_events.parquet"
 
 
 def store_by_day(events: DataFrame, target: str) -> Table:
-    """Write a whole export partitioned by event_date, so that readers of some days skip the others."""
-    table = Table(events.sparkSession, target, EVENT_TABLE, WEB_EVENTS, ("event_date",))
+    """Write a whole export into the data folder by_day, partitioned so that readers of some days skip the others."""
+    table = Table(events.sparkSession, target, f"by_day/{EVENT_TABLE}", WEB_EVENTS, ("event_date",))
     table.replace(events)
     return table
 

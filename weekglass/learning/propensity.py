@@ -1,4 +1,4 @@
-"""Which sessions are likely to end in a purchase, judged by what is known when they start."""
+"""Which sessions are likely to end in a purchase, going by what is known when they start."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame

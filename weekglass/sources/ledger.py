@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekglass.sources.scratch import checkpointed
 from weekglass.sources.store import Table
 
 
@@ -30,7 +29,6 @@ class Ledger:
 
     def record(self, rows: DataFrame, delivery: int) -> Touched:
         """Store a delivery. A number must always stand for the same rows."""
-        rows = checkpointed(rows.withColumn("delivery", F.lit(delivery)))
-        self.table.upsert_partitions(rows)
-        blocks = self.table.partitions_of(rows)
+        self.table.upsert_partitions(rows.withColumn("delivery", F.lit(delivery)))
+        blocks = self.table.partitions_of(self.table.read_partitions(["*"], delivery))
         return Touched(blocks, self.table.read_partitions(blocks))

@@ -27,10 +27,10 @@ FORMAT_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whichever file system it belongs to."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path, which may hold wildcards, on whichever file system it belongs to."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(location))
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,12 @@ class Table:
         """The stored rows. A table that was never written has none."""
         return self._load([self.path])
 
-    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
-        """The rows with these values in the first partition column. No other folder is even listed."""
-        return self._load([self._folder_of([value]) for value in set(values)])
+    def read_partitions(self, values: Collection[PartitionValue], *below: PartitionValue) -> DataFrame:
+        """The rows with these values, or '*', in the first partition column and `below` in the next ones.
+
+        No other folder is even listed.
+        """
+        return self._load([self._folder_of([value, *below]) for value in set(values)])
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The values of the first partition column among some rows: one per folder that they would fill."""
@@ -91,7 +94,11 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def upsert_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a key that fixes their partition, rewriting only those partitions."""
+        """Insert or replace rows by a key that fixes their partition, rewriting only those partitions.
+
+        A stop in the instant in which Spark swaps a partition can lose its other rows, so this is for
+        tables that can be derived again. For others, see `ledger`.
+        """
         if self.exists():
             rows = written(rows.select(*self.schema.names), "upsert")
             neighbours = self.read_partitions(self.partitions_of(rows)).join(rows, list(key), "left_anti")
