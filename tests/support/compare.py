@@ -1,9 +1,8 @@
 """Comparing results as unordered collections of rows."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -65,11 +64,7 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-@contextmanager
-def running(queries: Mapping[str, Callable[[], DataFrame]]) -> Iterator[dict[str, Future]]:
-    """Run queries a few at a time. On small tables they mostly wait for planning, which uses one core."""
-    pool = ThreadPoolExecutor(max_workers=4)
-    try:
-        yield {name: pool.submit(lambda run=query: rows_of(run())) for name, query in queries.items()}
-    finally:
-        pool.shutdown(cancel_futures=True)
+def run_all(queries: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future]:
+    """The rows or the error of each query. On small tables they mostly plan, on one core, so several run at once."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda run=query: rows_of(run())) for name, query in queries.items()}

@@ -105,6 +105,13 @@ def test_a_late_week_withdraws_signals_that_no_longer_hold(spark, tmp_path, deli
     assert_same_rows(*(rows.select(*SIGNAL_KEY, *SIGNAL_FACTS) for rows in (stored.read(), expected)))
 
 
+def test_corrected_figures_replace_the_ones_delivered_before(spark, tmp_path):
+    store = signals.SignalStore(spark, str(tmp_path))
+    store.merge(frame(spark, "property_weeks", [figures(0), figures(1, scale=0.5)]), 1)
+    store.merge(frame(spark, "property_weeks", [figures(1, users=9600)]), 2)
+    assert [(row["metric"], row["change_pct"]) for row in rows_of(store.signals.read())] == [("users", 20)]
+
+
 def test_a_reply_counts_once_however_late_its_copy_comes(spark, tmp_path, deliver, deliver_with_a_crash):
     archive = frame(spark, "saved_payloads", [saved(1, document())])
     good, invented = reply(1, brief()), reply(2, brief(headline="Up 77% or 88%."), day=30)

@@ -1,13 +1,17 @@
 """Customer groups learned from recency, frequency and spend, to hold against the rule-based segments."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekglass.session import side_by_side
 from weekglass.sources.scratch import checkpointed
 
 CLUSTERS = 7
+STARTS = 3
 MIN_TASKS = 8
 CUSTOMERS_PER_TASK = 250_000
 AXES = {"recency": "log1p(recency_days)", "orders": "log(frequency)", "spend": "log1p(greatest(monetary, 0))"}
@@ -25,7 +29,7 @@ def standardise(customers: DataFrame) -> DataFrame:
 
 
 def cluster_customers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each customer's k-means `cluster`, and their `distance` from the mean of its members."""
+    """Each customer's `cluster`, by the best of a few k-means runs, and their `distance` from its mean."""
     points = checkpointed(standardise(customers).select("user_pseudo_id", "segment", *AXES))
     assigned = _assign(points, clusters)
     centres = assigned.groupBy("cluster").agg(F.struct(*(F.avg(axis).alias(axis) for axis in AXES)).alias("centre"))
@@ -43,5 +47,8 @@ def _assign(points: DataFrame, clusters: int) -> DataFrame:
     # The starting centres are drawn by position, so the layout must follow from the customers alone.
     tasks = max(MIN_TASKS, size // CUSTOMERS_PER_TASK)
     laid_out = vectors.repartition(tasks, "user_pseudo_id").sortWithinPartitions("user_pseudo_id")
-    model = KMeans(k=clusters, seed=1, maxIter=50, tol=0.01, predictionCol="cluster").fit(laid_out)
-    return model.transform(vectors).drop("features")
+    starts = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster") for seed in range(STARTS))
+    models = side_by_side(points.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    # Rounding keeps noise in the last digits from deciding between starts that found the same groups.
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / size, 6))
+    return tightest.transform(vectors).drop("features")

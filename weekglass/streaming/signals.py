@@ -9,9 +9,12 @@ from weekglass.jobs.history import SIGNALS
 from weekglass.operators.anomalies import detect
 from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.kpis import PROPERTY_WEEK, reported_weeks
+from weekglass.operators.marts import SEGMENT
+from weekglass.operators.ranking import top
 from weekglass.operators.rules import STANDARD_RULES, Rules
 from weekglass.sources.ledger import Ledger
 from weekglass.sources.schemas import INPUTS
+from weekglass.sources.scratch import checkpointed
 from weekglass.sources.store import Table
 from weekglass.streaming.feeds import merge_batches
 
@@ -26,14 +29,13 @@ class SignalStore:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES):
         self.rules = rules
-        self._figures = Table(
-            spark, folder, "figure_deliveries", f"{INPUTS['property_weeks']}, delivery bigint", ("delivery",)
-        )
+        delivered = f"{INPUTS['property_weeks']}, delivery bigint"
+        self._figures = Table(spark, folder, "figure_deliveries", delivered, ("delivery",))
         self._revisions = Ledger(spark, folder, "signal_revisions", SIGNALS, "week_start")
         self.signals = Table(spark, folder, "live_signals", SIGNALS, ("week_start",))
 
     def merge(self, figures: DataFrame, delivery: int) -> None:
-        """Take in weekly figures. Deliveries must be numbered in the order in which they are merged."""
+        """Take in weekly figures, new or corrected. Deliveries must be numbered in the order of merging."""
         self._figures.upsert_partitions(figures.withColumn("delivery", F.lit(delivery)))
         touched = self._revisions.record(self._judge_again(self._figures.read_partitions([delivery])), delivery)
         newest = F.max("delivery").over(Window.partitionBy(*PROPERTY_WEEK))
@@ -43,7 +45,8 @@ class SignalStore:
     def _judge_again(self, delivered: DataFrame) -> DataFrame:
         """The signals of the affected weeks, and for each such week one blank row that marks it as judged."""
         affected = delivered.groupBy("property_id").agg(F.min("week_start").alias("since"))
-        weekly = join_hot_keys(self._figures.read().drop("delivery"), affected, "property_id", "left_semi")
+        versions = join_hot_keys(self._figures.read(), affected, "property_id", "left_semi")
+        weekly = checkpointed(top(versions, [*PROPERTY_WEEK, *SEGMENT], [F.desc("delivery")], 1))
         judged = detect(weekly, self.rules).unionByName(reported_weeks(weekly), allowMissingColumns=True)
         revised = join_hot_keys(judged, affected, "property_id").where("week_start >= since")
         return revised.withColumn("run_id", run_id("week_start"))
