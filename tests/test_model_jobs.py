@@ -108,6 +108,7 @@ def test_reports_show_the_figures_and_escape_what_the_model_wrote(spark, runs, a
     assert "<h1>&lt;b&gt;Revenue&lt;/b&gt; fell 55.9%.</h1>" in pages[1]
     assert "<td>Revenue</td><td>$18,240</td><td>$41,370</td><td>-55.9%</td>" in pages[1]
     assert '<th>2020-11-09</th><td>$18,240</td><td><meter value="1.000">' in pages[1]
+    assert [pages[week].count("<meter") for week in (1, 2, 3)] == [1, 2, 3]
     assert "<h2>Risks</h2>" not in pages[1]
     assert NAME in pages[1]
     assert "by rule" in pages[3]

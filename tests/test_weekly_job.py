@@ -40,8 +40,9 @@ def runs_of(analysis):
 
 
 def payloads_of(history):
-    undated = F.regexp_replace("payload_json", '"generated_at":"[^"]*"', "")
-    return rows_of(history.payloads.read().select(undated.alias("payload")))
+    """The stored payloads without the stamp of where and when they were made."""
+    unstamped = F.regexp_replace("payload_json", '"(data_source|generated_at)":"[^"]*"', "")
+    return rows_of(history.payloads.read().select(unstamped.alias("payload")))
 
 
 @pytest.fixture(scope="module")

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LATE_AFTER_MICROS = 3_600_000_000
-
 
 def _slot(key: str, slot: str) -> Column:
     """One typed slot of the first `event_params` entry with this key, or null.
@@ -42,8 +40,3 @@ def purchase_revenue() -> Column:
 def session_key(user: Column | str, session_id: Column) -> Column:
     """Session ids are unique only within a user, so the key holds both. Null if either is."""
     return F.concat(user, F.lit("-"), session_id.cast("string"))
-
-
-def is_late() -> Column:
-    """Whether the event reached the server more than an hour after it happened."""
-    return F.zeroifnull("event_server_timestamp_offset") > LATE_AFTER_MICROS

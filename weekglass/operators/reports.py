@@ -1,16 +1,16 @@
 """Finished briefs as self-contained HTML pages, ready to be served or mailed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekglass.functions.measures import signed_percent
 from weekglass.operators.briefs import caveats
 from weekglass.operators.joins import join_hot_keys
-from weekglass.operators.ranking import list_in_order
 from weekglass.sources.archive import readable, with_sections
 from weekglass.sources.scratch import checkpointed
 
 REPORTS = "payload_id bigint, model string, site_id bigint, week_start date, subject string, html string"
+WEEKS_CHARTED = 13
 
 # The KPIs that a report prints, as (label, decimals, format).
 KPI_LINES = {
@@ -29,21 +29,13 @@ _HEAD = (
 
 
 def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
-    """One page per finished run: the brief, its week's KPIs, the site's revenue history and the caveats.
+    """One page per finished run: the brief, its week's KPIs, the quarter's revenue and the caveats.
 
     Everything that a model or a visitor could have written is escaped.
     """
     weeks = checkpointed(with_sections(readable(archive), "kpis").select("payload_id", "site_id", "week_start", "kpis"))
-    histories = (
-        weeks.groupBy("site_id", "week_start")
-        .agg(F.max_by("kpis.revenue.current", "payload_id").alias("revenue"))
-        .groupBy("site_id")
-        .agg(
-            list_in_order(F.struct("week_start", "revenue"), "week_start").alias("history"),
-            F.max("revenue").alias("peak"),
-        )
-    )
-    facts = join_hot_keys(runs.join(weeks.select("payload_id", "kpis"), "payload_id"), histories, "site_id")
+    facts = runs.join(weeks.select("payload_id", "kpis"), "payload_id")
+    facts = join_hot_keys(facts, _recent_revenue(weeks), ["site_id", "week_start"])
     subject = F.concat(F.lit("Weekly brief for "), F.col("week_start").cast("string"))
     page = F.concat_ws(
         "\n",
@@ -63,6 +55,21 @@ def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
     return facts.select("payload_id", "model", "site_id", "week_start", subject.alias("subject"), page.alias("html"))
 
 
+def _recent_revenue(weeks: DataFrame) -> DataFrame:
+    """For each site and week, the `history` of its revenue over the quarter up to then, and that quarter's `peak`."""
+    quarter = Window.partitionBy("site_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * (WEEKS_CHARTED - 1), 0)
+    return (
+        weeks.groupBy("site_id", "week_start")
+        .agg(F.max_by("kpis.revenue.current", "payload_id").alias("revenue"))
+        .select(
+            "site_id",
+            "week_start",
+            F.sort_array(F.collect_list(F.struct("week_start", "revenue")).over(quarter)).alias("history"),
+            F.max("revenue").over(quarter).alias("peak"),
+        )
+    )
+
+
 def _html(template: str, *texts: Column) -> Column:
     def escaped(text: Column) -> Column:
         for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):

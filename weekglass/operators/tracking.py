@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import export_day, week_of
-from weekglass.functions.events import LATE_AFTER_MICROS, is_event, purchase_revenue
+from weekglass.functions.events import is_event, purchase_revenue
 from weekglass.functions.measures import money_sum, percent_of
 from weekglass.operators.sessions import SESSION_IDENTITY, session_events
 from weekglass.sources.scratch import checkpointed
@@ -18,8 +18,8 @@ MIN_USUAL_EVENTS = 10
 OUTAGE_BELOW_PCT = 20
 
 # The classes of arrival delay, each with its upper bound in microseconds.
-_DAY_MICROS = 86_400_000_000
-DELAYS = {"on_time": LATE_AFTER_MICROS, "within_a_day": _DAY_MICROS, "within_three_days": 3 * _DAY_MICROS}
+_HOUR = 3_600_000_000
+DELAYS = {"on_time": _HOUR, "within_a_day": 24 * _HOUR, "within_three_days": 72 * _HOUR}
 
 
 def funnel_integrity(events: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brief_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current brief as an HTML page with its KPIs, revenue history and caveats."""
+    """Each current brief as an HTML page with its KPIs, recent revenue and caveats."""
     archive = read_input(spark, data_dir, "saved_payloads")
     return BriefStore(spark, new_folder(spark, "reports")).store_reports(logged_runs(spark, data_dir), archive)
 
