@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import brief, document, frame, saved
+from tests.support.compare import assert_same_rows
 from weekglass.jobs.ingest import daily_volumes, store_by_day
 from weekglass.operators import baselines, briefs, lookups, validation
+from weekglass.operators.joins import join_hot_keys
 from weekglass.plans.catalogue import QUERIES
 from weekglass.sources.inputs import read_events
 from weekglass.sources.schemas import TRAFFIC_MEASURES
@@ -76,8 +78,9 @@ def cramped(spark):
 
 
 def with_hot_key(session, rows: int, name: str):
-    """Rows of which a third have the key 0."""
-    return session.range(rows, numPartitions=6).withColumn(name, F.expr("if(id % 3 = 0, 0, id % 100)"))
+    """Rows of which a third have the key 0. Spark measures skew in compressed bytes, so each has its own text."""
+    columns = {name: F.expr("if(id % 3 = 0, 0, id % 100)"), "text": F.expr("md5(string(id))")}
+    return session.range(rows, numPartitions=6).withColumns(columns)
 
 
 def assert_splits_hot_key(result):
@@ -111,8 +114,20 @@ def test_a_payload_with_very_many_replies_is_split(cramped):
     replies = (
         with_hot_key(cramped, 3000, "payload_id")
         .withColumn("raw_text", F.lit(brief()))
-        .selectExpr("* EXCEPT (id)", "id AS reply_id", "md5(string(id)) AS model", "1 AS run_no", "1 AS attempt")
+        .selectExpr("* EXCEPT (id, text)", "id AS reply_id", "text AS model", "1 AS run_no", "1 AS attempt")
         .withColumns(dict.fromkeys(briefs.COSTS, F.lit(1)))
     )
     assert_splits_hot_key(validation.review_replies(replies, validation.with_allowed_numbers(archive)))
     assert_splits_hot_key(briefs.resolve_runs(replies, archive))
+
+
+def test_a_hot_key_stays_split_when_the_next_step_groups_by_it_and_more(cramped):
+    rows = with_hot_key(cramped, 9000, "key")
+    joined = join_hot_keys(rows, rows.groupBy("key").count(), "key")
+    assert_splits_hot_key(joined.groupBy("key", "text").max("count"))
+
+
+def test_null_keys_match_nothing_in_a_hot_key_join(spark):
+    rows = frame(spark, "key bigint", [{"key": None}, {"key": 1}])
+    joined = join_hot_keys(rows, rows.withColumn("found", F.lit(True)), "key", "left")
+    assert_same_rows(joined, [{"key": None, "found": None}, {"key": 1, "found": True}])

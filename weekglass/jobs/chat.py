@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from weekglass.operators.ranking import top
 from weekglass.sources.scratch import written
 from weekglass.sources.store import Table
 
@@ -46,7 +47,9 @@ class Model:
         unanswered = keyed.join(calls.read().where("failure IS NULL"), "call_key", "left_anti")
         queue = unanswered.select("call_key", "messages").repartition(self.parallel_calls)
         calls.append(queue.mapInArrow(_caller(self.chat, to_arrow_schema(calls.schema)), calls.schema))
-        answered = keyed.join(calls.read().where("failure IS NULL"), "call_key").drop("call_key", "failure")
+        replies = keyed.join(calls.read().where("failure IS NULL"), "call_key")
+        # Files that a killed job left half committed can surface later, as a second reply to one call.
+        answered = top(replies, ["call_key"], ["replied_at"], 1).drop("call_key", "failure", "position")
         # Within one plan Spark takes all reads of a folder for the same, even if it has grown in between.
         return written(answered, "answered")
 

@@ -18,8 +18,11 @@ def join_weeks(rows: DataFrame, per_week: DataFrame, how: str = "inner") -> Data
 def join_hot_keys(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table of unknown size when a single key may hold much of `rows`.
 
-    Adaptive execution broadcasts `per_key` if it measures it as small, and otherwise splits the
-    partitions of hot keys. It can only split a join whose sides both come straight out of a shuffle,
-    so `per_key` first gives up any partitioning that an aggregation left on it.
+    Adaptive execution broadcasts `per_key` if it measures it as small, and otherwise splits the partitions
+    of hot keys, but only if neither the step before nor the step after shares the join's partitioning.
+    So the join is made on a wrapped copy of the key, which no other step can be partitioned by.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    wrapped = F.struct(*keys)
+    lookup = per_key.dropna(subset=keys).withColumn("wrapped_key", wrapped).drop(*keys)
+    return rows.withColumn("wrapped_key", wrapped).join(lookup, "wrapped_key", how).drop("wrapped_key")
