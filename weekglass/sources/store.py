@@ -27,10 +27,11 @@ FORMAT_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path, which may hold wildcards, on whichever file system it belongs to."""
+def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What exists under a path, which may hold wildcards, on whichever file system it belongs to."""
     location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(location))
+    matches = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(location)
+    return [match.getPath().toString() for match in matches or ()]
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return path_exists(self.spark, self.path)
+        return bool(_matching_paths(self.spark, self.path))
 
     def is_complete(self) -> bool:
         """Whether a write of the whole table ran to its end."""
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return bool(_matching_paths(self.spark, f"{self.path}/_SUCCESS"))
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
@@ -129,8 +130,8 @@ class Table:
     def _folder_of(self, values: Sequence[PartitionValue]) -> str:
         return self.path + "".join(f"/{name}={value}" for name, value in zip(self.partition_by, values, strict=False))
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        folders = [folder for folder in folders if path_exists(self.spark, folder)]
+    def _load(self, patterns: list[str]) -> DataFrame:
+        folders = [folder for pattern in patterns for folder in _matching_paths(self.spark, pattern)]
         reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self._options)
         # The text reader takes a declared partition column for data unless it finds a folder of that name.
         if not folders or (self.file_format == "text" and not reader.load(folders).inputFiles()):
