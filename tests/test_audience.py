@@ -10,7 +10,7 @@ from tests.support import plain_events
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from weekglass.operators import attribution, reach
-from weekglass.operators.identity import connected_components
+from weekglass.operators.graph import connected_components
 from weekglass.operators.sequences import over_earlier_sessions, running_sum
 from weekglass.operators.sessions import SESSIONS
 from weekglass.plans.audience import approx_weekly_users
@@ -19,15 +19,15 @@ from weekglass.plans.statements import statement
 START = datetime(2020, 11, 2, tzinfo=UTC)
 
 
-@pytest.mark.parametrize("max_remainder", [0, 60, 10_000])
-def test_components_of_a_chain_a_hub_and_a_tangle(spark, max_remainder):
+def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     generator = random.Random(2)
     edges = [(n, n + 1) for n in range(100)] + [(200, n) for n in range(201, 300)] * 2
     edges += [tuple(generator.sample(range(400, 500), 2)) for _ in range(60)]
     graph = frame(spark, "one string, other string", [{"one": str(one), "other": str(other)} for one, other in edges])
-    found = connected_components(graph, max_remainder).groupBy("component").agg(F.collect_list("node").alias("nodes"))
+    found = connected_components(graph).groupBy("component").agg(F.collect_list("node").alias("nodes"))
     expected = {tuple(sorted(group)) for group in plain_events.groups_of(edges).values()}
     assert sorted(tuple(sorted(map(int, row["nodes"]))) for row in rows_of(found)) == sorted(expected)
+    assert all(row["component"] == min(row["nodes"]) for row in rows_of(found))
 
 
 def test_earlier_sessions_are_counted_across_hours_but_not_across_ties(spark):

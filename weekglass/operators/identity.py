@@ -1,15 +1,12 @@
 """From cookies to people: browsers that share a signed-in account, through any chain, are one person."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekglass.operators.graph import connected_components
 from weekglass.operators.joins import join_hot_keys
 from weekglass.sources.scratch import written
 
-MAX_REMAINDER_EDGES = 2_000
-_ENDS = ("one", "other")
-
 
 def stitch_identities(events: DataFrame) -> DataFrame:
     """Every cookie with its group's lowest cookie as person_key, and the group's cookies and accounts."""
@@ -39,51 +36,3 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     return join_hot_keys(members, people, "component").select(
         F.col("cookie").alias("user_pseudo_id"), "person_key", "cookies", "accounts"
     )
-
-
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
-    """(node, component) for those nodes of an undirected two-column edge list that have a neighbour.
-
-    Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-    every node merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks
-    by a constant factor per pass, so even a long chain needs only logarithmically many passes, and a
-    hub costs a partial minimum instead of a list of its neighbours. Once at most `max_remainder` edges
-    are left, further passes would be all overhead, and they are merged in one step.
-    """
-    merges = []
-    graph = _simplified(edges)
-    while graph.count() > max_remainder:
-        ends = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("node")) for end in _ENDS)
-        choices = graph.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ends).alias("choice"))
-        merge = written(choices.groupBy("node").agg(F.min("choice")["node"].alias("component")), "merge")
-        merges.append(merge)
-        merged = graph.join(merge.toDF("one", "near"), "one").join(merge.toDF("other", "far"), "other")
-        graph = _simplified(merged.select("near", "far"))
-
-    components = _merge_remainder(graph)
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
-        components = written(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
-    return components
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.toDF(*_ENDS).where("one != other").select(F.least(*_ENDS), F.greatest(*_ENDS))
-    return written(ordered.toDF(*_ENDS).distinct(), "graph")
-
-
-def _merge_remainder(graph: DataFrame) -> DataFrame:
-    """Union-find on a graph whose size the caller has checked."""
-    parents = {}
-
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    edges = graph.toArrow()
-    for one, other in zip(*edges.to_pydict().values(), strict=True):
-        parents[root(one)] = root(other)
-    roots = pa.table([list(parents), [root(node) for node in parents]], edges.schema)
-    return graph.sparkSession.createDataFrame(roots).toDF("node", "component")
