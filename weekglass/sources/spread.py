@@ -1,16 +1,26 @@
 """Keeping all cores busy on an input that is small in bytes but costly to parse."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_BYTES = 16 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """One partition per core if `rows` are so small that Spark would give them to a few tasks; else as they are.
+    """One partition per core if `rows` come from so few and small files that most cores would idle; else as they are.
 
     Spark sizes tasks by bytes, and a megabyte of compressed JSON is seconds of work.
     """
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes > SMALL_INPUT_BYTES:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if not 0 < len(files) < cores:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    sizes = spark.read.format("binaryFile").load([_literal(file) for file in files]).select("length").collect()
+    return rows.repartition(cores) if sum(size for (size,) in sizes) <= SMALL_INPUT_BYTES else rows
+
+
+def _literal(uri: str) -> str:
+    """A file's URI as a path that Spark's readers won't take for a wildcard."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in unquote(uri))
