@@ -1,0 +1,33 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from weekglass.sources.scratch import written
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`: the sum of `value` up to and including each row, by `order`, anew for each group of `within`.
+
+    A plain window would give a whole group to one task. Here the rows are range-sorted, each range sums
+    its own, and a group that began in earlier ranges starts from their total. At most one group reaches
+    into each range, so what is broadcast has fewer rows than there are partitions.
+    """
+    ranges = rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id())
+    stretches = written(ranges, "ranges").withColumn("stretch", F.struct("range", *within))
+
+    earlier = Window.partitionBy(F.struct(F.lit(0), *within)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        stretches.groupBy("stretch", "range", *within)
+        .agg(F.sum(value).alias("total"))
+        .select("stretch", F.sum("total").over(earlier).alias("carried"))
+        .where("carried IS NOT NULL")
+    )
+    so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return stretches.join(F.broadcast(carried), "stretch", "left").select(
+        *rows.columns, (F.zeroifnull("carried") + F.sum(value).over(so_far)).alias(name)
+    )
