@@ -18,7 +18,7 @@ def test_shard_files_become_tables_for_a_range_of_days(spark, tmp_path, capsys):
         sale = event("purchase", session=day, day=day, revenue=10.0**day)
         (inbox / f"events_{sale['event_date']}.json").write_text(f"{json.dumps(sale)}\nnot json\n")
     main(["load-shards", "--inbox", str(inbox), "--target", data])
-    assert "events_20201103|malformed" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("|malformed|") == 3
     main(["build-models", "--source", data, "--target", target, "--first-day", "20201103"])
     revenue = {row["table_name"]: row["revenue"] for row in rows_of(Warehouse(spark, target).report())}
     assert (revenue["stg_sessions"], revenue["mart_weekly_dimensions"], revenue["mart_product_daily"]) == (110, 550, 0)

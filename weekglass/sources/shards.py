@@ -1,6 +1,6 @@
 """Turning the JSON lines of daily export shards into typed events."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
@@ -15,12 +15,25 @@ _REPORT_MISFITS = {"columnNameOfCorruptRecord": "misfit"}
 
 
 def read_shard_files(spark: SparkSession, path: str) -> DataFrame:
-    """Newline-delimited export files as lines. A file's name, up to its first dot, names the shard."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.substring_index("_metadata.file_name", ".", 1).alias("shard"),
+    """The lines of the export files under `path`. A shard is a file's whole path, and line_id its line, from 1.
+
+    A large file is read in splits, whose lines are counted first. Those counts are broadcast: there is one
+    per split, and Spark lists the splits in one place anyway.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("shard"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("raw_line"),
     )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("shard").orderBy("split"))
+    shifts = (
+        lines.groupBy("shard", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select("shard", "split", (lines_so_far - F.col("last")).alias("shift"))
+    )
+    numbered = lines.join(F.broadcast(shifts), ["shard", "split"], "left")
+    return numbered.selectExpr("serial + shift AS line_id", "shard", "raw_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
