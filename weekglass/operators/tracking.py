@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import export_day, week_of
@@ -14,7 +14,7 @@ from weekglass.sources.scratch import checkpointed
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 
 USUAL_OVER_DAYS = 14
-MIN_USUAL_EVENTS = 10
+USUAL_AFTER_DAYS = 3
 OUTAGE_BELOW_PCT = 20
 
 # The classes of arrival delay, each with its upper bound in microseconds.
@@ -48,25 +48,37 @@ def funnel_integrity(events: DataFrame) -> DataFrame:
 
 
 def outages(events: DataFrame) -> DataFrame:
-    """The days on which an event all but stopped, against its median of the two weeks before.
+    """The days on which an event, however rare, fell below a fifth of its usual volume.
 
-    A day without any such event counts too, so a missing shard shows up under every common event.
+    That is the median of its last 14 days that were no outage, so a long outage never becomes the norm. An
+    event has a usual volume from its fourth day on. A day without any such event counts too, so a missing
+    shard shows up under every daily event.
     """
     counts = checkpointed(
         events.groupBy("event_name", export_day("event_date").alias("day")).agg(F.count("*").alias("events"))
     )
-    by_day = Window.partitionBy("event_name").orderBy("day")
-    silent_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), counts.agg(F.max("day")).scalar())
-    every_day = (
-        counts.withColumn("silent_until", silent_until)
-        .select("event_name", "events", F.expr("posexplode(sequence(day, silent_until)) AS (days_later, day)"))
-        .selectExpr("event_name", "day", "if(days_later = 0, events, 0) AS events")
+    histories = counts.groupBy("event_name").agg(
+        F.min("day").alias("first_day"), F.map_from_entries(F.collect_list(F.struct("day", "events"))).alias("counts")
     )
-    return (
-        every_day.withColumn("usual_events", F.percentile("events", 0.5).over(by_day.rowsBetween(-USUAL_OVER_DAYS, -1)))
-        .where(F.col("usual_events") >= MIN_USUAL_EVENTS)
-        .where(F.col("events") * 100 < F.col("usual_events") * OUTAGE_BELOW_PCT)
+
+    def judge(state: Column, day: Column) -> Column:
+        count, usual = F.zeroifnull(F.col("counts")[day]), _usual(state["healthy"])
+        outage = F.struct(day.alias("day"), count.alias("events"), usual.alias("usual_events"))
+        healthy = state.withField("healthy", F.slice(F.array_prepend(state["healthy"], count), 1, USUAL_OVER_DAYS))
+        failing = state.withField("outages", F.array_append(state["outages"], outage))
+        return F.when(count * 100 < usual * OUTAGE_BELOW_PCT, failing).otherwise(healthy)
+
+    start = F.struct(F.array(), F.array()).cast(
+        "struct<healthy: array<bigint>, outages: array<struct<day: date, events: bigint, usual_events: double>>>"
     )
+    days = histories.withColumn("days", F.sequence("first_day", counts.agg(F.max("day")).scalar()))
+    return days.select("event_name", F.inline(F.aggregate("days", start, judge)["outages"]))
+
+
+def _usual(counts: Column) -> Column:
+    ordered, size = F.sort_array(counts), F.size(counts)
+    lower, upper = (F.get(ordered, ((size - less) / 2).cast("int")) for less in (1, 0))
+    return F.when(size >= USUAL_AFTER_DAYS, (lower + upper) / 2)
 
 
 def arrival_delays(events: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-WITH counts AS (
+WITH RECURSIVE counts AS (
     SELECT event_name, event_day AS day, count(*) AS events FROM event_details GROUP BY 1, 2
-), days AS (
-    SELECT event_name, unnest(generate_series(min(day), (SELECT max(day) FROM counts), INTERVAL 1 DAY))::DATE AS day
+), walk AS (
+    SELECT event_name, min(day) - 1 AS day, 0::BIGINT AS events, NULL::DOUBLE AS usual_events, []::BIGINT[] AS healthy
     FROM counts
     GROUP BY 1
-), filled AS (
-    SELECT event_name, day, coalesce(events, 0) AS events FROM days LEFT JOIN counts USING (event_name, day)
+    UNION ALL
+    SELECT walk.event_name, walk.day + 1, coalesce(counts.events, 0) AS seen,
+        if(len(healthy) >= 3, list_median(healthy), NULL) AS usual,
+        if(5 * seen < usual, healthy, list_prepend(seen, healthy)[:14])
+    FROM walk LEFT JOIN counts ON counts.event_name = walk.event_name AND counts.day = walk.day + 1
+    WHERE walk.day < (SELECT max(day) FROM counts)
 )
-SELECT *,
-    median(events) OVER (PARTITION BY event_name ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS usual_events
-FROM filled
-QUALIFY usual_events >= 10 AND 5 * events < usual_events
+SELECT * EXCLUDE (healthy) FROM walk WHERE 5 * events < usual_events
