@@ -1,8 +1,9 @@
-"""People, journeys and reach against brute force, on both the small-input and the distributed paths."""
+"""People, journeys and reach against brute force."""
 
 import random
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from weekglass.operators import attribution, reach
 from weekglass.operators.graph import connected_components
 from weekglass.operators.sequences import over_earlier_sessions, running_sum
 from weekglass.operators.sessions import SESSIONS
+from weekglass.operators.sparse import selected_inverse
 from weekglass.plans.audience import approx_weekly_users
 from weekglass.plans.statements import statement
 
@@ -63,13 +65,38 @@ def journey_steps(spark, histories):
     return attribution.journey_steps(frame(spark, SESSIONS, rows))
 
 
-@pytest.mark.parametrize("max_channels_in_matrix", [0, 100])
-def test_removal_effects_match_following_the_chain_once_per_channel(spark, max_channels_in_matrix):
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_removal_effects_match_following_the_chain_once_per_channel(spark, block_size):
     histories = ["aaBcA", "abac", "D", "cB", *"ab" * 40]
     journeys = [("aab", "won"), ("ca", "won"), ("abac", "lost"), ("d", "won"), ("cb", "won")]
     journeys += [(letter, "lost") for letter in "ab" * 40]
     expected = plain_events.removal_effects([[*(f"{letter} / m" for letter in path), end] for path, end in journeys])
-    assert_same_rows(attribution.removal_effects(journey_steps(spark, histories), max_channels_in_matrix), expected)
+    assert_same_rows(attribution.removal_effects(journey_steps(spark, histories), block_size), expected)
+
+
+def test_removal_effects_of_thousands_of_channels(spark):
+    """Each of n rare channels is entered once from a hub and leads back to it, and half of all journeys are won."""
+    n = 4500
+    steps = spark.range(n).selectExpr(
+        "string(id) AS user_pseudo_id",
+        "0 AS journey",
+        """stack(3, NULL, 'hub', false, 'hub', string(id), false, string(id), 'hub', id % 2 = 0)
+           AS (came_from, channel, purchased)""",
+    )
+    without = {row["channel"]: row["conversion_without"] for row in rows_of(attribution.removal_effects(steps))}
+    assert without == pytest.approx({"hub": 0} | dict.fromkeys(map(str, range(n)), n / 2 / (n + 1)), abs=1e-12)
+
+
+def test_selected_entries_of_a_sparse_inverse_match_the_dense_one(spark):
+    generator = np.random.default_rng(1)
+    dense = -generator.random((40, 40)) * (generator.random((40, 40)) < 0.06)
+    np.fill_diagonal(dense, 0.1 - dense.sum(axis=0))
+    entries = [{"row": row, "col": col, "value": dense[row, col]} for row, col in np.argwhere(dense).tolist()]
+    solved = rows_of(selected_inverse(frame(spark, "row bigint, col bigint, value double", entries), block_size=12))
+    found, inverse = {(row["row"], row["col"]): row["value"] for row in solved}, np.linalg.inv(dense)
+    assert len(found) == len(solved) < dense.size / 2
+    for place in map(tuple, np.argwhere(dense.T).tolist()):
+        assert found.get(place, 0) == pytest.approx(inverse[place], abs=1e-10)
 
 
 def test_without_a_purchase_no_channel_has_an_effect(spark):

@@ -9,19 +9,16 @@ channel, so
 which gives all removal effects from one analysis of the chain, and not from one per channel.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.marts import channel
 from weekglass.operators.sequences import over_earlier_sessions, running_max, running_sum
+from weekglass.operators.sparse import BLOCK_SIZE, selected_inverse
 from weekglass.sources.scratch import checkpointed, written
 
-MAX_CHANNELS_IN_MATRIX = 4_000
 NEGLIGIBLE_EFFECT = 1e-9
-NEGLIGIBLE_CHANCE = 1e-13
+_WON = -1
 
 
 def journey_steps(sessions: DataFrame) -> DataFrame:
@@ -44,32 +41,32 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, max_channels_in_matrix: int = MAX_CHANNELS_IN_MATRIX) -> DataFrame:
+def removal_effects(steps: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per channel: its journeys, the conversion with and without it, and the share that it accounts for.
 
     A step from a channel to itself doesn't change where a journey ends, so repeats count as one stay.
     `steps` are read twice.
     """
     arrives = F.expr("NOT came_from <=> channel")
-    channels = checkpointed(
-        steps.groupBy("channel").agg(
-            F.count_distinct("user_pseudo_id", "journey").alias("journeys"),
-            F.count_if(F.isnull("came_from")).alias("starts"),
-            F.count_if(arrives).alias("stays"),
-            F.count_if("purchased").alias("wins"),
-        )
+    channels = steps.groupBy("channel").agg(
+        F.count_distinct("user_pseudo_id", "journey").alias("journeys"),
+        F.count_if(F.isnull("came_from")).alias("starts"),
+        F.count_if(arrives).alias("stays"),
+        F.count_if("purchased").alias("wins"),
     )
+    channels = written(channels.withColumn("state", F.monotonically_increasing_id()), "channels")
     moves = steps.where("came_from != channel").groupBy("came_from", "channel").count()
-    if channels.count() <= max_channels_in_matrix:
-        last_visits = _solve_as_matrix(channels, moves)
-    else:
-        last_visits = _solve_by_walking(channels, moves)
+    solved = (
+        selected_inverse(_flows(channels, moves), block_size)
+        .groupBy(F.col("row").alias("state"))
+        .agg(F.expr(f"sum(if(col = {_WON}, value, 0)) / sum(if(col = row, value, 0)) AS last_visits"))
+    )
 
     all_journeys = channels.agg(F.sum("starts")).scalar()
     all_wins = channels.agg(F.sum("wins")).scalar()
-    wins_lost = F.least(F.col("stays") * F.col("chance"), all_wins)
+    wins_lost = F.least("last_visits", all_wins)
     effect = F.try_divide(wins_lost, all_wins)
-    return channels.join(last_visits, "channel").select(
+    return channels.join(solved, "state").select(
         "channel",
         "journeys",
         (all_wins / all_journeys).alias("conversion_all"),
@@ -78,60 +75,16 @@ def removal_effects(steps: DataFrame, max_channels_in_matrix: int = MAX_CHANNELS
     )
 
 
-def _solve_as_matrix(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each channel's `chance` of winning without a return, from the chain's fundamental matrix.
-
-    Only step counts are collected, and the caller has checked how many channels they span.
-    """
-    states = channels.select("channel", "stays", "wins").toArrow().to_pandas()
-    states = states.sort_values(["stays", "channel"]).set_index("channel")
-    counts = moves.toArrow().to_pandas()
-    stays, wins = states["stays"].to_numpy(dtype=float), states["wins"].to_numpy(dtype=float)
-    flows = np.diag(stays)
-    flows[states.index.get_indexer(counts["came_from"]), states.index.get_indexer(counts["channel"])] = -counts["count"]
-    inverse = _inverted(flows)
-    chances = (inverse * wins).sum(axis=1) / (inverse.diagonal() * stays)
-    solved = pa.table({"channel": pa.array(states.index, pa.string()), "chance": chances})
-    return channels.sparkSession.createDataFrame(solved)
-
-
-def _inverted(matrix: np.ndarray) -> np.ndarray:
-    """Invert a diagonally dominant matrix in place. With rare channels first, most steps touch few rows.
+def _flows(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    """The chain as a sparse matrix: stays on the diagonal, less the moves and the wins that end them.
 
-    numpy.linalg.inv isn't used because its threaded LAPACK has been seen to hang once PySpark has started a JVM.
+    In its inverse, a channel's entry for 'won' is its chance of winning, and its diagonal entry the visits
+    that one stay leads to, divided by its stays. Their ratio is the wins that pass through it.
     """
-    for step, row in enumerate(matrix):
-        pivot, row[step] = row[step], 1.0
-        row /= pivot
-        others = np.setdiff1d(np.flatnonzero(matrix[:, step]), step)
-        factors, matrix[others, step] = matrix[others, step], 0.0
-        matrix[others] -= np.outer(factors, row)
-    return matrix
-
-
-def _solve_by_walking(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same chances for any number of channels, by moving probability along the chain with joins.
-
-    A walk starts in every channel and goes on until all of it has won, lost or come back. Each pass holds
-    one row per channel and place that its walk has reached, so this is far dearer than the matrix.
-    """
-    exits = written(_exits(channels, moves), "chain")
-    walks = channels.selectExpr("channel", "channel AS place", "1d AS chance")
-    while _is_under_way(walks):
-        moved = walks.join(exits, "place").selectExpr("channel", "next_place AS place", "chance * odds AS chance")
-        not_back = moved.where("NOT place <=> channel").union(walks.where("place IS NULL"))
-        walks = written(not_back.groupBy("channel", "place").agg(F.sum("chance").alias("chance")), "walks")
-    return walks.where("place IS NULL").select("channel", "chance")
-
-
-def _exits(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The odds of each way on from a place. A null next_place is a win."""
-    stays = channels.selectExpr("channel AS place", "stays", "wins")
-    onward = join_hot_keys(moves.toDF("place", "next_place", "count"), stays, "place")
-    winning = stays.selectExpr("place", "NULL", "wins / stays")
-    return onward.selectExpr("place", "next_place", "count / stays AS odds").union(winning)
-
-
-def _is_under_way(walks: DataFrame) -> bool:
-    undecided = walks.where("place IS NOT NULL").groupBy("channel").agg(F.sum("chance").alias("chance"))
-    return not undecided.where(F.col("chance") > NEGLIGIBLE_CHANCE).isEmpty()
+    between = (
+        moves.join(channels.selectExpr("channel AS came_from", "state AS row"), "came_from")
+        .join(channels.selectExpr("channel", "state AS col"), "channel")
+        .selectExpr("row", "col", "double(-count) AS value")
+    )
+    own = channels.selectExpr(f"stack(3, state, state, stays, state, {_WON}L, -wins, {_WON}L, state, 0L)")
+    return between.union(own).union(channels.sparkSession.sql(f"SELECT {_WON}, {_WON}, 1"))
