@@ -8,7 +8,8 @@ For the other two a document is *marked* before it is parsed: each string value
 each number is put in quotes. A member read as text then tells its own type: `~` starts a string, `{`
 an object and `[` a list, and anything else is a number or a boolean exactly as it was written.
 
-Apart from `is_one_object`, these functions expect valid JSON.
+Apart from `is_one_object`, these functions expect valid JSON, and those that search a document at any depth
+expect it to have passed through `without_overwritten`.
 """
 
 from collections.abc import Collection, Iterable
@@ -30,6 +31,8 @@ _PUNCTUATION_OR_KEYWORD = r"[ \t\r\n{}\[\]:,truefalsn]+"
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]+|{_KEY})*+)'
 _UP_TO_NUMBER = rf"\G((?:{_PUNCTUATION_OR_KEYWORD}|{_STRING})*+)"
 _UP_TO_QUOTED_NUMBER = rf'\G((?:[^"]+|{_KEY}|"~{_REST_OF_STRING})*+)'
+_BRACKET_OR_RUN = rf'[{{}}\[\]]|(?:[^"{{}}\[\]]+|{_STRING})++'
+_MEMBERS = "map<string, string>"
 
 
 def is_one_object(text: Column | str) -> Column:
@@ -48,6 +51,11 @@ def is_one_object(text: Column | str) -> Column:
     return bind(entries, is_intact)
 
 
+def as_one_object(text: Column | str) -> Column:
+    """A text that `is_one_object`, without the values that repeated names overwrite; null for any other."""
+    return F.when(is_one_object(text), without_overwritten(text))
+
+
 def mark_strings(json: Column | str) -> Column:
     """Start every string value, but no member name, with `~`."""
     return F.regexp_replace(json, f'{_UP_TO_STRING_VALUE}"({_REST_OF_STRING})', '$1"~$2')
@@ -100,20 +108,57 @@ def as_text(member: Column) -> Column:
 
 
 def member_names(json: Column | str) -> Column:
-    """The distinct member names of an object in written order; null for any other type."""
-    return F.array_distinct(F.json_object_keys(json))
+    """The member names of an object in written order; null for any other type."""
+    return F.json_object_keys(json)
 
 
 def member_values(marked: Column | str) -> Column:
-    """The marked values of an object in written order. Of a repeated name the last value counts."""
+    """The marked values of an object in written order."""
+    return F.map_values(F.from_json(marked, _MEMBERS))
+
+
+def without_overwritten(json: Column | str) -> Column:
+    """A plain document in which, at every depth, a repeated name keeps its first place and its last value.
+
+    Spark's variant parser refuses repeated names, which spares all other documents the rebuilding.
+    """
+
+    def rebuild(open_texts: Column, token: Column) -> Column:
+        text, outer = F.concat(open_texts[0], token), F.slice(open_texts, 2, F.size(open_texts))
+        closed = F.when(token == "}", bind(text, _with_last_values)).otherwise(text)
+        return (
+            F.when(token.isin("{", "["), F.array_prepend(open_texts, token))
+            .when(token.isin("}", "]"), F.array_prepend(F.slice(outer, 2, F.size(outer)), F.concat(outer[0], closed)))
+            .otherwise(F.array_prepend(outer, text))
+        )
+
+    tokens = F.regexp_extract_all(mark(json), F.lit(_BRACKET_OR_RUN), 0)
+    rebuilt = unmark(F.aggregate(tokens, F.lit([""]).cast("array<string>"), rebuild)[0])
+    has_no_repeat = F.try_parse_json(F.lit('{"a":0,"a":0}')).isNull() & F.try_parse_json(json).isNotNull()
+    return F.when(has_no_repeat, F.col(json) if isinstance(json, str) else json).otherwise(rebuilt)
+
+
+def _with_last_values(marked_object: Column) -> Column:
+    """One object without its own overwritten members. Sorting by name brings the repeats together."""
+
+    def encoded(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def member(first: Column, last: Column) -> Column:
+        value = F.when(last["value"].rlike(r"^[{\[tf]"), last["value"]).otherwise(encoded(last["value"]))
+        return F.struct(first["place"], F.concat(encoded(first["key"]), F.lit(":"), value).alias("text"))
 
-    def last_values(entries: Column) -> Column:
-        def last_value(name: Column) -> Column:
-            return F.element_at(F.filter(entries, lambda entry: entry["key"] == name), -1)["value"]
+    def winners(ordered: Column) -> Column:
+        def ends(step: int) -> Column:
+            return F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place + step)["key"]))
 
-        return F.transform(F.array_distinct(entries["key"]), last_value)
+        return F.array_join(F.sort_array(F.zip_with(ends(-1), ends(1), member))["text"], ",")
 
-    return bind(F.map_entries(F.from_json(marked, "map<string, string>")), last_values)
+    entries = F.transform(
+        F.map_entries(F.from_json(marked_object, _MEMBERS)),
+        lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")),
+    )
+    return F.concat(F.lit("{"), bind(F.sort_array(entries), winners), F.lit("}"))
 
 
 def numbers_within(json: Column | str) -> Column:

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.functions.json_text import is_one_object
 from weekglass.functions.measures import signed_percent
-from weekglass.functions.once import bind, with_computed
+from weekglass.functions.once import bind
 from weekglass.functions.text import look_up, place_in
 from weekglass.operators.anomalies import SEVERITIES
 from weekglass.operators.joins import join_hot_keys
 from weekglass.operators.marts import TOTAL
-from weekglass.sources.archive import latest_weeks, with_sections
-from weekglass.sources.spread import spread
+from weekglass.sources.archive import latest_weeks, with_sections, with_unreadable_as_null
 
 # The wording of headlines.
 RISK_TAGS = {"critical": "CRITICAL RISK", "warning": "WARNING", "watch": "WATCH"}
@@ -61,9 +59,8 @@ def run_figures(payloads: DataFrame) -> DataFrame:
 
 def scan_archive(archive: DataFrame) -> DataFrame:
     """One typed row per document. An unreadable document keeps its row, with nulls for all figures."""
-    judged = with_computed(spread(archive), "readable", is_one_object("payload_json"))
-    salvage_nothing = judged.withColumn("payload_json", F.when(F.col("readable"), F.col("payload_json")))
-    return run_figures(with_sections(salvage_nothing, "calendar_events", "kpis", "funnel", "anomalies")).select(
+    judged = with_unreadable_as_null(archive).withColumn("readable", F.isnotnull("payload_json"))
+    return run_figures(with_sections(judged, "calendar_events", "kpis", "funnel", "anomalies")).select(
         "payload_id",
         "site_id",
         "week_start",

@@ -77,7 +77,7 @@ def with_objects(rows: DataFrame, reply: str) -> DataFrame:
     searched = (
         rows.withColumn("spoken", spoken)
         .withColumn("braced", braced)
-        .withColumn("outer", F.when(json_text.is_one_object("braced"), json_text.mark("braced")))
+        .withColumn("outer", json_text.mark(json_text.as_one_object("braced")))
     )
     found = F.struct(status.alias("json_status"), _unwrapped(F.col("outer")).alias("marked_object"))
     return with_computed(searched, "found", found).select(*rows.columns, "found.*")

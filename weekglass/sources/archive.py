@@ -10,7 +10,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.functions.json_text import is_one_object
+from weekglass.functions.json_text import as_one_object, is_one_object, without_overwritten
+from weekglass.functions.once import with_computed
 from weekglass.sources.spread import spread
 
 Weeks = Literal["all", "latest"] | Collection[date]
@@ -93,7 +94,13 @@ def payload_schema(*sections: str, amount: str = "double", percent: str = "doubl
 
 def readable(archive: DataFrame) -> DataFrame:
     """The documents that are one complete JSON object. Nothing is salvaged from the others."""
-    return spread(archive).where(is_one_object("payload_json"))
+    documents = spread(archive).where(is_one_object("payload_json"))
+    return documents.withColumn("payload_json", without_overwritten("payload_json"))
+
+
+def with_unreadable_as_null(archive: DataFrame) -> DataFrame:
+    """All rows, with the text of `readable` documents and null for the others."""
+    return with_computed(spread(archive), "payload_json", as_one_object("payload_json"))
 
 
 def with_sections(payloads: DataFrame, *sections: str) -> DataFrame:
