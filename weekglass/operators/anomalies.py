@@ -15,6 +15,7 @@ from weekglass.operators.baselines import measure_changes
 from weekglass.operators.kpis import PROPERTY_WEEK, RATES, property_weeks, reported_weeks
 from weekglass.operators.marts import SEGMENT, is_total
 from weekglass.operators.rules import DIVERGENCE, STANDARD_RULES, Rules
+from weekglass.operators.running import with_running_totals
 
 SEVERITIES = ("critical", "warning", "watch")
 UNNAMED_SEGMENTS = ("", NOT_SET, "(none) / (none)")
@@ -102,7 +103,7 @@ def grade(candidates: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Keep each segment's strongest signals and number them within the week and within each direction.
 
-    Only a few segments of a dimension can each hold the minimum share, which bounds a week's window.
+    The numbers are running counts over ranges, so a week with very many signals is spread over many tasks.
     """
     strongest_first = [
         place_in("severity", SEVERITIES),
@@ -112,17 +113,17 @@ def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         *SEGMENT,
         "metric_order",
     ]
-
-    def rank_within(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*PROPERTY_WEEK, *group).orderBy(*strongest_first))
-
+    in_segment = F.row_number().over(Window.partitionBy("property_id", *SEGMENT, "week_start").orderBy(*strongest_first))
     allowance = F.when(is_total(), rules.signals_for_total).otherwise(rules.signals_per_segment)
+    kept = signals.withColumn("segment_rank", in_segment).where(F.col("segment_rank") <= allowance)
+    is_risk = F.col("direction") == "down"
+    counts = {"signal_rank": F.lit(1), "risks": is_risk.cast("int")}
+    in_direction = F.when(is_risk, F.col("risks")).otherwise(F.col("signal_rank") - F.col("risks"))
     return (
-        signals.withColumn("segment_rank", rank_within(*SEGMENT))
-        .where(F.col("segment_rank") <= allowance)
-        .withColumns({"signal_rank": rank_within(), "direction_rank": rank_within("direction")})
+        with_running_totals(kept, counts, strongest_first, within=PROPERTY_WEEK)
+        .withColumns({"signal_rank": F.col("signal_rank").cast("int"), "direction_rank": in_direction.cast("int")})
         .withColumn("in_payload", F.col("direction_rank") <= look_up("direction", SIGNALS_LISTED))
-        .drop("segment_rank", "metric_order", "enough_volume", "larger_share_pct")
+        .drop("segment_rank", "risks", "metric_order", "enough_volume", "larger_share_pct")
     )
 
 
