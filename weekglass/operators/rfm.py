@@ -61,30 +61,47 @@ def weekly_standings(orders: DataFrame, weeks: DataFrame) -> DataFrame:
     The order history is read once, into running totals per customer and week of purchase. Each total
     holds until the customer's next purchase, and is repeated for those weeks without a shuffle.
     """
+    return _on_each_day(checkpointed(_spans(orders, weeks).drop("week_start")))
+
+
+def _spans(orders: DataFrame, weeks: DataFrame) -> DataFrame:
+    """A customer's totals after each week with a purchase, and the `days` among the Sundays on which they hold."""
     so_far = Window.partitionBy("user_pseudo_id").orderBy("week_start")
     running = purchase_weeks(orders.where("user_pseudo_id IS NOT NULL")).select(
         "user_pseudo_id",
+        "week_start",
         "last_order",
         F.sum("orders").over(so_far).alias("frequency"),
         cents(F.sum("revenue").over(so_far)).alias("monetary"),
         F.lead("week_start").over(so_far).alias("next_purchase_week"),
-        weeks.agg(F.collect_set(week_end("week_start"))).scalar().alias("sundays"),
+        weeks.agg(F.sort_array(F.collect_set(week_end("week_start")))).scalar().alias("sundays"),
     )
     valid_on = F.expr("filter(sundays, day -> day >= last_order AND coalesce(day < next_purchase_week, true))")
-    spans = checkpointed(
-        running.select("user_pseudo_id", "last_order", "frequency", "monetary", valid_on.alias("days"))
-    )
-    return spans.withColumn("as_of", F.explode("days")).select(
-        "user_pseudo_id", "as_of", F.datediff("as_of", "last_order").alias("recency_days"), "frequency", "monetary"
-    )
+    return running.withColumn("days", valid_on).drop("sundays", "next_purchase_week")
+
+
+def _on_each_day(spans: DataFrame) -> DataFrame:
+    days = spans.withColumn("day", F.explode("days"))
+    return days.withColumn("standing", _standing(F.col("day"))).select("user_pseudo_id", "standing.*")
+
+
+def _standing(day: Column) -> Column:
+    return F.struct(day.alias("as_of"), F.datediff(day, "last_order").alias("recency_days"), "frequency", "monetary")
 
 
 def classify(standings: DataFrame) -> DataFrame:
     """Add each date's high_value_threshold and each standing's segment. Reads `standings` three times."""
+    return _with_segments(standings, _thresholds(standings))
+
+
+def _thresholds(standings: DataFrame) -> DataFrame:
     thresholds = exact_quantile(standings, "as_of", "monetary", HIGH_VALUE_QUANTILE)
+    return thresholds.withColumnRenamed("quantile", "high_value_threshold")
+
+
+def _with_segments(standings: DataFrame, one_per_date: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {rule} THEN '{segment}'" for segment, rule in SEGMENT_RULES.items())
-    one_per_date = F.broadcast(thresholds.withColumnRenamed("quantile", "high_value_threshold"))
-    return standings.join(one_per_date, "as_of").withColumn("segment", F.expr(f"CASE {cases} END"))
+    return standings.join(F.broadcast(one_per_date), "as_of", "left").withColumn("segment", F.expr(f"CASE {cases} END"))
 
 
 def customers_on(orders: DataFrame, as_of: date | Column) -> DataFrame:
@@ -145,14 +162,24 @@ def segment_movement(segments: DataFrame, calendar: DataFrame) -> DataFrame:
     return reported.withColumn("biggest_mover", F.row_number().over(largest_first) == 1)
 
 
-def segment_transitions(customers: DataFrame, calendar: DataFrame) -> DataFrame:
-    """How many of `weekly_customers` went from each segment to each other one; newcomers from 'none'."""
+def segment_transitions(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """How many customers went from each segment to each other one between complete weeks; newcomers from 'none'.
+
+    Each standing is unfolded with the one before it at its side, so customers times weeks are never shuffled.
+    """
     in_order = Window.partitionBy("user_pseudo_id").orderBy("week_start")
-    steps = customers.select(
-        "week_start",
-        F.lag("segment", default="none").over(in_order).alias("from_segment"),
-        F.col("segment").alias("to_segment"),
-        (F.col("monetary") - F.lag("monetary", default=0.0).over(in_order)).alias("spent"),
+    spans = _spans(orders, calendar.where("complete")).where("size(days) > 0")
+    spans = checkpointed(spans.withColumn("before", F.lag(_standing(F.array_max("days"))).over(in_order)))
+    thresholds = checkpointed(_thresholds(_on_each_day(spans)))
+    before = F.when(F.col("place") > 0, _standing(F.get("days", F.col("place") - 1))).otherwise(F.col("before"))
+    pairs = spans.select("*", F.posexplode("days").alias("place", "day")).select(
+        before.alias("before"), _standing(F.col("day")).alias("now")
+    )
+    earlier = _with_segments(pairs.select("before.*", "now"), thresholds).selectExpr(
+        "if(as_of IS NULL, 'none', segment) AS from_segment", "now.monetary - zeroifnull(monetary) AS spent", "now"
+    )
+    steps = _with_segments(earlier.select("from_segment", "spent", "now.*"), thresholds).withColumns(
+        {"week_start": week_of("as_of"), "to_segment": F.col("segment")}
     )
     return (
         join_weeks(steps, calendar.where("reported"), "left_semi")

@@ -45,7 +45,7 @@ def rfm_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers went from one segment to another between complete weeks."""
     calendar = checkpointed(complete_weeks(spark, data_dir))
-    return rfm.segment_transitions(rfm.weekly_customers(fct_transactions(spark, data_dir), calendar), calendar)
+    return rfm.segment_transitions(fct_transactions(spark, data_dir), calendar)
 
 
 def approx_spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
