@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import arrow_table, brief, document, event, figures, frame, monday, reply, saved
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, read_table, rows_of
+from tests.support.expected import expected_rows
 from weekglass.jobs.incremental import ProductStore, SessionStore
 from weekglass.operators.anomalies import SIGNAL_FACTS, SIGNAL_KEY, detect
 from weekglass.operators.marts import build_product_days, build_weekly_segments
@@ -93,14 +94,67 @@ def test_a_purchase_is_appended_as_often_as_the_input_holds_it(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize("lost", [("commits",), ("commits", "_spark_metadata")])
+def test_orders_survive_a_crash_before_or_after_the_sink_commits(spark, tmp_path, deliver, lost):
+    deliver(events.append_orders, "web_events", ON_TIME)
+    deliver(events.append_orders, "web_events", LATE)
+    # The second batch has written its files, but never got as far as these log entries.
+    for log in lost:
+        for entry in (*tmp_path.rglob(f"{log}/1"), *tmp_path.rglob(f"{log}/.1.crc")):
+            entry.unlink()
+    deliver(events.append_orders, "web_events")
+    assert (tmp_path / "progress/transactions/commits/1").exists()
+    assert events.order_table(spark, str(tmp_path)).read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("table", "start", "read", "batch_query"),
+    [
+        ("web_events", events.keep_sessions, lambda *place: SessionStore(*place).read_sessions(), "stg_sessions"),
+        ("web_events", events.keep_product_days, lambda *place: ProductStore(*place).read(), "mart_product_daily"),
+        ("web_events", events.append_orders, lambda *place: events.order_table(*place).read(), "fct_transactions"),
+        ("property_weeks", signals.keep_signals, lambda *place: signals.SignalStore(*place).read(), "detect_anomalies"),
+    ],
+)
+def test_the_sample_streamed_out_of_order_equals_its_batch(spark, data_dir, tmp_path, deliver, table, start, read, batch_query):
+    rows, expected = read_table(data_dir, table), expected_rows(batch_query, data_dir)
+    for part in (rows[::2] + rows[1::4], rows[3::4]):
+        deliver(start, table, part)
+    assert_same_rows(read(spark, str(tmp_path)).select(*expected[0]), expected)
+
+
+def test_one_row_rewrites_only_its_property_and_the_weeks_whose_baseline_it_is_in(spark, tmp_path):
+    rows = [figures(week, property_id=key, scale=1 + week % 3) for week in range(12) for key in range(5)]
+    store = signals.SignalStore(spark, str(tmp_path))
+    store.merge(frame(spark, "property_weeks", rows), 1)
+    files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    rows[15] = figures(3, property_id=0, days_in_data=6)
+    store.merge(frame(spark, "property_weeks", [rows[15]]), 2)
+
+    assert files == {file: file.stat().st_mtime_ns for file in files}
+    added = [folder.parts[-3:-1] for folder in tmp_path.glob("live_signals/*/*/delivery=2")]
+    assert sorted(week for _, week in added) == [f"week_start={monday(week)}" for week in range(3, 8)]
+    assert len({bucket for bucket, _ in added}) == 1
+    expected = detect(frame(spark, "property_weeks", rows))
+    assert_same_rows(*(each.select(*SIGNAL_KEY, *SIGNAL_FACTS) for each in (store.read(), expected)))
+
+
+def test_one_event_rewrites_one_session(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    store.merge_sessions(frame(spark, "web_events", [event(session=number) for number in range(100)]), 1)
+    store.merge_sessions(frame(spark, "web_events", [event(session=7)]), 2)
+    (folder,) = tmp_path.glob("live_sessions/*/delivery=2")
+    assert pq.read_table(folder, columns=["session_id", "events"]).to_pylist() == [{"session_id": 7, "events": 2}]
+
+
 def test_a_late_week_withdraws_signals_that_no_longer_hold(spark, tmp_path, deliver, deliver_with_a_crash):
     early = [figures(0), figures(2, scale=2), figures(0, property_id=2), figures(1, property_id=2, scale=0.5)]
     late = [figures(1, scale=2)]
-    stored = signals.SignalStore(spark, str(tmp_path)).signals
+    stored = signals.SignalStore(spark, str(tmp_path))
     deliver(signals.keep_signals, "property_weeks", early)
-    assert not stored.read_partitions([monday(2)]).isEmpty()
+    assert not stored.read().where(f"week_start = '{monday(2)}'").isEmpty()
     deliver_with_a_crash(signals.keep_signals, "property_weeks", late)
-    assert stored.read_partitions([monday(2)]).isEmpty()
+    assert stored.read().where(f"week_start = '{monday(2)}'").isEmpty()
     expected = detect(frame(spark, "property_weeks", early + late))
     assert_same_rows(*(rows.select(*SIGNAL_KEY, *SIGNAL_FACTS) for rows in (stored.read(), expected)))
 
@@ -109,7 +163,7 @@ def test_corrected_figures_replace_the_ones_delivered_before(spark, tmp_path):
     store = signals.SignalStore(spark, str(tmp_path))
     store.merge(frame(spark, "property_weeks", [figures(0), figures(1, scale=0.5)]), 1)
     store.merge(frame(spark, "property_weeks", [figures(1, users=9600)]), 2)
-    assert [(row["metric"], row["change_pct"]) for row in rows_of(store.signals.read())] == [("users", 20)]
+    assert [(row["metric"], row["change_pct"]) for row in rows_of(store.read())] == [("users", 20)]
 
 
 def test_a_reply_counts_once_however_late_its_copy_comes(spark, tmp_path, deliver, deliver_with_a_crash):

@@ -13,9 +13,8 @@ from weekglass.operators.joins import join_weeks
 from weekglass.operators.rules import STANDARD_RULES, Rules
 from weekglass.sources.archive import with_sections
 from weekglass.sources.schemas import INPUTS
-from weekglass.sources.store import Table
+from weekglass.sources.store import BY_WEEK, Table
 
-BY_WEEK = ("week_start",)
 RUNS = """
     run_id string, week_start date, week_end date, generated_at string, mode string, revenue double,
     revenue_change_pct double, sessions bigint, conversion_rate double, n_critical bigint, n_warning bigint,
@@ -96,11 +95,12 @@ class History:
             runs = join_weeks(runs, stored, "left").fillna(0, [name])
         return runs
 
-    def publish(self, site_id: int, data_dir: str) -> None:
-        """Make the stored payloads one site's part of a data folder's archive, for briefs and lookups."""
+    def publish(self, site_id: int, data_dir: str) -> DataFrame:
+        """Make the stored payloads one site's part of a data folder's archive, and return that part."""
         site = F.lit(site_id).cast("bigint")
         documents = self.payloads.read().withColumns({"site_id": site, "payload_id": F.xxhash64(site, "week_start")})
         archive = Table(
             documents.sparkSession, data_dir, "saved_payloads.parquet", INPUTS["saved_payloads"], ("site_id",)
         )
-        archive.upsert_partitions(documents)
+        archive.replace_partitions(documents, [site_id])
+        return archive.read_partitions([site_id])

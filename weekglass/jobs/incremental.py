@@ -1,9 +1,10 @@
 """Merging deliveries of events into stored tables without rebuilding them.
 
-Each delivery has a number. Merging the same delivery again, whole or after a stop, changes nothing.
+Deliveries have rising numbers. Merging the same delivery again, whole or after a stop, changes nothing.
 A folder takes its numbers from one source only: a single stream, or the caller.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -14,11 +15,11 @@ from weekglass.functions.dates import week_of
 from weekglass.functions.measures import cents
 from weekglass.operators import marts, quality, sessions
 from weekglass.operators.payload import ShopTables
+from weekglass.operators.weeks import WEEK_DAYS, days_per_week
 from weekglass.session import side_by_side
-from weekglass.sources.ledger import Ledger
+from weekglass.sources.ledger import Change, Ledger
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
-from weekglass.sources.scratch import checkpointed
-from weekglass.sources.store import Table
+from weekglass.sources.store import BY_WEEK, Table
 
 
 class SessionBlocks(NamedTuple):
@@ -26,105 +27,104 @@ class SessionBlocks(NamedTuple):
 
     A late event can change a session's date but never its id, so sessions are stored in blocks of
     neighbouring ids. Trackers use the starting second as the id, which makes a block one `span` of time.
-    A delivery rewrites the few blocks that it touches, so a busy shop wants a span of hours. Blocks are
-    reused after `limit` spans. Ids of any other kind give the same result, more slowly.
+    A delivery searches the blocks that it touches for its sessions, so the span should be about the time
+    between deliveries. Blocks are reused after `limit` spans. Ids of any other kind give the same result,
+    more slowly.
     """
 
-    span: timedelta = timedelta(weeks=1)
-    limit: int = 512
+    span: timedelta = timedelta(hours=12)
+    limit: int = 4096
 
     def of_session(self) -> Column:
         """The block of a session_id; -1 for the session of events without a user."""
         return F.expr(f"int(coalesce(pmod(session_id div {int(self.span.total_seconds())}, {self.limit}), -1))")
 
 
-WEEKLY_BLOCKS = SessionBlocks()
+STANDARD_BLOCKS = SessionBlocks()
 
 
 class SessionStore:
     """The session table, and the weekly table on top of it, kept current delivery by delivery."""
 
-    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = WEEKLY_BLOCKS):
+    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = STANDARD_BLOCKS):
         self._block = blocks.of_session()
-        self._ledger = Ledger(spark, folder, "session_deliveries", f"{sessions.SUMMARIES}, block int", "block")
-        self._sessions = Table(spark, folder, "live_sessions", f"{sessions.SESSIONS}, block int", ("block",))
-        self.weekly = Table(spark, folder, "live_weekly_dimensions", WEEKLY_SEGMENTS, ("week_start",))
+        columns = f"{sessions.SUMMARIES}, block int"
+        self._summaries = Ledger(spark, folder, "live_sessions", columns, sessions.SESSION_IDENTITY, ["block"])
+        self.weekly = Table(spark, folder, "live_weekly_dimensions", WEEKLY_SEGMENTS, BY_WEEK)
 
     def read_sessions(self) -> DataFrame:
         """The sessions of all events delivered so far."""
-        return self._sessions.read().drop("block")
+        return sessions.finish_sessions(self._summaries.read())
 
-    def merge_sessions(self, events: DataFrame, delivery: int) -> DataFrame:
-        """Upsert the sessions that a delivery creates or changes. Returns the summaries of their blocks."""
-        touched = self._ledger.record(sessions.summarise_events(events).withColumn("block", self._block), delivery)
-        combined = sessions.combine_summaries(touched.entries).withColumn("block", self._block)
-        self._sessions.upsert_partitions(sessions.finish_sessions(combined, "block"))
-        return touched.entries
+    def read_weeks(self, weeks: Collection[date]) -> DataFrame:
+        """The sessions of at least one week."""
+        # The plain range reaches the file statistics, which the exact test on weeks can't.
+        in_range = F.col("session_date").between(min(weeks), max(weeks) + timedelta(days=6))
+        return self.read_sessions().where(in_range & week_of("session_date").isin(*weeks))
+
+    def merge_sessions(self, events: DataFrame, delivery: int) -> Change:
+        """Upsert the sessions that a delivery creates or changes, and no others."""
+
+        def combined(summaries: DataFrame) -> DataFrame:
+            return sessions.combine_summaries(summaries).withColumn("block", self._block)
+
+        delivered = sessions.summarise_events(events).withColumn("block", self._block)
+        return self._summaries.upsert(delivered, delivery, combined)
 
     def merge(self, events: DataFrame, delivery: int) -> list[date]:
         """Upsert the sessions, then recount the weeks that they left or joined. Returns those weeks."""
-        weeks = self.weekly.partitions_of(_weeks_affected(self.merge_sessions(events, delivery), delivery))
+        before, after = self.merge_sessions(events, delivery)
+        weeks = self.weekly.partitions_of(before.unionByName(after).withColumn("week_start", week_of("session_date")))
         if weeks:
-            # The plain range reaches the file statistics, which the exact test on weeks can't.
-            in_range = F.col("session_date").between(weeks[0], weeks[-1] + timedelta(days=6))
-            affected = self.read_sessions().where(in_range & week_of("session_date").isin(*weeks))
-            self.weekly.replace_partitions(marts.build_weekly_segments(affected), weeks)
+            self.weekly.replace_partitions(marts.build_weekly_segments(self.read_weeks(weeks)), weeks)
         return weeks
 
 
-def _weeks_affected(summaries: DataFrame, delivery: int) -> DataFrame:
-    """The week of each of a delivery's sessions, with and without that delivery."""
-    delivered = F.col("delivery") == delivery
-    dates = F.array(F.min("session_date"), F.min(F.when(~delivered, F.col("session_date"))))
-    return (
-        summaries.groupBy(*sessions.SESSION_IDENTITY)
-        .agg(F.when(F.bool_or(delivered), F.array_compact(dates)).alias("dates"))
-        .select(F.explode("dates").alias("day"))
-        .select(week_of("day").alias("week_start"))
-    )
-
-
 class ProductStore:
-    """The daily product funnel, kept current delivery by delivery and stored by week."""
+    """The daily product funnel, kept current delivery by delivery and stored by day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = f"{marts.PRODUCT_DAYS}, week_start date"
-        self._ledger = Ledger(spark, folder, "product_deliveries", columns, "week_start")
-        self._days = Table(spark, folder, "live_product_daily", columns, ("week_start",))
+        self._days = Ledger(spark, folder, "live_product_daily", marts.PRODUCT_DAYS, marts.PRODUCT_DAY, ["date"])
 
     def read(self) -> DataFrame:
-        """The funnel of all events delivered so far."""
-        return self._days.read().drop("week_start")
+        """The funnel of all events delivered so far. Sums are stored unrounded, so only the final total is rounded."""
+        return self._days.read().withColumn("item_revenue", cents("item_revenue"))
 
-    def merge(self, events: DataFrame, delivery: int) -> None:
-        """Add a delivery. The ledger keeps unrounded sums, so only the final total is rounded."""
-        week = week_of("date")
-        delivered = marts.add_product_days(marts.item_lines(events)).withColumn("week_start", week)
-        totals = marts.add_product_days(self._ledger.record(delivered, delivery).entries)
-        self._days.upsert_partitions(totals.withColumns({"item_revenue": cents("item_revenue"), "week_start": week}))
+    def merge(self, events: DataFrame, delivery: int) -> Change:
+        """Add a delivery to the rows of its own days and products."""
+        return self._days.upsert(marts.add_product_days(marts.item_lines(events)), delivery, marts.add_product_days)
 
 
 class LiveWarehouse:
-    """All that the weekly analysis reads, kept current so that the Monday job never reads old events again."""
+    """All that the weekly analysis reads, kept current so that the Monday job reads no old event or session."""
 
-    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = WEEKLY_BLOCKS):
+    def __init__(self, spark: SparkSession, folder: str, blocks: SessionBlocks = STANDARD_BLOCKS):
         self.sessions = SessionStore(spark, folder, blocks)
         self.products = ProductStore(spark, folder)
         self._orders = Table(spark, folder, "order_deliveries", f"{sessions.ORDERS}, delivery bigint", ("delivery",))
+        self._days = Table(spark, folder, "live_week_days", WEEK_DAYS, BY_WEEK)
+        self._counts = Table(spark, folder, "live_completeness", f"{quality.FIELD_COUNTS}, week_start date", BY_WEEK)
 
     def merge(self, events: DataFrame, delivery: int) -> list[date]:
-        """Add a delivery to all tables. Returns the weeks whose sessions changed, which may need restating."""
-        orders = sessions.build_orders(events).withColumn("delivery", F.lit(delivery))
-        weeks, _, _ = side_by_side(
+        """Add a delivery to all tables. Returns the weeks that changed, which may need restating."""
+        session_weeks, products = side_by_side(
             events.sparkSession,
             lambda: self.sessions.merge(events, delivery),
             lambda: self.products.merge(events, delivery),
-            lambda: self._orders.upsert_partitions(orders),
         )
+        self._orders.upsert_partitions(sessions.build_orders(events).withColumn("delivery", F.lit(delivery)))
+        weeks = sorted({*session_weeks, *self._counts.partitions_of(marts.with_week(products.after, "date"))})
+        if weeks:
+            visits = marts.with_week(self.sessions.read_weeks(weeks), "session_date")
+            product_days = self._product_days().where(F.col("week_start").isin(*weeks))
+            self._counts.replace_partitions(quality.count_fields(visits, product_days, "week_start"), weeks)
+            self._days.replace_partitions(days_per_week(self.sessions.weekly.read_partitions(weeks)), weeks)
         return weeks
 
     def tables(self) -> ShopTables:
         """The tables as of the last delivery."""
-        product_days = self.products.read()
-        completeness = checkpointed(quality.field_completeness(self.sessions.read_sessions(), product_days))
-        return ShopTables(self.sessions.weekly.read(), self._orders.read().drop("delivery"), product_days, completeness)
+        orders, completeness = self._orders.read().drop("delivery"), quality.add_field_counts(self._counts.read())
+        return ShopTables(self.sessions.weekly.read(), orders, self._product_days(), completeness, self._days.read())
+
+    def _product_days(self) -> DataFrame:
+        return marts.with_week(self.products.read(), "date")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from weekglass.functions.measures import money_sum
 from weekglass.operators import marts, quality, sessions
 from weekglass.operators.payload import ShopTables
+from weekglass.operators.weeks import WEEK_DAYS, days_per_week
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
 from weekglass.sources.scratch import checkpointed_together, written
-from weekglass.sources.store import Table
+from weekglass.sources.store import BY_WEEK, Table
+
+_PRODUCT_DAYS = f"{marts.PRODUCT_DAYS}, week_start date"
 
 
 class Warehouse:
@@ -24,38 +27,45 @@ class Warehouse:
         self.orders = Table(spark, folder, "fct_transactions", sessions.ORDERS)
         self.users = Table(spark, folder, "dim_users", marts.USERS)
         self.daily_metrics = Table(spark, folder, "mart_daily_metrics", marts.DAILY_METRICS)
-        self.product_days = Table(spark, folder, "mart_product_daily", marts.PRODUCT_DAYS)
+        self.product_days = Table(spark, folder, "mart_product_daily", _PRODUCT_DAYS, BY_WEEK)
         self.completeness = Table(spark, folder, "dq_field_completeness", quality.COMPLETENESS)
-        self.weekly = Table(spark, folder, "mart_weekly_dimensions", WEEKLY_SEGMENTS)
-        self._finished = Table(spark, folder, "last_build", "finished_at timestamp")
+        self.weekly = Table(spark, folder, "mart_weekly_dimensions", WEEKLY_SEGMENTS, BY_WEEK)
+        self._week_days = Table(spark, folder, "built_weeks", WEEK_DAYS)
 
     def is_built(self) -> bool:
-        """Whether the last build ran to its end, so that all tables describe the same events."""
-        return self._finished.is_complete() and not self._finished.read().isEmpty()
+        """Whether the last build ran to its end, which is when it lists its weeks."""
+        return self._week_days.is_complete() and not self._week_days.read().isEmpty()
+
+    def build(self, events: DataFrame, weekly_only: bool = False) -> None:
+        """Replace the tables. The three that read the export come first, and the rest read those.
 
-    def build(self, events: DataFrame) -> None:
-        """Replace all tables. The three that read the export come first, and the rest read those."""
-        if self._finished.exists():
-            self._finished.replace(self._finished.empty())
+        `weekly_only` leaves the users and the daily metrics as they are, since the weekly analysis reads neither.
+        """
+        if self._week_days.exists():
+            self._week_days.replace(self._week_days.empty())
         side_by_side(
             self.spark,
             lambda: self.sessions.replace(sessions.build_sessions(events)),
             lambda: self.orders.replace(sessions.build_orders(events)),
-            lambda: self.product_days.replace(marts.build_product_days(events)),
+            lambda: self.product_days.replace(_product_days(events)),
         )
         visits = self.sessions.read()
-        side_by_side(
-            self.spark,
+        others = (
             lambda: self.users.replace(marts.build_users(visits)),
             lambda: self.daily_metrics.replace(marts.build_daily_metrics(visits)),
-            lambda: self.completeness.replace(quality.field_completeness(visits, self.product_days.read())),
+        )
+        side_by_side(
+            self.spark,
             lambda: self.weekly.replace(marts.build_weekly_segments(visits)),
+            lambda: self.completeness.replace(quality.field_completeness(visits, self.product_days.read())),
+            *(() if weekly_only else others),
         )
-        self._finished.replace(self.spark.sql("SELECT current_timestamp() AS finished_at"))
+        self._week_days.replace(days_per_week(self.weekly.read()).repartition(1))
 
     def tables(self) -> ShopTables:
         """What the weekly analysis reads."""
-        return ShopTables(self.weekly.read(), self.orders.read(), self.product_days.read(), self.completeness.read())
+        stored = (self.weekly, self.orders, self.product_days, self.completeness, self._week_days)
+        return ShopTables(*(table.read() for table in stored))
 
     def report(self) -> DataFrame:
         """Rows and revenue of each stored table. Sessions, users and days agree, and weeks hold five times that."""
@@ -93,11 +103,15 @@ def scratch_tables(events: DataFrame) -> ShopTables:
         events.sparkSession,
         lambda: written(sessions.build_sessions(events), "sessions"),
         lambda: written(sessions.build_orders(events), "orders"),
-        lambda: written(marts.build_product_days(events), "product-days"),
+        lambda: written(_product_days(events), "product-days"),
     )
     weekly, completeness = checkpointed_together(
         events.sparkSession,
         lambda: marts.build_weekly_segments(visits),
         lambda: quality.field_completeness(visits, product_days),
     )
-    return ShopTables(weekly, orders, product_days, completeness)
+    return ShopTables(weekly, orders, product_days, completeness, days_per_week(weekly))
+
+
+def _product_days(events: DataFrame) -> DataFrame:
+    return marts.with_week(marts.build_product_days(events), "date")

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekglass.jobs.history import History
 from weekglass.jobs.warehouse import Warehouse
@@ -13,7 +15,7 @@ from weekglass.operators.anomalies import detect
 from weekglass.operators.kpis import as_only_property
 from weekglass.operators.payload import ShopTables, build_payloads, gather_facts
 from weekglass.operators.rules import STANDARD_RULES, Rules
-from weekglass.operators.weeks import calendar_of_segments, focus_on
+from weekglass.operators.weeks import DAYS_IN_WEEK, calendar_of, focus_on
 from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.scratch import checkpointed
@@ -38,11 +40,22 @@ class WeeklyAnalysis:
         self.warehouse = Warehouse(spark, target)
         self.history = History(spark, target)
 
-    def run(self, mode: Mode, weeks: Collection[date] | None = None, refresh: bool = False) -> Outcome:
-        """`analyse` the stored analytics tables. They are built first if they are missing or `refresh` is set."""
+    def run(
+        self,
+        mode: Mode,
+        weeks: Collection[date] | None = None,
+        refresh: bool = False,
+        first_day: str | None = None,
+        last_day: str | None = None,
+    ) -> Outcome:
+        """`analyse` the stored analytics tables.
+
+        If they are missing or `refresh` is set, those that it reads are first built from the events of these
+        yyyyMMdd days, by default of all.
+        """
         _check_mode(mode, weeks)
         if refresh or not self.warehouse.is_built():
-            self.warehouse.build(read_events(self.spark, self.source))
+            self.warehouse.build(read_events(self.spark, self.source, first_day, last_day), weekly_only=True)
         return self.analyse(self.warehouse.tables(), mode, weeks)
 
     def analyse(self, tables: ShopTables, mode: Mode, weeks: Collection[date] | None = None) -> Outcome:
@@ -53,7 +66,8 @@ class WeeklyAnalysis:
         all other weeks alone.
         """
         _check_mode(mode, weeks)
-        reported = reported_mondays(tables)
+        complete = complete_mondays(tables)
+        reported = complete[1:]
         if weeks is None:
             weeks = reported[-1:] if mode == "latest" else reported
         outcome = Outcome(sorted(set(weeks) & set(reported)), sorted(set(weeks) - set(reported)))
@@ -62,14 +76,14 @@ class WeeklyAnalysis:
         if mode == "replay":
             self.history.reset()
         if outcome.analysed:
-            self._record(tables, outcome.analysed, mode)
+            self._record(narrowed(tables, complete, outcome.analysed, self.rules), outcome.analysed, mode)
         return outcome
 
     def write_payloads(self, tables: ShopTables) -> DataFrame:
         """Write only the payloads of all reported weeks, and read them back."""
         facts, signals = side_by_side(
             self.spark,
-            lambda: self._facts(tables, calendar_of_segments(tables.weekly)),
+            lambda: self._facts(tables, calendar_of(tables.week_days)),
             lambda: checkpointed(detect(as_only_property(tables.weekly), self.rules)),
         )
         self._store_payloads(facts, signals)
@@ -80,7 +94,7 @@ class WeeklyAnalysis:
         weekly = as_only_property(tables.weekly)
         facts, _, _ = side_by_side(
             self.spark,
-            lambda: self._facts(tables, focus_on(calendar_of_segments(tables.weekly), weeks)),
+            lambda: self._facts(tables, focus_on(calendar_of(tables.week_days), weeks)),
             lambda: self.history.store_signals(weekly, weeks, self.rules),
             lambda: self.history.store_snapshots(weekly, weeks),
         )
@@ -94,10 +108,23 @@ class WeeklyAnalysis:
         self.history.payloads.upsert_partitions(build_payloads(facts, signals, self.source, datetime.now(UTC)))
 
 
-def reported_mondays(tables: ShopTables) -> list[date]:
-    """The weeks that the tables allow to be analysed, in order."""
-    reported = calendar_of_segments(tables.weekly).where("reported")
-    return sorted(week.week_start for week in reported.collect())
+def complete_mondays(tables: ShopTables) -> list[date]:
+    """The complete weeks in order. All but the first can be analysed."""
+    return sorted(week for week, days in tables.week_days.collect() if days >= DAYS_IN_WEEK)
+
+
+def narrowed(tables: ShopTables, complete: list[date], weeks: Collection[date], rules: Rules) -> ShopTables:
+    """The tables cut down to what some of the `complete` weeks need: their baselines, and the week before of products.
+
+    Orders stay whole, since a customer's segment depends on all that they ever bought.
+    """
+
+    def reaching_back(rows: DataFrame, count: int) -> DataFrame:
+        needed = {earlier for week in weeks for earlier in complete[: complete.index(week) + 1][-count - 1 :]}
+        return rows.where(F.col("week_start").isin(*sorted(needed)))
+
+    weekly = reaching_back(tables.weekly, rules.baseline_weeks)
+    return replace(tables, weekly=weekly, product_days=reaching_back(tables.product_days, 1))
 
 
 def _check_mode(mode: Mode, weeks: Collection[date] | None) -> None:

@@ -116,16 +116,19 @@ def compare_kpis(weekly: DataFrame, metrics: Sequence[str] = HEADLINE_KPIS) -> D
 
 def compare_funnel(weekly: DataFrame) -> DataFrame:
     """The funnel's steps against the previous week. The biggest leak is the step that visibly fell most."""
-    shown_change = F.round("change_pct", 1)
+    steps = with_funnel_steps(compare_kpis(weekly, list(FUNNEL_STEPS)))
+    return steps.select(*PROPERTY_WEEK, "step", *COMPARISON, "biggest_leak")
+
+
+def with_funnel_steps(compared: DataFrame) -> DataFrame:
+    """Add to compared metrics their funnel `step`, null for other metrics, and whether it is the biggest_leak."""
+    step = look_up("metric", FUNNEL_STEPS)
+    shown_change = F.when(step.isNotNull(), F.round("change_pct", 1))
     worst_first = Window.partitionBy(*PROPERTY_WEEK).orderBy(
         shown_change.asc_nulls_last(), place_in("metric", FUNNEL_STEPS)
     )
-    return compare_kpis(weekly, list(FUNNEL_STEPS)).select(
-        *PROPERTY_WEEK,
-        look_up("metric", FUNNEL_STEPS).alias("step"),
-        *COMPARISON,
-        ((F.row_number().over(worst_first) == 1) & (F.zeroifnull(shown_change) < 0)).alias("biggest_leak"),
-    )
+    leaks_most = (F.row_number().over(worst_first) == 1) & (F.zeroifnull(shown_change) < 0)
+    return compared.withColumns({"step": step, "biggest_leak": leaks_most})
 
 
 def revenue_bridge(weekly: DataFrame) -> DataFrame:

@@ -69,8 +69,12 @@ def build_daily_metrics(sessions: DataFrame) -> DataFrame:
 
 def build_weekly_segments(sessions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The long weekly table: one row per week for the whole business and for each of its segments."""
-    dated = sessions.withColumn("week_start", week_of("session_date"))
-    return _traffic(by_segment(dated, dimensions), ("week_start", *SEGMENT))
+    return _traffic(by_segment(with_week(sessions, "session_date"), dimensions), ("week_start", *SEGMENT))
+
+
+def with_week(rows: DataFrame, day: str) -> DataFrame:
+    """Add the week_start of a date column."""
+    return rows.withColumn("week_start", week_of(day))
 
 
 def is_total() -> Column:

@@ -26,12 +26,16 @@ NOTE = "Every figure in this document was computed from the event export."
 
 @dataclass(frozen=True)
 class ShopTables:
-    """The tables that a payload is made from. Each is read several times, so pass stored ones."""
+    """The tables that a payload is made from. Each is read several times, so pass stored ones.
+
+    product_days has a week_start too, and week_days holds every week's days_in_data.
+    """
 
     weekly: DataFrame
     orders: DataFrame
     product_days: DataFrame
     completeness: DataFrame
+    week_days: DataFrame
 
 
 def gather_facts(tables: ShopTables, calendar: DataFrame, retail_calendar: DataFrame) -> DataFrame:
@@ -46,8 +50,7 @@ def gather_facts(tables: ShopTables, calendar: DataFrame, retail_calendar: DataF
         calendar.sparkSession,
         partial(with_occasions, calendar, retail_calendar),
         partial(_data_quality, tables.completeness),
-        partial(_kpis, weekly),
-        partial(_funnel, weekly),
+        partial(_kpis_and_funnel, weekly),
         partial(_segments, weekly),
         partial(_purchasers, tables.orders, calendar),
         partial(_customer_segments, tables.orders, calendar),
@@ -107,18 +110,17 @@ def _listed(rows: DataFrame, order: Column | str = "position", only_if: Column |
 
 def _comparisons(name: str, order: tuple[str, ...]) -> Column:
     figures = F.expr("struct(current_value AS current, previous_value AS previous, change_pct, change_points)")
-    return F.map_from_entries(list_in_order(F.struct(name, figures), place_in(name, order)))
-
+    return F.map_from_entries(list_in_order(F.struct(name, figures), place_in(name, order), F.col(name).isin(*order)))
 
-def _kpis(weekly: DataFrame) -> DataFrame:
-    return kpis.compare_kpis(weekly).groupBy("week_start").agg(_comparisons("metric", kpis.HEADLINE_KPIS).alias("kpis"))
 
-
-def _funnel(weekly: DataFrame) -> DataFrame:
+def _kpis_and_funnel(weekly: DataFrame) -> DataFrame:
+    compared = kpis.with_funnel_steps(kpis.compare_kpis(weekly, (*kpis.HEADLINE_KPIS, *kpis.FUNNEL_STEPS)))
     steps = _comparisons("step", tuple(kpis.FUNNEL_STEPS.values()))
     leak = F.max(F.when(F.col("biggest_leak"), F.struct("step", "change_pct")))
-    section = F.struct(steps.alias("steps"), leak.alias("biggest_leak"))
-    return kpis.compare_funnel(weekly).groupBy("week_start").agg(section.alias("funnel"))
+    return compared.groupBy("week_start").agg(
+        _comparisons("metric", kpis.HEADLINE_KPIS).alias("kpis"),
+        F.struct(steps.alias("steps"), leak.alias("biggest_leak")).alias("funnel"),
+    )
 
 
 def _signals(signals: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How far the data can be trusted: field completeness, the notes it earns, and revenue reconciliation."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from weekglass.functions.measures import money_sum
 from weekglass.functions.text import PLACEHOLDERS, is_unusable
 from weekglass.operators.ranking import top
 
-COMPLETENESS = "table_name string, field string, rows_checked bigint, unusable_rows bigint, unusable_pct double"
+FIELD_COUNTS = "table_name string, field string, rows_checked bigint, unusable_rows bigint"
+COMPLETENESS = f"{FIELD_COUNTS}, unusable_pct double"
 
 SESSION_FIELDS = ("source", "medium", "campaign", "country", "device", "landing_page")
 PRODUCT_FIELDS = ("item_name", "item_category")
@@ -25,31 +26,40 @@ CAUTION_NOTE = "Treat %s breakdowns with caution: %.1f%% of %s rows are unknown
 
 def field_completeness(sessions: DataFrame, product_days: DataFrame) -> DataFrame:
     """For each business field, how many rows hold nothing or a placeholder. Each table is read once."""
+    return _with_share(count_fields(sessions, product_days))
+
+
+def add_field_counts(counts: DataFrame) -> DataFrame:
+    """The same from the `count_fields` of the parts of the tables."""
+    totals = (F.sum(name).alias(name) for name in ("rows_checked", "unusable_rows"))
+    return _with_share(counts.groupBy("table_name", "field").agg(*totals))
+
+
+def count_fields(sessions: DataFrame, product_days: DataFrame, *parts: str) -> DataFrame:
+    """The checked and the unusable rows of each business field, for each value of the columns `parts`."""
     session_checks = {name: is_unusable(F.col(name)) for name in SESSION_FIELDS}
     session_checks[SESSION_LEVEL_SOURCE] = F.col("source_scope") != "session"
     product_checks = {name: is_unusable(F.col(name)) for name in PRODUCT_FIELDS}
-    return _count_unusable("sessions", sessions, session_checks).unionByName(
-        _count_unusable("products", product_days, product_checks)
+    return _count_unusable("sessions", sessions, session_checks, parts).unionByName(
+        _count_unusable("products", product_days, product_checks, parts)
     )
 
 
-def _count_unusable(table_name: str, rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    counts = rows.agg(
+def _count_unusable(table_name: str, rows: DataFrame, checks: Mapping[str, Column], parts: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*parts).agg(
         F.count("*").alias("rows_checked"), *(F.count_if(bad).alias(name) for name, bad in checks.items())
     )
     return (
         counts.where("rows_checked > 0")
-        .unpivot("rows_checked", list(checks), "field", "unusable_rows")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "field",
-            "rows_checked",
-            "unusable_rows",
-            F.expr("round(100 * unusable_rows / rows_checked, 1) AS unusable_pct"),
-        )
+        .unpivot([*parts, "rows_checked"], list(checks), "field", "unusable_rows")
+        .select(*parts, F.lit(table_name).alias("table_name"), "field", "rows_checked", "unusable_rows")
     )
 
 
+def _with_share(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("unusable_pct", F.expr("round(100 * unusable_rows / rows_checked, 1)"))
+
+
 def quality_notes(completeness: DataFrame) -> DataFrame:
     """The caution notes, worst field first. The coverage of session-level sources is always stated."""
     unusable_pct = F.col("unusable_pct")

@@ -17,20 +17,22 @@ from weekglass.operators.marts import is_total
 from weekglass.operators.ranking import list_in_order
 
 DAYS_IN_WEEK = 7
+WEEK_DAYS = "week_start date, days_in_data bigint"
 
 
 def calendar_of_sessions(sessions: DataFrame) -> DataFrame:
     """Every week that has sessions, with its place in the sequence of complete weeks."""
     days = F.bit_count(F.bit_or(weekday_bit("session_date"))).cast("bigint")
-    return _calendar(sessions.groupBy(week_of("session_date").alias("week_start")).agg(days.alias("days_in_data")))
+    return calendar_of(sessions.groupBy(week_of("session_date").alias("week_start")).agg(days.alias("days_in_data")))
 
 
-def calendar_of_segments(weekly: DataFrame) -> DataFrame:
-    """The same calendar, taken from a weekly table that is already built."""
-    return _calendar(weekly.where(is_total()).select("week_start", "days_in_data"))
+def days_per_week(weekly: DataFrame) -> DataFrame:
+    """Each week of a weekly table with its days_in_data."""
+    return weekly.where(is_total()).select("week_start", "days_in_data")
 
 
-def _calendar(weeks: DataFrame) -> DataFrame:
+def calendar_of(weeks: DataFrame) -> DataFrame:
+    """The calendar of weeks whose days_in_data are known."""
     complete = F.col("complete")
     in_order = Window.partitionBy(complete).orderBy("week_start")
     return (

@@ -1,34 +1,123 @@
-"""Deliveries kept side by side, so that a table built from them can be corrected part by part.
+"""Upserts into plain files, at a cost that follows the delivery and not the table.
 
-Plain files can't be updated in place safely: a job that stops between reading and rewriting a partition
-loses rows or counts them twice. So each delivery is stored on its own, under the blocks that it touches,
-and the matching partitions of the result are derived afresh. Recording a delivery again replaces it, and
-deriving a partition again repairs it, wherever an earlier try stopped.
+Files can't be updated in place safely, so a delivery writes new versions of just its own keys, as a *layer* on
+each block that it touches, and the newest version of a key counts. A layer takes in those below it that aren't
+much larger. So a block has only logarithmically many, and a row is copied only logarithmically often.
+
+An index of the layers in use is written last. Until then nothing of a delivery shows, wherever it stops.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekglass.sources.scratch import written
 from weekglass.sources.store import Table
 
+Block = tuple
+_GROWTH = 2
+
+
+class Layer(NamedTuple):
+    """The folder that a delivery wrote in a block, and how many delivered rows went into it."""
+
+    block: Block
+    delivery: int
+    rows: int
 
-class Touched(NamedTuple):
-    """The blocks that a delivery touched, and what all deliveries so far hold for those blocks."""
 
-    blocks: list
-    entries: DataFrame
+class Change(NamedTuple):
+    """The rows of a delivery's keys before and after it."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 class Ledger:
-    """Rows partitioned by the column `block` and by the number of the `delivery` that brought them."""
+    """A table that deliveries update by `key`. The key must fix the `blocks` columns, which partition it."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str], blocks: Sequence[str]
+    ):
+        self._key, self._blocks = F.struct(*key), tuple(blocks)
+        self._versions = Table(spark, folder, name, f"{columns}, delivery bigint", (*blocks, "delivery"))
+        layer = [*(f"{each} {self._versions.schema[each].dataType.simpleString()}" for each in blocks), "delivery bigint"]
+        self._index = Table(spark, folder, f"{name}_index", f"{', '.join(layer)}, rows bigint, as_of bigint", ("as_of",))
+
+    def deliveries(self) -> list[int]:
+        """The numbers of the finished deliveries, in order."""
+        return sorted(map(int, self._index.partition_names()))
+
+    def read(self, wanted: Callable[[Block], bool] = lambda block: True) -> DataFrame:
+        """The current rows of the `wanted` blocks. No other folder is even listed."""
+        return self._current([stack for block, stack in self._stacks(self.deliveries()).items() if wanted(block)])
+
+    def upsert(
+        self, rows: DataFrame, delivery: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Change:
+        """Replace all rows of the delivered keys, by `rows` or by what `combine` makes of the old and the new.
+
+        Numbers must rise, and each must always stand for the same rows. A repeat stores nothing. Without
+        a number, the delivery takes the next.
+        """
+        finished = self.deliveries()
+        delivery = max(finished, default=0) + 1 if delivery is None else delivery
+        rows = written(rows.to(self._versions.schema[:-1]), "delivery")
+        counts = {tuple(block): count for *block, count in rows.groupBy(*self._blocks).count().collect()}
+        stacks = self._stacks([number for number in finished if number < delivery])
+        before = self._matched(self._current([stacks[block] for block in counts]), rows, "left_semi")
+        after = combine(before.unionByName(rows)) if combine else rows
+        if counts and delivery not in finished:
+            if finished and delivery < finished[-1]:
+                raise ValueError(f"Delivery {delivery} can't follow delivery {finished[-1]}")
+            absorbed = [_push(stacks[block], Layer(block, delivery, count)) for block, count in counts.items()]
+            layers = self._matched(self._current(absorbed), rows, "left_anti").unionByName(after)
+            self._versions.upsert_partitions(layers.withColumn("delivery", F.lit(delivery)))
+            self._commit(stacks, delivery)
+        return Change(before, after)
+
+    def _stacks(self, deliveries: list[int]) -> dict[Block, list[Layer]]:
+        """Each block's layers after these deliveries, oldest first. The index has one row per folder."""
+        stacks = defaultdict(list)
+        entries = self._index.read_partitions(deliveries[-1:]).collect() if deliveries else []
+        for *block, delivery, rows, _ in sorted(entries):
+            stacks[tuple(block)].append(Layer(tuple(block), delivery, rows))
+        return stacks
+
+    def _commit(self, stacks: dict[Block, list[Layer]], delivery: int) -> None:
+        entries = [(*layer.block, layer.delivery, layer.rows, delivery) for stack in stacks.values() for layer in stack]
+        index = pa.table(list(map(list, zip(*entries, strict=True))), self._index.schema.names)
+        self._index.upsert_partitions(self._index.spark.createDataFrame(index))
+
+    def _current(self, stacks: list[list[Layer]]) -> DataFrame:
+        """The bottom layers, which hold most rows, are only filtered by the keys of those above."""
+        bottom, upper = [layer for stack in stacks for layer in stack[:1]], [layer for stack in stacks for layer in stack[1:]]
+        rows = self._load(bottom).drop("delivery")
+        if not upper:
+            return rows
+        versions = self._load(upper).withColumn("ledger_key", self._key)
+        last = versions.groupBy("ledger_key").agg(F.max("delivery").alias("delivery"))
+        newest = versions.join(last, ["ledger_key", "delivery"], "left_semi").select(rows.columns)
+        return self._matched(rows, versions, "left_anti").unionByName(newest)
+
+    def _load(self, layers: list[Layer]) -> DataFrame:
+        return self._versions.read_folders([(*layer.block, layer.delivery) for layer in layers])
+
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Keys are compared as structs, in which nulls are equal."""
+        keys = others.select(self._key.alias("ledger_key"))
+        return rows.withColumn("ledger_key", self._key).join(keys, "ledger_key", how).drop("ledger_key")
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, block: str):
-        self.table = Table(spark, folder, name, f"{columns}, delivery bigint", (block, "delivery"))
 
-    def record(self, rows: DataFrame, delivery: int) -> Touched:
-        """Store a delivery. A number must always stand for the same rows."""
-        self.table.upsert_partitions(rows.withColumn("delivery", F.lit(delivery)))
-        blocks = self.table.partitions_of(self.table.read_partitions(["*"], delivery))
-        return Touched(blocks, self.table.read_partitions(blocks))
+def _push(stack: list[Layer], layer: Layer) -> list[Layer]:
+    """Put a layer on a stack, and return those that it takes the place of, oldest first."""
+    absorbed = []
+    while stack and stack[-1].rows < _GROWTH * layer.rows:
+        absorbed.insert(0, stack.pop())
+        layer = layer._replace(rows=layer.rows + absorbed[0].rows)
+    stack.append(layer)
+    return absorbed

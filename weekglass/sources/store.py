@@ -13,6 +13,7 @@ from weekglass.sources.scratch import checkpointed, written
 
 # Partition values appear in folder names as they are, so text must come from `text.folder_name`.
 PartitionValue = date | int | str
+BY_WEEK = ("week_start",)
 
 # CSV that gives back quotes, padding and line breaks as they were written.
 FORMAT_OPTIONS = {
@@ -65,18 +66,23 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
-        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written has none."""
         return self._load([self.path])
 
-    def read_partitions(self, values: Collection[PartitionValue], *below: PartitionValue) -> DataFrame:
-        """The rows with these values, or '*', in the first partition column and `below` in the next ones.
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows with these values in the first partition column. No other folder is even listed."""
+        return self._load([self._folder_of([value]) for value in set(values)])
 
-        No other folder is even listed.
-        """
-        return self._load([self._folder_of([value, *below]) for value in set(values)])
+    def read_folders(self, partitions: Collection[Sequence[PartitionValue]]) -> DataFrame:
+        """The rows of partitions that are known to exist, each given by its values."""
+        return self._read([self._folder_of(values) for values in partitions])
+
+    def partition_names(self) -> list[str]:
+        """The stored values of the first partition column, as their folders spell them."""
+        return [path.rpartition("=")[2] for path in _matching_paths(self.spark, self._folder_of(["*"]))]
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The values of the first partition column among some rows: one per folder that they would fill."""
@@ -131,7 +137,9 @@ class Table:
         return self.path + "".join(f"/{name}={value}" for name, value in zip(self.partition_by, values, strict=False))
 
     def _load(self, patterns: list[str]) -> DataFrame:
-        folders = [folder for pattern in patterns for folder in _matching_paths(self.spark, pattern)]
+        return self._read([folder for pattern in patterns for folder in _matching_paths(self.spark, pattern)])
+
+    def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self._options)
         # The text reader takes a declared partition column for data unless it finds a folder of that name.
         if not folders or (self.file_format == "text" and not reader.load(folders).inputFiles()):

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weekglass.jobs.incremental import WEEKLY_BLOCKS, LiveWarehouse, ProductStore, SessionBlocks, SessionStore
+from weekglass.jobs.incremental import STANDARD_BLOCKS, LiveWarehouse, ProductStore, SessionBlocks, SessionStore
 from weekglass.operators.sessions import ORDERS, build_orders
 from weekglass.sources.store import Table
 from weekglass.streaming.feeds import merge_batches, writer_for
 
 
 def keep_sessions(
-    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = WEEKLY_BLOCKS
+    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = STANDARD_BLOCKS
 ) -> StreamingQuery:
     """Keep the sessions of a `SessionStore` current."""
     store = SessionStore(events.sparkSession, target, blocks)
@@ -23,7 +23,7 @@ def keep_product_days(events: DataFrame, target: str, every: str | None = None)
 
 
 def keep_warehouse(
-    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = WEEKLY_BLOCKS
+    events: DataFrame, target: str, every: str | None = None, blocks: SessionBlocks = STANDARD_BLOCKS
 ) -> StreamingQuery:
     """Keep a whole `LiveWarehouse` current, in place of the streams for its single tables."""
     return merge_batches(events, LiveWarehouse(events.sparkSession, target, blocks).merge, target, "warehouse", every)

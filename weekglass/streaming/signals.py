@@ -1,6 +1,6 @@
 """Raising and revising signals while the weekly figures of many properties are being delivered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,52 +8,84 @@ from weekglass.functions.dates import run_id
 from weekglass.jobs.history import SIGNALS
 from weekglass.operators.anomalies import detect
 from weekglass.operators.joins import join_hot_keys
-from weekglass.operators.kpis import PROPERTY_WEEK, reported_weeks
-from weekglass.operators.marts import SEGMENT
-from weekglass.operators.ranking import top
+from weekglass.operators.kpis import PROPERTY_WEEK
+from weekglass.operators.marts import SEGMENT, is_total
 from weekglass.operators.rules import STANDARD_RULES, Rules
+from weekglass.operators.weeks import DAYS_IN_WEEK, WEEK_DAYS
+from weekglass.session import side_by_side
 from weekglass.sources.ledger import Ledger
 from weekglass.sources.schemas import INPUTS
-from weekglass.sources.scratch import checkpointed
-from weekglass.sources.store import Table
+from weekglass.sources.scratch import written
 from weekglass.streaming.feeds import merge_batches
 
+BUCKETS = 16
+
 
 class SignalStore:
-    """The current signals of every property and week.
+    """The current signals of every property and week, stored by week and by one of `buckets` of properties.
 
-    A delivered row can complete a week, and so change the comparisons and baselines of every later week
-    of its property, but of no earlier one. Just those weeks are judged again. Each new judgement is
-    recorded as a revision that replaces the week's signals whole, even if it has none.
+    A delivered row changes its own week, and the complete weeks after it that have it in their baseline.
+    Just those are judged again, from just their own and their baseline's figures. A new judgement replaces
+    the week's signals whole, even if it has none. `buckets` must stay the same for the life of the store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES, buckets: int = BUCKETS):
+        def ledger(name: str, columns: str, key: tuple[str, ...], *blocks: str) -> Ledger:
+            return Ledger(spark, folder, name, f"{columns}, bucket int", key, ("bucket", *blocks))
+
         self.rules = rules
-        delivered = f"{INPUTS['property_weeks']}, delivery bigint"
-        self._figures = Table(spark, folder, "figure_deliveries", delivered, ("delivery",))
-        self._revisions = Ledger(spark, folder, "signal_revisions", SIGNALS, "week_start")
-        self.signals = Table(spark, folder, "live_signals", SIGNALS, ("week_start",))
+        self._bucket = F.pmod(F.hash("property_id"), F.lit(buckets))
+        self._weeks = ledger("live_property_weeks", f"property_id bigint, {WEEK_DAYS}", PROPERTY_WEEK)
+        self._figures = ledger("live_figures", INPUTS["property_weeks"], (*PROPERTY_WEEK, *SEGMENT), "week_start")
+        self._signals = ledger("live_signals", SIGNALS, PROPERTY_WEEK, "week_start")
+
+    def read(self) -> DataFrame:
+        """The signals that hold for all figures delivered so far."""
+        return self._signals.read().where("metric IS NOT NULL").drop("bucket")
 
     def merge(self, figures: DataFrame, delivery: int) -> None:
         """Take in weekly figures, new or corrected. Deliveries must be numbered in the order of merging."""
-        self._figures.upsert_partitions(figures.withColumn("delivery", F.lit(delivery)))
-        touched = self._revisions.record(self._judge_again(self._figures.read_partitions([delivery])), delivery)
-        newest = F.max("delivery").over(Window.partitionBy(*PROPERTY_WEEK))
-        current = touched.entries.withColumn("newest", newest).where("delivery = newest AND metric IS NOT NULL")
-        self.signals.replace_partitions(current, touched.blocks)
+        figures = figures.withColumn("bucket", self._bucket).distinct()
+        stored, _ = side_by_side(
+            figures.sparkSession,
+            lambda: self._figures.upsert(figures, delivery),
+            lambda: self._weeks.upsert(figures.where(is_total()), delivery),
+        )
+        self._signals.upsert(self._judged(written(self._reach(stored.after), "reach")), delivery)
+
+    def _reach(self, delivered: DataFrame) -> DataFrame:
+        """The weeks of each property that must be read, and whether each is `affected` or only part of a baseline."""
+        buckets = set(delivered.select("bucket").distinct().collect())
+        complete = self._weeks.read(buckets.__contains__).where(F.col("days_in_data") >= DAYS_IN_WEEK)
+        calendars = complete.groupBy("property_id").agg(F.sort_array(F.collect_list("week_start")).alias("complete"))
+
+        def widened(weeks: str, neighbours: str) -> str:
+            near = f"transform({weeks}, week -> slice({neighbours}, 1, {self.rules.baseline_weeks}))"
+            return f"array_union({weeks}, coalesce(flatten({near}), array()))"
+
+        return (
+            delivered.groupBy("property_id")
+            .agg(F.collect_set("week_start").alias("delivered"))
+            .join(calendars, "property_id", "left")
+            .withColumn("changed", F.expr(widened("delivered", "filter(complete, other -> other > week)")))
+            .withColumn("needed", F.expr(widened("changed", "reverse(filter(complete, other -> other < week))")))
+            .withColumn("week_start", F.explode("needed"))
+            .select(*PROPERTY_WEEK, F.array_contains("changed", F.col("week_start")).alias("affected"))
+        )
 
-    def _judge_again(self, delivered: DataFrame) -> DataFrame:
+    def _judged(self, reach: DataFrame) -> DataFrame:
         """The signals of the affected weeks, and for each such week one blank row that marks it as judged."""
-        affected = delivered.groupBy("property_id").agg(F.min("week_start").alias("since"))
-        versions = join_hot_keys(self._figures.read(), affected, "property_id", "left_semi")
-        weekly = checkpointed(top(versions, [*PROPERTY_WEEK, *SEGMENT], [F.desc("delivery")], 1))
-        judged = detect(weekly, self.rules).unionByName(reported_weeks(weekly), allowMissingColumns=True)
-        revised = join_hot_keys(judged, affected, "property_id").where("week_start >= since")
-        return revised.withColumn("run_id", run_id("week_start"))
+        blocks = set(reach.select(self._bucket, "week_start").distinct().collect())
+        weekly = written(join_hot_keys(self._figures.read(blocks.__contains__), reach, PROPERTY_WEEK, "left_semi"), "weeks")
+        affected = reach.where("affected").select(*PROPERTY_WEEK)
+        signals = join_hot_keys(detect(weekly, self.rules), affected, PROPERTY_WEEK, "left_semi")
+        marked = signals.unionByName(affected, allowMissingColumns=True)
+        return marked.withColumns({"run_id": run_id("week_start"), "bucket": self._bucket})
 
 
 def keep_signals(
-    figures: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
+    figures: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep a `SignalStore` current."""
-    return merge_batches(figures, SignalStore(figures.sparkSession, target, rules).merge, target, "signals", every)
+    store = SignalStore(figures.sparkSession, target, rules, buckets)
+    return merge_batches(figures, store.merge, target, "signals", every)
