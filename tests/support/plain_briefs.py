@@ -83,7 +83,7 @@ def check(texts: object, allowed: set[float]) -> tuple[int, list[str]]:
 
     found = [number for text in leaves(texts) if type(text) is str for number in numbers_in(text)]
     claimed = [number for number in found if number["value"] > 10 or number["decimals"] or number["suffix"]]
-    return len(claimed), sorted(number["token"] for number in claimed if not backed(**number))
+    return len(claimed), [number["token"] for number in claimed if not backed(**number)]
 
 
 def texts_as_written(found: dict) -> dict[str, str]:
@@ -222,7 +222,7 @@ class PlainBriefs:
                 row["outcome"] = "no_payload"
             else:
                 row["numbers_checked"], tokens = check(row["texts"], self.allowed[row["payload_id"]])
-                row |= {"invalid_count": len(tokens), "invalid_tokens": "|".join(tokens), "passed": not tokens}
+                row |= {"invalid_count": len(tokens), "invalid_tokens": "|".join(sorted(tokens)), "passed": not tokens}
                 row["outcome"] = "invented" if tokens else "passed"
         return rows
 
@@ -403,6 +403,22 @@ class PlainBriefs:
             derived = {"run_id": f"week_{run['week_start']}", "invented_first_try": run["invented_numbers_first_try"]}
             yield pick(run, *columns, "headline", *COSTS) | derived
 
+    def failed_brief_runs(self):
+        saved = {row["payload_id"]: row for row in self.archive}
+        for run in (run for run in self.runs if run["status"] != "validated"):
+            payload, work = saved.get(run["payload_id"], {}), pick(run, "payload_id", "model")
+            reasons = {"missing_payload": not payload, "unreadable_payload": payload.get("doc") is None}
+            reasons |= {"stopped": len(run["used"]) < 3, "rejected": True}
+            finished = [other["run_no"] for other in self.runs if pick(other, *work) == work and other["status"] != "error"]
+            resolved_by = min((number for number in finished if number > run["run_no"]), default=None)
+            yield pick(run, *work, "run_no", "status") | pick(payload, "site_id", "week_start") | {
+                "reason": next(reason for reason, applies in reasons.items() if applies),
+                "outcomes": "|".join(row["outcome"] for row in run["used"]),
+                "invalid_tokens": run["used"][-1].get("invalid_tokens"),
+                "resolved_by": resolved_by,
+                "needs_rerun": run["status"] == "error" and resolved_by is None,
+            }
+
     def report_caveats(self):
         for run in self.current.values():
             texts = under(run["texts"], "data_caveats") + run["doc"]["data_quality"]["notes"]

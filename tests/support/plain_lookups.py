@@ -7,9 +7,21 @@ from functools import cached_property, partialmethod
 
 from tests.support.awkward import TOOLS
 from tests.support.compare import read_table
-from tests.support.plain_briefs import GRADES, PlainBriefs, check, find_object, headline_of, magnitudes, pick, under
+from tests.support.plain_briefs import (
+    GRADES,
+    PlainBriefs,
+    check,
+    find_object,
+    headline_of,
+    leaves,
+    magnitudes,
+    pick,
+    under,
+)
 
 FILTERS = ("severity", "dimension", "direction")
+MEMBERS = ("evidence", "likely_drivers", "recommended_action", "data_used")
+ERRORS = ("first_error", "second_error")
 
 
 def _comparison(name: str, figures: dict) -> dict:
@@ -183,6 +195,17 @@ class PlainLookups(PlainBriefs):
             outcome |= {"turn_id": turn["turn_id"], "calls": len(self._calls(turn))}
             yield pick(outcome, "turn_id", "status", "calls", "attempts", "answer", "numbers_checked")
 
+    def answer_questions_with_model(self):
+        """As if a model replied with the logged texts, and failed where there is none."""
+        for turn in read_table(self.data_dir, "assistant_turns"):
+            outcome = {"status": "no_data", "attempts": 0, "turn_id": turn["turn_id"], "calls": len(self._calls(turn))}
+            if weeks := self._weeks(turn["site_id"]):
+                outcome |= self._judge({**turn, "answer_texts": [*(turn["answer_texts"] or []), None, None]})
+                outcome |= {"first_week": weeks[0]["week_start"], "last_week": weeks[-1]["week_start"]}
+                outcome |= pick(self._resolve(turn["site_id"], turn["selected_week"])[1], "week_start")
+            settled = ("turn_id", "status", "calls", "attempts", "answer", "numbers_checked")
+            yield pick(outcome, *settled, "first_week", "last_week", "week_start", *MEMBERS, *ERRORS)
+
     def _judge(self, turn: dict) -> dict:
         returned = [
             {**row, "position": None, "path": None}
@@ -190,11 +213,19 @@ class PlainLookups(PlainBriefs):
             for row in self._look_up({**call, "site_id": turn["site_id"], "week_text": str(call["week_start"] or "")})
         ]
         texts = (turn["answer_texts"] or [])[:2]
+        errors = {}
         for attempt, text in enumerate(texts, 1):
-            said = pick(
-                find_object(text)[1] or {}, "answer", "evidence", "likely_drivers", "recommended_action", "data_used"
-            )
+            found = find_object(text)[1]
+            said = pick(found or {}, "answer", *MEMBERS)
             checked, invented = check(said, magnitudes(returned))
-            if type(said["answer"]) is str and said["answer"] and not invented:
-                return {"status": "answered", "attempts": attempt, "answer": said["answer"], "numbers_checked": checked}
-        return {"status": "data_only", "attempts": len(texts)}
+            faults = {
+                "call failed": text is None,
+                "no object": found is None,
+                "empty answer": type(said["answer"]) is not str or not said["answer"],
+                f"unverified numbers: {', '.join(invented[:6])}": invented,
+            }
+            if not any(faults.values()):
+                joined = {name: "|".join(leaf for leaf in leaves(said[name]) if type(leaf) is str) for name in said}
+                return {"status": "answered", "attempts": attempt, "numbers_checked": checked, **joined, **errors}
+            errors[ERRORS[attempt - 1]] = next(fault for fault, applies in faults.items() if applies)
+        return {"status": "data_only", "attempts": len(texts), **errors}

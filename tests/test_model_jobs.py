@@ -1,16 +1,22 @@
 """The jobs that call a language model, with scripted ones. All conversations are made up for the tests."""
 
 import json
+import os
+import threading
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support.builders import action, brief, document, frame, saved, signal
 from tests.support.compare import assert_same_rows, rows_of
-from weekglass.jobs.assistant import answer_with_model
+from weekglass.jobs.assistant import answer_log, answer_with_model
 from weekglass.jobs.briefs import AuditTrail, BriefStore, Evaluation, logged_runs
-from weekglass.jobs.chat import Model
+from weekglass.jobs.chat import Model, opening
 from weekglass.jobs.drafting import request_briefs
+from weekglass.jobs.failures import FailureLog
 from weekglass.operators.briefs import BRIEF
+from weekglass.operators.reports import render_reports
 
 NAME = "vendor/model:free"
 GOOD = brief(headline="<b>Revenue</b> fell 55.9%.", actions=[action(owner="the data team", priority="URGENT")])
@@ -72,14 +78,64 @@ def test_a_resumed_run_repeats_only_the_failed_calls_and_logs_each_reply_once(sp
 def test_stored_briefs_say_why_attempts_failed_and_errors_are_listed(spark, runs, tmp_path):
     store = BriefStore(spark, str(tmp_path))
     store.store(runs)
-    assert sorted(row["payload_id"] for row in rows_of(store.runs_to_repeat.read())) == [4, 5]
     store.store(runs.where("payload_id = 1"))
+    assert sorted(row["payload_id"] for row in rows_of(store.failures.read().where("needs_rerun"))) == [4, 5]
     files = sorted(tmp_path.glob("briefs/week_start=*/model_folder=vendor_model_free-*/*.json"))
     first, _, third = (json.loads(file.read_text()) for file in files)
     assert first["brief"]["actions"] == [action(owner="Analytics & tracking", priority="high")]
     assert [attempt["outcome"] for attempt in third["attempt_log"]] == ["bad_schema", "invented", "out_of_tokens"]
 
 
+def test_a_models_errors_outlive_other_runs_until_a_rerun_finishes(spark, runs, tmp_path):
+    log, success = FailureLog(spark, str(tmp_path)), runs.where("payload_id = 1").withColumn("payload_id", F.lit(4))
+    for load in (runs, success.replace(NAME, "other", "model"), runs):
+        log.record(load)
+    open_runs = rows_of(log.read().where("needs_rerun").orderBy("payload_id"))
+    assert [(row["payload_id"], row["reason"]) for row in open_runs] == [(4, "stopped"), (5, "stopped")]
+    invented, raised = open_runs[1]["messages"]
+    assert "3.5 in headline" in invented and raised.startswith("IndexError")
+    log.record(success.withColumn("run_no", F.lit(3)))
+    found = log.read().orderBy("payload_id").select("payload_id", "resolved_by", "needs_rerun").collect()
+    assert found == [(3, None, False), (4, 3, False), (5, None, True)]
+
+
+def test_after_a_worker_dies_only_its_wave_is_called_again(spark, tmp_path):
+    tally = tmp_path / "calls.txt"
+
+    def chat(messages):
+        with tally.open("a") as file:
+            file.write(".")
+        if tally.stat().st_size == 40:
+            os._exit(1)
+        return "fine", 1, 1
+
+    conversations = spark.range(40).withColumn("messages", opening("", F.col("id").cast("string")))
+    model = Model(NAME, chat, parallel_calls=1, calls_per_wave=5)
+    with pytest.raises(Py4JJavaError):
+        model.ask(conversations, str(tmp_path), "id")
+    saved_calls = spark.read.parquet(str(tmp_path / "model_calls")).count()
+    assert model.ask(conversations, str(tmp_path), "id").where("raw_text = 'fine'").count() == 40
+    assert saved_calls >= 30 and tally.stat().st_size == 40 + (40 - saved_calls)
+
+
+def test_a_task_makes_its_calls_at_the_same_time(spark, tmp_path):
+    def chat(messages, shared={}):
+        shared.setdefault("barrier", threading.Barrier(4)).wait(timeout=20)
+        return "fine", 1, 1
+
+    conversations = spark.range(4).withColumn("messages", opening("", F.lit("")))
+    assert Model(NAME, chat, 4).ask(conversations, str(tmp_path), "id").where("failure IS NULL").count() == 4
+
+
+def test_a_report_shows_revenue_against_the_peak_of_the_whole_history(spark, runs):
+    weeks = [saved(100 + week, document(revenue=(72960 if week == -28 else 10, 1, 1)), week=week) for week in range(-28, 1)]
+    archive = frame(spark, "saved_payloads", [*weeks, saved(1, document())])
+    for span, bars in ((None, 30), (4, 4)):
+        (page,) = rows_of(render_reports(runs.where("payload_id = 1"), archive, span))
+        assert (page["share_of_peak"], page["html"].count("<meter")) == (0.25, bars)
+        assert '<meter value="0.250">' in page["html"]
+
+
 def test_only_the_primary_models_briefs_are_published(spark, runs, tmp_path):
     store, evaluation = BriefStore(spark, str(tmp_path)), Evaluation(spark, str(tmp_path))
     store.store(runs)
@@ -108,7 +164,7 @@ def test_reports_show_the_figures_and_escape_what_the_model_wrote(spark, runs, a
     assert "<h1>&lt;b&gt;Revenue&lt;/b&gt; fell 55.9%.</h1>" in pages[1]
     assert "<td>Revenue</td><td>$18,240</td><td>$41,370</td><td>-55.9%</td>" in pages[1]
     assert '<th>2020-11-09</th><td>$18,240</td><td><meter value="1.000">' in pages[1]
-    assert [pages[week].count("<meter") for week in (1, 2, 3)] == [1, 2, 3]
+    assert [pages[week].count("<meter") for week in (1, 2, 3)] == [5, 5, 5]
     assert "<h2>Risks</h2>" not in pages[1]
     assert NAME in pages[1]
     assert "by rule" in pages[3]
@@ -117,13 +173,16 @@ def test_reports_show_the_figures_and_escape_what_the_model_wrote(spark, runs, a
 def test_the_assistant_plans_looks_up_answers_and_retries(spark, archive, tmp_path):
     def chat(messages):
         question = messages[1]["content"]
+        assert "Saved weeks: 2020-11-09 to 2020-12-07. Week on screen: 2020-12-07." in question
+        if "unlucky" in question:
+            raise TimeoutError("no reply")
         if '"calls"' in messages[0]["content"]:
             return '{"calls": [{"tool": "get_week_kpis", "args": {"week": "2020-11-18"}}]}', 1, 1
         corrected = len(messages) > 2 and "77%" in messages[-1]["content"] and "stubborn" not in question
         honest = '"current_value":18240' in question and ("careful" in question or corrected)
-        return json.dumps({"answer": "It was 18,240." if honest else "Up 77%."}), 1, 1
+        return json.dumps({"answer": "It was 18,240." if honest else "Up 77%.", "evidence": ["a", ["b"]]}), 1, 1
 
-    asked = [(1, "careful"), (1, "hasty"), (1, "stubborn"), (7, "careful")]
+    asked = [(1, "careful"), (1, "hasty"), (1, "stubborn"), (7, "careful"), (1, "unlucky")]
     turns = [{"turn_id": n, "site_id": site, "question": text} for n, (site, text) in enumerate(asked)]
     questions = frame(spark, "turn_id long, site_id long, selected_week string, question string", turns)
     unpublished = frame(spark, f"payload_id long, status string, brief {BRIEF}", [])
@@ -135,6 +194,13 @@ def test_the_assistant_plans_looks_up_answers_and_retries(spark, archive, tmp_pa
         ("answered", 2, "It was 18,240."),
         ("data_only", 2, None),
         ("no_data", 0, None),
+        ("data_only", 2, None),
     ]
+    invented = "unverified numbers: 77%"
+    errors = [(None, None), (invented, None), (invented, invented), (None, None), ("call failed", "call failed")]
+    assert [(row["first_error"], row["second_error"]) for row in rows] == errors
+    assert (rows[0]["evidence"], rows[0]["data_used"]) == (["a", "b"], [])
+    assert dict(rows[4]["call_failures"]) == dict.fromkeys(range(3), "TimeoutError('no reply')")
+    assert answer_log(spark, str(tmp_path)).read().count() == 5
     (shown,) = rows[2]["retrieved"]
     assert {row["week_start"] for row in json.loads(shown["data"])} == {"2020-11-16"}

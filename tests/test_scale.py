@@ -1,6 +1,7 @@
 """The properties of the physical plans that matter on a large cluster."""
 
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from tests.support.compare import assert_same_rows
 from weekglass.jobs.ingest import daily_volumes, store_by_day
 from weekglass.operators import baselines, briefs, lookups, validation
 from weekglass.operators.joins import join_hot_keys
+from weekglass.operators.running import with_running_totals
 from weekglass.plans.catalogue import QUERIES
-from weekglass.sources.inputs import read_events
+from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.schemas import TRAFFIC_MEASURES
 
 
@@ -59,11 +61,31 @@ def test_a_range_of_days_prunes_partitions(spark, sample_dir, tmp_path):
     assert "<= 20201103" in filters
 
 
-@pytest.mark.parametrize("name", ["top_segments", "product_movers", "brief_score"])
+@pytest.mark.parametrize("name", ["top_segments", "product_movers"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+def test_replies_are_cut_to_three_before_their_only_shuffle(spark, sample_dir):
+    plan = plan_of(briefs.first_replies(read_input(spark, sample_dir, "brief_replies")))
+    assert re.search(r"dense_rank\(.*\), 3, Partial", plan)
+    for whole in (plan, plan_of(QUERIES["brief_score"](spark, sample_dir))):
+        assert len(re.findall(r"\) Exchange\nInput .*raw_text", whole)) == 1
+
+
+def test_segment_transitions_shuffle_only_their_totals(spark, sample_dir):
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan_of(QUERIES["rfm_transitions"](spark, sample_dir)))
+    assert [re.findall(r"(\w+)#", each) for each in keys] == [["week_start", "from_segment", "to_segment"]]
+
+
+def test_running_totals_carry_across_ranges(cramped):
+    rows = with_hot_key(cramped, 3000, "key").withColumn("key", F.nullifzero("key"))
+    found = with_running_totals(rows, {"total": F.col("id")}, ["id"], within=["key"])
+    hot = [row for row in found.withColumn("task", F.spark_partition_id()).orderBy("id").collect() if row.key is None]
+    assert [row.total for row in hot] == list(accumulate(row.id for row in hot))
+    assert len({row.task for row in hot}) > 1
+
+
 @pytest.fixture(scope="module")
 def cramped(spark):
     """A session in which nothing is small enough to broadcast and a few kilobytes are a large partition."""

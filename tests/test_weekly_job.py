@@ -1,6 +1,7 @@
 """The weekly job from events to history, and the payloads that it writes."""
 
 import json
+import re
 import shutil
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -12,10 +13,13 @@ from tests.support.builders import event, monday, write_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain_briefs import pick
 from weekglass.cli import main
+from weekglass.jobs.chat import Model
 from weekglass.jobs.history import History
+from weekglass.jobs.newsletter import Newsletter
 from weekglass.jobs.warehouse import Warehouse
-from weekglass.jobs.weekly import WeeklyAnalysis
+from weekglass.jobs.weekly import WeeklyAnalysis, complete_mondays, narrowed
 from weekglass.operators import marts
+from weekglass.operators.rules import Rules
 from weekglass.plans.briefs import weekly_headline
 from weekglass.plans.statements import statement
 from weekglass.plans.weekly import weekly_payload
@@ -102,6 +106,28 @@ def test_the_monday_job_reuses_the_stored_tables_and_touches_one_week(analysis):
     assert runs_of(analysis) == {**before, monday(2): ("latest", *before[monday(2)][1:])}
 
 
+def test_the_monday_job_reads_only_the_partitions_of_its_weeks(spark, sample_dir, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.build(read_events(spark, sample_dir), weekly_only=True)
+    assert not warehouse.users.exists()
+    complete = complete_mondays(warehouse.tables())
+    needed = narrowed(warehouse.tables(), complete, complete[-1:], Rules())
+    for table, weeks in ((needed.weekly, complete[-5:]), (needed.product_days, complete[-2:])):
+        table.explain("formatted")
+        (filters,) = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+        assert re.findall(r"\d{4}-\d\d-\d\d", filters) == list(map(str, weeks))
+
+
+def test_the_newsletter_follows_its_range_of_days_and_mails_the_newest_week(spark, replayed, tmp_path):
+    newsletter = Newsletter(spark, str(replayed.parent / "source"), str(tmp_path))
+    silent = Model("silent", lambda messages: ("", 0, 0))
+    newsletter.run(silent, "team@example.com", last_day="20201115")
+    (week,), (mail,) = rows_of(newsletter.overview()), rows_of(newsletter.outbox.read())
+    assert (week["week_start"], week["status"], week["attempts"], week["share_of_peak"]) == (monday(1), "fallback", 3, 1)
+    assert (mail["recipient"], mail["subject"]) == ("team@example.com", "Marketing brief: week of 2020-11-09")
+    assert "<h1>Revenue changed -50% vs previous week in the whole business.</h1>" in mail["html"]
+
+
 def test_live_tables_give_the_same_history_as_a_rebuild(spark, replayed, tmp_path):
     source, inbox, target = str(replayed.parent / "source"), str(tmp_path / "inbox"), str(tmp_path / "target")
     for arrived in ("event_date >= '20201111'", "event_date < '20201111'"):

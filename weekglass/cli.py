@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekglass.jobs import assistant, briefs, dictionary, drafting, ingest, warehouse
 from weekglass.jobs.chat import Model
+from weekglass.jobs.failures import FailureLog
 from weekglass.jobs.history import History
 from weekglass.jobs.incremental import LiveWarehouse
+from weekglass.jobs.newsletter import Newsletter
 from weekglass.jobs.weekly import WeeklyAnalysis
-from weekglass.operators.assistant import SETTLED_TURNS
 from weekglass.plans.catalogue import QUERIES
 from weekglass.session import build_session
 from weekglass.sources.archive import Weeks, select_weeks
 from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.scratch import checkpointed
 from weekglass.sources.shards import read_shard_files
-from weekglass.sources.store import Table
 from weekglass.streaming import events, replies, signals
 from weekglass.streaming.feeds import read_feed
 
@@ -63,7 +63,7 @@ def _weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.live:
         analysis.analyse(LiveWarehouse(spark, args.target).tables(), mode, weeks)
     else:
-        analysis.run(mode, weeks, args.refresh)
+        analysis.run(mode, weeks, args.refresh, args.first_day, args.last_day)
     return analysis.history.read_summary().orderBy("week_start")
 
 
@@ -83,6 +83,18 @@ def _draft(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _keep_briefs(spark, args, drafting.request_briefs(archive, _model(args), args.target, args.run_no))
 
 
+def _newsletter(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Go from the raw export to a checked brief for every week, and leave the newest in the outbox."""
+    newsletter = Newsletter(spark, args.source, args.target)
+    newsletter.run(_model(args), args.recipient, args.first_day, args.last_day)
+    return newsletter.overview().select("week_start", "model", "status", "headline", "subject").orderBy("week_start")
+
+
+def _failures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the runs that still need repeating, and why."""
+    return FailureLog(spark, args.target).read().where("needs_rerun").orderBy("model", "week_start")
+
+
 def _model(args: argparse.Namespace) -> Model:
     return Model(args.model, args.chat, args.parallel_calls)
 
@@ -111,9 +123,7 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put a table of questions to a language model, which answers from the saved results."""
     questions, archive = spark.read.parquet(args.questions), read_input(spark, args.source, "saved_payloads")
     published = briefs.BriefStore(spark, args.target).published()
-    answers = Table(spark, args.target, "answers", SETTLED_TURNS)
-    answers.replace(assistant.answer_with_model(questions, archive, published, _model(args), args.target))
-    return answers.read().drop("retrieved")
+    return assistant.answer_with_model(questions, archive, published, _model(args), args.target).drop("retrieved")
 
 
 def _merge_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +171,8 @@ OPTIONS = {
     "--models": {"nargs": "+", "help": "by default all"},
     "--model": {"required": True, "help": "the name under which the replies are logged"},
     "--chat": {"required": True, "type": pkgutil.resolve_name, "help": "your model client, as module:function"},
-    "--parallel-calls": {"type": int, "default": Model.parallel_calls},
+    "--parallel-calls": {"type": int, "help": "by default 16 for each core of the cluster"},
+    "--recipient": {"required": True, "help": "the address for the mail in the outbox"},
     "--questions": {"required": True, "help": "Parquet with turn_id, site_id, selected_week and question"},
     "--run-no": {"type": int, "default": 1, "help": "raise it to ask again instead of resuming"},
     "--site-id": {"required": True, "type": int},
@@ -172,9 +183,11 @@ COMMANDS = {
     "load-shards": (_load_shards, "--inbox --target"),
     "dictionary": (_dictionary, "--source --target --first-day --last-day"),
     "build-models": (_build_models, "--source --target --first-day --last-day"),
-    "weekly": (_weekly, "weeks --source --target --refresh --live"),
+    "weekly": (_weekly, "weeks --source --target --refresh --first-day --last-day --live"),
     "archive": (_archive, "--source --target --site-id"),
     "draft": (_draft, "--source --target --chat --model --parallel-calls --run-no --weeks"),
+    "newsletter": (_newsletter, "--source --target --chat --model --parallel-calls --recipient --first-day --last-day"),
+    "failures": (_failures, "--target"),
     "briefs": (_briefs, "--source --target --models --weeks"),
     "evaluate": (_evaluate, "--source --target --models --weeks"),
     "audit-assistant": (_audit_assistant, "--source --target"),

@@ -1,13 +1,18 @@
 """The assistant in bulk: auditing logged turns, and putting new questions to a language model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.jobs.briefs import published_from_log
-from weekglass.jobs.chat import Model, continued, opening, unknown_numbers_complaint
+from weekglass.jobs.chat import Model, continued, opening
 from weekglass.operators import assistant
-from weekglass.operators.lookups import TOOLS, saved_results
+from weekglass.operators.feedback import unknown_numbers_complaint
+from weekglass.operators.lookups import TOOLS, resolve_weeks, saved_results
+from weekglass.operators.ranking import list_in_order
 from weekglass.sources.inputs import read_input
+from weekglass.sources.ledger import Ledger
 from weekglass.sources.scratch import checkpointed, written
 from weekglass.sources.store import Table
 
@@ -28,6 +33,9 @@ ANSWERING_INSTRUCTIONS = "\n".join(
     ]
 )
 NO_ANSWER_FEEDBACK = "Your reply held no JSON object with an answer."
+_BUCKETS = 16
+_WEEKS = ("first_week", "last_week", "week_start")
+ANSWERS = f"{assistant.SETTLED_TURNS}, {', '.join(f'{name} date' for name in _WEEKS)}, call_failures map<int, string>"
 
 
 def audit_turns(turns: DataFrame, archive: DataFrame, published: DataFrame) -> DataFrame:
@@ -49,33 +57,61 @@ def answer_with_model(
 ) -> DataFrame:
     """Have a model plan lookups for each question and answer from them, with one retry.
 
-    `questions` holds turn_id, site_id, selected_week and question. The outcomes are those of the audit.
+    `questions` holds turn_id, site_id, selected_week and question. A call is identified by turn_id and
+    `step`: 0 for the plan, then 1 and 2 for the answers. The outcomes are those of the audit, with the weeks
+    that the planner was told of and the message of each step whose call failed. They are upserted into the
+    table answers in `target`, and returned.
     """
     payloads = _searchable(archive, published)
-    questions = questions.select("turn_id", "site_id", "selected_week", "question")
-    asked = F.concat_ws("\n", "question", F.concat(F.lit("Week on screen: "), "selected_week"))
-    answerable = assistant.with_data_flag(questions, payloads).where("has_data")
-    plans = model.ask(answerable.withColumn("messages", opening(PLANNING_INSTRUCTIONS, asked)), target, "turn_id")
-    planned = answerable.join(plans.selectExpr("turn_id", "raw_text AS plan_text"), "turn_id", "left")
+    questions = questions.selectExpr("turn_id", "site_id", "question", "selected_week", "selected_week AS week_text")
+    questions = written(assistant.with_saved_weeks(resolve_weeks(questions, payloads), payloads), "questions")
+    answerable = questions.where("first_week IS NOT NULL")
+    weeks = F.format_string("Saved weeks: %s to %s. Week on screen: %s.", *(F.col(name).cast("string") for name in _WEEKS))
+    asked = F.concat_ws("\n", "question", weeks)
+
+    def ask(conversations: DataFrame, step: int) -> DataFrame:
+        return model.ask(written(conversations.withColumn("step", F.lit(step)), "asked"), target, "turn_id", "step")
 
+    plans = ask(answerable.withColumn("messages", opening(PLANNING_INSTRUCTIONS, asked)), 0)
     briefing = F.concat_ws("\n", asked, F.expr("transform(retrieved, call -> call.tool || ': ' || call.data)"))
-    looked_up = answerable.join(_look_up(planned, payloads), "turn_id", "left").select(
-        "turn_id", "calls", "retrieved", "allowed", opening(ANSWERING_INSTRUCTIONS, briefing).alias("messages")
-    )
-    looked_up = written(looked_up, "conversations")
-    turns = questions.join(_answer_texts(looked_up, model, target), "turn_id", "left")
-    return assistant.settle_turns(turns, payloads, looked_up)
-
-
-def _answer_texts(conversations: DataFrame, model: Model, target: str) -> DataFrame:
-    """The model's answer in each conversation, followed by a second one if the first was rejected."""
-    first = model.ask(conversations, target, "turn_id").withColumn("answer_text", F.col("raw_text"))
-    complaint = F.when(F.isnull("answer"), NO_ANSWER_FEEDBACK).otherwise(unknown_numbers_complaint())
-    rejected = assistant.review_answers(first).where("NOT accepted")
-    told_why = written(rejected.select("turn_id", continued(complaint).alias("messages")), "conversations")
-    second = model.ask(told_why, target, "turn_id").selectExpr("turn_id", "array(raw_text) AS retries")
-    return first.join(second, "turn_id", "left").selectExpr(
-        "turn_id", "array(answer_text) || coalesce(retries, array()) AS answer_texts"
+    looked_up = answerable.join(_look_up(plans.withColumnRenamed("raw_text", "plan_text"), payloads), "turn_id", "left")
+    facts = ("turn_id", "calls", "retrieved", "allowed")
+    first = ask(looked_up.select(*facts, opening(ANSWERING_INSTRUCTIONS, briefing).alias("messages")), 1)
+    second = ask(_retries(first), 2)
+
+    turns = questions.join(_transcripts(plans, first, second), "turn_id", "left")
+    settled = assistant.settle_turns(turns, payloads, first.select(*facts))
+    answers = settled.join(turns.select("turn_id", *_WEEKS, "call_failures"), "turn_id")
+    return _store_answers(answers, target)
+
+
+def answer_log(spark: SparkSession, target: str) -> Ledger:
+    """The answers that `answer_with_model` has stored in a folder, one per turn_id."""
+    return Ledger(spark, target, "answers", f"{ANSWERS}, bucket int", ["turn_id"], ["bucket"])
+
+
+def _store_answers(answers: DataFrame, target: str) -> DataFrame:
+    """Insert or replace some turns' answers, and return them."""
+    log = answer_log(answers.sparkSession, target)
+    return log.upsert(answers.withColumn("bucket", F.pmod(F.hash("turn_id"), F.lit(_BUCKETS)))).after.drop("bucket")
+
+
+def _retries(first: DataFrame) -> DataFrame:
+    """A rejected answer goes back with what is wrong with it. After a failed call, the question is just put again."""
+    numbers_at_fault = F.isnotnull("said.answer")
+    complaint = F.when(numbers_at_fault, unknown_numbers_complaint(F.col("invalid"))).otherwise(NO_ANSWER_FEEDBACK)
+    rejected = assistant.review_answers(first.withColumn("answer_text", F.col("raw_text"))).where("error IS NOT NULL")
+    messages = F.when(F.isnull("failure"), continued(complaint)).otherwise(F.col("messages"))
+    return rejected.select("turn_id", messages.alias("messages"))
+
+
+def _transcripts(*steps: DataFrame) -> DataFrame:
+    calls = reduce(DataFrame.union, (step.select("turn_id", "step", "raw_text", "failure") for step in steps))
+    text = F.expr("if(failure IS NULL, coalesce(raw_text, ''), NULL)")
+    failures = list_in_order(F.struct("step", "failure"), "step", F.isnotnull("failure"))
+    return calls.groupBy("turn_id").agg(
+        list_in_order(text, "step", F.col("step") > 0).alias("answer_texts"),
+        F.map_from_entries(failures).alias("call_failures"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.functions.text import folder_name
+from weekglass.jobs.failures import FailureLog
 from weekglass.operators import evaluation, headlines
 from weekglass.operators.briefs import ATTEMPT_LOG, BRIEF, RUN, RUN_COLUMNS, current_runs, resolve_runs
 from weekglass.operators.joins import join_hot_keys
@@ -22,7 +23,6 @@ BRIEFS = f"""
     {_RUN}, chosen_reply_id bigint, headline string, numbers_checked bigint, {_COSTS}, site_id bigint,
     brief {BRIEF}, attempt_log {ATTEMPT_LOG}, model_folder string, week_start date
 """
-FAILED_RUNS = f"{_RUN}, {_COSTS}, site_id bigint, week_start date, attempt_log {ATTEMPT_LOG}"
 AUDIT_RECORDS = f"""
     payload_id bigint, model string, site_id bigint, week_start date, run_id string, run_no int, status string,
     attempts int, numbers_checked bigint, invented_first_try bigint, {_COSTS}, headline string
@@ -56,16 +56,16 @@ def published_from_log(spark: SparkSession, source: str) -> DataFrame:
 
 
 class BriefStore:
-    """The briefs in a folder: JSON documents with their attempts, HTML pages, and the runs still to be repeated."""
+    """The briefs in a folder: JSON documents with their attempts, HTML pages, and the record of failed runs."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.briefs = Table(spark, folder, "briefs", BRIEFS, ("week_start", "model_folder"), "json")
         self.reports = Table(spark, folder, "reports", REPORTS, ("week_start",))
-        self.runs_to_repeat = Table(spark, folder, "runs_to_repeat", FAILED_RUNS)
+        self.failures = FailureLog(spark, folder)
 
     def store(self, runs: DataFrame) -> DataFrame:
-        """Upsert the briefs of finished runs, and list this call's 'error' runs. Returns each run's outcome.
+        """Upsert the briefs of finished runs, and record why any run failed. Returns each run's outcome.
 
         `runs` are read three times.
         """
@@ -73,13 +73,13 @@ class BriefStore:
         side_by_side(
             self.spark,
             lambda: self.briefs.upsert_rows(finished, RUN),
-            lambda: self.runs_to_repeat.replace(runs.where("status = 'error'")),
+            lambda: self.failures.record(runs),
         )
         return runs.select(*RUN_COLUMNS)
 
-    def store_reports(self, runs: DataFrame, archive: DataFrame) -> DataFrame:
+    def store_reports(self, runs: DataFrame, archive: DataFrame, weeks_charted: int | None = None) -> DataFrame:
         """Upsert the page of each payload and model among `runs`, and return all stored pages."""
-        self.reports.upsert_rows(render_reports(current_runs(runs), archive), ("payload_id", "model"))
+        self.reports.upsert_rows(render_reports(current_runs(runs), archive, weeks_charted), ("payload_id", "model"))
         return self.reports.read()
 
     def published(self) -> DataFrame:

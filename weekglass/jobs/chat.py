@@ -3,8 +3,10 @@
 The library has no client of its own: the caller supplies a `Chat`, which Spark ships to the executors.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weekglass.operators.ranking import top
-from weekglass.sources.scratch import written
+from weekglass.sources.scratch import new_folder, written
 from weekglass.sources.store import Table
 
 # Takes the messages so far, each {"role": ..., "content": ...}; returns (text, prompt tokens, completion tokens).
-Chat = Callable[[list[dict[str, str]]], tuple[str | None, int | None, int | None]]
+Chat = Callable[..., tuple[str | None, int | None, int | None]]
 Batches = Iterator[pa.RecordBatch]
 
+CALLS_PER_TASK = 16
+WAVE_DEPTH = 4
 CALLS = """
     call_key string, replied_at timestamp_ntz, raw_text string, latency_s double, prompt_tokens int,
     completion_tokens int, failure string
@@ -28,39 +32,63 @@ CALLS = """
 
 @dataclass(frozen=True)
 class Model:
-    """A language model: the name under which it is logged, its client, and how many calls it takes at a time."""
+    """A language model: the name under which it is logged, and its client, which must be safe to call from threads.
+
+    It gets at most `parallel_calls` calls at a time, by default 16 for each core of the cluster. Replies are
+    saved after every wave of about `calls_per_wave`, by default four times as many. `options` may hold further
+    keyword arguments for the client, such as a site's account, beside some of the columns that identify a call.
+    """
 
     name: str
     chat: Chat
-    parallel_calls: int = 8
+    parallel_calls: int | None = None
+    calls_per_wave: int | None = None
+    options: DataFrame | None = None
 
     def ask(self, conversations: DataFrame, target: str, *identity: str) -> DataFrame:
-        """Add the reply to each row's `messages`. The `identity` columns tell rows apart; rows are read twice.
+        """Add the reply to each row's `messages`. The `identity` columns tell rows apart; rows are read three times.
 
-        Calls cost money and never give the same text twice, so they are written to the table model_calls
-        in `target` before anything reads them, and one that succeeded before isn't made again. A call that
-        raises is stored with its failure and gives no row; it doesn't stop the others.
+        Calls cost money and never give the same text twice, so each wave is written to the table model_calls
+        in `target` before the next begins, and a call that is there isn't made again. A lost executor or a
+        stopped job thus repeats calls of one wave at most. A call that raises doesn't stop the others: its
+        row has the `failure` in place of a reply, and is tried again when it is next asked.
         """
         calls = Table(conversations.sparkSession, target, "model_calls", CALLS)
         request = F.struct(F.lit(self.name).alias("asked_of"), *identity, "messages")
         keyed = conversations.withColumn("call_key", F.sha2(F.to_json(request), 256))
         unanswered = keyed.join(calls.read().where("failure IS NULL"), "call_key", "left_anti")
-        queue = unanswered.select("call_key", "messages").repartition(self.parallel_calls)
-        calls.append(queue.mapInArrow(_caller(self.chat, to_arrow_schema(calls.schema)), calls.schema))
-        replies = keyed.join(calls.read().where("failure IS NULL"), "call_key")
+        queue = unanswered.select("call_key", "messages", *identity)
+        if self.options is not None:
+            queue = queue.join(self.options, [name for name in identity if name in self.options.columns], "left")
+        self._call_in_waves(queue.drop(*identity), calls)
         # Files that a killed job left half committed can surface later, as a second reply to one call.
-        answered = top(replies, ["call_key"], ["replied_at"], 1).drop("call_key", "failure", "position")
+        first_reply = F.when(F.isnull("failure"), F.col("replied_at")).asc_nulls_last()
+        outcomes = top(keyed.join(calls.read(), "call_key"), ["call_key"], [first_reply, F.desc("replied_at")], 1)
         # Within one plan Spark takes all reads of a folder for the same, even if it has grown in between.
-        return written(answered, "answered")
-
-
-def _caller(chat: Chat, columns: pa.Schema) -> Callable[[Batches], Batches]:
+        return written(outcomes.drop("call_key", "position"), "answered")
+
+    def _call_in_waves(self, requests: DataFrame, calls: Table) -> None:
+        spark = requests.sparkSession
+        parallel_calls = self.parallel_calls or CALLS_PER_TASK * spark.sparkContext.defaultParallelism
+        tasks = math.ceil(parallel_calls / CALLS_PER_TASK)
+        waves = math.ceil(requests.count() / (self.calls_per_wave or WAVE_DEPTH * parallel_calls))
+        if not waves:
+            return
+        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("call_key"), F.lit(waves)))
+        queue = Table(spark, new_folder(spark, "calls"), "queue", numbered.schema, ("wave",))
+        queue.append(numbered)
+        caller = _caller(self.chat, parallel_calls // tasks, to_arrow_schema(calls.schema))
+        for wave in range(waves):
+            calls.append(queue.read_partitions([wave]).drop("wave").repartition(tasks).mapInArrow(caller, calls.schema))
+
+
+def _caller(chat: Chat, threads: int, columns: pa.Schema) -> Callable[[Batches], Batches]:
     """A closure, so that the executors need the model's client but not this package."""
 
-    def call(call_key: str, messages: list[dict[str, str]]) -> dict:
+    def call(call_key: str, messages: list[dict[str, str]], **options: object) -> dict:
         started = time.monotonic()
         try:
-            text, prompt_tokens, completion_tokens = chat(messages)
+            text, prompt_tokens, completion_tokens = chat(messages, **options)
             outcome = {"raw_text": text, "prompt_tokens": prompt_tokens, "completion_tokens": completion_tokens}
         except Exception as error:
             outcome = {"failure": repr(error)}
@@ -68,8 +96,9 @@ def _caller(chat: Chat, columns: pa.Schema) -> Callable[[Batches], Batches]:
         return {"call_key": call_key, **timing, **outcome}
 
     def call_all(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([call(**row) for row in batch.to_pylist()], columns)
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(pool.map(lambda row: call(**row), batch.to_pylist())), columns)
 
     return call_all
 
@@ -85,15 +114,5 @@ def continued(complaint: Column) -> Column:
     return F.concat("messages", F.array(_message("assistant", F.col("raw_text")), _message("user", feedback)))
 
 
-def unknown_numbers_complaint() -> Column:
-    """Feedback that quotes each number of the column `invalid` where it stands."""
-
-    def quoted(number: Column) -> Column:
-        return F.format_string('%s in %s: "%s"', number["token"], number["path"], number["context"])
-
-    lead = F.lit("The data doesn't hold these numbers. Use ones that it does, or words:")
-    return F.concat_ws("\n", lead, F.transform("invalid", quoted))
-
-
 def _message(role: str, content: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), F.coalesce(content, F.lit("")).alias("content"))

@@ -3,27 +3,21 @@
 import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.functions.text import NOT_SET, WITHHELD, look_up
-from weekglass.jobs.chat import Model, continued, opening, unknown_numbers_complaint
+from weekglass.functions.text import NOT_SET, WITHHELD
+from weekglass.jobs.chat import Model, continued, opening
 from weekglass.operators import replies
 from weekglass.operators.briefs import COSTS, MAX_ATTEMPTS, RUN, resolve_runs
-from weekglass.operators.validation import INVENTED, PASSED, draft_briefs, with_allowed_numbers, with_verdicts
+from weekglass.operators.feedback import complaint_about
+from weekglass.operators.validation import PASSED, draft_briefs, with_allowed_numbers, with_verdicts
 from weekglass.sources.archive import readable
 from weekglass.sources.schemas import BRIEF_REPLIES
 from weekglass.sources.scratch import written
+from weekglass.sources.spread import spread
 from weekglass.sources.store import Table
 
-_FORM_FEEDBACK = "These sections don't have the required form: %s."
-_NO_OBJECT_FEEDBACK = {
-    "out_of_tokens": "You ran out of tokens before the brief began. Think less and answer sooner.",
-    "empty": "Your reply was empty.",
-    "no_object": "Your reply held no JSON object.",
-    "bad_json": "Your reply wasn't valid JSON. Use double quotes, and no comments or trailing commas.",
-}
-
 
 def instructions() -> str:
     """The system prompt. The form that it describes comes from the tables that the checks use."""
@@ -53,10 +47,10 @@ def instructions() -> str:
 def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int = 1) -> DataFrame:
     """Run a model on all readable payloads, and return the settled runs.
 
-    Each attempt is one Spark job over the payloads that are still open: the model is called, the usual
-    checks judge its replies, and each failure joins its conversation as feedback. A payload whose call
-    raises ends as an 'error' run; running the same run_no again takes it up where it stopped. The replies
-    also go into the table brief_replies of `target`, from which models are evaluated.
+    Each attempt goes over the payloads that are still open: the model is called, the usual checks judge its
+    replies, and each failure joins its conversation as feedback. A payload whose call raises ends as an
+    'error' run with that call_failure; running the same run_no again takes it up where it stopped. The
+    replies also go into the table brief_replies of `target`, from which models are evaluated.
     """
     conversations = with_allowed_numbers(readable(archive)).select(
         "payload_id",
@@ -73,27 +67,24 @@ def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int =
     for attempt in range(1, MAX_ATTEMPTS + 1):
         attempts.append(model.ask(conversations, target, *RUN).withColumn("attempt", F.lit(attempt)))
         if attempt < MAX_ATTEMPTS:
-            rejected = with_verdicts(draft_briefs(attempts[-1])).where(F.col("outcome") != PASSED)
-            told_why = rejected.withColumn("messages", continued(_complaint()))
+            judged = with_verdicts(draft_briefs(spread(attempts[-1].where("failure IS NULL"))))
+            complaint = complaint_about(F.struct("outcome", "bad_fields", "invalid"))
+            told_why = judged.where(F.col("outcome") != PASSED).withColumn("messages", continued(complaint))
             conversations = written(told_why.select(*started.columns), "conversations")
 
     columns = f"{BRIEF_REPLIES}, week_start date"
     log = Table(archive.sparkSession, target, "brief_replies.parquet", columns, ("week_start",))
-    received = reduce(DataFrame.unionByName, attempts).withColumn("reply_id", F.xxhash64(*RUN, "attempt"))
+    asked = reduce(DataFrame.unionByName, attempts)
+    received = asked.where("failure IS NULL").withColumn("reply_id", F.xxhash64(*RUN, "attempt"))
     received = received.select(*log.schema.names)
     log.upsert_rows(received, RUN)
-    return resolve_runs(received, archive).unionByName(_never_answered(started, received), allowMissingColumns=True)
-
-
-def _complaint() -> Column:
-    return (
-        F.when(F.col("outcome") == INVENTED, unknown_numbers_complaint())
-        .when(F.col("outcome") == "bad_schema", F.format_string(_FORM_FEEDBACK, "bad_fields"))
-        .otherwise(look_up("outcome", _NO_OBJECT_FEEDBACK))
-    )
+    runs = resolve_runs(received, archive).unionByName(_never_answered(started, received), allowMissingColumns=True)
+    failures = asked.where("failure IS NOT NULL").selectExpr("payload_id", "failure AS call_failure")
+    return runs.drop("call_failure").join(failures, "payload_id", "left")
 
 
 def _never_answered(started: DataFrame, received: DataFrame) -> DataFrame:
     """The runs whose very first call failed, which the log doesn't show."""
     runs = started.join(received, "payload_id", "left_anti").select(*RUN, "site_id", "week_start")
-    return runs.withColumns({"status": F.lit("error"), **dict.fromkeys(("attempts", *COSTS), F.lit(0))})
+    outcome = {"status": F.lit("error"), "reason": F.lit("stopped")}
+    return runs.withColumns({**outcome, **dict.fromkeys(("attempts", *COSTS), F.lit(0))})

@@ -21,10 +21,13 @@ from weekglass.sources.scratch import checkpointed_together
 
 MAX_CALLS = 3
 MAX_ANSWERS = 2
+NUMBERS_NAMED = 6
 FILTERS = ("severity", "dimension", "direction")
 ANSWER_MEMBERS = ("answer", "evidence", "likely_drivers", "recommended_action", "data_used")
 SETTLED_TURNS = """
     turn_id bigint, status string, calls int, attempts int, answer string, numbers_checked bigint,
+    evidence array<string>, likely_drivers array<string>, recommended_action array<string>,
+    data_used array<string>, first_error string, second_error string,
     retrieved array<struct<tool: string, week_start: date, data: string>>
 """
 
@@ -128,22 +131,27 @@ def _json_list(objects: str) -> Column:
 
 
 def review_answers(texts: DataFrame) -> DataFrame:
-    """Add to rows with an answer_text and `allowed` numbers the answer, numbers_checked and `invalid` numbers.
+    """Add to rows with an answer_text and `allowed` numbers what was `said`, its `invalid` numbers and any `error`.
 
-    answer is null if the text holds no object with a non-empty answer. A text is `accepted` if it has an
-    answer and no invalid number.
+    `said` holds the answer, the strings of the other members and numbers_checked. A null text stands for a
+    call that failed.
     """
     objects = with_objects(texts, "answer_text")
     members = objects.withColumn("members", json_text.as_record("marked_object", ANSWER_MEMBERS))
-    found = with_computed(members, "passages", passages(F.flatten(F.array(*map(_strings_under, ANSWER_MEMBERS)))))
+    strings = with_computed(members, "strings", F.array(*map(_strings_under, ANSWER_MEMBERS)))
+    found = with_computed(strings, "passages", passages(F.flatten("strings")))
+    checked = with_computed(found, "invalid", invalid_numbers(F.col("passages"), F.coalesce("allowed", F.array())))
     answer = _filled_string("members.answer")
-    return with_computed(found, "invalid", invalid_numbers(F.col("passages"), F.coalesce("allowed", F.array()))).select(
-        *texts.columns,
-        answer.alias("answer"),
-        count_claims(F.col("passages")).alias("numbers_checked"),
-        "invalid",
-        (answer.isNotNull() & (F.array_size("invalid") == 0)).alias("accepted"),
+    others = (F.col("strings")[place]["text"].alias(name) for place, name in enumerate(ANSWER_MEMBERS) if place)
+    said = F.struct(answer.alias("answer"), count_claims(F.col("passages")).alias("numbers_checked"), *others)
+    unverified = F.array_join(F.slice("invalid.token", 1, NUMBERS_NAMED), ", ")
+    error = (
+        F.when(F.isnull("answer_text"), "call failed")
+        .when(F.col("json_status") != "ok", "no object")
+        .when(answer.isNull(), "empty answer")
+        .when(F.array_size("invalid") > 0, F.concat(F.lit("unverified numbers: "), unverified))
     )
+    return checked.select(*texts.columns, said.alias("said"), "invalid", error.alias("error"))
 
 
 def _strings_under(name: str) -> Column:
@@ -156,9 +164,11 @@ def _strings_under(name: str) -> Column:
     )
 
 
-def with_data_flag(turns: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add has_data: true if the turn's site has a payload, else null."""
-    sites = payloads.select("site_id", F.lit(True).alias("has_data")).distinct()
+def with_saved_weeks(turns: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add the first_week and last_week of each turn's site, which are null if it has no payload."""
+    sites = payloads.groupBy("site_id").agg(
+        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week")
+    )
     return join_hot_keys(turns, sites, "site_id", "left")
 
 
@@ -166,11 +176,13 @@ def settle_turns(turns: DataFrame, payloads: DataFrame, looked_up: DataFrame) ->
     """The outcome of every turn, given the result of `run_calls`.
 
     status is 'answered' with the first answer that passes, 'data_only' if none does, in which case the
-    reader is shown the retrieved data, and 'no_data' if the site has no payload.
+    reader is shown the retrieved data, and 'no_data' if the site has no payload. first_error and
+    second_error say why an answer was turned down.
     """
     tried = F.expr(f"if(has_data, slice(answer_texts, 1, {MAX_ANSWERS}), NULL)")
     texts = (
-        with_data_flag(turns.select("turn_id", "site_id", "answer_texts"), payloads)
+        with_saved_weeks(turns.select("turn_id", "site_id", "answer_texts"), payloads)
+        .withColumn("has_data", F.isnotnull("first_week"))
         .join(looked_up, "turn_id", "left")
         .select(
             "turn_id",
@@ -181,24 +193,27 @@ def settle_turns(turns: DataFrame, payloads: DataFrame, looked_up: DataFrame) ->
             F.posexplode_outer(tried).alias("place", "answer_text"),
         )
     )
-    passing = "if(accepted, struct(place + 1 AS attempts, answer, numbers_checked), NULL)"
+    passing = "if(error IS NULL, struct(place + 1 AS attempts, said), NULL)"
     return (
         review_answers(texts)
         .groupBy("turn_id", "has_data", "calls")
         .agg(
             F.min(F.expr(passing)).alias("accepted"),
             F.count("place").alias("tried"),
+            F.expr("max(if(place = 0, error, NULL)) AS first_error"),
+            F.expr("max(if(place = 1, error, NULL)) AS second_error"),
             F.first("retrieved").alias("retrieved"),
         )
         .selectExpr(
             "turn_id",
-            """CASE WHEN has_data IS NULL THEN 'no_data'
+            """CASE WHEN NOT has_data THEN 'no_data'
                     WHEN accepted IS NULL THEN 'data_only'
                     ELSE 'answered' END AS status""",
             "zeroifnull(calls) AS calls",
             "coalesce(accepted.attempts, int(tried)) AS attempts",
-            "accepted.answer",
-            "accepted.numbers_checked",
+            "accepted.said.*",
+            "first_error",
+            "if(first_error IS NULL, NULL, second_error) AS second_error",
             "coalesce(retrieved, array()) AS retrieved",
         )
     )

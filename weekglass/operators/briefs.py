@@ -3,7 +3,7 @@
 A *run* is one model's tries at one payload; a higher run_no is a later rerun.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekglass.functions.dates import run_id
@@ -23,7 +23,7 @@ from weekglass.operators.validation import (
     verdict,
     with_allowed_numbers,
 )
-from weekglass.sources.archive import readable, with_sections
+from weekglass.sources.archive import readable, with_sections, with_unreadable_as_null
 from weekglass.sources.spread import spread
 
 RUN = ("payload_id", "model", "run_no")
@@ -48,11 +48,12 @@ def resolve_runs(replies: DataFrame, archive: DataFrame) -> DataFrame:
 
     status is 'validated' if one of the run's first three replies passes every check; that reply is the
     brief and later ones are unused. It is 'fallback' if all three fail. It is 'error', without a brief,
-    if the payload is missing or unreadable or if the run stopped early.
+    if the payload is missing or unreadable or if the run stopped early. `reason` says which, or
+    'rejected' for a fallback.
 
     Runs are gathered before they meet their payload, so nothing is grouped by the payload alone.
     """
-    drafts = draft_briefs(spread(top(replies.distinct(), RUN, ["attempt", "reply_id"], MAX_ATTEMPTS)))
+    drafts = draft_briefs(first_replies(spread(replies, *RUN)))
     draft = F.struct("reply_id", "json_status", "bad_fields", "brief", "passages", *COSTS)
     gathered = drafts.groupBy(*RUN).agg(list_in_order(draft, "position").alias("drafts"))
     runs = join_hot_keys(gathered, _payload_facts(archive), "payload_id", "left")
@@ -72,9 +73,17 @@ def resolve_runs(replies: DataFrame, archive: DataFrame) -> DataFrame:
         F.get("verdicts.numbers_checked", F.col("winner") - 1)
     )
     log = F.expr("arrays_zip(drafts.reply_id, verdicts.outcome, drafts.bad_fields, verdicts.invalid)").cast(ATTEMPT_LOG)
+    reason = (
+        F.when(F.isnull("saved"), "missing_payload")
+        .when(F.isnull("allowed"), "unreadable_payload")
+        .when(F.col("status") == "error", "stopped")
+        .when(fell_back, "rejected")
+    )
     return settled.select(
         *RUN,
         "status",
+        reason.alias("reason"),
+        F.lit(None).cast("string").alias("call_failure"),
         "attempts",
         chosen["reply_id"].alias("chosen_reply_id"),
         brief["headline"].alias("headline"),
@@ -92,14 +101,23 @@ def resolve_runs(replies: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def first_replies(replies: DataFrame) -> DataFrame:
+    """Each run's first three replies, once each, with their `position`. The texts are shuffled only once, by run."""
+    in_order = Window.partitionBy(*RUN).orderBy("attempt", "reply_id")
+    firsts = replies.withColumn("position", F.dense_rank().over(in_order)).where(F.col("position") <= MAX_ATTEMPTS)
+    is_copy = F.lag("position").over(in_order).eqNullSafe(F.col("position"))
+    return firsts.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+
+
 def _spent(cost: str, kind: str) -> Column:
     used = f"slice(drafts.{cost}, 1, attempts)"
     return F.expr(f"aggregate({used}, {kind}(0), (total, one) -> total + zeroifnull(one)) AS {cost}")
 
 
 def _payload_facts(archive: DataFrame) -> DataFrame:
-    """The little that runs need to know of each readable payload."""
-    payloads = with_sections(readable(archive), "calendar_events", "anomalies", "products", "data_quality")
+    """The little that runs need to know of each payload. `allowed` is null for an unreadable one."""
+    sections = ("calendar_events", "anomalies", "products", "data_quality")
+    payloads = with_sections(with_unreadable_as_null(archive), *sections)
     flags = F.concat(
         "anomalies.risks.check_tracking",
         "anomalies.opportunities.check_tracking",
@@ -109,6 +127,7 @@ def _payload_facts(archive: DataFrame) -> DataFrame:
         "payload_id",
         "site_id",
         "week_start",
+        F.lit(True).alias("saved"),
         "allowed",
         "fallback",
         F.array_contains(flags, True).eqNullSafe(True).alias("tracking_flagged"),

@@ -1,6 +1,6 @@
 """Finished briefs as self-contained HTML pages, ready to be served or mailed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.measures import signed_percent
@@ -9,8 +9,11 @@ from weekglass.operators.joins import join_hot_keys
 from weekglass.sources.archive import readable, with_sections
 from weekglass.sources.scratch import checkpointed
 
-REPORTS = "payload_id bigint, model string, site_id bigint, week_start date, subject string, html string"
-WEEKS_CHARTED = 13
+REPORTS = """
+    payload_id bigint, model string, site_id bigint, week_start date, revenue double, share_of_peak double,
+    caveats array<string>, subject string, html string
+"""
+SUBJECT = "Marketing brief: week of %s"
 
 # The KPIs that a report prints, as (label, decimals, format).
 KPI_LINES = {
@@ -28,15 +31,21 @@ _HEAD = (
 )
 
 
-def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
-    """One page per finished run: the brief, its week's KPIs, the quarter's revenue and the caveats.
+def render_reports(runs: DataFrame, archive: DataFrame, weeks_charted: int | None = None) -> DataFrame:
+    """One page per finished run: the brief, its week's KPIs, the site's revenue by week and the caveats.
 
+    The chart has the site's whole history, unless `weeks_charted` asks for only so many weeks up to the
+    page's own. Either way, revenue is shown against the peak of the whole history.
     Everything that a model or a visitor could have written is escaped.
     """
     weeks = checkpointed(with_sections(readable(archive), "kpis").select("payload_id", "site_id", "week_start", "kpis"))
     facts = runs.join(weeks.select("payload_id", "kpis"), "payload_id")
-    facts = join_hot_keys(facts, _recent_revenue(weeks), ["site_id", "week_start"])
-    subject = F.concat(F.lit("Weekly brief for "), F.col("week_start").cast("string"))
+    facts = join_hot_keys(facts, _revenue_histories(weeks), "site_id")
+    subject = F.format_string(SUBJECT, F.col("week_start").cast("string"))
+    charted = F.col("history")
+    if weeks_charted is not None:
+        since = F.date_sub("week_start", 7 * (weeks_charted - 1))
+        charted = F.filter(charted, lambda week: week["week_start"].between(since, F.col("week_start")))
     page = F.concat_ws(
         "\n",
         F.lit(_HEAD),
@@ -44,7 +53,7 @@ def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
         _html("<h1>%s</h1>", F.col("brief.headline")),
         _bullets("Summary", F.col("brief.executive_summary")),
         _table("Key figures", ("", "This week", "Week before", "Change"), F.array(*map(_kpi_line, KPI_LINES))),
-        _table("Revenue by week", ("Week", "Revenue", "Share of peak"), F.transform("history", _history_line)),
+        _table("Revenue by week", ("Week", "Revenue", "Share of peak"), F.transform(charted, _history_line)),
         _items("What changed", "what_changed", ("severity", "title", "detail")),
         _bullets("Possible causes", F.col("brief.likely_drivers")),
         _bullets("Risks", F.col("brief.risks")),
@@ -52,21 +61,19 @@ def render_reports(runs: DataFrame, archive: DataFrame) -> DataFrame:
         _bullets("Caveats", caveats()),
         _provenance(),
     )
-    return facts.select("payload_id", "model", "site_id", "week_start", subject.alias("subject"), page.alias("html"))
+    revenue = F.col("kpis.revenue.current")
+    shown = {"revenue": revenue, "share_of_peak": revenue / F.col("peak"), "caveats": caveats(), "subject": subject}
+    return facts.withColumns(shown).select("payload_id", "model", "site_id", "week_start", *shown, page.alias("html"))
 
 
-def _recent_revenue(weeks: DataFrame) -> DataFrame:
-    """For each site and week, the `history` of its revenue over the quarter up to then, and that quarter's `peak`."""
-    quarter = Window.partitionBy("site_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * (WEEKS_CHARTED - 1), 0)
+def _revenue_histories(weeks: DataFrame) -> DataFrame:
+    """For each site, the `history` of its revenue, one entry per week, and its `peak`, or 1 if that is 0."""
+    history = F.sort_array(F.collect_list(F.struct("week_start", "revenue")))
     return (
         weeks.groupBy("site_id", "week_start")
         .agg(F.max_by("kpis.revenue.current", "payload_id").alias("revenue"))
-        .select(
-            "site_id",
-            "week_start",
-            F.sort_array(F.collect_list(F.struct("week_start", "revenue")).over(quarter)).alias("history"),
-            F.max("revenue").over(quarter).alias("peak"),
-        )
+        .groupBy("site_id")
+        .agg(history.alias("history"), F.coalesce(F.nullifzero(F.max("revenue")), F.lit(1.0)).alias("peak"))
     )
 
 
@@ -113,7 +120,7 @@ def _kpi_line(metric: str) -> Column:
 
 
 def _history_line(week: Column) -> Column:
-    share = F.zeroifnull(F.try_divide(week["revenue"], "peak"))
+    share = F.zeroifnull(week["revenue"] / F.col("peak"))
     cell = F.when(week["week_start"] == F.col("week_start"), "th").otherwise("td")
     template = '<tr><%1$s>%2$s</%1$s><td>%3$s</td><td><meter value="%4$.3f"></meter></td></tr>'
     return F.format_string(

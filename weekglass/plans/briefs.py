@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from weekglass.functions import json_text
 from weekglass.functions.numbers import quotable_numbers, without_dates, written_numbers
 from weekglass.jobs.briefs import AuditTrail, BriefStore, Evaluation, logged_runs, scan_payloads
+from weekglass.jobs.failures import FailureLog
 from weekglass.operators import briefs, evaluation, replies, validation
 from weekglass.operators.fallback import with_fallback_briefs
 from weekglass.operators.headlines import headline
-from weekglass.sources.archive import readable, with_sections
+from weekglass.sources.archive import readable, with_sections, with_unreadable_as_null
 from weekglass.sources.inputs import read_input
 from weekglass.sources.scratch import checkpointed, new_folder
 from weekglass.sources.spread import spread
@@ -123,15 +124,26 @@ def insight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.records.read()
 
 
+def failed_brief_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs failed and which need a rerun, after loading one model's first runs, the others', and the reruns."""
+    runs = checkpointed(logged_runs(spark, data_dir).drop("brief"))
+    is_first, of_first_model = F.col("run_no") <= 1, F.col("model") == runs.agg(F.min("model")).first()[0]
+    log = FailureLog(spark, new_folder(spark, "failures"))
+    for load in (is_first & of_first_model, is_first & ~of_first_model, ~is_first):
+        log.record(runs.where(load))
+    return log.read().drop("messages")
+
+
 def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caveats under each current brief: its own, then the payload's data-quality notes."""
     return briefs.report_caveats(briefs.current_runs(logged_runs(spark, data_dir)))
 
 
 def brief_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current brief as an HTML page with its KPIs, recent revenue and caveats."""
+    """Each current brief as an HTML page with its KPIs, its site's whole revenue history and its caveats."""
     archive = read_input(spark, data_dir, "saved_payloads")
-    return BriefStore(spark, new_folder(spark, "reports")).store_reports(logged_runs(spark, data_dir), archive)
+    pages = BriefStore(spark, new_folder(spark, "reports")).store_reports(logged_runs(spark, data_dir), archive)
+    return pages.drop("caveats")
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +152,13 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_input(spark, data_dir, "brief_replies")
-    return spread(log.select("reply_id", "payload_id", "raw_text").distinct())
+    return spread(log.select("reply_id", "payload_id", "raw_text"), "reply_id").dropDuplicates(["reply_id"])
 
 
 def _checked_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    allowed = validation.with_allowed_numbers(_payloads(spark, data_dir))
+    answered = read_input(spark, data_dir, "brief_replies").select("payload_id").distinct()
+    archive = read_input(spark, data_dir, "saved_payloads").join(answered, "payload_id", "left_semi")
+    allowed = validation.with_allowed_numbers(with_unreadable_as_null(archive))
     return validation.review_replies(_replies(spark, data_dir), allowed).where("invalid IS NOT NULL")
 
 

@@ -65,7 +65,8 @@ def assistant_plan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every logged question, store it with the data that it retrieved, and return its outcome."""
-    return audit_logged_turns(spark, data_dir, new_folder(spark, "assistant")).drop("retrieved")
+    audited = audit_logged_turns(spark, data_dir, new_folder(spark, "assistant"))
+    return audited.select("turn_id", "status", "calls", "attempts", "answer", "numbers_checked")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_BYTES = 16 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """One partition per core if `rows` come from so few and small files that most cores would idle; else as they are.
 
-    Spark sizes tasks by bytes, and a megabyte of compressed JSON is seconds of work.
+    Spark sizes tasks by bytes, and a megabyte of compressed JSON is seconds of work. Given the `keys` by
+    which the next step groups, this takes the place of that step's shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -18,7 +19,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if not 0 < len(files) < cores:
         return rows
     sizes = spark.read.format("binaryFile").load([_literal(file) for file in files]).select("length").collect()
-    return rows.repartition(cores) if sum(size for (size,) in sizes) <= SMALL_INPUT_BYTES else rows
+    return rows.repartition(cores, *keys) if sum(size for (size,) in sizes) <= SMALL_INPUT_BYTES else rows
 
 
 def _literal(uri: str) -> str:
