@@ -1,16 +1,13 @@
 """The mix meets its targets, in the whole and in every stretch."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, table, words_of
 from weekglass.llm.mixing import cycled_weights, mix
 from weekglass.llm.queries import source_mix
 from weekglass.llm.recipe import standard_mix
-from weekglass.llm.running import with_running_total
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -72,11 +69,3 @@ def test_a_budget_beyond_all_caps_takes_every_epoch(spark):
     given = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
     report = mix(given, cycled_weights(given, [1]), budget_share=9, max_epochs=3).report()
     assert sorted((row.target, row.taken) for row in report.collect()) == [(3, 3), (6, 6)]
-
-
-def test_running_totals_carry_across_ranges(spark, many_partitions):
-    rows = spark.range(500).selectExpr("id", "if(id % 10 = 0, 'rare', NULL) AS kind")
-    found = with_running_total(rows, "total", F.col("id"), ["id"], within=["kind"]).orderBy("id").collect()
-    for kind in ("rare", None):
-        own = [row for row in found if row.kind == kind]
-        assert [row.total for row in own] == list(accumulate(row.id for row in own))

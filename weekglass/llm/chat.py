@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.llm.rows import text_or_empty
-from weekglass.llm.running import with_running_total
+from weekglass.operators.running import with_running_totals
 from weekglass.sources.scratch import written
 
 UNKNOWN_SPEAKER = "unknown"
@@ -91,7 +91,7 @@ def _later_parts(placed: DataFrame, max_turns: int) -> DataFrame:
     """(talk, place, part) for the turns beyond a conversation's first part, found without moving any text."""
     long_talks = written(placed.groupBy("talk").count().where(F.col("count") > max_turns), "long-talks")
     places = placed.join(long_talks, "talk", "left_semi").select("talk", "place").distinct()
-    numbered = with_running_total(places, "number", F.lit(1), ["place"], within=["talk"])
+    numbered = with_running_totals(places, {"number": F.lit(1)}, ["place"], within=["talk"])
     return written(numbered.selectExpr("talk", "place", f"(number - 1) DIV {max_turns} AS part").where("part > 0"), "parts")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.llm.rows import keyed, row_key, text_or_empty, words
-from weekglass.llm.running import with_running_total
+from weekglass.operators.running import with_running_totals
 from weekglass.sources.scratch import written
 
 
@@ -81,7 +81,7 @@ def mix(documents: DataFrame, weights: DataFrame, budget_share: float = 1.0, max
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight), dealing out `cycle` again and again to the sources in code point order, null last."""
     sources = documents.select("source").distinct()
-    ranked = with_running_total(sources, "rank", F.lit(1), [F.col("source").asc_nulls_last()])
+    ranked = with_running_totals(sources, {"rank": F.lit(1)}, [F.col("source").asc_nulls_last()])
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
@@ -113,8 +113,8 @@ def _schedule(documents: DataFrame, budget: float, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.expr("sequence(1, int(ceil(target / source_size)))")))
         .select("key", "queue", "size", "target", "epoch", F.xxhash64(F.lit(seed), "epoch", "key").alias("draw"))
     )
-    queued = with_running_total(uses, "sent", F.col("size"), ["epoch", "draw", "key"], within=["queue"])
+    queued = with_running_totals(uses, {"sent": F.col("size")}, ["epoch", "draw", "key"], within=["queue"])
     # A queue closes with the document that reaches its target, so no source can take up what others leave.
     offered = queued.where("sent - size < target").selectExpr("key", "size", "epoch", "sent / target AS finish")
-    merged = with_running_total(offered, "mixed", F.col("size"), ["finish", "key", "epoch"])
+    merged = with_running_totals(offered, {"mixed": F.col("size")}, ["finish", "key", "epoch"])
     return merged.where(F.col("mixed") <= budget).selectExpr("key", "size", "epoch", "finish", "mixed - size AS position")
