@@ -63,8 +63,10 @@ def test_the_sample_keeps_certain_spans_gains_secrets_and_leaves_prose_alone(spa
 
 def test_certain_spans_match_the_plain_patterns_on_tangled_text(spark, model):
     generator = random.Random(5)
-    parts = [*"0123456789" * 2, *"..--  @@+()_\n\U0001f600é", "ab", "a@b.c", "255.9.", "0001.2.", "4111 1111 1111 1111", "+49 30"]
-    texts = ["".join(generator.choices(parts, k=80)) for _ in range(400)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "256.1.1.1.1"]
+    parts = [*"0123456789" * 2, *"..--  @@+()_\n\U0001f600é", "ab", "a@b.c", "255.9.", "0001.2."]
+    parts += ["4111 1111 1111 1111", "+49 30"]
+    texts = ["".join(generator.choices(parts, k=80)) for _ in range(400)]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "256.1.1.1.1"]
     found = find_spans(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     spans = [[(span.kind, span.start, span.end) for span in row.spans if span.certain] for row in found]
     assert spans == [certain_spans(text) for text in texts]
@@ -90,6 +92,8 @@ def test_context_decides_between_look_alikes(spark, model):
     cases = {
         "You can call me at 415-555-0132 after six.": "You can call me at [PHONE] after six.",
         "Your order number is 415-555-0132, thanks.": None,
+        "Schreib an zoë.müller@example.org.": "Schreib an [EMAIL].",
+        "Both +1 (415) 555-0132 4111111111111111 count": "Both [PHONE] [CARD] count",
         "My SSN is 536-90-4399.": "My SSN is [SSN].",
         "Paid with card 4111 1111 1111 1112 today": "Paid with card [CARD] today",
         "The tracking number 4111 1111 1111 1112 is new": None,

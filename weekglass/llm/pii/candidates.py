@@ -24,7 +24,8 @@ def is_card_number(value: Column) -> Column:
         return F.when(product > 9, product - 9).otherwise(product)
 
     def passes(digits: Column) -> Column:
-        total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighed), F.lit(0), lambda sum_, each: sum_ + each)
+        terms = F.transform(F.split(F.reverse(digits), ""), weighed)
+        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
         return F.length(digits).between(12, 19) & (total % 10 == 0)
 
     return bind(digits_of(value), passes)
@@ -80,22 +81,30 @@ TRIGGERS = {
 # or overflows the matcher's stack. \G lets an address start where the one before it ended.
 _NAME = "[A-Za-z0-9._%+-]"
 _SPELLED_AT, _SPELLED_DOT = r" ?[\[({](?:at|AT)[\])}] ?", r"(?: ?[\[({](?:dot|DOT)[\])}] ?| (?:dot|DOT) )"
+_ANY_NAME = r"[\p{L}\p{N}._%+-]"
+_INTERNATIONAL_EMAIL = rf"(?<!{_ANY_NAME}){_ANY_NAME}++@[\p{{L}}0-9-]++(?:\.[\p{{L}}0-9-]++)++"
+_IPV6 = r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"
+_NATIONAL_PHONE = r"[(0-9](?<![\w+(.-].)[0-9]{1,4}+\)?(?:[ ./-]?[0-9]{2,8}+){1,4}+(?!\w)"
+_NORTH_AMERICAN_PHONE = r"(?=[+(0-9])(?<![\w+])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
+_IBAN = r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"
 GENERATORS = (
     Generator("email", "at_sign", rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", certain=True),
     Generator("ip", "digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address, certain=True),
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9])++", is_card_number, certain=True),
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, certain=True),
+    Generator("email", "at_sign", _INTERNATIONAL_EMAIL),
     Generator(
         "email",
         "spelled_address",
         rf"(?<!{_NAME}){_NAME}++(?:{_SPELLED_AT}[\w-]++(?:(?:\.|{_SPELLED_DOT})[\w-]++)++"
         rf"| (?:at|AT) [\w-]++(?:{_SPELLED_DOT}[\w-]++)++)",
     ),
-    Generator("ip", "assignment", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", _fits("::|(?:.*:){7}")),
+    Generator("ip", "assignment", _IPV6, _fits("::|(?:[^:]*+:){7}")),
     Generator("card", "digit", r"[0-9](?<!\w.)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)", is_card_number),
-    Generator("phone", "digit", r"[(0-9](?<![\w+(.-].)[0-9]{1,4}+\)?(?:[ ./-]?[0-9]{2,8}+){1,4}+(?!\w)", _is_phone_number),
+    Generator("phone", "digit", _NATIONAL_PHONE, _is_phone_number),
+    Generator("phone", "digit", _NORTH_AMERICAN_PHONE),
     Generator("ssn", "digit", r"[0-9](?<![\w-].)[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])", _fits("^(?!000|666|9)")),
-    Generator("iban", "digit", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)", is_account_number),
+    Generator("iban", "digit", _IBAN, is_account_number),
     Generator("secret", "digit", r"(?<![\w+/-])(?=[\w+/-]{20})[A-Za-z_+/-]*+[0-9][\w+/-]*+={0,2}", _fits("[A-Za-z]")),
     Generator("secret", "assignment", r"""[^\s"'=:,;](?<=[=:] ?["']?.)[^\s"',;]{5,}+""", _fits("[^A-Za-z]")),
 )

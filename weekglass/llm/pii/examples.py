@@ -30,7 +30,11 @@ _REFERENCES = "order |Order no. |invoice #|tracking number: |serial |SKU |part n
 _CREDENTIALS = 'token = "|TOKEN = "|api_key=|secret: |"access_token": "|Authorization: Bearer |the key is |clave: '
 _PASSWORDS = 'password: |password = "|pwd=|Passwort: |mot de passe : |contraseña: '
 _CONTACTS = "call |Phone: |Tel. |fax |reach me on |mobile number is |Telefon: |téléphone : |llame al "
+_IBANS = "DE## #### #### #### #### ##|GB##WEST##############|ES######################"
+_AMOUNTS = "##|###|#####|%#.##|%## ### ###|%.###.###|%########|0.################"
+_LABELS = 'note: |name = "|title: |type=|Hinweis: |by: '
 TEMPLATES = (
+    Template("email", "|", "???é??@example.org|ü????.##@??ñ?.example.com"),
     Template("email", "|mail: |write to ", "????.##@????#.example.com|??????@example.org|???+???@??-??.example.net"),
     Template("email", "|contact ", "????? [at] example [dot] com|???.???(at)example.org|???? at example dot net"),
     Template("ip", "|client |IP: |login from ", "1##.##.1##.#|##.2%.#.1##|2001:db8:~~~~::~~~|fe80::~~~~:~~~:~~~~"),
@@ -42,7 +46,7 @@ TEMPLATES = (
     Template("phone", _CONTACTS, "%#########|0%#/#######|%## ### ###|555-####|0%########"),
     Template("ssn", "||SSN |SSN: |social security number ", "%##-##-####"),
     Template("ssn", "SSN |social security no. ", "%## ## ####"),
-    Template("iban", "|IBAN |account |Konto: ", "DE## #### #### #### #### ##|GB##WEST##############|ES######################"),
+    Template("iban", "|IBAN |account |Konto: ", _IBANS),
     Template("secret", _CREDENTIALS, _DIGESTS),
     Template("secret", _CREDENTIALS, _KEYS),
     Template("secret", "|", "|".join(_KEYS.split("|")[2:])),
@@ -51,14 +55,16 @@ TEMPLATES = (
     Template(None, _REFERENCES, "%##-%##-####|%##-##-####|%#########|0%########|AB##############|############"),
     Template(None, "|ISBN |time ", "978-#-###-#####-#|978##########|16########|17###########"),
     Template(None, "||on |date: |in ", "20##-0%-1#|1#.0%.20##|0%/1#/19##|19##-20##|19##|20## 20## 20## 20##|1#:%#:%#"),
-    Template(None, "||total |$|price: |population ", "##|###|#####|%#.##|%## ### ###|%.###.###|%########|0.################"),
+    Template(None, "||total |$|price: |population ", _AMOUNTS),
     Template(None, "|", "|".join(["#" * 24, "#" * 60, "# " * 12 + "#", "# " * 30 + "#", "## " * 9 + "###"])),
     Template(None, "|||commit |sha256: |checksum = |md5 |ETag: ", _DIGESTS),
     Template(None, "|uuid: |id=|MAC ", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~|~~:~~:~~:~~:~~:~~"),
     Template(None, "|version |build ", "#.#.%###.###|1#.#.%####.%###|#.##.#|+#.##|+% ###"),
-    Template(None, 'note: |name = "|title: |type=|Hinweis: |by: ', "??????|?????????|???????.|????_????|??????##|????-????"),
+    Template(None, _LABELS, "??????|?????????|???????.|????_????|??????##|????-????|??????-#.#"),
     Template(None, "https:|see http:|path: |", "//example.org/????/20##/?????-????-#####|/???/?????/????####/???????"),
 )
+_TEMPLATE = "struct<kind: string, leads: string, formats: string>"
+_OPENINGS = ("", "???? ?? ??????? ", "????? ???.\n")
 _ENDINGS = ("", " ", " ", " ", ". ", ", ", '" ', "\n", "!! ", "*** ")
 
 
@@ -79,14 +85,16 @@ def labelled_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -
     def one_of(field: str) -> Column:
         return draw(F.split(F.col("template")[field], r"\|"), F.lit(field))
 
-    templates = (F.struct(*(F.lit(part).cast("string").alias(name) for name, part in each._asdict().items())) for each in TEMPLATES)
-    before = F.concat(filled(draw(F.lit(["", "???? ?? ??????? ", "????? ???.\n"]), F.lit("before")), "before"), one_of("leads"))
-    after = F.concat(F.nullif(draw(F.lit(list(_ENDINGS)), F.lit("ending")), F.lit("")), filled(F.lit("??? ??????"), "after"))
+    templates = F.array(*(F.struct(*map(F.lit, template)).cast(_TEMPLATE) for template in TEMPLATES))
+    before = F.concat(filled(draw(F.lit(list(_OPENINGS)), F.lit("before")), "before"), one_of("leads"))
+    ending = F.nullif(draw(F.lit(list(_ENDINGS)), F.lit("ending")), F.lit(""))
+    after = F.concat(ending, filled(F.lit("??? ??????"), "after"))
     span = "named_struct('kind', template.kind, 'start', length(before), 'end', length(before) + length(value))"
     return (
         spark.range(count, numPartitions=4)
         .toDF("doc_id")
-        .withColumn("template", F.explode(F.array(draw(F.array(*templates)))))
+        .withColumn("template", F.explode(F.array(draw(templates))))
         .withColumns({"before": before, "value": filled(one_of("formats"), "value"), "after": after})
-        .selectExpr("doc_id", "concat_ws('', before, value, after) AS text", f"filter(array({span}), x -> x.kind IS NOT NULL) AS spans")
+        .withColumn("spans", F.expr(f"filter(array({span}), span -> span.kind IS NOT NULL)"))
+        .selectExpr("doc_id", "concat_ws('', before, value, after) AS text", "spans")
     )

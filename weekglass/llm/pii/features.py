@@ -17,6 +17,8 @@ CUES = {
     "software": "build|checksum|commit|digest|etag|hash|md5|release|revision|sha[0-9-]|uuid|version",
     "quantity": "amount|count|date|population|price|sum|time|total|year|betrag|datum|montant|fecha|precio",
 }
+# A cue counts if at most two other words stand between it and the value.
+_CUE = r"(?<!\p{L})(?:%s)\p{L}*+(?:\P{L}++\p{L}++){0,2}\P{L}*+$"
 
 # Runs of characters that are counted in a candidate, and formats that it may have.
 COUNTED = ("(?s).", "[0-9]", "[A-Z]", "[a-z]", " ", "-", r"\.", "[()]", ":", "/", r"[^\w ().:/-]", "[0-9]+")
@@ -43,8 +45,7 @@ def _features() -> list[Column]:
         F.col("valid"),
         *(F.regexp_count(value, F.lit(run)) for run in COUNTED),
         *(value.rlike(pattern) for pattern in FORMATS.values()),
-        # A cue counts if at most two other words stand between it and the value.
-        *(left.rlike(rf"(?<!\p{{L}})(?:{stems})\p{{L}}*+(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$") for stems in CUES.values()),
+        *(left.rlike(_CUE % stems) for stems in CUES.values()),
         left.rlike(r"[\p{L}\p{N}_][./-]?\z"),
         right.rlike(r"^[./-]?[\p{L}\p{N}_]"),
         left.rlike(r"[$€£] ?\z") | right.rlike(r"^ ?(?:[$€£]|EUR|USD)(?![$€£])"),

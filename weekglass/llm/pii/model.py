@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekglass.functions.once import with_computed
-from weekglass.llm.pii.candidates import KINDS, propose
+from weekglass.functions.text import look_up
+from weekglass.llm.pii.candidates import propose
 from weekglass.llm.pii.examples import labelled_examples
 from weekglass.llm.pii.features import with_features
 from weekglass.llm.rows import row_key, text_or_empty
@@ -33,9 +34,9 @@ class SpanModel:
     def judged(self, candidates: DataFrame) -> DataFrame:
         """Add `probability`, and `selected`: whether it reaches the threshold or the candidate is certain."""
         scored = with_computed(with_features(candidates), "margin", _margin(self.trees))
-        thresholds = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind, self.thresholds.get(kind, EVEN_ODDS))))
+        threshold = F.coalesce(look_up("kind", self.thresholds), F.lit(EVEN_ODDS))
         return scored.withColumn("probability", _probability(self.slope, self.intercept)).withColumn(
-            "selected", F.col("certain") | (F.col("probability") >= thresholds[F.col("kind")])
+            "selected", F.col("certain") | (F.col("probability") >= threshold)
         )
 
 
@@ -61,10 +62,13 @@ def train(
         "pii-examples",
     )
 
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=0, checkpointInterval=-1)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=0, checkpointInterval=-1
+    )
     forest = _as_sql(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
-    held_out = written(examples.where("held_out").select("kind", "label", _margin(forest).alias("margin")), "pii-margins")
-    curve = LogisticRegression(regParam=1e-3, maxIter=15).fit(held_out.withColumn("features", array_to_vector(F.array("margin"))))
+    held_out = written(examples.where("held_out").withColumn("margin", _margin(forest)), "pii-margins")
+    margins = held_out.withColumn("features", array_to_vector(F.array("margin")))
+    curve = LogisticRegression(regParam=1e-3, maxIter=15).fit(margins)
     slope, intercept = float(curve.coefficients[0]), curve.intercept
     thresholds = _best_thresholds(held_out.withColumn("probability", _probability(slope, intercept)), recall_weight)
     return SpanModel(forest, slope, intercept, thresholds)

@@ -21,7 +21,7 @@ def find_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
     it and it doesn't lie within one that stays.
 
     A null text is empty and has no spans. Repeated rows each get their answer, a null doc_id is carried
-    along, and other columns are ignored.
+    along, other columns are ignored, and an empty table gives no rows.
     """
     span = F.struct("start", "rank", "end", "kind", "probability", "certain")
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda each: each.dropFields("rank"))

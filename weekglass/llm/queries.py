@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.llm import chat, embeddings, html, packing, quality, simhash, substrings
+from weekglass.llm.pii.candidates import GENERATORS
 from weekglass.llm.pii.model import default_model
 from weekglass.llm.pii.redaction import find_spans
 from weekglass.llm.recipe import read_table, standard_mix, standard_sequences
@@ -56,7 +57,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
 
     found = find_spans(read_table(spark, data_dir, "documents"), default_model(spark))
-    counts = (f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone"))
+    certain_kinds = (generator.kind for generator in GENERATORS if generator.certain)
+    counts = (f"bigint(size(filter(base, x -> x.kind = '{kind}'))) AS n_{kind}" for kind in certain_kinds)
     return found.withColumn("base", F.expr("filter(spans, x -> x.certain)")).select(
         "doc_id", *map(F.expr, counts), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
@@ -72,7 +74,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "get(requests, 0).start_line AS request_line",
     )
     captures = written(captures, "captures")
-    stored = captures.where("record_type = 'response'").selectExpr("stored_in", "payload_bytes", "payload_digest", "page_id AS holder")
+    responses = captures.where("record_type = 'response'")
+    stored = responses.selectExpr("stored_in", "payload_bytes", "payload_digest", "page_id AS holder")
     return join_hot_keys(captures.drop("payload_bytes", "payload_digest"), stored, "stored_in", "left").selectExpr(
         "page_id",
         "payload_bytes",
