@@ -2,14 +2,19 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they were given. Nulls, empty tables and repeated rows get the results that the operators document.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_RESULT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.llm import packing, quality, recipe, simhash
 from weekglass.llm.pii.model import default_model
 from weekglass.llm.pii.redaction import redact
+from weekglass.session import build_session
 from weekglass.sources.scratch import written
 
 
@@ -53,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="the data folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
