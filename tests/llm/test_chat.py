@@ -17,7 +17,8 @@ def learned(row) -> list[str]:
 def test_three_speakers_give_three_views(spark):
     turns = [(1, 2, "Bo Li", "hi \U0001f600"), (1, 0, "system", "be kind"), (1, 1, "ann", "hello"), (1, 3, "cy", "hey")]
     rows = {row.perspective: row for row in rotate_perspectives(table(spark, SCHEMA, turns)).collect()}
-    assert {name: learned(row) for name, row in rows.items()} == {"ann": ["hello"], "Bo Li": ["hi \U0001f600"], "cy": ["hey"]}
+    expected = {"ann": ["hello"], "Bo Li": ["hi \U0001f600"], "cy": ["hey"]}
+    assert {name: learned(row) for name, row in rows.items()} == expected
     assert rows["cy"].text == (
         "<|im_start|>system\nbe kind<|im_end|>\n"
         "<|im_start|>user name=ann\nhello<|im_end|>\n"

@@ -14,7 +14,8 @@ def crowded_rows() -> list[tuple]:
     generator = np.random.default_rng(3)
     centre = generator.normal(size=5)
     vectors = [*generator.normal(size=(900, 5)), *(centre + generator.normal(size=(300, 5)) / 8), *[centre] * 100]
-    return [(number, vector.tolist(), number % 2) for number, vector in zip(generator.permutation(1300).tolist(), vectors)]
+    ids = generator.permutation(len(vectors)).tolist()
+    return [(key, vector.tolist(), key % 2) for key, vector in zip(ids, vectors)]
 
 
 def brute_force(rows: list[tuple], threshold: float) -> dict:
@@ -22,7 +23,8 @@ def brute_force(rows: list[tuple], threshold: float) -> dict:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= threshold) & (labels[:, None] == labels) & (ids[:, None] != ids)
     groups = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return {key: (count, groups[key], groups[key] == key) for key, count in zip(ids.tolist(), linked.sum(axis=1).tolist())}
+    links = zip(ids.tolist(), linked.sum(axis=1).tolist())
+    return {key: (count, groups[key], groups[key] == key) for key, count in links}
 
 
 @pytest.mark.parametrize("cells", [Cells(), Cells(size=30, block=50, iterations=1)])

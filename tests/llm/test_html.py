@@ -16,9 +16,13 @@ from weekglass.llm.queries import page_texts
 from weekglass.llm.recipe import read_table
 
 LAYOUTS = {
-    "<h1>Title</h1>  some\n text <b>in</b>line<div>own line</div><p>one<p>two": "Title\n\nsome text inline\nown line\n\none\n\ntwo",
+    "<h1>Title</h1>  some\n text <b>in</b>line<div>own line</div><p>one<p>two": (
+        "Title\n\nsome text inline\nown line\n\none\n\ntwo"
+    ),
     "a<br>b<br><br>c</br>d</p>e": "a\nb\n\nc\nd\n\ne",
-    "<ul><li>a<ol start=9><li>b<li>c<br>d<li value='20'>e</ol><li>f</ul>": "- a\n  9. b\n  10. c\n      d\n  20. e\n- f",
+    "<ul><li>a<ol start=9><li>b<li>c<br>d<li value='20'>e</ol><li>f</ul>": (
+        "- a\n  9. b\n  10. c\n      d\n  20. e\n- f"
+    ),
     "<ul><li><li><ul><li>deep</ul></ul>after": "- - deep\n\nafter",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>quoted</blockquote>": "term\n  meaning\nnext\n\n  quoted",
     "x<pre>\nif a &lt; b:\n\n    <i>go</i></pre>": "x\n\nif a < b:\n\n    go",
@@ -59,16 +63,19 @@ def test_layout(html):
 
 
 TAGS = "table tr td th tbody caption ul ol li dl dd p div pre b a h1 h2 br select option blockquote".split()
+PARTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")), *["{}"] * 20]
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")), *["{}"] * 20]), max_size=40))
+@given(st.lists(st.sampled_from(PARTS), max_size=40))
 def test_no_tangle_of_tags_loses_or_repeats_a_word(parts):
     html = "".join(part.format(f" w{number} ") for number, part in enumerate(parts))
     assert sorted(re.findall(r"w\d+", text_of(html))) == sorted(re.findall(r"w\d+", html))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<b><p>x</b>", "<td colspan=999>x", "x</i>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<b><p>x</b>", "<td colspan=999>x", "x</i>"]
+)
 def test_hostile_nesting_takes_linear_time_and_space(unit):
     began, text = time.process_time(), text_of("<table>" + unit * 20_000 + "&#" + "9" * 9000 + "<a b='" * 20_000)
     assert text.count("x") == 20_000 and len(text) < 1_000_000

@@ -35,7 +35,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark):
     clean = [(n, prose(n, 400), "en", ["a", "b", None][n % 3]) for n in range(30)]
     # The address is made up for the test.
     private = (None, f"{prose('private', 400)} jo@example.com", None, "a")
-    rows = [*clean, private, clean[0], (50, clean[1][1].replace(" ", "\t"), "en", "b"), (51, None), (52, "buy now " * 200)]
+    copies = [clean[0], (50, clean[1][1].replace(" ", "\t"), "en", "b")]
+    rows = [*clean, private, *copies, (51, None), (52, "buy now " * 200)]
     given = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
 
     results, docs = [], given
@@ -48,7 +49,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark):
     assert Counter(row.doc_id for row in good) == Counter([*range(30), None, 0, 50])
     assert Counter(row.doc_id for row in unique) == Counter([*range(30), None])
     expected = {key: text.replace("jo@example.com", "[EMAIL]") for key, text, *_ in [*clean, private]}
-    assert {row.doc_id: (row.text, row.n_chars) for row in redacted} == {key: (text, len(text)) for key, text in expected.items()}
+    assert {row.doc_id: row.text for row in redacted} == expected
+    assert all(row.n_chars == len(row.text) for row in redacted)
     assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 2 and len(mixed) == 46
     assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(row.doc_id for row in mixed)
 
@@ -60,4 +62,5 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 @pytest.mark.parametrize("query", NATIVE, ids=lambda query: query.__name__)
 def test_sql_operators_run_no_python_and_no_cross_join(spark, sample_dir, capsys, query):
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan_of(query(spark, sample_dir), capsys))
+    plan = plan_of(query(spark, sample_dir), capsys)
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)

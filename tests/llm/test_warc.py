@@ -67,7 +67,8 @@ def test_companions_are_found_in_either_direction_across_files_and_none_is_lost(
     def names(records: list) -> str:
         return "".join(each.record_id for each in records)
 
-    assert {row.capture_id: (names(row.requests), names(row.metadata)) for row in rows if row.capture_id != "<hot>"} == {
+    others = [row for row in rows if row.capture_id != "<hot>"]
+    assert {row.capture_id: (names(row.requests), names(row.metadata)) for row in others} == {
         "<a>": ("<a-req>", "<both>"),
         "<b>": ("<b-req>", "<b-meta><both>"),
         None: ("<orphan>", ""),

@@ -1,5 +1,6 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, redaction, mixing and packing.
 
 Each module holds one operator from DataFrames to DataFrames; `queries` applies them to a data folder.
+Every operator works on whole texts of any length, and its docstring says what becomes of odd rows.
 Nothing else in the library depends on this package.
 """

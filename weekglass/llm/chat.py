@@ -18,7 +18,7 @@ UNKNOWN_SPEAKER = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is `opening`, the role, ` name=...` for a user, a line break, the content, `closing` and a line break."""
+    """A message is a line of `opening`, the role and a user's name, then the content, `closing` and a line break."""
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
@@ -56,15 +56,15 @@ def rotate_perspectives(
 
     A null text is empty and a null speaker is 'unknown'. Null turn numbers come last, equal ones are in a
     fixed order, and repeated rows count once. Rows with a null conv_id are one conversation. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     speaker, text = F.coalesce(F.col(speaker_column), F.lit(UNKNOWN_SPEAKER)), text_or_empty()
     place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.xxhash64(speaker, text).alias("tie"))
-    placed = turns.select(F.struct("conv_id").alias("talk"), place.alias("place"), speaker.alias("speaker"), text.alias("text"))
+    placed = turns.select(F.struct("conv_id"), place, speaker, text).toDF("talk", "place", "speaker", "text")
     parts = (
         placed.join(_later_parts(placed, max_turns), ["talk", "place"], "left")
         .groupBy("talk.conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.array_distinct(F.sort_array(F.collect_set(F.struct("place", "speaker", "text")))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("turns"))
     )
 
     def message(turn: Column) -> Column:
@@ -92,7 +92,8 @@ def _later_parts(placed: DataFrame, max_turns: int) -> DataFrame:
     long_talks = written(placed.groupBy("talk").count().where(F.col("count") > max_turns), "long-talks")
     places = placed.join(long_talks, "talk", "left_semi").select("talk", "place").distinct()
     numbered = with_running_totals(places, {"number": F.lit(1)}, ["place"], within=["talk"])
-    return written(numbered.selectExpr("talk", "place", f"(number - 1) DIV {max_turns} AS part").where("part > 0"), "parts")
+    parts = numbered.selectExpr("talk", "place", f"(number - 1) DIV {max_turns} AS part")
+    return written(parts.where("part > 0"), "parts")
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:

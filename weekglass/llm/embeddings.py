@@ -52,7 +52,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, cells: Cells
 
     A vector links with nothing if its label or vec_id is null, or if it is null, empty, zero or holds a null
     or non-finite component; nor do vectors of different lengths link. Rows that repeat in all three columns
-    are one vector. Other columns are ignored.
+    are one vector. Other columns are ignored, and an empty table gives no rows.
     """
     make_importable(embeddings.sparkSession)
     usable = F.expr(
@@ -76,7 +76,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, cells: Cells
     members = written(
         points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components, "node", "left")
-        .selectExpr("content", "first_id", "zeroifnull(links) + copies - 1 AS n_links", "coalesce(component, node) AS root"),
+        .withColumn("n_links", F.expr("zeroifnull(links) + copies - 1"))
+        .selectExpr("content", "first_id", "n_links", "coalesce(component, node) AS root"),
         "members",
     )
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -119,7 +120,7 @@ def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     def cells_of(vectors: pa.Array) -> pa.Array:
         return _cells_of(vectors, centroids.value, margin)
 
-    assigned = written(points.select("node", "copies", "label", "embedding", cells_of("embedding").alias("cells")), "cells")
+    assigned = written(points.drop("content", "first_id").withColumn("cells", cells_of("embedding")), "cells")
     present = (
         assigned.withColumn("number", F.explode("cells"))
         .withColumn("cell", F.struct("label", F.size("embedding").alias("width"), "number"))
@@ -177,7 +178,7 @@ def _cells_of(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Arr
         apart = np.sqrt(np.maximum(squares[homes, None] + squares - 2 * centroids[homes] @ centroids.T, 0) + _ROUNDING)
         near = scores.max(axis=1, keepdims=True) - scores <= (margin + _ROUNDING) * apart
         near[np.arange(len(homes)), homes] = False
-        chosen += [np.append(home, np.flatnonzero(visited)).astype(np.int32) for home, visited in zip(homes, near, strict=True)]
+        chosen += [np.append(home, np.flatnonzero(visited)).tolist() for home, visited in zip(homes, near, strict=True)]
     return pa.array(chosen, pa.list_(pa.int32()))
 
 

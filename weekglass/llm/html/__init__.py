@@ -20,7 +20,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null or empty html gives an empty text, and a page without a title a null one. Broken or cut markup is
     read as far as it goes, at any depth of nesting. Repeated rows each get their answer, null ids and URLs
-    are carried along, and other columns are ignored.
+    are carried along, other columns are ignored, and an empty table gives no rows.
     """
     make_importable(pages.sparkSession)
     chosen = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("html"))

@@ -60,7 +60,8 @@ def mix(documents: DataFrame, weights: DataFrame, budget_share: float = 1.0, max
     misses its target by less than one document. The plan depends only on the rows and the seed.
 
     A null source is a source of its own, and one without a positive weight gets nothing. A null or blank
-    text has size 0 and is never taken. Rows that repeat in all three columns are one document.
+    text has size 0 and is never taken. Rows that repeat in all three columns are one document. Other
+    columns play no part, and an empty table gives an empty mix.
     """
     queue = F.struct("source").alias("queue")
     size = F.size(words(text_or_empty())).cast("long").alias("size")
@@ -117,4 +118,5 @@ def _schedule(documents: DataFrame, budget: float, seed: int) -> DataFrame:
     # A queue closes with the document that reaches its target, so no source can take up what others leave.
     offered = queued.where("sent - size < target").selectExpr("key", "size", "epoch", "sent / target AS finish")
     merged = with_running_totals(offered, {"mixed": F.col("size")}, ["finish", "key", "epoch"])
-    return merged.where(F.col("mixed") <= budget).selectExpr("key", "size", "epoch", "finish", "mixed - size AS position")
+    taken = merged.where(F.col("mixed") <= budget)
+    return taken.selectExpr("key", "size", "epoch", "finish", "mixed - size AS position")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from weekglass.llm.rows import row_key, text_or_empty, without
+from weekglass.llm.rows import keyed, row_key, text_or_empty, without
 from weekglass.llm.tasks import make_importable, spanning_links
 from weekglass.operators.graph import connected_components
 from weekglass.operators.joins import join_hot_keys
@@ -51,7 +51,8 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
 
     That is the smallest doc_id reachable through fingerprints at most `max_distance` bits apart. Null and
     blank texts have the fingerprint 0 and link like any other. Repeated rows each get their answer. A row
-    with a null doc_id links too, but names no component. Other columns are ignored.
+    with a null doc_id links too, but names no component. Other columns are ignored, and an empty table gives
+    no rows.
     """
     grouped = _grouped(documents, settings)
     return grouped.selectExpr("key.id AS doc_id", "fingerprint", "leader.id AS component_id")
@@ -65,7 +66,7 @@ def keep_one_per_group(documents: DataFrame, settings: SimHash = SimHash()) -> D
     repeated_leaders = several.where("leads").select("key")
     if repeated_leaders.isEmpty():
         return singles
-    leaders = documents.select(_key(), F.struct("*").alias("row")).join(repeated_leaders, "key", "left_semi")
+    leaders = keyed(documents, _key()).join(repeated_leaders, "key", "left_semi")
     return singles.union(leaders.dropDuplicates(["key"]).select("row.*"))
 
 
@@ -112,12 +113,13 @@ def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), settings.shingle_words) for text in texts], pa.int64())
 
-    prints = written(documents.select(_key(), fingerprints(text_or_empty().cast("binary")).alias("fingerprint")), "prints")
+    prints = documents.select(_key(), fingerprints(text_or_empty().cast("binary")).alias("fingerprint"))
+    prints = written(prints, "prints")
     rank = F.struct(F.isnull("key.id").alias("unnamed"), "key")
     nodes = written(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "fingerprints")
     components = connected_components(close_links(nodes, settings)).toDF("fingerprint", "component")
-    members = nodes.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = written(members, "members")
+    members = nodes.join(components, "fingerprint", "left")
+    members = written(members.withColumn("component", F.coalesce("component", "fingerprint")), "members")
     leaders = members.groupBy("component").agg(F.min("rank")["key"].alias("leader"))
     led = join_hot_keys(members, leaders, "component").select("fingerprint", "leader")
     return join_hot_keys(prints, led, "fingerprint")

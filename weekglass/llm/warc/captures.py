@@ -8,7 +8,8 @@ from weekglass.sources.scratch import written
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 _PAYLOAD = ("payload_bytes", "payload_digest", "payload")
-_DETAILS = ("path", "number", "record_id", "record_type", "target_uri", "date", "start_line", "fields", "error", *_PAYLOAD)
+_IDENTITY = ("path", "number", "record_id", "record_type", "target_uri", "date", "refers_to")
+_DETAILS = (*_IDENTITY, "start_line", "fields", "error", *_PAYLOAD)
 
 
 def assemble(records: DataFrame, max_companions: int = 1000) -> DataFrame:
@@ -24,19 +25,20 @@ def assemble(records: DataFrame, max_companions: int = 1000) -> DataFrame:
     """
     node = F.coalesce("record_id", F.concat_ws("#", "path", "number")).alias("node")
     is_capture = F.coalesce(F.col("record_type").isin(*CAPTURE_TYPES), F.lit(False)).alias("is_capture")
-    records = written(records.select(node, is_capture, "concurrent_to", *_DETAILS, "refers_to"), "records")
+    records = written(records.select(node, is_capture, "concurrent_to", *_DETAILS), "records")
 
     owners = written(_owners(records), "owners")
     parts = F.ceil(F.col("count") / max_companions).alias("parts")
     crowded = written(owners.groupBy("capture").count().select("capture", parts).where("parts > 1"), "crowded")
-    owners = owners.join(crowded, "capture", "left").select("node", "capture", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    owners = owners.join(crowded, "capture", "left").select("node", "capture", part)
 
     def those(condition: str) -> str:
         in_file_order = "(a, b) -> if((a.record.path, a.record.number) < (b.record.path, b.record.number), -1, 1)"
         return f"array_sort(filter(members, x -> {condition}), {in_file_order}).record"
 
     # Of a record's copies, the first undamaged one stands for all.
-    member = F.struct("is_capture", F.struct(*_DETAILS, "refers_to").alias("record"))
+    member = F.struct("is_capture", F.struct(*_DETAILS).alias("record"))
     distinct = records.groupBy("node").agg(F.min_by(member, F.struct("error", "path", "number")).alias("member"))
     return (
         distinct.join(owners, "node", "left")

@@ -53,7 +53,7 @@ def read_records(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     make_importable(archives.sparkSession)
     read = partial(_read_files, with_payloads=with_payloads, schema=to_arrow_schema(StructType.fromDDL(RECORDS)))
     paths = archives.select("path").where(F.isnotnull("path"))
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, RECORDS)
+    return paths.repartitionByRange(max(paths.count(), 1), "path").mapInArrow(read, RECORDS)
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], with_payloads: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,8 @@ def _described(header: Fields, block: bytes, error: str | None, with_payloads: b
         lines, payload = block, b""
 
     if payload or row.get("record_type") in ("response", "resource"):
-        row |= {"payload_bytes": len(payload), "payload_digest": digest(payload), "payload": payload if with_payloads else None}
+        row |= {"payload_bytes": len(payload), "payload_digest": digest(payload)}
+        row["payload"] = payload if with_payloads else None
         stated = _BASE32_SHA1.fullmatch(header.get("warc-payload-digest", [""])[0])
         if stated and stated[1] != row["payload_digest"]:
             error = error or "payload differs from its digest"

@@ -37,15 +37,17 @@ def write_archives(
 
     Null html is an empty payload, and a null URL is about:blank. Characters that a URI can't hold are
     percent-encoded. A null page_id counts as the smallest. Rows that repeat in all three columns are
-    captured once. Other columns are ignored.
+    captured once. Other columns are ignored, and an empty table gives no archive.
     """
     make_importable(pages.sparkSession)
-    captures = pages.select(row_key("page_id", "url", "html"), "url", text_or_empty("html").cast("binary").alias("payload"))
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    captures = pages.select(row_key("page_id", "url", "html"), "url", payload)
     content = F.when(F.length("payload") >= min_revisit_bytes, F.unhex(F.sha2("payload", 256))).alias("content")
     index = written(captures.groupBy("key", content).count(), "payloads")
-    originals = index.groupBy("content").agg(F.max("key").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    # These lists are written first so that Spark knows their size, and leaves the payloads unshuffled if it is small.
-    revisits = written(join_hot_keys(index, originals, "content").where("key != original").select("key", "original"), "revisits")
+    originals = index.groupBy("content").agg(F.max("key").alias("original"), F.count("*").alias("pages"))
+    revisits = join_hot_keys(index, originals.where("pages > 1"), "content").where("key != original")
+    # The list is written first so that Spark knows its size, and leaves the payloads unshuffled if it is small.
+    revisits = written(revisits.select("key", "original"), "revisits")
     if not index.where("count > 1").isEmpty():
         captures = captures.dropDuplicates(["key"])
     write = partial(_write_partition, folder=folder.rstrip("/"), date=date, file_bytes=file_bytes)
@@ -53,7 +55,9 @@ def write_archives(
     return written(files, "archives")
 
 
-def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_partition(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     transactions = (_transaction(date, **row) for batch in sliced(batches, "payload") for row in batch.to_pylist())
     system, inner_folder = file_system(folder)
     for first in transactions:
@@ -78,15 +82,17 @@ def _transaction(date: str, key: dict, url: str | None, payload: bytes, original
         return zlib.compress(record_bytes(common | fields, block), zlib.Z_BEST_SPEED, _GZIP_FRAMING)
 
     def companion(kind: str, content_type: str, block: bytes) -> bytes:
-        return record(kind, content_type, block, {"WARC-Record-ID": _record_id(key, kind), "WARC-Concurrent-To": capture_id})
+        ties = {"WARC-Record-ID": _record_id(key, kind), "WARC-Concurrent-To": capture_id}
+        return record(kind, content_type, block, ties)
 
+    request = f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {"WARC-Record-ID": capture_id, "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
     if original:
         fields |= {"WARC-Refers-To": _record_id(original, "capture"), "WARC-Profile": REVISIT_PROFILE}
     kind, block = ("revisit", head) if original else ("response", head + payload)
     return (
-        companion("request", "application/http; msgtype=request", f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode())
+        companion("request", "application/http; msgtype=request", request)
         + record(kind, "application/http; msgtype=response", block, fields)
         + companion("metadata", "application/warc-fields", field_lines([("page-id", key["id"])]))
     )
