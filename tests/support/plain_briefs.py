@@ -409,7 +409,8 @@ class PlainBriefs:
             payload, work = saved.get(run["payload_id"], {}), pick(run, "payload_id", "model")
             reasons = {"missing_payload": not payload, "unreadable_payload": payload.get("doc") is None}
             reasons |= {"stopped": len(run["used"]) < 3, "rejected": True}
-            finished = [other["run_no"] for other in self.runs if pick(other, *work) == work and other["status"] != "error"]
+            same_work = [other for other in self.runs if pick(other, *work) == work]
+            finished = [other["run_no"] for other in same_work if other["status"] != "error"]
             resolved_by = min((number for number in finished if number > run["run_no"]), default=None)
             yield pick(run, *work, "run_no", "status") | pick(payload, "site_id", "week_start") | {
                 "reason": next(reason for reason, applies in reasons.items() if applies),

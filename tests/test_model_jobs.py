@@ -128,7 +128,8 @@ def test_a_task_makes_its_calls_at_the_same_time(spark, tmp_path):
 
 
 def test_a_report_shows_revenue_against_the_peak_of_the_whole_history(spark, runs):
-    weeks = [saved(100 + week, document(revenue=(72960 if week == -28 else 10, 1, 1)), week=week) for week in range(-28, 1)]
+    revenues = dict.fromkeys(range(-28, 1), 10) | {-28: 72960}
+    weeks = [saved(100 + week, document(revenue=(revenue, 1, 1)), week=week) for week, revenue in revenues.items()]
     archive = frame(spark, "saved_payloads", [*weeks, saved(1, document())])
     for span, bars in ((None, 30), (4, 4)):
         (page,) = rows_of(render_reports(runs.where("payload_id = 1"), archive, span))

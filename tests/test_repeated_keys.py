@@ -16,11 +16,14 @@ def test_generated_documents_match_pythons_parser(spark):
     scalars = ["1.50", "-2e3", "true", "false", "null", '"~"', '"t"', '"{[\\"\\\\]"', '"12"']
 
     def members(depth: int) -> str:
-        return "{ %s }" % ",\n".join(f"{generator.choice(names)} : {value(depth)}" for _ in range(generator.randrange(5)))
+        pairs = (f"{generator.choice(names)} : {value(depth)}" for _ in range(generator.randrange(5)))
+        return "{ " + ",\n".join(pairs) + " }"
 
     def value(depth: int) -> str:
         kind = generator.randrange(4) if depth else 2
-        return members(depth - 1) if kind == 0 else f"[{value(depth - 1)}, 1]" if kind == 1 else generator.choice(scalars)
+        if kind == 0:
+            return members(depth - 1)
+        return f"[{value(depth - 1)}, 1]" if kind == 1 else generator.choice(scalars)
 
     texts = frame(spark, "text string", [{"text": members(4)} for _ in range(300)])
     for row in rows_of(texts.withColumn("cleaned", without_overwritten("text"))):

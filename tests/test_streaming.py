@@ -116,7 +116,9 @@ def test_orders_survive_a_crash_before_or_after_the_sink_commits(spark, tmp_path
         ("property_weeks", signals.keep_signals, lambda *place: signals.SignalStore(*place).read(), "detect_anomalies"),
     ],
 )
-def test_the_sample_streamed_out_of_order_equals_its_batch(spark, data_dir, tmp_path, deliver, table, start, read, batch_query):
+def test_the_sample_streamed_out_of_order_equals_its_batch(
+    spark, data_dir, tmp_path, deliver, table, start, read, batch_query
+):
     rows, expected = read_table(data_dir, table), expected_rows(batch_query, data_dir)
     for part in (rows[::2] + rows[1::4], rows[3::4]):
         deliver(start, table, part)

@@ -123,7 +123,8 @@ def test_the_newsletter_follows_its_range_of_days_and_mails_the_newest_week(spar
     silent = Model("silent", lambda messages: ("", 0, 0))
     newsletter.run(silent, "team@example.com", last_day="20201115")
     (week,), (mail,) = rows_of(newsletter.overview()), rows_of(newsletter.outbox.read())
-    assert (week["week_start"], week["status"], week["attempts"], week["share_of_peak"]) == (monday(1), "fallback", 3, 1)
+    assert [week[name] for name in ("week_start", "status", "attempts")] == [monday(1), "fallback", 3]
+    assert week["share_of_peak"] == 1
     assert (mail["recipient"], mail["subject"]) == ("team@example.com", "Marketing brief: week of 2020-11-09")
     assert "<h1>Revenue changed -50% vs previous week in the whole business.</h1>" in mail["html"]
 

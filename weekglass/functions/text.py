@@ -33,7 +33,7 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return reduce(or_, (F.contains(text, F.lit(fragment)) for fragment in fragments))
 
 
-def look_up(key: Column | str, table: Mapping[str, str | int]) -> Column:
+def look_up(key: Column | str, table: Mapping[str, str | float]) -> Column:
     """The entry of a small constant table for a key, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
 

@@ -35,6 +35,7 @@ ANSWERING_INSTRUCTIONS = "\n".join(
 NO_ANSWER_FEEDBACK = "Your reply held no JSON object with an answer."
 _BUCKETS = 16
 _WEEKS = ("first_week", "last_week", "week_start")
+_WEEKS_NOTE = "Saved weeks: %s to %s. Week on screen: %s."
 ANSWERS = f"{assistant.SETTLED_TURNS}, {', '.join(f'{name} date' for name in _WEEKS)}, call_failures map<int, string>"
 
 
@@ -66,7 +67,7 @@ def answer_with_model(
     questions = questions.selectExpr("turn_id", "site_id", "question", "selected_week", "selected_week AS week_text")
     questions = written(assistant.with_saved_weeks(resolve_weeks(questions, payloads), payloads), "questions")
     answerable = questions.where("first_week IS NOT NULL")
-    weeks = F.format_string("Saved weeks: %s to %s. Week on screen: %s.", *(F.col(name).cast("string") for name in _WEEKS))
+    weeks = F.format_string(_WEEKS_NOTE, *(F.col(name).cast("string") for name in _WEEKS))
     asked = F.concat_ws("\n", "question", weeks)
 
     def ask(conversations: DataFrame, step: int) -> DataFrame:

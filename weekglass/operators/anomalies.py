@@ -113,7 +113,7 @@ def rank_signals(signals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         *SEGMENT,
         "metric_order",
     ]
-    in_segment = F.row_number().over(Window.partitionBy("property_id", *SEGMENT, "week_start").orderBy(*strongest_first))
+    in_segment = F.row_number().over(Window.partitionBy(*PROPERTY_WEEK, *SEGMENT).orderBy(*strongest_first))
     allowance = F.when(is_total(), rules.signals_for_total).otherwise(rules.signals_per_segment)
     kept = signals.withColumn("segment_rank", in_segment).where(F.col("segment_rank") <= allowance)
     is_risk = F.col("direction") == "down"

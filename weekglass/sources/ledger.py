@@ -45,8 +45,9 @@ class Ledger:
     ):
         self._key, self._blocks = F.struct(*key), tuple(blocks)
         self._versions = Table(spark, folder, name, f"{columns}, delivery bigint", (*blocks, "delivery"))
-        layer = [*(f"{each} {self._versions.schema[each].dataType.simpleString()}" for each in blocks), "delivery bigint"]
-        self._index = Table(spark, folder, f"{name}_index", f"{', '.join(layer)}, rows bigint, as_of bigint", ("as_of",))
+        block = ", ".join(f"{each} {self._versions.schema[each].dataType.simpleString()}" for each in blocks)
+        layers = f"{block}, delivery bigint, rows bigint, as_of bigint"
+        self._index = Table(spark, folder, f"{name}_index", layers, ("as_of",))
 
     def deliveries(self) -> list[int]:
         """The numbers of the finished deliveries, in order."""
@@ -95,7 +96,8 @@ class Ledger:
 
     def _current(self, stacks: list[list[Layer]]) -> DataFrame:
         """The bottom layers, which hold most rows, are only filtered by the keys of those above."""
-        bottom, upper = [layer for stack in stacks for layer in stack[:1]], [layer for stack in stacks for layer in stack[1:]]
+        bottom = [stack[0] for stack in stacks if stack]
+        upper = [layer for stack in stacks for layer in stack[1:]]
         rows = self._load(bottom).drop("delivery")
         if not upper:
             return rows

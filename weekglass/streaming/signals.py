@@ -76,7 +76,8 @@ class SignalStore:
     def _judged(self, reach: DataFrame) -> DataFrame:
         """The signals of the affected weeks, and for each such week one blank row that marks it as judged."""
         blocks = set(reach.select(self._bucket, "week_start").distinct().collect())
-        weekly = written(join_hot_keys(self._figures.read(blocks.__contains__), reach, PROPERTY_WEEK, "left_semi"), "weeks")
+        figures = self._figures.read(blocks.__contains__)
+        weekly = written(join_hot_keys(figures, reach, PROPERTY_WEEK, "left_semi"), "weeks")
         affected = reach.where("affected").select(*PROPERTY_WEEK)
         signals = join_hot_keys(detect(weekly, self.rules), affected, PROPERTY_WEEK, "left_semi")
         marked = signals.unionByName(affected, allowMissingColumns=True)
