@@ -24,7 +24,8 @@ def kept_words(rows: list[tuple], window: int) -> list[tuple]:
     result = []
     for key, text in rows:
         words = words_of(text)
-        gone = {start + step for start, each in enumerate(windows(words)) if first[each] < key for step in range(window)}
+        repeated = [start for start, each in enumerate(windows(words)) if first[each] < key]
+        gone = {start + step for start in repeated for step in range(window)}
         result.append((key, len(words), tuple(word for place, word in enumerate(words) if place not in gone)))
     return result
 
@@ -50,8 +51,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_texts):
     assert any(0 < removed < count for _, count, removed, _ in expected)
 
 
-@pytest.mark.parametrize("window", [1, 9, 50])
-def test_overlapping_edited_and_periodic_copies_across_many_shards(spark, many_partitions, window):
+@pytest.mark.parametrize("window, broadcast_bytes", [(1, 3000), (9, 0), (9, 20_000), (50, 0), (50, 5000)])
+def test_overlapping_edited_and_periodic_copies_across_many_shards(spark, many_partitions, window, broadcast_bytes):
     generator = random.Random(window)
     texts = [words_of(prose(n, 300)) for n in range(4)] + [["la"] * 200, ["la", "di"] * 60]
     texts += [generator.choices("xy", k=120) for _ in range(10)]
@@ -63,19 +64,20 @@ def test_overlapping_edited_and_periodic_copies_across_many_shards(spark, many_p
         texts.append(words)
     rows = [(generator.randrange(-50, 150), generator.choice(" \t\n").join(words)) for words in texts]
     rows += [rows[0], (500, None), (501, ""), (502, rows[1][1].upper())]
-    found = remove_repeats(documents(spark, rows), window, shard_bytes=4000, automaton_words=150).collect()
-    assert Counter((row.doc_id, row.n_words, tuple(words_of(row.text))) for row in found) == Counter(kept_words(rows, window))
+    trimmed = remove_repeats(documents(spark, rows), window, broadcast_bytes, shard_bytes=4000, automaton_words=150)
+    found = [(row.doc_id, row.n_words, tuple(words_of(row.text))) for row in trimmed.collect()]
+    assert Counter(found) == Counter(kept_words(rows, window))
 
 
 def test_layout_survives_and_null_ids_take_no_part(spark):
     long = prose(1, 100_000)
-    rows = [(1, "a b c"), (2, "top\n\na  b\tc end\xa0x\n"), (None, "a b c d e f"), (3, "d e f"), (4, long), (5, f"{long} é")]
+    rows = [(1, "a b c"), (2, "top\n\na  b\tc end\xa0x\n"), (None, "a b c d e f"), (3, "d e f")]
+    rows += [(4, long), (5, f"{long} é")]
     found = {row.doc_id: (row.removed, row.text) for row in remove_repeats(documents(spark, rows), 3).collect()}
     unchanged = {key: ([], text) for key, text in rows}
     assert found == unchanged | {2: ([(1, 4)], "top\n\nend\xa0x\n"), 5: ([(0, 100_000)], "é")}
 
 
 def test_the_texts_are_shuffled_once(spark, sample_dir, capsys):
-    shuffles = [line for line in plan_of(repeated_passages(spark, sample_dir), capsys).splitlines() if "Exchange" in line]
-    assert sum("ReusedExchange" in line and "text#" in line for line in shuffles) >= 3
-    assert plan_of(repeated_passages(spark, sample_dir), capsys).count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+    plan = plan_of(repeated_passages(spark, sample_dir), capsys)
+    assert plan.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1

@@ -1,4 +1,4 @@
-"""Choosing, for each shard of documents, the earlier passages that it must be matched against.
+"""Choosing the reference shards: the earlier texts that each shard of documents must be matched against.
 
 Matching every shard against the whole corpus would be quadratic. A *window* of words can only be repeated
 where its *anchor*, the lowest hash of its short runs of words, is repeated too. Neighbouring windows mostly
@@ -13,8 +13,9 @@ costs a partial minimum and a join, never a list of them. Hashes only choose wha
 128 bits could hide a repeat, but can't remove a word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,17 @@ from weekglass.llm.tasks import sliced
 from weekglass.operators.joins import join_hot_keys
 from weekglass.sources.scratch import written
 
-_PLACE = ("doc_id", "version", "start", "end")
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = (*_DOCUMENT, "start", "end")
 _SPANS = "doc_id bigint, version int, start int, end int, anchor bigint, digest bigint"
+_PASSAGES = "doc_id bigint, version int, start int, end int, passage binary"
+
+
+class References(NamedTuple):
+    """The shard of (doc_id, passage) that all documents meet, and for each of their shards what else it needs."""
+
+    common: pa.Table
+    by_shard: DataFrame
 
 
 def shard_of(shards: int) -> Column:
@@ -35,35 +45,56 @@ def shard_of(shards: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", "version"), F.lit(shards)).alias("shard")
 
 
-def reference_shards(texts: DataFrame, shards: int, window: int) -> DataFrame:
-    """(shard, doc_id, passage) for `texts` (shard, doc_id, version, text as bytes) and windows of `window` words."""
+def reference_shards(texts: DataFrame, shards: int, window: int, common_bytes: int) -> References:
+    """The references of `texts` (shard, doc_id, version, text as bytes) for windows of `window` words.
+
+    The common shard has the most copied documents, as many as fit into `common_bytes`.
+    """
     stretches = texts.where("doc_id IS NOT NULL").mapInArrow(partial(_stretches, window=window), _SPANS)
     stretches = written(stretches, "stretches")
     recurring = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = written(join_hot_keys(stretches, recurring, "anchor"), "suspects")
 
     originals = written(_first_copies(suspects), "originals")
-    varied = originals.groupBy("anchor").count().where("count > 1").select("anchor")
-    doubtful = join_hot_keys(originals, varied, "anchor").select("first.*", "anchor")
-    windows = _with_texts(doubtful, texts, shards).applyInArrow(lambda spans, held: _windows(spans, held, window), _SPANS)
+    varied = originals.groupBy("anchor").agg(F.expr("min(first.doc_id) < max(last_doc_id) AND count(*) > 1 AS varied"))
+    doubtful = join_hot_keys(originals, varied.where("varied"), "anchor").select("first.*", "anchor")
+    windows = _with_texts(doubtful, texts, shards, lambda spans, held: _windows(spans, held, window), _SPANS)
 
-    wanted = _merged(_requests(suspects, originals, shards).union(_requests(windows, _first_copies(windows), shards)))
-    passages = _with_texts(wanted.select(*_PLACE).distinct(), texts, shards).applyInArrow(
-        _passages, "doc_id bigint, version int, start int, end int, passage binary"
-    )
-    return join_hot_keys(wanted, passages, _PLACE).select("shard", "doc_id", "passage")
+    common = F.broadcast(_most_copied(originals, texts, window, common_bytes))
+    requests = _requests(suspects, originals, shards).union(_requests(windows, _first_copies(windows), shards))
+    wanted = _merged(requests.join(common, _DOCUMENT, "left_anti"))
+    passages = _with_texts(wanted.select(*_PLACE).distinct(), texts, shards, _passages, _PASSAGES)
+    whole = texts.join(common, _DOCUMENT, "left_semi").selectExpr("doc_id", "text AS passage").distinct()
+    return References(whole.toArrow(), join_hot_keys(wanted, passages, _PLACE).select("shard", "doc_id", "passage"))
 
 
 def _first_copies(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("anchor", "digest").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return spans.groupBy("anchor", "digest").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("copies")
+    )
 
 
 def _requests(spans: DataFrame, first_copies: DataFrame, shards: int) -> DataFrame:
     """The places of the first copies that each shard needs."""
-    repeats = join_hot_keys(spans, first_copies, ["anchor", "digest"]).where("first.doc_id < doc_id")
+    copied = first_copies.where("first.doc_id < last_doc_id").select("anchor", "digest", "first")
+    repeats = join_hot_keys(spans, copied, ["anchor", "digest"]).where("first.doc_id < doc_id")
     return repeats.select(shard_of(shards), "first.*")
 
 
+def _most_copied(originals: DataFrame, texts: DataFrame, window: int, max_bytes: int) -> DataFrame:
+    """Documents with `max_bytes` of text between them, by how often each of their bytes is copied."""
+    demand = (
+        originals.where("first.doc_id < last_doc_id")
+        .groupBy("first.doc_id", "first.version")
+        .agg(F.expr("sum((copies - 1) * (first.end - first.start)) AS demand"))
+    )
+    # No more than this many can fit, since each holds at least one window.
+    shortlist = demand.orderBy(F.desc("demand"), *_DOCUMENT).limit(max_bytes // window)
+    sized = texts.select(*_DOCUMENT, F.length("text").alias("bytes")).join(F.broadcast(shortlist), _DOCUMENT).distinct()
+    filled = F.sum("bytes").over(Window.orderBy(F.expr("bytes / demand"), *_DOCUMENT))
+    return written(sized.withColumn("filled", filled).where(F.col("filled") <= max_bytes).select(_DOCUMENT), "common")
+
+
 def _merged(requests: DataFrame) -> DataFrame:
     """Overlapping requests of a shard as one passage. A shard asks for no more places than it has words."""
     in_order = Window.partitionBy("shard", "doc_id", "version").orderBy("start", "end")
@@ -76,9 +107,10 @@ def _merged(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(places: DataFrame, texts: DataFrame, shards: int):
-    """Places beside the texts that they lie in. All such steps of a query read one and the same shuffle of the texts."""
-    return places.select("*", shard_of(shards)).groupBy("shard").cogroup(texts.toDF(*texts.columns).groupBy("shard"))
+def _with_texts(places: DataFrame, texts: DataFrame, shards: int, read: Callable, schema: str) -> DataFrame:
+    """`read` places beside the texts that they lie in. All such steps of a query share one shuffle of the texts."""
+    by_shard = places.select("*", shard_of(shards)).groupBy("shard")
+    return by_shard.cogroup(texts.toDF(*texts.columns).groupBy("shard")).applyInArrow(read, schema)
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +132,7 @@ def _windows(spans: pa.Table, texts: pa.Table, window: int) -> pa.Table:
         starts = np.arange(len(words) - window + 1)
         digests = _digests(_word_hashes(words), starts, starts + window)
         starts += span["start"]
-        found.append((np.full(len(starts), row), starts, starts + window, np.full(len(starts), span["anchor"]), digests))
+        found.append(np.broadcast_arrays(row, starts, starts + window, span["anchor"], digests))
     return _span_table(spans, found)
 
 

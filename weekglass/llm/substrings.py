@@ -1,15 +1,16 @@
 """Removing long passages that an earlier document already holds, with suffix automata.
 
-The documents are dealt into shards. Each shard is sent its reference shard, the earlier passages that it may
-repeat, and streams its documents through their suffix automaton. The matching statistics give the longest earlier
-run that ends at each word, and the maximal runs that reach the threshold are cut out.
+Every document is streamed through the suffix automata of its reference shards. The matching statistics give the
+longest earlier run that ends at each word, and the maximal runs that reach the threshold are cut out.
 
-A passage is broadcast only as far as it is needed: boilerplate reaches every shard, and a passage that is quoted
-once reaches one. It travels from executor to executor, since all references together grow with the corpus.
+All references together grow with the corpus, so they can't all be broadcast. The automaton of the most copied
+documents is, up to a fixed size. The documents are dealt into shards, and any other passage is sent to just those
+shards that may repeat it, which build an automaton of their own.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,18 @@ from weekglass.llm.reference_shards import reference_shards, shard_of
 from weekglass.llm.rows import text_or_empty
 from weekglass.llm.tasks import make_importable
 
-_TRIMMED = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text binary"
+_TRIMMED = """
+    doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text binary
+"""
 _WORD_WITH_SPACE = re.compile(rb"\S+\s*")
 
 
 def remove_repeats(
-    documents: DataFrame, min_words: int = 50, shard_bytes: int = 1 << 20, automaton_words: int = 200_000
+    documents: DataFrame,
+    min_words: int = 50,
+    broadcast_bytes: int = 1 << 19,
+    shard_bytes: int = 1 << 20,
+    automaton_words: int = 200_000,
 ) -> DataFrame:
     """Cut from `documents` (doc_id, text) every run of `min_words` or more that a smaller doc_id also holds.
 
@@ -36,11 +43,13 @@ def remove_repeats(
     that is left, in which every kept word keeps the white space after it. Words are compared unchanged, and
     against the input, not against what is left of it. What a document repeats only of itself stays.
 
-    A task holds about `shard_bytes` of documents and an automaton of about `automaton_words` at a time, or one
-    document if that is longer. Neither changes the result.
+    The automata of at most `broadcast_bytes` of text are broadcast. Beside them a task holds about `shard_bytes`
+    of documents and an automaton of about `automaton_words`, or one document if that is longer. None of the
+    three changes the result.
 
     A null text is empty. Rows with the same doc_id are not earlier than one another, and each gets its
-    answer. A row with a null doc_id neither loses words nor takes any. Other columns are ignored.
+    answer. A row with a null doc_id neither loses words nor takes any. Other columns are ignored, and an
+    empty table gives no rows.
     """
     make_importable(documents.sparkSession)
     text = text_or_empty().cast("binary")
@@ -48,19 +57,21 @@ def remove_repeats(
     shards = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_bytes + 1
     texts = texts.select("*", shard_of(shards))
     schema = to_arrow_schema(StructType.fromDDL(_TRIMMED))
+    common, by_shard = reference_shards(texts, shards, min_words, broadcast_bytes)
+    shared = documents.sparkSession.sparkContext.broadcast(list(_automata(common, automaton_words)))
 
     def trim_shard(shard: pa.Table, references: pa.Table) -> pa.Table:
         ids, contents = shard["doc_id"].to_pylist(), shard["text"].to_pylist()
         words = [content.split() for content in contents]
         matched = [np.zeros(len(own), np.int64) for own in words]
-        for automaton in _automata(references, automaton_words):
+        for automaton in chain(shared.value, _automata(references, automaton_words)):
             for doc_id, own, longest in zip(ids, words, matched, strict=True):
                 if doc_id is not None:
                     np.maximum(longest, np.fromiter(automaton.matching_statistics(own, doc_id), np.int64), out=longest)
-        return pa.Table.from_pylist([_trimmed(*row, min_words) for row in zip(ids, contents, matched, strict=True)], schema)
+        rows = [_trimmed(*row, min_words) for row in zip(ids, contents, matched, strict=True)]
+        return pa.Table.from_pylist(rows, schema)
 
-    references = reference_shards(texts, shards, min_words)
-    trimmed = texts.groupBy("shard").cogroup(references.groupBy("shard")).applyInArrow(trim_shard, _TRIMMED)
+    trimmed = texts.groupBy("shard").cogroup(by_shard.groupBy("shard")).applyInArrow(trim_shard, _TRIMMED)
     return trimmed.withColumn("text", F.col("text").cast("string"))
 
 
