@@ -34,7 +34,8 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_labels(spark, sample_
 
 
 def test_odd_texts_are_counted_exactly(spark):
-    texts = [None, "", " \n\n \n", "a", "a a a", "a a a a", "x\nx\n x\nx\r\n\x0b\n\x0b", "ab c d a bc d", "\U0001f600\xa0<>"]
+    texts = [None, "", " \n\n \n", "a", "a a a", "a a a a", "ab c d a bc d"]
+    texts += ["x\nx\n x\nx\r\n\x0b\n\x0b", "\U0001f600\xa0<>"]
     texts += [prose(1, 60_000, (1, 2)), "spam " * 60_000, f"{prose(2, 13)} {prose(3, 26)} {prose(2, 13)}"]
     rows = judge(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row[1:7] for row in rows] == [plain_counts(text) for text in texts]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekglass.functions.once import bind
+from weekglass.llm import sketches
 from weekglass.llm.rows import WORD, row_key, text_or_empty, without, words
 from weekglass.sources.scratch import written
 
@@ -39,14 +40,13 @@ class QualityRules:
     """A fence stands `spreads` spreads from the median; 7 equals Tukey's far-out fence on symmetric data.
 
     A group with fewer than `min_group` usable documents borrows the fences of its language, and a language
-    with as few those of the corpus. A sketch is exact to a rank error of 1 / `accuracy`.
+    with as few those of the corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     spreads: float = 7.0
     min_group: int = 30
-    accuracy: int = 2000
     signals: Sequence[Signal] = (
         Signal("word_length", "word_chars", "n_words", 0.25, low_is_bad=True),
         Signal("symbols", "n_symbols", "n_words", 0.015),
@@ -63,7 +63,7 @@ def judge(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
     kept and don't shape the fences. A value right on a fence passes.
 
     A null text has no words and so fails. A null language or source is a group of its own. Repeated rows
-    all count and get the same verdict. Other columns are ignored.
+    all count and get the same verdict. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = _verdicts(documents, rules)
     return verdicts.select(F.col("key.id").alias("doc_id"), *_COUNTS, "base_failed", "kept", "reasons")
@@ -78,7 +78,8 @@ def measure(documents: DataFrame) -> DataFrame:
     """The counts of each whole text, with its key, lang and source. Nothing is shuffled."""
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = documents.select(_key(), "lang", "source", text.alias("text"), words(text).alias("words"), lines.alias("lines"))
+    texts = documents.select(_key(), "lang", "source", text.alias("text"))
+    parts = texts.withColumns({"words": words(text), "lines": lines})
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -94,27 +95,30 @@ def measure(documents: DataFrame) -> DataFrame:
 def fit_fences(counts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `group` (lang, source) of measured documents, `fences`: each signal's lowest and highest accepted value.
 
-    Every task sketches its own rows and only the sketches are shuffled and merged, so a huge source costs
-    no more than a small one.
+    Every task sketches its own rows, and the sketches of a language and of the corpus are merged from those
+    of the groups, so the documents are gone through once and never shuffled.
     """
     usable = counts.where(~_base_failed(rules))
-    values = usable.select("lang", "source", *(signal.value().alias(signal.name) for signal in rules.signals))
+    signals = [signal.value().alias(signal.name) for signal in rules.signals]
+    values = usable.unpivot(["lang", "source"], signals, "signal", "value")
+    scopes = F.expr("""explode(array(
+        struct('group' AS level, lang, source),
+        struct('language' AS level, lang, NULL AS source),
+        struct('corpus' AS level, NULL AS lang, NULL AS source)
+    ))""")
+    own = sketches.sketch(values, ["lang", "source", "signal"], "value")
+    merged = sketches.merge(own.withColumn("scope", scopes), ["scope", "signal"])
+    quartiles = sketches.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "median": 0.5, "upper": 0.75})
+
     fences = F.struct(*(_fence(signal, rules).alias(signal.name) for signal in rules.signals))
-    levels = written(
-        values.rollup("lang", "source")
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("documents"), fences.alias("fences"))
-        .select(
-            "level",
-            F.struct("lang", "source").alias("group"),
-            F.struct("lang").alias("language"),
-            F.when(F.expr(f"documents >= {rules.min_group} OR level = 3"), F.col("fences")).alias("fences"),
-        ),
-        "fences",
+    trusted = (F.max("count") >= rules.min_group) | (F.col("scope.level") == "corpus")
+    fitted = written(quartiles.groupBy("scope").agg(F.when(trusted, fences).alias("fences")), "fences").selectExpr(
+        "scope.level", "struct(scope.lang, scope.source) AS group", "struct(scope.lang) AS language", "fences"
     )
-    of_language = levels.where("level = 1").selectExpr("language", "fences AS language_fences")
-    of_corpus = levels.where("level = 3").select("fences").scalar()
+    of_language = fitted.where("level = 'language'").selectExpr("language", "fences AS language_fences")
+    of_corpus = fitted.where("level = 'corpus'").select("fences").scalar()
     return (
-        levels.where("level = 0")
+        fitted.where("level = 'group'")
         .join(of_language, "language")
         .select("group", F.coalesce("fences", "language_fences", of_corpus).alias("fences"))
     )
@@ -145,11 +149,11 @@ def _base_failed(rules: QualityRules) -> Column:
 
 
 def _fence(signal: Signal, rules: QualityRules) -> Column:
-    """The spread is the distance to the nearer quartile, which junk on one side can't stretch until it is the half."""
-    quartiles = F.percentile_approx(signal.name, [0.25, 0.5, 0.75], rules.accuracy)
-    lower, median, upper = (quartiles[place] for place in range(3))
+    """The spread is the distance to the nearer quartile, which junk on one side can't stretch unless it is half."""
+    lower, median, upper = map(F.col, ("lower", "median", "upper"))
     reach = rules.spreads * F.greatest(F.least(median - lower, upper - median), F.lit(signal.least_spread))
-    return F.struct((median - reach if signal.low_is_bad else F.lit(0.0)).alias("low"), (median + reach).alias("high"))
+    low = median - reach if signal.low_is_bad else F.lit(0.0)
+    return F.max(F.when(F.col("signal") == signal.name, F.struct(low.alias("low"), (median + reach).alias("high"))))
 
 
 def _words_in_repeated_triples(all_words: Column) -> Column:
@@ -158,7 +162,7 @@ def _words_in_repeated_triples(all_words: Column) -> Column:
     def window(third: Column, start: Column) -> Column:
         triple = (all_words[start], all_words[start + 1], third)
         # The hash settles nearly every comparison of the sort; the text keeps the result exact.
-        return F.struct(F.xxhash64(*triple).alias("hash"), F.concat_ws(" ", *triple).alias("text"), start.alias("start"))
+        return F.struct(F.xxhash64(*triple), F.concat_ws(" ", *triple).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
