@@ -54,7 +54,8 @@ def test_odd_rows_are_packed_and_padding_stops_at_a_power_of_two(spark):
     assert {key: total // size for (key, size), total in lengths.items()} == {1: 1, 2: 1, None: 1, 4: 1, 5: 2}
     for text, stored in (("a b c", 4), ("a b", 64)):
         (sequence,) = pack(documents(spark, [(1, text)]), tokenizer_path(), 1, capacity=64, pad_id=7).collect()
-        assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens - 1 :].tolist() == [1] + [7] * (stored - sequence.n_tokens)
+        ending = np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens - 1 :]
+        assert ending.tolist() == [1] + [7] * (stored - sequence.n_tokens)
 
 
 def test_each_placement_is_the_one_with_the_least_sum_of_squares():
@@ -90,11 +91,12 @@ def test_closing_keeps_every_id_once_and_fills_the_gaps(sizes, max_open):
 
 
 @pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_its_tokenizer(name, by_word):
+def test_the_encoder_gives_the_ids_of_its_tokenizer(name, by_word, monkeypatch):
+    monkeypatch.setattr("weekglass.llm.tokens.MAX_REMEMBERED_WORDS", 20)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
     assert encoder.by_word == by_word
-    tricky = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0 \u0301'sΣİe1.\0", "<|endoftext|>"])
+    tricky = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0 \u0301'sΣİe1.^\0", "<|endoftext|>"])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(tricky | st.text(max_size=4)).map("".join), min_size=1, max_size=4))

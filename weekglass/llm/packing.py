@@ -128,7 +128,8 @@ def pack(
     partition and per `max_open` windows. Sequence ids are unique, not consecutive.
 
     A null or empty text is `end_id` alone. Every row is packed, so a repeated row is packed again, as a mix
-    with several epochs needs, and a null doc_id is carried along. Other columns are ignored.
+    with several epochs needs, and a null doc_id is carried along. Other columns are ignored, and an empty
+    table gives no sequence.
     """
     spark = documents.sparkSession
     make_importable(spark)
