@@ -31,7 +31,9 @@ class Mix:
 
     def mixed_documents(self) -> DataFrame:
         """The documents with all their columns, in the order of the mix, once for each time that they are taken."""
-        texts = keyed(self.documents, _key()).dropDuplicates(["key"])
+        # Stored fields are nullable. With the very same type, the join can use the shuffle that drops the repeats.
+        key = _key().cast(self.schedule.schema["key"].dataType).alias("key")
+        texts = keyed(self.documents, key).dropDuplicates(["key"])
         return texts.join(self.schedule.select("key", "position"), "key").orderBy("position").select("row.*")
 
     def report(self) -> DataFrame:
