@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekglass.functions.once import bind
 from weekglass.llm.pii.candidates import KINDS, propose
 from weekglass.llm.pii.model import SpanModel
-from weekglass.llm.rows import keyed, row_key, text_or_empty
+from weekglass.llm.rows import joined_back, row_key, text_or_empty
 from weekglass.operators.joins import join_hot_keys
 from weekglass.sources.scratch import written
 
@@ -47,7 +47,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("opener.*", "end"))).alias("spans"))
     )
-    joined = keyed(documents, _key()).join(written(merged, "redactions"), "key", "left")
+    joined = joined_back(documents, _key(), written(merged, "redactions"), "left")
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_with_markers(F.col("row.text"), F.col("spans")))
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekglass.sources.scratch import written
-
 # A word is a run of anything but ASCII white space, which is also what `bytes.split()` returns.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,9 +29,15 @@ def keyed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key, F.struct("*").alias("row"))
 
 
-def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """`rows`, with all their columns, except those whose key is in `unwanted`.
+def joined_back(rows: DataFrame, key: Column, results: DataFrame, how: str) -> DataFrame:
+    """`keyed` rows joined to narrow `results` about them.
 
-    The keys are written first. Spark then knows their size, and leaves the texts unshuffled if they are few.
+    Results grow with the corpus, so they are never broadcast. Each task hashes its share of them, and the
+    texts stream past unsorted.
     """
-    return keyed(rows, key).join(written(unwanted.select("key"), "unwanted"), "key", "left_anti").select("row.*")
+    return keyed(rows, key).join(results.hint("shuffle_hash"), "key", how)
+
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """`rows`, with all their columns, except those whose key is in `unwanted`."""
+    return joined_back(rows, key, unwanted.select("key").distinct(), "left_anti").select("row.*")
