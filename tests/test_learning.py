@@ -1,5 +1,7 @@
 """The models on held-out weeks: how good they are, that they repeat, and that the future doesn't leak in."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -73,6 +75,13 @@ def test_the_top_fifth_of_forecasts_holds_many_of_the_later_buyers(forecasts, sa
     assert sum(bought[: len(bought) // 5]) >= 0.35 * sum(bought)
 
 
+def test_the_forecast_total_is_near_the_real_one_after_a_sales_peak(spark, sample_dir, tmp_path):
+    larger = read_events(spark, str(Path(sample_dir).with_name("sf0.1")))
+    totals = forecast_customer_value(larger, str(tmp_path)).agg(F.sum("predicted_revenue"), F.sum("actual_revenue"))
+    predicted, actual = totals.first()
+    assert predicted == pytest.approx(actual, rel=0.3)
+
+
 def test_later_events_change_no_forecast(events, forecasts, sample_dir, tmp_path):
     (cutoff,) = run_sql(sample_dir, CUTOFF)
     is_later = F.col("event_date") > f"{cutoff['day']:%Y%m%d}"

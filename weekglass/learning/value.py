@@ -1,8 +1,9 @@
 """Each known user's expected revenue over the next four weeks.
 
 The forecast is the chance that the user buys at all, times what they spend if they do. Both parts are
-learned by stepping back four weeks from the cutoff and watching what happened up to it. So the forecast
-assumes a season like those four weeks: it ranks users well, but runs high after a sales peak.
+learned by stepping back four weeks from the cutoff and watching what happened up to it. The amounts are
+then scaled from the trade of those four weeks to that of the last one, so a sales peak that is over isn't
+expected again.
 """
 
 from typing import NamedTuple
@@ -26,11 +27,13 @@ FEATURES = {
     "spending": "log1p(recent_revenue)",
     "account": "int(signed_in)",
 }
-SPEND = "base_spend double, carry_over double"
+SPEND = "base_spend double, carry_over double, level double"
+# So many days with an order are added to both sides of the level, which keeps a small shop's near 1.
+LEVEL_PRIOR = 20
 
 
 class ValueModel(NamedTuple):
-    """Who will buy, and one row on what buyers spend: base_spend plus carry_over times their recent revenue."""
+    """Who will buy, and one row on what buyers spend: level * (base_spend + carry_over * their recent revenue)."""
 
     will_buy: PipelineModel
     spend: DataFrame
@@ -83,7 +86,15 @@ def train(days: DataFrame, cutoff: Column) -> ValueModel:
         f"round(greatest({intercept}, min(actual_revenue), 0), 2) AS base_spend",
         f"{carry_over} AS carry_over",
     )
-    return ValueModel(train_classifier(examples, list(FEATURES), "bought"), spend)
+    classifier = train_classifier(examples, list(FEATURES), "bought")
+    return ValueModel(classifier, spend.withColumn("level", _trading_level(days, cutoff).scalar()))
+
+
+def _trading_level(days: DataFrame, cutoff: Column) -> DataFrame:
+    """How often users ordered in the week up to the cutoff, relative to the four weeks up to it."""
+    orders = days.where("ordered").select(F.datediff(cutoff, "day").alias("age"))
+    last_week, all_weeks = (F.count_if(F.col("age").between(0, span - 1)) for span in (7, HORIZON_DAYS))
+    return orders.agg((last_week * HORIZON_DAYS / 7 + LEVEL_PRIOR) / (all_weeks + LEVEL_PRIOR))
 
 
 def forecast(model: ValueModel, days: DataFrame, cutoff: Column) -> DataFrame:
@@ -93,5 +104,5 @@ def forecast(model: ValueModel, days: DataFrame, cutoff: Column) -> DataFrame:
         "user_pseudo_id",
         "revenue_before",
         "actual_revenue",
-        "chance * (spend.base_spend + spend.carry_over * recent_revenue) AS predicted_revenue",
+        "chance * spend.level * (spend.base_spend + spend.carry_over * recent_revenue) AS predicted_revenue",
     )
