@@ -27,31 +27,40 @@ def assemble(records: DataFrame, max_companions: int = 1000) -> DataFrame:
     is_capture = F.coalesce(F.col("record_type").isin(*CAPTURE_TYPES), F.lit(False)).alias("is_capture")
     records = written(records.select(node, is_capture, "concurrent_to", *_DETAILS), "records")
 
+    # Only part 0 has its capture's name, so the other parts stay apart. Payloads are shuffled just once.
+    responses = _distinct(records.where("is_capture")).withColumnRenamed("record", "response")
+    name = F.concat_ws(" part ", "capture", F.nullifzero("part"))
+    companions = _companions(records, max_companions).withColumn("node", name)
+    return responses.join(companions, "node", "full").selectExpr(
+        "coalesce(response.record_id, owner) AS capture_id",
+        "zeroifnull(part) AS part",
+        "response",
+        "coalesce(requests, array()) AS requests",
+        "coalesce(metadata, array()) AS metadata",
+    )
+
+
+def _distinct(records: DataFrame) -> DataFrame:
+    """(node, record). Of a record's copies, the first undamaged one stands for all."""
+    best = F.min_by(F.struct(*_DETAILS), F.struct("error", "path", "number"))
+    return records.groupBy("node").agg(best.alias("record"))
+
+
+def _companions(records: DataFrame, max_companions: int) -> DataFrame:
+    """The requests and metadata of each capture and part. A record without an `owner` is its own capture here."""
     owners = written(_owners(records), "owners")
     parts = F.ceil(F.col("count") / max_companions).alias("parts")
     crowded = written(owners.groupBy("capture").count().select("capture", parts).where("parts > 1"), "crowded")
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    owners = owners.join(crowded, "capture", "left").select("node", "capture", part)
-
-    def those(condition: str) -> str:
-        in_file_order = "(a, b) -> if((a.record.path, a.record.number) < (b.record.path, b.record.number), -1, 1)"
-        return f"array_sort(filter(members, x -> {condition}), {in_file_order}).record"
-
-    # Of a record's copies, the first undamaged one stands for all.
-    member = F.struct("is_capture", F.struct(*_DETAILS).alias("record"))
-    distinct = records.groupBy("node").agg(F.min_by(member, F.struct("error", "path", "number")).alias("member"))
+    placed = owners.join(crowded, "capture", "left").select("node", "capture", part)
+    in_file_order = "(one, other) -> if((one.path, one.number) < (other.path, other.number), -1, 1)"
     return (
-        distinct.join(owners, "node", "left")
+        _distinct(records.where("NOT is_capture"))
+        .join(placed, "node", "left")
         .groupBy(F.coalesce("capture", "node").alias("capture"), F.zeroifnull("part").alias("part"))
-        .agg(F.collect_list("member").alias("members"), F.max("capture").alias("owner"))
-        .selectExpr(
-            "owner",
-            "part",
-            f"get({those('x.is_capture')}, 0) AS response",
-            f"{those("x.record.record_type <=> 'request'")} AS requests",
-            f"{those("NOT (x.is_capture OR x.record.record_type <=> 'request')")} AS metadata",
-        )
-        .selectExpr("coalesce(response.record_id, owner) AS capture_id", "part", "response", "requests", "metadata")
+        .agg(F.expr(f"array_sort(collect_list(record), {in_file_order}) AS members"), F.max("capture").alias("owner"))
+        .withColumn("requests", F.expr("filter(members, member -> member.record_type <=> 'request')"))
+        .withColumn("metadata", F.expr("filter(members, member -> NOT member.record_type <=> 'request')"))
     )
 
 
@@ -59,12 +68,12 @@ def _owners(records: DataFrame) -> DataFrame:
     """(node, capture) for every companion and each capture that it belongs to."""
     named = records.select("node", "is_capture", F.explode("concurrent_to").alias("named"))
     by_companions = named.where("NOT is_capture").select("node", "named")
-    targets = records.selectExpr("node AS named", "is_capture AS names_capture")
+    targets = records.selectExpr("node AS named", "is_capture AS names_capture").distinct()
     direct = (
-        named.join(targets, "named")
+        join_hot_keys(named, targets, "named")
         .where("is_capture != names_capture")
         .selectExpr("if(is_capture, named, node) AS node", "if(is_capture, node, named) AS capture")
         .distinct()
     )
-    indirect = by_companions.join(direct.withColumnRenamed("node", "named"), "named").select("node", "capture")
+    indirect = join_hot_keys(by_companions, direct.toDF("named", "capture"), "named").select("node", "capture")
     return direct.union(indirect).distinct()
