@@ -6,7 +6,7 @@ outside what is usual there. The cutoffs are fences around the median and not pe
 clean throughout loses nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from weekglass.llm.rows import WORD, row_key, text_or_empty, without, words
 from weekglass.sources.scratch import written
 
 SYMBOL = r"[#*$%&|<>]"
+_START_BITS = 2**31 - 1
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -157,23 +158,35 @@ def _fence(signal: Signal, rules: QualityRules) -> Column:
 
 
 def _words_in_repeated_triples(all_words: Column) -> Column:
-    """Sorting a text's 3-word windows brings equal ones together, so even a long text costs only n log n."""
+    """Sorting a text's 3-word windows brings equal ones together, so even a long text costs only n log n.
 
-    def window(third: Column, start: Column) -> Column:
-        triple = (all_words[start], all_words[start + 1], third)
-        # The hash settles nearly every comparison of the sort; the text keeps the result exact.
-        return F.struct(F.xxhash64(*triple), F.concat_ws(" ", *triple).alias("text"), start.alias("start"))
+    They are first sorted as plain numbers, a hash above and the start below. Only those whose hash recurs
+    are sorted again by their words, which keeps the result exact.
+    """
+
+    def triple(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(3)]
+
+    def with_twins(entries: Column, value_of: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            def has_twin(entry: Column, place: Column) -> Column:
+                before, after = (value_of(F.get(ordered, place + step)) for step in (-1, 1))
+                return (value_of(entry) == before) | (value_of(entry) == after)
+
+            return F.filter(ordered, has_twin)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
-            return (entry["text"] == before) | (entry["text"] == after)
+        return bind(F.sort_array(entries), twins)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(_START_BITS).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gained = F.transform(starts, lambda start, place: F.least(F.lit(3), start - F.get(starts, place - 1)))
         return F.aggregate(gained, F.lit(0), lambda total, more: total + more)
 
-    windows = F.transform(F.slice(all_words, 3, F.size(all_words)), window)
-    return bind(bind(F.sort_array(windows), repeated_starts), covered)
+    starts = F.sequence(F.lit(0), F.size(all_words) - 3)
+    numbers = F.transform(starts, lambda start: F.xxhash64(*triple(start)).bitwiseAND(~_START_BITS) + start)
+    suspects = F.transform(with_twins(numbers, lambda number: number.bitwiseAND(~_START_BITS)), spelled)
+    repeated = F.sort_array(with_twins(suspects, lambda window: window["text"])["start"])
+    return F.when(F.size(all_words) >= 3, bind(repeated, covered)).otherwise(0)
