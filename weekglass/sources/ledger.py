@@ -19,6 +19,7 @@ from weekglass.sources.scratch import written
 from weekglass.sources.store import Table
 
 Block = tuple
+ROWS_PER_FILE = 1_000_000
 _GROWTH = 2
 
 
@@ -31,9 +32,9 @@ class Layer(NamedTuple):
 
 
 class Change(NamedTuple):
-    """The rows of a delivery's keys before and after it."""
+    """The rows of a delivery's keys before and after it. Those before are looked up only to be combined."""
 
-    before: DataFrame
+    before: DataFrame | None
     after: DataFrame
 
 
@@ -44,7 +45,8 @@ class Ledger:
         self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str], blocks: Sequence[str]
     ):
         self._key, self._blocks = F.struct(*key), tuple(blocks)
-        self._versions = Table(spark, folder, name, f"{columns}, delivery bigint", (*blocks, "delivery"))
+        versions = f"{columns}, delivery bigint"
+        self._versions = Table(spark, folder, name, versions, (*blocks, "delivery"), rebalance=False)
         block = ", ".join(f"{each} {self._versions.schema[each].dataType.simpleString()}" for each in blocks)
         layers = f"{block}, delivery bigint, rows bigint, as_of bigint"
         self._index = Table(spark, folder, f"{name}_index", layers, ("as_of",))
@@ -70,14 +72,16 @@ class Ledger:
         rows = written(rows.to(self._versions.schema[:-1]), "delivery")
         counts = {tuple(block): count for *block, count in rows.groupBy(*self._blocks).count().collect()}
         stacks = self._stacks([number for number in finished if number < delivery])
-        before = self._matched(self._current([stacks[block] for block in counts]), rows, "left_semi")
-        after = combine(before.unionByName(rows)) if combine else rows
+        before, after = None, rows
+        if combine:
+            before = self._matched(self._current([stacks[block] for block in counts]), rows, "left_semi")
+            after = combine(before.unionByName(rows))
         if counts and delivery not in finished:
             if finished and delivery < finished[-1]:
                 raise ValueError(f"Delivery {delivery} can't follow delivery {finished[-1]}")
             absorbed = [_push(stacks[block], Layer(block, delivery, count)) for block, count in counts.items()]
             layers = self._matched(self._current(absorbed), rows, "left_anti").unionByName(after)
-            self._versions.upsert_partitions(layers.withColumn("delivery", F.lit(delivery)))
+            self._write(layers.withColumn("delivery", F.lit(delivery)), [stacks[block][-1].rows for block in counts])
             self._commit(stacks, delivery)
         return Change(before, after)
 
@@ -89,6 +93,13 @@ class Ledger:
             stacks[tuple(block)].append(Layer(tuple(block), delivery, rows))
         return stacks
 
+    def _write(self, layers: DataFrame, sizes: list[int]) -> None:
+        """Many small layers are written side by side, and a large one by several tasks."""
+        cores = layers.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(len(sizes), cores), sum(sizes) // ROWS_PER_FILE + 1)
+        file = F.pmod(F.xxhash64(self._key), F.lit(max(sizes) // ROWS_PER_FILE + 1))
+        self._versions.upsert_partitions(layers.repartition(tasks, *self._blocks, file))
+
     def _commit(self, stacks: dict[Block, list[Layer]], delivery: int) -> None:
         entries = [(*layer.block, layer.delivery, layer.rows, delivery) for stack in stacks.values() for layer in stack]
         index = pa.table(list(map(list, zip(*entries, strict=True))), self._index.schema.names)

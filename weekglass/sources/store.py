@@ -37,7 +37,10 @@ def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """The table `name` inside a job's target `folder`. Only that subfolder is ever written."""
+    """The table `name` inside a job's target `folder`. Only that subfolder is ever written.
+
+    A writer that deals its rows to tasks by itself turns `rebalance` off.
+    """
 
     spark: SparkSession
     folder: str
@@ -45,6 +48,7 @@ class Table:
     columns: str | StructType
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    rebalance: bool = True
 
     @property
     def path(self) -> str:
@@ -148,7 +152,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             # Few files per partition, while a partition that is too large for one task is still split.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(self.path, self.file_format, mode, list(self.partition_by), **self._options, **options)
