@@ -63,8 +63,10 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, cells: Cells
     vectors = embeddings.select("vec_id", "label", "embedding", F.when(usable, content).alias("content"))
     rows = written(vectors.select("vec_id", "content").distinct(), "vectors")
     copies = rows.groupBy("content").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    # With the very type of the stored key, the join can use the shuffle that drops the copies.
     points = written(
         vectors.where("content IS NOT NULL")
+        .withColumn("content", F.col("content").cast(rows.schema["content"].dataType))
         .dropDuplicates(["content"])
         .join(copies, "content")
         .select("content", "copies", "first_id", "label", "embedding", F.monotonically_increasing_id().alias("node")),
