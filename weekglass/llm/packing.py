@@ -141,6 +141,8 @@ def pack(
         windows = packer.pack(_tokenized(batches, worker_encoder(definition.value), end_id))
         for some in batched(enumerate(windows, TaskContext.get().partitionId() << 32), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist([_sequence(*numbered, capacity, pad_id) for numbered in some], schema)
+        # The worker lives on, idle, beside the tasks of later jobs.
+        pa.default_memory_pool().release_unused()
 
     # A fixed order makes a task that is run again repeat its result, and a scrambled one suits the rule.
     stream = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
