@@ -58,6 +58,12 @@ def test_odd_rows_are_packed_and_padding_stops_at_a_power_of_two(spark):
         assert ending.tolist() == [1] + [7] * (stored - sequence.n_tokens)
 
 
+def test_a_task_that_gets_its_rows_in_another_order_repeats_its_result(spark):
+    rows = [(number % 50, prose(number, number % 40)) for number in range(100)]
+    one, other = (pack(documents(spark, each).coalesce(1), tokenizer_path(), 1, 128) for each in (rows, rows[::-1]))
+    assert one.collect() == other.collect()
+
+
 def test_each_placement_is_the_one_with_the_least_sum_of_squares():
     generator, capacity = random.Random(1), 12
     sizes = [generator.randint(1, 11) for _ in range(400)]
