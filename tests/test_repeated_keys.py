@@ -31,6 +31,11 @@ def test_generated_documents_match_pythons_parser(spark):
         assert json.loads(row["cleaned"], object_pairs_hook=list, parse_float=str) == expected
 
 
+def test_broken_text_raises_nothing_should_spark_evaluate_it_before_its_filter(spark):
+    texts = frame(spark, "text string", [{"text": text} for text in (None, "", "}}]", '{"a":[1,', '{"a')])
+    assert len(rows_of(texts.select(without_overwritten("text").alias("cleaned")))) == 5
+
+
 def test_overwritten_values_neither_show_nor_back_a_claim(spark, tmp_path):
     nested = brief(risks="?").replace('"?"', '[{"x":{"k":"77%","k":"ok"}}]')
     replies = [reply(1, '{"a":1,"b":2,"a":3}'), reply(2, nested)]

@@ -124,11 +124,12 @@ def without_overwritten(json: Column | str) -> Column:
     """
 
     def rebuild(open_texts: Column, token: Column) -> Column:
-        text, outer = F.concat(open_texts[0], token), F.slice(open_texts, 2, F.size(open_texts))
+        text, outer = F.concat(F.get(open_texts, 0), token), F.slice(open_texts, 2, F.size(open_texts))
         closed = F.when(token == "}", bind(text, _with_last_values)).otherwise(text)
+        in_parent = F.array_prepend(F.slice(outer, 2, F.size(outer)), F.concat(F.get(outer, 0), closed))
         return (
             F.when(token.isin("{", "["), F.array_prepend(open_texts, token))
-            .when(token.isin("}", "]"), F.array_prepend(F.slice(outer, 2, F.size(outer)), F.concat(outer[0], closed)))
+            .when(token.isin("}", "]"), in_parent)
             .otherwise(F.array_prepend(outer, text))
         )
 
