@@ -27,7 +27,7 @@ def brute_force(rows: list[tuple], threshold: float) -> dict:
     return {key: (count, groups[key], groups[key] == key) for key, count in links}
 
 
-@pytest.mark.parametrize("cells", [Cells(), Cells(size=30, block=50, iterations=1)])
+@pytest.mark.parametrize("cells", [Cells(), Cells(size=30, block=50, tile_blocks=1, iterations=1), Cells(block=20)])
 def test_all_links_are_found_and_counted_once(spark, cells):
     rows = crowded_rows()
     found = near_duplicates(table(spark, SCHEMA, rows), 0.98, cells).collect()

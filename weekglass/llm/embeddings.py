@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,15 @@ class Cells:
 
     The largest label gets about `size` vectors per cell. Centroids are fitted in `iterations` passes over a
     sample of about `sample_per_cell` vectors per cell; then every vector is assigned. A product is taken
-    of about `block` by `block` vectors. At `reach` 1 every link is found; less saves shuffle and may lose
-    links across borders, and 0 compares within cells only.
+    of `block` by `block` vectors, and a task holds a tile of about `tile_blocks` blocks each way. At `reach` 1
+    every link is found; less saves shuffle and may lose links across borders, and 0 compares within cells only.
     """
 
     size: int = 1024
     sample_per_cell: int = 256
     iterations: int = 4
     block: int = 1536
+    tile_blocks: int = 3
     reach: float = 1.0
 
 
@@ -114,7 +116,7 @@ def fit_centroids(points: DataFrame, cells: Cells = Cells()) -> np.ndarray:
 
 
 def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    """(node, links, root) from every tile: a block of a cell's residents against a block of all who are in it."""
+    """(node, links, root) from every tile: some of a cell's residents against some of all who are in it."""
     centroids = points.sparkSession.sparkContext.broadcast(fit_centroids(points, cells))
     margin = cells.reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
 
@@ -128,15 +130,20 @@ def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
         .withColumn("cell", F.struct("label", F.size("embedding").alias("width"), "number"))
         .withColumn("resident", F.col("number") == F.col("cells")[0])
     )
-    blocks = present.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / cells.block).alias("rows"), F.ceil(F.count("*") / cells.block).alias("columns")
+    side = cells.block * cells.tile_blocks
+    grids = present.groupBy("cell").agg(
+        F.ceil(F.count_if("resident") / side).alias("rows"), F.ceil(F.count("*") / side).alias("columns")
     )
+    # Most cells are one tile. The others are written, so that Spark joins them without a shuffle while they are few.
+    grids = written(grids.where("rows != 1 OR columns != 1"), "grids")
     tiles = """array_union(
         transform(sequence(0, rows - 1), row -> struct(row, own_column AS column)),
         if(resident, transform(sequence(0, columns - 1), column -> struct(own_row AS row, column)), array())
     )"""
     return (
-        join_hot_keys(present, blocks.where("rows > 0"), "cell")
+        join_hot_keys(present, grids, "cell", "left")
+        .fillna(1, ["rows", "columns"])
+        .where("rows > 0")
         .withColumns({f"own_{axis}": F.pmod(F.xxhash64("node"), f"{axis}s") for axis in ("row", "column")})
         .select("*", F.inline(F.expr(tiles)))
         .selectExpr(
@@ -145,33 +152,39 @@ def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
             "column = own_column AS in_columns",
         )
         .groupBy("label", "width", "number", "row", "column")
-        .applyInArrow(lambda tile: _tile_links(tile, threshold), "node bigint, links bigint, root bigint")
+        .applyInArrow(lambda tile: _tile_links(tile, threshold, cells.block), "node bigint, links bigint, root bigint")
     )
 
 
-def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+def _tile_links(tile: pa.Table, threshold: float, block: int) -> pa.Table:
     """Only counts and a spanning forest leave a tile, never its pairs."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_rows", "in_columns"))
-    units = _units(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
-    residents, others = np.nonzero((units[rows] @ units[columns].T >= threshold) & (rows[:, None] != columns))
-    residents, others = rows[residents], columns[others]
-
-    # A vector counts its links at home. A visitor counts here only those to residents that don't come there.
     visits = tile["cells"].combine_chunks()
     numbers, visitors = visits.flatten().to_numpy().astype(np.int64), visits.value_parent_indices().to_numpy()
     homes = numbers[np.searchsorted(visitors, np.arange(len(tile)))]
-    unreturned = ~np.isin(homes[others] * len(tile) + residents, numbers * len(tile) + visitors)
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, residents, copies[others])
-    np.add.at(links, others[unreturned], copies[residents[unreturned]])
 
-    roots = nodes.copy()
-    followers, leaders = spanning_links(residents, others)
+    links, forest = np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
+    for residents, others in _close_pairs(tile, threshold, block):
+        # A vector counts its links at home. A visitor counts here only those to residents that don't come there.
+        unreturned = ~np.isin(homes[others] * len(tile) + residents, numbers * len(tile) + visitors)
+        np.add.at(links, residents, copies[others])
+        np.add.at(links, others[unreturned], copies[residents[unreturned]])
+        forest = spanning_links(*np.hstack([forest, (residents, others)]))
+
+    roots, (followers, leaders) = nodes.copy(), forest
     roots[followers] = nodes[leaders]
     return pa.table([nodes, links, roots], ["node", "links", "root"]).filter((links > 0) | (roots != nodes))
 
 
+def _close_pairs(tile: pa.Table, threshold: float, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the linked rows and columns of a tile, one product of two blocks at a time."""
+    units = _units(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
+    sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_rows", "in_columns"))
+    for rows, columns in product(*(np.split(side, range(block, len(side), block)) for side in sides)):
+        down, across = np.nonzero((units[rows] @ units[columns].T >= threshold) & (rows[:, None] != columns))
+        yield rows[down], columns[across]
+
+
 def _cells_of(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
     """Each vector's home cell, followed by the cells that it visits."""
     chosen, squares = [], (centroids**2).sum(axis=1)
