@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import smallest_reachable, table, with_clashes
+from weekglass.llm import embeddings
 from weekglass.llm.embeddings import Cells, near_duplicates
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -34,6 +35,21 @@ def test_all_links_are_found_and_counted_once(spark, cells):
     assert {row.vec_id: row[1:] for row in found} == brute_force(rows, 0.98)
 
 
+def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    generator = np.random.default_rng(5)
+    centre = np.full(16, 0.25)
+    close, loose = (centre + generator.normal(size=(count, 16)) * noise for count, noise in ((1200, 0.005), (20, 0.04)))
+    vectors = [*close, *close[:50], *loose, *generator.normal(size=(1000, 16))]
+    rows = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+
+    tiled, within_tiles = [], embeddings._within_tiles
+    monkeypatch.setattr(embeddings, "_within_tiles", lambda *given: tiled.append(given[0]) or within_tiles(*given))
+    found = near_duplicates(table(spark, SCHEMA, rows), 0.98, Cells(size=200, block=100)).collect()
+    assert {row.vec_id: row[1:] for row in found} == brute_force(rows, 0.98)
+    columns = {tuple(row.embedding) for row in tiled[0].where("offered").collect()}
+    assert columns.isdisjoint(map(tuple, close))
+
+
 def test_without_visits_links_are_lost_but_none_is_invented(spark):
     rows = crowded_rows()
     exact = brute_force(rows, 0.98)

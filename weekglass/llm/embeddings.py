@@ -3,6 +3,9 @@
 Comparing only within cells would lose the pairs that a border separates. But of two close vectors in different
 cells, one is within half their distance of the plane between the two centroids. So a vector also *visits* every
 cell whose border is that near, and no link is lost, however good or bad the centroids are.
+
+The residents within half the linking angle of their centroid are the cell's *core*. Any two of them are linked, so
+they are counted instead of compared, and a huge group of close copies costs in proportion to its size.
 """
 
 import math
@@ -92,8 +95,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, cells: Cells
     )
 
 
-def fit_centroids(points: DataFrame, cells: Cells = Cells()) -> np.ndarray:
-    """Unit centroids, as rows, by Lloyd's iteration on the sphere. Tasks return only their sums per cell."""
+def fit_centroids(points: DataFrame, threshold: float, cells: Cells = Cells()) -> np.ndarray:
+    """Unit centroids, as rows, by Lloyd's iteration on the sphere. Tasks return only their sums per cell.
+
+    No two seeds have a cosine of `threshold`, because a group of near copies would visit all centroids inside it.
+    """
     labels = points.groupBy("label").agg(F.count("*").alias("count"), F.max(F.size("embedding")).alias("width"))
     total, largest, width = labels.agg(F.sum("count"), F.max("count"), F.max("width")).first()
     if not total:
@@ -102,7 +108,8 @@ def fit_centroids(points: DataFrame, cells: Cells = Cells()) -> np.ndarray:
     sample = points.where(F.pmod("content.high", F.lit(total)) < count * cells.sample_per_cell)
     sample = written(sample.select("content", "embedding").repartition(count // MIN_CELLS + 1), "sample")
 
-    centroids = _units(sample.orderBy("content.low").limit(count).toArrow()["embedding"].combine_chunks(), width)
+    seeds = sample.orderBy("content.low").limit(count).toArrow()["embedding"].combine_chunks()
+    centroids = _unlinked(seeds, width, threshold)
     for _ in range(cells.iterations):
         shared = points.sparkSession.sparkContext.broadcast(centroids)
         sums = sample.select("embedding").mapInArrow(partial(_cell_sums, centroids=shared), "place bigint, sum double")
@@ -116,40 +123,54 @@ def fit_centroids(points: DataFrame, cells: Cells = Cells()) -> np.ndarray:
 
 
 def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    """(node, links, root) from every tile: some of a cell's residents against some of all who are in it."""
-    centroids = points.sparkSession.sparkContext.broadcast(fit_centroids(points, cells))
-    margin = cells.reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
+    """(node, links, root): rows whose links add up to each node's, and whose roots connect each group.
+
+    A vector is compared with what is offered in its home. It is `offered` in the cells that it visits, and at home
+    unless it is of the core.
+    """
+    centroids = points.sparkSession.sparkContext.broadcast(fit_centroids(points, threshold, cells))
 
-    @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return _cells_of(vectors, centroids.value, margin)
+    @F.arrow_udf("struct<home: int, offers: array<int>>")
+    def placed(vectors: pa.Array) -> pa.Array:
+        return _placed(vectors, centroids.value, threshold, cells.reach)
 
-    assigned = written(points.drop("content", "first_id").withColumn("cells", cells_of("embedding")), "cells")
+    assigned = points.withColumn("place", placed("embedding")).select("node", "copies", "label", "embedding", "place.*")
     present = (
-        assigned.withColumn("number", F.explode("cells"))
+        written(assigned, "cells")
+        .withColumn("number", F.explode(F.array_union(F.array("home"), "offers")))
         .withColumn("cell", F.struct("label", F.size("embedding").alias("width"), "number"))
-        .withColumn("resident", F.col("number") == F.col("cells")[0])
+        .withColumns({"resident": F.expr("number = home"), "offered": F.expr("array_contains(offers, number)")})
     )
+    return _within_tiles(present, threshold, cells).union(_within_cores(present.where("NOT offered")))
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("cell").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return join_hot_keys(members, cores, "cell").selectExpr("node", "total - copies AS links", "root")
+
+
+def _within_tiles(present: DataFrame, threshold: float, cells: Cells) -> DataFrame:
+    """A tile has some of a cell's residents as its rows, and some of the vectors offered there as its columns."""
     side = cells.block * cells.tile_blocks
     grids = present.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / side).alias("rows"), F.ceil(F.count("*") / side).alias("columns")
+        F.ceil(F.count_if("resident") / side).alias("rows"), F.ceil(F.count_if("offered") / side).alias("columns")
     )
     # Most cells are one tile. The others are written, so that Spark joins them without a shuffle while they are few.
     grids = written(grids.where("rows != 1 OR columns != 1"), "grids")
     tiles = """array_union(
-        transform(sequence(0, rows - 1), row -> struct(row, own_column AS column)),
+        if(offered, transform(sequence(0, rows - 1), row -> struct(row, own_column AS column)), array()),
         if(resident, transform(sequence(0, columns - 1), column -> struct(own_row AS row, column)), array())
     )"""
     return (
         join_hot_keys(present, grids, "cell", "left")
         .fillna(1, ["rows", "columns"])
-        .where("rows > 0")
+        .where("rows > 0 AND columns > 0")
         .withColumns({f"own_{axis}": F.pmod(F.xxhash64("node"), f"{axis}s") for axis in ("row", "column")})
         .select("*", F.inline(F.expr(tiles)))
         .selectExpr(
-            *("cell.*", "row", "column", "node", "copies", "embedding", "cells"),
+            *("cell.*", "row", "column", "node", "copies", "embedding", "home", "offers"),
             "resident AND row = own_row AS in_rows",
-            "column = own_column AS in_columns",
+            "offered AND column = own_column AS in_columns",
         )
         .groupBy("label", "width", "number", "row", "column")
         .applyInArrow(lambda tile: _tile_links(tile, threshold, cells.block), "node bigint, links bigint, root bigint")
@@ -158,15 +179,14 @@ def _compared(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
 
 def _tile_links(tile: pa.Table, threshold: float, block: int) -> pa.Table:
     """Only counts and a spanning forest leave a tile, never its pairs."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    visits = tile["cells"].combine_chunks()
-    numbers, visitors = visits.flatten().to_numpy().astype(np.int64), visits.value_parent_indices().to_numpy()
-    homes = numbers[np.searchsorted(visitors, np.arange(len(tile)))]
+    nodes, copies, homes = (tile[name].to_numpy().astype(np.int64) for name in ("node", "copies", "home"))
+    offers = tile["offers"].combine_chunks()
+    offered = offers.flatten().to_numpy().astype(np.int64) * len(tile) + offers.value_parent_indices().to_numpy()
 
     links, forest = np.zeros(len(tile), np.int64), np.empty((2, 0), np.int64)
     for residents, others in _close_pairs(tile, threshold, block):
-        # A vector counts its links at home. A visitor counts here only those to residents that don't come there.
-        unreturned = ~np.isin(homes[others] * len(tile) + residents, numbers * len(tile) + visitors)
+        # A vector counts its links at home. A column counts here only those to rows that aren't offered there.
+        unreturned = ~np.isin(homes[others] * len(tile) + residents, offered)
         np.add.at(links, residents, copies[others])
         np.add.at(links, others[unreturned], copies[residents[unreturned]])
         forest = spanning_links(*np.hstack([forest, (residents, others)]))
@@ -185,16 +205,25 @@ def _close_pairs(tile: pa.Table, threshold: float, block: int) -> Iterator[tuple
         yield rows[down], columns[across]
 
 
-def _cells_of(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
-    """Each vector's home cell, followed by the cells that it visits."""
-    chosen, squares = [], (centroids**2).sum(axis=1)
+def _placed(vectors: pa.Array, centroids: np.ndarray, threshold: float, reach: float) -> pa.Array:
+    """Each vector's home cell, and the cells in which it is offered."""
+    half_angle = math.acos(np.clip(threshold, -1, 1)) / 2
+    places, squares = [], (centroids**2).sum(axis=1)
     for _, scores in _scored(vectors, centroids):
-        homes = scores.argmax(axis=1)
+        homes, best = scores.argmax(axis=1), scores.max(axis=1)
         apart = np.sqrt(np.maximum(squares[homes, None] + squares - 2 * centroids[homes] @ centroids.T, 0) + _ROUNDING)
-        near = scores.max(axis=1, keepdims=True) - scores <= (margin + _ROUNDING) * apart
-        near[np.arange(len(homes)), homes] = False
-        chosen += [np.append(home, np.flatnonzero(visited)).tolist() for home, visited in zip(homes, near, strict=True)]
-    return pa.array(chosen, pa.list_(pa.int32()))
+        offered = best[:, None] - scores <= (reach * math.sin(half_angle) + _ROUNDING) * apart
+        offered[np.arange(len(homes)), homes] = best < math.cos(half_angle) + _ROUNDING
+        places += zip(homes.tolist(), (np.flatnonzero(row).tolist() for row in offered), strict=True)
+    return pa.array(places, pa.struct({"home": pa.int32(), "offers": pa.list_(pa.int32())}))
+
+
+def _unlinked(vectors: pa.Array, width: int, threshold: float) -> np.ndarray:
+    """As unit rows, the vectors whose cosine with every earlier one is below `threshold`."""
+    units, follows = _units(vectors, width), []
+    for _, scores in _scored(vectors, units):
+        follows.extend(np.tril(scores >= threshold, len(follows) - 1).any(axis=1))
+    return units[~np.array(follows)]
 
 
 def _cell_sums(batches: Iterable[pa.RecordBatch], centroids: Broadcast) -> Iterator[pa.RecordBatch]:
