@@ -42,6 +42,15 @@ LAYOUTS = {
     "<b hidden><p>no</b></p>yes": "yes",
     "<a title='a > b'>1 < 2&nbsp;&amp;&#x263A;&unknown;</a><p class=": "1 < 2 &☺&unknown;",
     "<td>stray</td></table> text": "stray text",
+    "<details>no<summary>a</summary><p>no<summary>no</details><details open><summary>b</summary>c</details>": "a\nb\nc",
+    "<b class='x gone'>no</b><b id=off>no</b><i>no</i><b class=GONE>yes</b><style>.gone, #off, I{display:none}": "yes",
+    "<style>#a{display:flex} .x{display:none} .y{display:flex}</style><b id=a class=x>y</b><b class='y x'>es": "yes",
+    "<style>b{display:none}i{display:none!important}</style><b style=display:flex>yes<i style=display:flex>no": "yes",
+    "<style>p{visibility:hidden} i.x{visibility:visible}</style><p>no<b class=x>no</b><i class=x>yes": "yes",
+    "<style>@import 'a;{';/* b{display:none} */i:after{content:'}'}i{display:none}</style><b>yes<i>no": "yes",
+    "<style>@media print{b{display:none}} nav b, b:hover, b[x], b.x.y{display:none}</style><b class=x>yes": "yes",
+    "<style>.open > .menu{display:block} .menu{display:none}</style><p class=open><b class=menu>yes": "yes",
+    "<style media=print>b{display:none}</style><template><style>b{display:none}</style></template><b>yes": "yes",
 }
 
 
@@ -82,6 +91,13 @@ def test_hostile_nesting_takes_linear_time_and_space(unit):
     assert time.process_time() - began < 5
 
 
+@pytest.mark.parametrize("rule", [".a.b%d{display:block}", "@media %d{", "(%d", "/*%d", "i%d,"])
+def test_hostile_style_sheets_take_linear_time(rule):
+    sheet = "".join(rule % number for number in range(20_000))
+    began, text = time.process_time(), text_of(f"<style>{sheet}i{{display:none}}</style>" + "<b class=a>x</b>" * 20_000)
+    assert text == "x" * 20_000 and time.process_time() - began < 5
+
+
 def test_the_sample_keeps_every_visible_character_in_order(spark, sample_dir):
     texts = dict(page_texts(spark, sample_dir).select("page_id", "text").collect())
     for page in read_table(spark, sample_dir, "pages").collect():

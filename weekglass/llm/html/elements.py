@@ -1,4 +1,15 @@
-"""The classes of HTML elements, as the HTML standard's parsing rules and default style sheet have them."""
+"""HTML elements, and their classes as the HTML standard's parsing rules and default style sheet have them."""
+
+from dataclasses import dataclass, field
+
+
+@dataclass(slots=True)
+class Element:
+    """An element with its children, which are texts and elements."""
+
+    tag: str
+    attributes: dict[str, str]
+    children: list = field(default_factory=list)
 
 
 def _names(text: str) -> frozenset[str]:

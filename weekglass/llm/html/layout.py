@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from weekglass.llm.html import elements
-from weekglass.llm.html.tree import Element
+from weekglass.llm.html.elements import Element
 
 # These bound the padding, which could otherwise be far larger than the page. They never cost any text.
 MAX_INDENT = 40

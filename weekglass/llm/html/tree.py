@@ -3,10 +3,12 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 from weekglass.llm.html import elements
+from weekglass.llm.html.elements import Element
+from weekglass.llm.html.visibility import Styles, remove_unseen
 
 # Nothing here backtracks, and whatever is left open runs to the end of the page, so reading is linear.
 _MARKUP = re.compile(
@@ -16,21 +18,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([\w-]+)")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in elements.RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(slots=True)
-class Element:
-    """An element with its children, which are texts and elements. A child of an invisible one may be visible again."""
-
-    tag: str
-    attributes: dict[str, str]
-    invisible: bool = False
-    children: list = field(default_factory=list)
-
-
 @dataclass(slots=True)
 class Page:
     """A parsed page."""
@@ -42,10 +33,11 @@ class Page:
 def parse(html: str) -> Page:
     """The page that `html` describes, without the elements that are not displayed and the text that is invisible.
 
-    Visibility follows the element's kind, its `hidden`, `open` and `style` attributes. Style sheets aren't applied.
+    Visibility follows the element's kind, its `hidden`, `open` and `style` attributes, and the style sheets that
+    the page itself holds.
     """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, title, position = _TreeBuilder(), None, 0
+    builder, title, sheets, position = _TreeBuilder(), None, [], 0
     while markup := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : markup.start()]))
         position = markup.end()
@@ -55,7 +47,7 @@ def parse(html: str) -> Page:
         if markup["slash"]:
             builder.end(tag)
             continue
-        builder.start(tag, _attributes(markup["rest"]))
+        builder.start(tag, attributes := _attributes(markup["rest"]))
         if tag in elements.VOID or markup["rest"].endswith("/") and builder.inside(elements.FOREIGN):
             builder.end_current()
         elif tag in elements.RAW_TEXT:
@@ -64,7 +56,11 @@ def parse(html: str) -> Page:
             builder.text(_decoded(content) if tag == "textarea" else content)
             if tag == "title" and title is None and not builder.inside(elements.FOREIGN):
                 title = " ".join(_decoded(content).split())
+            elif tag == "style" and not builder.inside({"template"}):
+                on_any_screen = attributes.get("media", "").strip().lower() in ("", "all", "screen")
+                sheets.append(content if on_any_screen else f"@media{{{content}}}")
     builder.text(_decoded(html[position:]))
+    remove_unseen(builder.body, Styles(sheets))
     return Page(title, builder.body)
 
 
@@ -77,7 +73,7 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
-        if text and not self._stack[-1].invisible:
+        if text:
             self._stack[-1].children.append(text)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -120,13 +116,8 @@ class _TreeBuilder:
         self._close_from(self._innermost(parents) + 1)
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._stack[-1]
-        style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
-        invisible = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility"), parent.invisible)
-        element = Element(tag, attributes, invisible)
-        closed_dialog = tag == "dialog" and "open" not in attributes
-        if not (tag in elements.UNSEEN or closed_dialog or "hidden" in attributes or style.get("display") == "none"):
-            parent.children.append(element)
+        element = Element(tag, attributes)
+        self._stack[-1].children.append(element)
         self._depths[tag].append(len(self._stack))
         self._stack.append(element)
 
