@@ -64,6 +64,19 @@ def test_a_task_that_gets_its_rows_in_another_order_repeats_its_result(spark):
     assert one.collect() == other.collect()
 
 
+def test_packing_in_order_keeps_the_epochs_of_a_document_apart(spark):
+    epoch = [(number, prose(number, 5 + number % 30)) for number in range(600)]
+    stream = documents(spark, epoch * 2).coalesce(1)
+
+    def held_twice(in_order: bool) -> int:
+        sequences = pack(stream, tokenizer_path(), 1, 256, in_order=in_order).collect()
+        starts = Counter((row.sequence_id, part.doc_id) for row in sequences for part in row.pieces if not part.start)
+        assert starts.total() == 2 * len(epoch)
+        return starts.total() - len(starts)
+
+    assert held_twice(in_order=True) <= 3 and held_twice(in_order=False) > 100
+
+
 def test_each_placement_is_the_one_with_the_least_sum_of_squares():
     generator, capacity = random.Random(1), 12
     sizes = [generator.randint(1, 11) for _ in range(400)]

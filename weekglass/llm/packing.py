@@ -119,6 +119,7 @@ def pack(
     pad_id: int = 0,
     max_gap_share: float = 0.01,
     max_open: int = 4096,
+    in_order: bool = False,
 ) -> DataFrame:
     """Pack `documents` (doc_id, text) into sequences: sequence_id, n_tokens, ids and the pieces that they hold.
 
@@ -127,6 +128,10 @@ def pack(
     n_tokens is a power of two. No sequence has more than `max_gap_share` of padding, but for one per
     partition and per `max_open` windows. Sequence ids are unique, not consecutive.
 
+    A partition is packed in an order scrambled by doc_id, or with `in_order` as it stands. That keeps a mix's
+    interleaving and the uses of a document apart, but needs an input that a repeated task reads in the same
+    order, such as a stored table.
+
     A null or empty text is `end_id` alone. Every row is packed, so a repeated row is packed again, as a mix
     with several epochs needs, and a null doc_id is carried along. Other columns are ignored, and an empty
     table gives no sequence.
@@ -144,9 +149,11 @@ def pack(
         # The worker lives on, idle, beside the tasks of later jobs.
         pa.default_memory_pool().release_unused()
 
-    # A fixed order makes a task that is run again repeat its result, and a scrambled one suits the rule.
     stream = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return stream.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(pack_stream, SEQUENCES)
+    if not in_order:
+        # A fixed order makes a task that is run again repeat its result, and a scrambled one suits the rule.
+        stream = stream.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    return stream.mapInArrow(pack_stream, SEQUENCES)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:

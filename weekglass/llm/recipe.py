@@ -27,7 +27,7 @@ def standard_mix(documents: DataFrame) -> Mix:
     return mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
 
 
-def standard_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def standard_sequences(documents: DataFrame, tokenizer_dir: str | None = None, in_order: bool = False) -> DataFrame:
     """Sequences of 2048 word-piece ids. The tokenizer's folder defaults to the environment variable TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(documents, tokenizer_file, END_ID, SEQUENCE_TOKENS)
+    return pack(documents, tokenizer_file, END_ID, SEQUENCE_TOKENS, in_order=in_order)
