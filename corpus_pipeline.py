@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row. Returns each piece with its ids and its place in a sequence of 2048."""
-    return packing.pieces(recipe.standard_sequences(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize and pack every row in the order of the mix. Returns each piece's ids and place in a sequence of 2048."""
+    return packing.pieces(recipe.standard_sequences(docs, in_order=True)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
