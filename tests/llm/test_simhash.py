@@ -38,7 +38,7 @@ def test_odd_texts(spark):
     assert {row.doc_id: row.component_id for row in found} == plain_groups(prints)
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(shared_blocks=1, slice_size=20)])
+@pytest.mark.parametrize("settings", [SimHash(), SimHash(shared_blocks=1, max_bucket=20)])
 def test_crowded_buckets_lose_no_link_and_emit_few(spark, many_partitions, settings):
     generator = random.Random(7)
     prints = {-1 ^ sum(1 << bit for bit in generator.sample(range(14), 4)) for _ in range(500)}
@@ -52,6 +52,17 @@ def test_crowded_buckets_lose_no_link_and_emit_few(spark, many_partitions, setti
     assert len(links) <= 8 * len(prints)
 
 
+@pytest.mark.parametrize("distance", [0, 3, 5])
+def test_a_bucket_with_all_fingerprints_is_divided_without_losing_a_lone_pair(spark, distance):
+    generator, settings = random.Random(distance), SimHash(max_distance=distance, shared_blocks=1, max_bucket=1)
+    free = [bit for bit in range(63) if not settings.masks()[0] >> bit & 1]
+    prints = [sum(generator.getrandbits(1) << bit for bit in free) for _ in range(300)]
+    prints += [value ^ sum(1 << bit for bit in generator.sample(free, distance)) for value in prints]
+    close = [(one, other) for one, other in combinations(prints, 2) if (one ^ other).bit_count() <= distance]
+    links = close_links(table(spark, "fingerprint bigint", zip(prints * 2)), settings).collect()
+    assert smallest_reachable(prints, links) == smallest_reachable(prints, close)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     rows = [(5, text), (3, text + " more"), (None, text), *[(7, "repeated row")] * 3, (7, "same id"), (None, "no id")]

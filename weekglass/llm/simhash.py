@@ -3,11 +3,15 @@
 Fingerprints that differ in at most d bits, cut into b blocks, agree on at least b - d whole blocks. So only
 fingerprints that share some choice of b - d blocks are compared, and no close pair is missed (Manku, Jain and
 Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+
+The same argument divides a crowded bucket: the bits in which its members differ are cut into d + 1 blocks, and a
+close pair agrees on one of them. That is repeated until every bucket is small, so no large group is ever compared
+pair by pair.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -30,13 +34,13 @@ _MAX_PENDING_LINKS = 500_000
 class SimHash:
     """`shared_blocks` trades shuffle for selectivity: 3 gives 20 keys of about 32 bits, enough for billions of texts.
 
-    A bucket is compared in tiles of two slices of about `slice_size` fingerprints. Neither changes the result.
+    A bucket of over `max_bucket` fingerprints is divided by further blocks. Neither changes the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     shared_blocks: int = 3
-    slice_size: int = 1024
+    max_bucket: int = 1024
 
     def masks(self) -> list[int]:
         """The bits of each choice of blocks, as signed 64-bit numbers."""
@@ -86,19 +90,39 @@ def close_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataF
     """Links (one, other) that connect distinct fingerprints just as all close pairs would, but are far fewer."""
     make_importable(fingerprints.sparkSession)
     buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in settings.masks())
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    slices = F.ceil(F.col("count") / settings.slice_size).alias("slices")
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket", slices)
-    tiles = (
-        join_hot_keys(entries, shared, "bucket")
-        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "slices"))
-        .withColumn("partner", F.explode(F.expr("sequence(0, slices - 1)")))
-        .where("slices = 1 OR own != partner")
-        .groupBy("bucket", F.least("own", "partner"), F.greatest("own", "partner"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    entries = fingerprints.select("fingerprint").distinct().withColumn("bucket", F.explode(F.array(*buckets)))
+    settled = reduce(DataFrame.union, _in_small_buckets(entries, settings))
+    members = settled.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members")).select("members")
+    return members.mapInArrow(partial(_verified_links, max_distance=settings.max_distance), "one bigint, other bigint")
+
+
+def _in_small_buckets(entries: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
+    """The entries (fingerprint, bucket) that share a small bucket, at first and after each division of the others."""
+    # More than 2^d fingerprints differ in more than d bits, so each division fixes some of them.
+    crowded = F.col("count") > max(settings.max_bucket, 2**settings.max_distance)
+    while True:
+        shared = written(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+        yield join_hot_keys(entries, shared.where(~crowded), "bucket")
+        if shared.where(crowded).isEmpty():
+            return
+        crowds = written(join_hot_keys(entries, shared.where(crowded).select("bucket"), "bucket"), "crowds")
+        entries = _divided(crowds, settings.max_distance + 1)
+
+
+def _divided(crowds: DataFrame, blocks: int) -> DataFrame:
+    """Each entry in one new bucket for each block of the bits that vary within its old one."""
+    bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (bit & varying) != 0)"
+    mask = f"aggregate(filter({bits}, (bit, rank) -> rank % {blocks} = block), 0L, (mask, bit) -> mask | bit)"
+    cuts = (
+        crowds.groupBy("bucket")
+        .agg(F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+        .selectExpr("bucket", f"transform(sequence(0, {blocks - 1}), block -> {mask}) AS masks")
+    )
+    return (
+        join_hot_keys(crowds, cuts, "bucket")
+        .withColumn("mask", F.explode("masks"))
+        .selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
     )
-    verify = partial(_verified_links, max_distance=settings.max_distance)
-    return tiles.select("members").mapInArrow(verify, "one bigint, other bigint")
 
 
 def _key() -> Column:
@@ -137,9 +161,9 @@ def _verified_links(batches: Iterable[pa.RecordBatch], max_distance: int) -> Ite
             yield pa.record_batch(list(spanning_links(*np.hstack(found))), ["one", "other"])
 
 
-def _close_pairs(tiles: pa.ListArray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Compare every member with the next one of its tile, then with the next but one, for all tiles at once."""
-    members, sizes = tiles.flatten().to_numpy(), tiles.value_lengths().to_numpy()
+def _close_pairs(buckets: pa.ListArray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare every member with the next one of its bucket, then with the next but one, for all buckets at once."""
+    members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
     ends = np.repeat(np.cumsum(sizes), sizes)
     places = np.arange(len(members))
     for step in range(1, sizes.max(initial=0)):
