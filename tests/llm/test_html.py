@@ -44,13 +44,19 @@ LAYOUTS = {
     "<td>stray</td></table> text": "stray text",
     "<details>no<summary>a</summary><p>no<summary>no</details><details open><summary>b</summary>c</details>": "a\nb\nc",
     "<b class='x gone'>no</b><b id=off>no</b><i>no</i><b class=GONE>yes</b><style>.gone, #off, I{display:none}": "yes",
-    "<style>#a{display:flex} .x{display:none} .y{display:flex}</style><b id=a class=x>y</b><b class='y x'>es": "yes",
+    "<style>#a{display:flex} .x{display:none} .y{display:flex}</style><b id=a class=x>y</b><b class='y x'>es": "y\nes",
     "<style>b{display:none}i{display:none!important}</style><b style=display:flex>yes<i style=display:flex>no": "yes",
     "<style>p{visibility:hidden} i.x{visibility:visible}</style><p>no<b class=x>no</b><i class=x>yes": "yes",
     "<style>@import 'a;{';/* b{display:none} */i:after{content:'}'}i{display:none}</style><b>yes<i>no": "yes",
     "<style>@media print{b{display:none}} nav b, b:hover, b[x], b.x.y{display:none}</style><b class=x>yes": "yes",
     "<style>.open > .menu{display:block} .menu{display:none}</style><p class=open><b class=menu>yes": "yes",
     "<style media=print>b{display:none}</style><template><style>b{display:none}</style></template><b>yes": "yes",
+    "<style>.row{display:block} nav a{display:block}</style><b class=row>a</b>b <a>c</a> d": "a\nb c d",
+    "<div style='white-space:pre-wrap'>a\n  b <i style=white-space:normal>c\n d</i></div>e\n f": "a\n  b c d\ne f",
+    "<style>.code{white-space:pre} td p{white-space:pre}</style><p class=code>a\nb<p>c\nd": "a\nb\n\nc d",
+    "<ol reversed><li>a<li hidden>no<li>b</ol>": "2. a\n1. b",
+    "<ol type=A start=26><li>a<li>b<li type=i>c<li value=0>d</ol>": "Z. a\nAA. b\nxxviii. c\n0. d",
+    "<ol type=I start=3999><li>a<li>b<li value=-4>c</ol><li>stray": "MMMCMXCIX. a\n4000. b\n-4. c\n\n- stray",
 }
 
 
@@ -71,6 +77,14 @@ def test_layout(html):
     assert text_of(html) == LAYOUTS[html]
 
 
+def test_long_cells_are_wrapped_only_in_tables_with_headings():
+    sentence = " ".join(["word"] * 20)
+    lines = text_of(f"<table><tr><th>Note<th>N<tr><td>{sentence}<td>7</table>").split("\n")
+    assert [(line.count("word"), line.index("|")) for line in lines] == [(0, 80), (16, 80), (4, 80)]
+    assert text_of(f"<table><tr><td>menu<td>{sentence}</table>") == f"menu\n{sentence}"
+    assert text_of(f"<table><tr><th>Link<td>{'x' * 99}</table>") == f"Link\n{'x' * 99}"
+
+
 TAGS = "table tr td th tbody caption ul ol li dl dd p div pre b a h1 h2 br select option blockquote".split()
 PARTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")), *["{}"] * 20]
 
@@ -83,7 +97,8 @@ def test_no_tangle_of_tags_loses_or_repeats_a_word(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<b><p>x</b>", "<td colspan=999>x", "x</i>"]
+    "unit",
+    ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<b><p>x</b>", "<td colspan=999>x", "x</i>", "<ol reversed><li>x"],
 )
 def test_hostile_nesting_takes_linear_time_and_space(unit):
     began, text = time.process_time(), text_of("<table>" + unit * 20_000 + "&#" + "9" * 9000 + "<a b='" * 20_000)

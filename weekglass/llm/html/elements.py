@@ -1,15 +1,24 @@
 """HTML elements, and their classes as the HTML standard's parsing rules and default style sheet have them."""
 
+import re
 from dataclasses import dataclass, field
 
+_INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
+
 
 @dataclass(slots=True)
 class Element:
-    """An element with its children, which are texts and elements."""
+    """An element with its children, which are texts and elements, and the style values that apply to it."""
 
     tag: str
     attributes: dict[str, str]
     children: list = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
+
+    def integer(self, attribute: str, default: int) -> int:
+        """The whole number that an attribute starts with."""
+        found = _INTEGER.match(self.attributes.get(attribute, ""))
+        return int(found[1]) if found else default
 
 
 def _names(text: str) -> frozenset[str]:

@@ -1,12 +1,14 @@
 """Laying a tree of elements out as plain text."""
 
 import re
+import textwrap
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from weekglass.llm.html import elements
 from weekglass.llm.html.elements import Element
+from weekglass.llm.html.markers import Markers
 
 # These bound the padding, which could otherwise be far larger than the page. They never cost any text.
 MAX_INDENT = 40
@@ -15,7 +17,11 @@ MAX_COLUMNS = 64
 
 CELL_GAP = " | "
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
+_WRAPPER = textwrap.TextWrapper(MAX_CELL_WIDTH, break_long_words=False, break_on_hyphens=False)
+
+# The values of `display` that give an element lines of its own, and whether each of `white-space` keeps line breaks.
+_BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
+_KEEPS_LINES = {"normal": False, "nowrap": False, "pre": True, "pre-line": True, "pre-wrap": True, "break-spaces": True}
 
 
 def render(root: Element) -> str:
@@ -46,6 +52,7 @@ class _Cell:
 class _Table:
     rows: list[list[_Cell]] = field(default_factory=list)
     holds_table: bool = False
+    has_headings: bool = False
 
 
 class _Layout:
@@ -53,16 +60,20 @@ class _Layout:
 
     def __init__(self) -> None:
         self.lines: list[list[str]] = []
-        self._breaks, self._space, self._preformatted = 0, False, 0
+        self._breaks, self._space, self._preformatted = 0, False, False
         self._indent, self._marked_indent = "", None
-        self._numbers: list[int | None] = []
+        self._lists: list[Markers] = []
         self._tables: list[_Table] = []
 
     def visit(self, element: Element) -> Iterator:
         """The children to lay out; what must happen before and after them happens as the iterator advances."""
         if element.tag == "br":
             self._breaks += 1
-        return self._block(element) if element.tag in elements.BLOCKS else iter(element.children)
+        is_block = element.tag in elements.BLOCKS or element.style.get("display") in _BLOCK_DISPLAYS
+        children = self._block(element) if is_block else iter(element.children)
+        by_default = self._preformatted or element.tag in elements.PREFORMATTED
+        preformatted = _KEEPS_LINES.get(element.style.get("white-space"), by_default)
+        return children if preformatted == self._preformatted else self._with_other_spacing(children)
 
     def write(self, text: str) -> None:
         if self._preformatted:
@@ -86,21 +97,26 @@ class _Layout:
         self.lines[-1].append(text.replace("\xa0", " "))
         self._breaks, self._space, self._marked_indent = 0, False, None
 
+    def _with_other_spacing(self, children: Iterator) -> Iterator:
+        self._preformatted = not self._preformatted
+        yield from children
+        self._preformatted = not self._preformatted
+
     def _block(self, element: Element) -> Iterator:
         tag = element.tag
-        breaks = 2 if tag in elements.SPACED and not (tag in elements.LISTS and self._numbers) else 1
+        breaks = 2 if tag in elements.SPACED and not (tag in elements.LISTS and self._lists) else 1
         self._breaks = max(self._breaks, breaks)
         if tag in elements.LISTS:
-            self._numbers.append(_integer(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(Markers.of(element))
             yield from element.children
-            self._numbers.pop()
+            self._lists.pop()
         elif tag in elements.PREFORMATTED:
-            self._preformatted += 1
             first, *others = element.children or [""]
             yield from (first.removeprefix("\n") if isinstance(first, str) else first, *others)
-            self._preformatted -= 1
-        elif tag in ("li", "dd", "blockquote"):
-            yield from self._indented(element, self._item_marker(element) if tag == "li" else "  ")
+        elif tag == "li":
+            yield from self._indented(element, (self._lists[-1] if self._lists else Markers()).take(element))
+        elif tag in ("dd", "blockquote"):
+            yield from self._indented(element, "  ")
         elif tag == "table":
             yield from self._table(element)
         elif tag in elements.TABLE_PARTS:
@@ -109,13 +125,6 @@ class _Layout:
             yield from element.children
         self._breaks = max(self._breaks, breaks)
 
-    def _item_marker(self, item: Element) -> str:
-        if not self._numbers or self._numbers[-1] is None:
-            return "- "
-        number = _integer(item, "value", self._numbers[-1])
-        self._numbers[-1] = number + 1
-        return f"{number}. "
-
     def _indented(self, element: Element, marker: str) -> Iterator:
         indent, waiting = self._indent, self._marked_indent
         self._marked_indent = (waiting or indent) + (marker if len(indent) < MAX_INDENT else "")
@@ -141,16 +150,20 @@ class _Layout:
 
     def _table_part(self, element: Element) -> Iterator:
         rows, first_line = self._tables[-1].rows, len(self.lines)
+        self._tables[-1].has_headings |= element.tag in ("caption", "th")
         if element.tag == "tr":
             rows.append([])
         yield from element.children
         if element.tag in elements.CELLS:
-            spans = (max(_integer(element, name, 1), 1) for name in ("colspan", "rowspan"))
+            spans = (max(element.integer(name, 1), 1) for name in ("colspan", "rowspan"))
             rows[-1].append(_Cell(first_line, len(self.lines), *spans, len(self._indent)))
 
 
 def _grid(table: _Table, lines: list[list[str]]) -> list[str] | None:
-    """The rows with their cells aligned, or None if the cells are too wide or too many to be a table of data."""
+    """The rows with their cells aligned, or None if the cells are too wide or too many to be a table of data.
+
+    Headings show that a table holds data, so its long cells are wrapped between words to stay in their columns.
+    """
     placed, taken_until = [], [0] * MAX_COLUMNS
     for number, row in enumerate(table.rows):
         column, cells = 0, {}
@@ -158,6 +171,8 @@ def _grid(table: _Table, lines: list[list[str]]) -> list[str] | None:
             while column < MAX_COLUMNS and taken_until[column] > number:
                 column += 1
             text, end = _cell_text(lines[cell.first_line : cell.end_line], cell.indent), column + cell.columns
+            if table.has_headings:
+                text = [part for line in text for part in _wrapped(line)]
             if end > MAX_COLUMNS or any(len(line) > MAX_CELL_WIDTH for line in text):
                 return None
             cells[column, end], taken_until[column:end] = text, [number + cell.rows] * cell.columns
@@ -185,6 +200,10 @@ def _cell_text(lines: list[list[str]], indent: int) -> list[str]:
     return [line[indent:] for line in _joined(lines) if line]
 
 
+def _wrapped(line: str) -> list[str]:
+    return _WRAPPER.wrap(line) if len(line) > MAX_CELL_WIDTH else [line]
+
+
 def _joined(lines: list[list[str]]) -> list[str]:
     return ["".join(parts).rstrip(" ") for parts in lines]
 
@@ -194,8 +213,3 @@ def _width(text: str) -> int:
     if text.isascii():
         return len(text)
     return sum((not unicodedata.combining(each)) + (unicodedata.east_asian_width(each) in "WF") for each in text)
-
-
-def _integer(element: Element, name: str, default: int) -> int:
-    found = _INTEGER.match(element.attributes.get(name, ""))
-    return int(found[1]) if found else default

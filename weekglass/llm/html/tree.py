@@ -8,7 +8,7 @@ from html import unescape
 
 from weekglass.llm.html import elements
 from weekglass.llm.html.elements import Element
-from weekglass.llm.html.visibility import Styles, remove_unseen
+from weekglass.llm.html.visibility import Styles, apply_styles
 
 # Nothing here backtracks, and whatever is left open runs to the end of the page, so reading is linear.
 _MARKUP = re.compile(
@@ -60,7 +60,7 @@ def parse(html: str) -> Page:
                 on_any_screen = attributes.get("media", "").strip().lower() in ("", "all", "screen")
                 sheets.append(content if on_any_screen else f"@media{{{content}}}")
     builder.text(_decoded(html[position:]))
-    remove_unseen(builder.body, Styles(sheets))
+    apply_styles(builder.body, Styles(sheets))
     return Page(title, builder.body)
 
 

@@ -9,7 +9,7 @@ from weekglass.llm.html.elements import Element
 
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*+"?|'[^'\n]*+'?""", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([\w-]++)\s*+(!\s*+important)?")
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(!\s*+important)?")
 _ARGUMENTS = re.compile(r"\([^()]*+\)|\[[^\[\]]*+\]")
 _PLAIN_SELECTOR = re.compile(r"(?:\*|([\w-]++))?([.#][\w-]++)?")
 _HIDING = {("display", "none"), ("visibility", "hidden"), ("visibility", "collapse")}
@@ -27,11 +27,12 @@ class _Declaration(NamedTuple):
 
 
 class Styles:
-    """The display and visibility rules of a page's style sheets.
+    """The display, visibility and white-space rules of a page's style sheets.
 
     A selector of a tag, a class or id, or a tag with either is looked up directly, so the cost per element doesn't
     grow with the sheets. Any other rule, and any under a condition such as @media, only might apply. Text stays
-    in case of doubt: such a rule hides nothing, and shows whatever the last part of its selector could mean.
+    in case of doubt: such a rule hides nothing and changes no layout, but shows whatever the last part of its
+    selector could mean.
     """
 
     def __init__(self, sheets: Iterable[str]) -> None:
@@ -40,8 +41,10 @@ class Styles:
         for position, (selectors, block, conditional) in enumerate(rules):
             for (name, important), value in _declared(block).items():
                 for selector in map(str.strip, _ARGUMENTS.sub(":", selectors).split(",")):
-                    if (name, value) not in _HIDING or not conditional and _PLAIN_SELECTOR.fullmatch(selector):
+                    if not conditional and _PLAIN_SELECTOR.fullmatch(selector):
                         self._add(selector, name, important, position, value)
+                    elif name != "white-space" and (name, value) not in _HIDING:
+                        self._add(selector, name, important, position, "revert" if name == "display" else value)
 
     def of(self, element: Element) -> dict[str, str]:
         """The values that win for an element, among the rules and its `style` attribute."""
@@ -65,8 +68,8 @@ class Styles:
         declared[name] = max(declaration, declared.get(name, declaration))
 
 
-def remove_unseen(body: Element, styles: Styles) -> None:
-    """Take from a tree the elements that are not displayed and the texts that are invisible.
+def apply_styles(body: Element, styles: Styles) -> None:
+    """Give each element its style, and take out the elements that are not displayed and the invisible texts.
 
     An invisible element keeps its place, since a child of it may be visible again.
     """
@@ -79,6 +82,7 @@ def remove_unseen(body: Element, styles: Styles) -> None:
                 if not invisible:
                     parent.children.append(child)
             elif _can_show(child) and (style := styles.of(child)).get("display") != "none":
+                child.style = style
                 parent.children.append(child)
                 pending.append((child, _INVISIBLE.get(style.get("visibility"), invisible)))
 
