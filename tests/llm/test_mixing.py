@@ -69,3 +69,15 @@ def test_a_budget_beyond_all_caps_takes_every_epoch(spark):
     given = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
     report = mix(given, cycled_weights(given, [1]), budget_share=9, max_epochs=3).report()
     assert sorted((row.target, row.taken) for row in report.collect()) == [(3, 3), (6, 6)]
+
+
+def test_the_mix_is_cut_into_the_same_even_partitions_in_every_run(spark):
+    rows = documents(spark, [(number, "word " * 10, "en", f"source {number % 3}") for number in range(8000)])
+
+    def placed() -> list:
+        mixed = mix(rows, cycled_weights(rows, [1])).mixed_documents()
+        return mixed.selectExpr("doc_id", "spark_partition_id() AS partition").collect()
+
+    first = placed()
+    assert first == placed()
+    assert [row.partition for row in first] == [place // 1000 for place in range(8000)]

@@ -30,11 +30,22 @@ class Mix:
     """key, size, epoch, finish, position (the words before it in the mix): one row per use of a document"""
 
     def mixed_documents(self) -> DataFrame:
-        """The documents with all their columns, in the order of the mix, once for each time that they are taken."""
+        """The documents with all their columns, in the order of the mix, once for each time that they are taken.
+
+        The partitions are equal stretches of the mix. Unlike sampled ranges, they are the same in every run, and
+        finding them takes no pass over the texts.
+        """
+        parts = int(self.documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stretch = (self.schedule.agg(F.max("position")).first()[0] or 0) // parts + 1
         # Stored fields are nullable. With the very same type, the join can use the shuffle that drops the repeats.
         key = _key().cast(self.schedule.schema["key"].dataType).alias("key")
         texts = keyed(self.documents, key).dropDuplicates(["key"])
-        return texts.join(self.schedule.select("key", "position"), "key").orderBy("position").select("row.*")
+        return (
+            texts.join(self.schedule.select("key", "position"), "key")
+            .repartitionById(parts, F.expr(f"int(position DIV {stretch})"))
+            .sortWithinPartitions("position")
+            .select("row.*")
+        )
 
     def report(self) -> DataFrame:
         """Per document: doc_id, size, source_size, target, taken (words, repeats counted), source, first_position."""
