@@ -12,11 +12,12 @@ from tests.support.builders import action, brief, document, frame, saved, signal
 from tests.support.compare import assert_same_rows, rows_of
 from weekglass.jobs.assistant import answer_log, answer_with_model
 from weekglass.jobs.briefs import AuditTrail, BriefStore, Evaluation, logged_runs
-from weekglass.jobs.chat import Model, opening
+from weekglass.jobs.chat import Model, opening, paced_waves
 from weekglass.jobs.drafting import request_briefs
 from weekglass.jobs.failures import FailureLog
 from weekglass.operators.briefs import BRIEF
 from weekglass.operators.reports import render_reports
+from weekglass.sources.store import Table
 
 NAME = "vendor/model:free"
 GOOD = brief(headline="<b>Revenue</b> fell 55.9%.", actions=[action(owner="the data team", priority="URGENT")])
@@ -118,6 +119,31 @@ def test_after_a_worker_dies_only_its_wave_is_called_again(spark, tmp_path):
     assert saved_calls >= 30 and tally.stat().st_size == 40 + (40 - saved_calls)
 
 
+def test_a_fast_model_is_asked_everything_once_in_few_waves(spark, tmp_path, monkeypatch):
+    appended, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda table, rows: (appended.append(table.name), append(table, rows)))
+    conversations = spark.range(200).withColumn("messages", opening("", F.col("id").cast("string")))
+    echo = Model(NAME, lambda messages: (messages[1]["content"], 1, 1), parallel_calls=1)
+    answered = echo.ask(conversations, str(tmp_path), "id")
+    assert sorted(answered.select("id", "raw_text").collect()) == [(key, str(key)) for key in range(200)]
+    assert spark.read.parquet(str(tmp_path / "model_calls")).count() == 200
+    assert appended.count("model_calls") <= 10
+
+
+def test_waves_follow_the_pace_of_the_model():
+    def sizes(seconds_per_lot):
+        now, waves = [0], []
+        for wave in paced_waves(len(seconds_per_lot), 64, lambda: now[0]):
+            now[0] += sum(seconds_per_lot[lot] for lot in wave)
+            waves.append(wave)
+        assert [lot for wave in waves for lot in wave] == list(range(len(seconds_per_lot)))
+        return [len(wave) for wave in waves]
+
+    assert sizes([40] * 3) == [1, 1, 1]
+    assert sizes([0] * 140) == [1, 8, 64, 64, 3]
+    assert sizes([0] + [30] * 10) == [1, 8, 1, 1]
+
+
 def test_a_task_makes_its_calls_at_the_same_time(spark, tmp_path):
     def chat(messages, shared={}):
         shared.setdefault("barrier", threading.Barrier(4)).wait(timeout=20)

@@ -71,7 +71,7 @@ def answer_with_model(
     asked = F.concat_ws("\n", "question", weeks)
 
     def ask(conversations: DataFrame, step: int) -> DataFrame:
-        return model.ask(written(conversations.withColumn("step", F.lit(step)), "asked"), target, "turn_id", "step")
+        return model.ask(conversations.withColumn("step", F.lit(step)), target, "turn_id", "step")
 
     plans = ask(answerable.withColumn("messages", opening(PLANNING_INSTRUCTIONS, asked)), 0)
     briefing = F.concat_ws("\n", asked, F.expr("transform(retrieved, call -> call.tool || ': ' || call.data)"))

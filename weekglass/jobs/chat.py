@@ -24,6 +24,10 @@ Batches = Iterator[pa.RecordBatch]
 
 CALLS_PER_TASK = 16
 WAVE_DEPTH = 4
+WAVE_SECONDS = 30
+_WAVE_GROWTH = 8
+_LOTS_PER_WAVE = 64
+_LOTS_PER_FOLDER = 8
 CALLS = """
     call_key string, replied_at timestamp_ntz, raw_text string, latency_s double, prompt_tokens int,
     completion_tokens int, failure string
@@ -35,8 +39,9 @@ class Model:
     """A language model: the name under which it is logged, and its client, which must be safe to call from threads.
 
     It gets at most `parallel_calls` calls at a time, by default 16 for each core of the cluster. Replies are
-    saved after every wave of about `calls_per_wave`, by default four times as many. `options` may hold further
-    keyword arguments for the client, such as a site's account, beside some of the columns that identify a call.
+    saved after every wave of about `calls_per_wave`. Without it, the first wave has four times `parallel_calls`,
+    and later ones what the model has lately answered in half a minute. `options` may hold further keyword
+    arguments for the client, such as a site's account, beside some of the columns that identify a call.
     """
 
     name: str
@@ -46,7 +51,7 @@ class Model:
     options: DataFrame | None = None
 
     def ask(self, conversations: DataFrame, target: str, *identity: str) -> DataFrame:
-        """Add the reply to each row's `messages`. The `identity` columns tell rows apart; rows are read three times.
+        """Add the reply to each row's `messages`. The `identity` columns tell rows apart; rows are read once.
 
         Calls cost money and never give the same text twice, so each wave is written to the table model_calls
         in `target` before the next begins, and a call that is there isn't made again. A lost executor or a
@@ -55,31 +60,52 @@ class Model:
         """
         calls = Table(conversations.sparkSession, target, "model_calls", CALLS)
         request = F.struct(F.lit(self.name).alias("asked_of"), *identity, "messages")
-        keyed = conversations.withColumn("call_key", F.sha2(F.to_json(request), 256))
+        keyed = written(conversations.withColumn("call_key", F.sha2(F.to_json(request), 256)), "asked")
         unanswered = keyed.join(calls.read().where("failure IS NULL"), "call_key", "left_anti")
         queue = unanswered.select("call_key", "messages", *identity)
         if self.options is not None:
-            queue = queue.join(self.options, [name for name in identity if name in self.options.columns], "left")
+            shared = [name for name in identity if name in self.options.columns]
+            queue = queue.join(self.options.hint("merge"), shared, "left")
         self._call_in_waves(queue.drop(*identity), calls)
         # Files that a killed job left half committed can surface later, as a second reply to one call.
         first_reply = F.when(F.isnull("failure"), F.col("replied_at")).asc_nulls_last()
-        outcomes = top(keyed.join(calls.read(), "call_key"), ["call_key"], [first_reply, F.desc("replied_at")], 1)
+        # Prompts and replies compress so well that Spark would broadcast tables many times too large for it.
+        replied = keyed.join(calls.read().hint("merge"), "call_key")
+        outcomes = top(replied, ["call_key"], [first_reply, F.desc("replied_at")], 1)
         # Within one plan Spark takes all reads of a folder for the same, even if it has grown in between.
         return written(outcomes.drop("call_key", "position"), "answered")
 
     def _call_in_waves(self, requests: DataFrame, calls: Table) -> None:
+        """The requests are dealt into lots the size of the smallest wave, and each wave takes a range of them."""
         spark = requests.sparkSession
         parallel_calls = self.parallel_calls or CALLS_PER_TASK * spark.sparkContext.defaultParallelism
         tasks = math.ceil(parallel_calls / CALLS_PER_TASK)
-        waves = math.ceil(requests.count() / (self.calls_per_wave or WAVE_DEPTH * parallel_calls))
-        if not waves:
+        lots = math.ceil(requests.count() / (self.calls_per_wave or WAVE_DEPTH * parallel_calls))
+        if not lots:
             return
-        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("call_key"), F.lit(waves)))
-        queue = Table(spark, new_folder(spark, "calls"), "queue", numbered.schema, ("wave",))
+        numbered = requests.withColumn("call_lot", F.pmod(F.xxhash64("call_key"), F.lit(lots)))
+        numbered = numbered.withColumn("call_folder", F.expr(f"call_lot div {_LOTS_PER_FOLDER}"))
+        queue = Table(spark, new_folder(spark, "calls"), "queue", numbered.schema, ("call_folder",))
         queue.append(numbered)
         caller = _caller(self.chat, parallel_calls // tasks, to_arrow_schema(calls.schema))
-        for wave in range(waves):
-            calls.append(queue.read_partitions([wave]).drop("wave").repartition(tasks).mapInArrow(caller, calls.schema))
+        for wave in paced_waves(lots, 1 if self.calls_per_wave else _LOTS_PER_WAVE):
+            nearby = queue.read_partitions({lot // _LOTS_PER_FOLDER for lot in wave})
+            due = nearby.where(F.col("call_lot").between(wave[0], wave[-1])).drop("call_lot", "call_folder")
+            calls.append(due.repartition(tasks).mapInArrow(caller, calls.schema))
+
+
+def paced_waves(lots: int, largest: int, clock: Callable[[], float] = time.monotonic) -> Iterator[range]:
+    """Ranges that cover all lots, each sized by how long the caller took over the one before.
+
+    Every wave is a Spark job and a set of files, which for a fast model cost far more than its calls.
+    """
+    first, size = 0, 1
+    while first < lots:
+        started = clock()
+        yield range(first, min(first + size, lots))
+        first += size
+        growth = WAVE_SECONDS / max(clock() - started, WAVE_SECONDS / _WAVE_GROWTH)
+        size = max(1, min(int(size * growth), largest))
 
 
 def _caller(chat: Chat, threads: int, columns: pa.Schema) -> Callable[[Batches], Batches]:
