@@ -60,3 +60,17 @@ def test_a_delivery_that_stopped_never_shows_and_an_old_one_may_only_be_repeated
     assert [row.total for row in ledger.read().orderBy("id").collect()] == [3, 2, 2] + [1] * 7
     with pytest.raises(ValueError, match="can't follow"):
         ledger.upsert(ones(spark, 0, 10), 2, added)
+
+
+def test_a_precombined_delivery_is_combined_only_where_its_block_has_rows(spark, ledger):
+    combined = []
+
+    def watched(rows):
+        combined.append(sorted(row.id for row in rows.collect()))
+        return added(rows)
+
+    ledger.upsert(ones(spark, 90, 100), 1, watched, precombined=True)
+    ledger.upsert(ones(spark, 98, 150), 2, watched, precombined=True)
+    assert combined == [[], [98, 98, 99, 99]]
+    totals = dict(ledger.read().select("id", "total").collect())
+    assert totals == {key: 1 + (key in (98, 99)) for key in range(90, 150)}

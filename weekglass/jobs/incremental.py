@@ -69,7 +69,7 @@ class SessionStore:
             return sessions.combine_summaries(summaries).withColumn("block", self._block)
 
         delivered = sessions.summarise_events(events).withColumn("block", self._block)
-        return self._summaries.upsert(delivered, delivery, combined)
+        return self._summaries.upsert(delivered, delivery, combined, precombined=True)
 
     def merge(self, events: DataFrame, delivery: int) -> list[date]:
         """Upsert the sessions, then recount the weeks that they left or joined. Returns those weeks."""

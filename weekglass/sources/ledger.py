@@ -9,17 +9,20 @@ An index of the layers in use is written last. Until then nothing of a delivery
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekglass.sources.scratch import written
 from weekglass.sources.store import Table
 
 Block = tuple
-ROWS_PER_FILE = 1_000_000
+# A task sorts the rows that it writes, so this also bounds its memory.
+ROWS_PER_FILE = 250_000
 _GROWTH = 2
 
 
@@ -60,27 +63,37 @@ class Ledger:
         return self._current([stack for block, stack in self._stacks(self.deliveries()).items() if wanted(block)])
 
     def upsert(
-        self, rows: DataFrame, delivery: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        delivery: int | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        precombined: bool = False,
     ) -> Change:
         """Replace all rows of the delivered keys, by `rows` or by what `combine` makes of the old and the new.
 
         Numbers must rise, and each must always stand for the same rows. A repeat stores nothing. Without
-        a number, the delivery takes the next.
+        a number, the delivery takes the next. If `rows` are `precombined`, so that `combine` would leave them
+        as they are on their own, those of new blocks are spared it.
         """
         finished = self.deliveries()
         delivery = max(finished, default=0) + 1 if delivery is None else delivery
         rows = written(rows.to(self._versions.schema[:-1]), "delivery")
         counts = {tuple(block): count for *block, count in rows.groupBy(*self._blocks).count().collect()}
         stacks = self._stacks([number for number in finished if number < delivery])
+        known = [block for block in counts if stacks[block]]
+        revisions = rows.where(self._lies_in(known)) if precombined else rows
         before, after = None, rows
         if combine:
-            before = self._matched(self._current([stacks[block] for block in counts]), rows, "left_semi")
-            after = combine(before.unionByName(rows))
+            before = self._matched(self._current([stacks[block] for block in known]), revisions, "left_semi")
+            if precombined:
+                after = combine(before.unionByName(revisions)).unionByName(rows.where(~self._lies_in(known)))
+            else:
+                after = combine(before.unionByName(rows))
         if counts and delivery not in finished:
             if finished and delivery < finished[-1]:
                 raise ValueError(f"Delivery {delivery} can't follow delivery {finished[-1]}")
             absorbed = [_push(stacks[block], Layer(block, delivery, count)) for block, count in counts.items()]
-            layers = self._matched(self._current(absorbed), rows, "left_anti").unionByName(after)
+            layers = self._matched(self._current(absorbed), revisions, "left_anti").unionByName(after)
             self._write(layers.withColumn("delivery", F.lit(delivery)), [stacks[block][-1].rows for block in counts])
             self._commit(stacks, delivery)
         return Change(before, after)
@@ -93,6 +106,11 @@ class Ledger:
             stacks[tuple(block)].append(Layer(tuple(block), delivery, rows))
         return stacks
 
+    def _lies_in(self, blocks: list[Block]) -> Column:
+        """True for all rows of these blocks; with several block columns, also for other mixes of their values."""
+        tests = (F.col(name).isin(*{block[place] for block in blocks}) for place, name in enumerate(self._blocks))
+        return F.coalesce(reduce(and_, tests), F.lit(True)) if blocks else F.lit(False)
+
     def _write(self, layers: DataFrame, sizes: list[int]) -> None:
         """Many small layers are written side by side, and a large one by several tasks."""
         cores = layers.sparkSession.sparkContext.defaultParallelism
