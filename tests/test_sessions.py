@@ -8,7 +8,7 @@ import pytest
 from tests.support.builders import event, frame
 from tests.support.compare import assert_same_rows, rows_of
 from weekglass.jobs.ingest import ShardLoader
-from weekglass.operators.sessions import build_sessions
+from weekglass.operators.sessions import build_sessions, summarise_events
 from weekglass.sources.inputs import read_events
 from weekglass.sources.shards import parse_lines
 
@@ -99,3 +99,24 @@ def test_a_corrected_shard_replaces_all_that_it_brought_before(spark, tmp_path):
         ("b", "20201102"),
     ]
     assert loader.quarantine.read().isEmpty()
+
+
+def test_earliest_values_are_found_without_a_struct_per_event(spark, capsys):
+    contests = [
+        [(-1, "z"), (0, "a")],
+        [(0, ""), (0, "a"), (-5, None)],
+        [(255, "z"), (256, "a")],
+        [(7, "\uffff"), (7, "\U0001f600")],
+        [(None, "z"), (-(2**55), "a")],
+        [(-(2**55), "z"), (2**55, "a")],
+    ]
+    rows = [
+        event(session=number, event_timestamp=moment, params=[("source", source)])
+        for number, contest in enumerate(contests)
+        for moment, source in reversed(contest)
+    ]
+    summaries = summarise_events(frame(spark, "web_events", rows))
+    found = summaries.orderBy("session_id").selectExpr("unix_micros(source.at)", "source.value", "medium").collect()
+    assert found == [(*contest[0], None) for contest in contests]
+    summaries.explain()
+    assert "min(struct(" not in capsys.readouterr().out

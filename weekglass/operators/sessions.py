@@ -17,7 +17,6 @@ from weekglass.functions.events import (
     session_key,
     string_parameter,
 )
-from weekglass.functions.measures import earliest
 
 SESSIONS = """
     session_key string, user_pseudo_id string, session_date date, session_start_ts timestamp,
@@ -69,6 +68,14 @@ SUMMARIES = ", ".join(
     for name, kind in {"user_pseudo_id": "string", "session_id": "bigint", **_MINIMUMS, **_SUMS}.items()
 )
 
+# Nine bytes that sort like the event's time: whether it is known, then its microseconds with the sign bit flipped.
+_SIGN_BIT = "shiftleft(1L, 63)"
+_STAMP = f"unhex(coalesce('01' || lpad(hex(unix_micros(event_ts) ^ {_SIGN_BIT}), 16, '0'), repeat('00', 9)))"
+_STAMPED_AT = f"""if(
+    substr({{0}}, 1, 1) = x'00', NULL, timestamp_micros(bigint(conv(hex(substr({{0}}, 2, 8)), 16, -10)) ^ {_SIGN_BIT})
+) AS at"""
+_STAMPED_VALUE = "string(substr({0}, 10)) AS value"
+
 
 def flatten_parameters(events: DataFrame, *extra_columns: Column | str) -> DataFrame:
     """One row per event, with the parameters that the models use as typed columns."""
@@ -86,7 +93,7 @@ def flatten_parameters(events: DataFrame, *extra_columns: Column | str) -> DataF
 
 def build_sessions(events: DataFrame) -> DataFrame:
     """One row per user and session id, with traffic source, landing page, funnel flags and revenue."""
-    return finish_sessions(summarise_events(events))
+    return finish_sessions(_unstamped(_stamped_summaries(events), _STAMPED_VALUE))
 
 
 def session_events(events: DataFrame) -> DataFrame:
@@ -114,14 +121,26 @@ def session_events(events: DataFrame) -> DataFrame:
 
 def summarise_events(events: DataFrame) -> DataFrame:
     """One summary per session among these events."""
+    return _unstamped(_stamped_summaries(events), _STAMPED_AT, _STAMPED_VALUE)
+
+
+def _unstamped(summaries: DataFrame, *members: str) -> DataFrame:
+    """Turn the stamped values into structs of these members."""
+    parts = f"if({{0}} IS NULL, NULL, struct({', '.join(members)}))"
+    return summaries.withColumns({name: F.expr(parts.format(name)) for name in _EARLIEST})
+
+
+def _stamped_summaries(events: DataFrame) -> DataFrame:
+    """Summaries whose earliest values are bytes behind a stamp. A struct's minimum is copied for every event."""
     return (
         session_events(events)
+        .withColumn("stamp", F.expr(_STAMP))
         .groupBy(*SESSION_IDENTITY)
         .agg(
             F.min("event_date").alias("session_date"),
             F.min("event_ts").alias("session_start_ts"),
             F.min("ga_session_number").alias("session_number"),
-            *(earliest(name, "event_ts").alias(name) for name in _EARLIEST),
+            *(F.expr(f"min(concat(stamp, binary({name}))) AS {name}") for name in _EARLIEST),
             F.count("*").alias("events"),
             *(F.expr(f"count_if(event_name = '{event}') AS {name}") for name, event in _EVENT_COUNTS.items()),
             F.expr("count_if(session_engaged = '1') AS engaged_events"),
