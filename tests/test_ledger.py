@@ -74,3 +74,12 @@ def test_a_precombined_delivery_is_combined_only_where_its_block_has_rows(spark,
     assert combined == [[], [98, 98, 99, 99]]
     totals = dict(ledger.read().select("id", "total").collect())
     assert totals == {key: 1 + (key in (98, 99)) for key in range(90, 150)}
+
+
+def test_three_layers_are_read_with_one_join_in_which_null_keys_match(spark, ledger, capsys):
+    for delivery, end in ((1, 90), (2, 20), (3, 3)):
+        ledger.upsert(ones(spark, 0, end).withColumns({"id": F.nullifzero("id"), "total": F.lit(delivery)}), delivery)
+    ledger.read().explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    expected = [(key or None, 1 + (key < 20) + (key < 3)) for key in range(90)]
+    assert ledger.read().orderBy("id").select("id", "total").collect() == expected

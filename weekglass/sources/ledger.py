@@ -47,7 +47,7 @@ class Ledger:
     def __init__(
         self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str], blocks: Sequence[str]
     ):
-        self._key, self._blocks = F.struct(*key), tuple(blocks)
+        self._key, self._blocks = tuple(key), tuple(blocks)
         versions = f"{columns}, delivery bigint"
         self._versions = Table(spark, folder, name, versions, (*blocks, "delivery"), rebalance=False)
         block = ", ".join(f"{each} {self._versions.schema[each].dataType.simpleString()}" for each in blocks)
@@ -115,7 +115,7 @@ class Ledger:
         """Many small layers are written side by side, and a large one by several tasks."""
         cores = layers.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(len(sizes), cores), sum(sizes) // ROWS_PER_FILE + 1)
-        file = F.pmod(F.xxhash64(self._key), F.lit(max(sizes) // ROWS_PER_FILE + 1))
+        file = F.pmod(F.xxhash64(*self._key), F.lit(max(sizes) // ROWS_PER_FILE + 1))
         self._versions.upsert_partitions(layers.repartition(tasks, *self._blocks, file))
 
     def _commit(self, stacks: dict[Block, list[Layer]], delivery: int) -> None:
@@ -124,24 +124,24 @@ class Ledger:
         self._index.upsert_partitions(self._index.spark.createDataFrame(index))
 
     def _current(self, stacks: list[list[Layer]]) -> DataFrame:
-        """The bottom layers, which hold most rows, are only filtered by the keys of those above."""
-        bottom = [stack[0] for stack in stacks if stack]
-        upper = [layer for stack in stacks for layer in stack[1:]]
-        rows = self._load(bottom).drop("delivery")
-        if not upper:
-            return rows
-        versions = self._load(upper).withColumn("ledger_key", self._key)
-        last = versions.groupBy("ledger_key").agg(F.max("delivery").alias("delivery"))
-        newest = versions.join(last, ["ledger_key", "delivery"], "left_semi").select(rows.columns)
-        return self._matched(rows, versions, "left_anti").unionByName(newest)
+        """The top layers count whole. Those under them lose the keys that a later delivery has."""
+        rows = self._load([stack[-1] for stack in stacks if stack])
+        if covered := [layer for stack in stacks for layer in stack[:-1]]:
+            upper = self._load([layer for stack in stacks for layer in stack[1:]])
+            rows = rows.unionByName(self._matched(self._load(covered), upper, "left_anti", only_later=True))
+        return rows.drop("delivery")
 
     def _load(self, layers: list[Layer]) -> DataFrame:
         return self._versions.read_folders([(*layer.block, layer.delivery) for layer in layers])
 
-    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Keys are compared as structs, in which nulls are equal."""
-        keys = others.select(self._key.alias("ledger_key"))
-        return rows.withColumn("ledger_key", self._key).join(keys, "ledger_key", how).drop("ledger_key")
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str, only_later: bool = False) -> DataFrame:
+        """Nulls are equal in keys. Their hash comes first, so that the join's sorts compare plain numbers."""
+        theirs = {name: f"ledger_{name}" for name in others.columns}
+        tests = [F.xxhash64(*self._key) == F.xxhash64(*map(theirs.get, self._key))]
+        tests += [F.col(name).eqNullSafe(F.col(theirs[name])) for name in self._key]
+        if only_later:
+            tests.append(F.col("delivery") < F.col(theirs["delivery"]))
+        return rows.join(others.withColumnsRenamed(theirs), tests, how)
 
 
 def _push(stack: list[Layer], layer: Layer) -> list[Layer]:
