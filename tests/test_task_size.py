@@ -46,6 +46,7 @@ def test_the_callers_own_settings_still_apply(busy, export, setting, size):
     "name",
     [
         "complete_weeks",
+        "stg_sessions",
     ],
 )
 def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
