@@ -47,6 +47,7 @@ def test_the_callers_own_settings_still_apply(busy, export, setting, size):
     [
         "complete_weeks",
         "stg_sessions",
+        "data_quality_notes",
     ],
 )
 def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
