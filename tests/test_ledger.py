@@ -83,3 +83,10 @@ def test_three_layers_are_read_with_one_join_in_which_null_keys_match(spark, led
     assert capsys.readouterr().out.count("Join") == 1
     expected = [(key or None, 1 + (key < 20) + (key < 3)) for key in range(90)]
     assert ledger.read().orderBy("id").select("id", "total").collect() == expected
+
+
+def test_reading_a_change_does_not_search_the_table_again(spark, ledger, tmp_path):
+    ledger.upsert(ones(spark, 0, 90), 1, added)
+    before, after = ledger.upsert(ones(spark, 5, 6), 2, added)
+    assert (before.collect(), after.select("id", "total").collect()) == ([(5, 1, 0)], [(5, 2)])
+    assert not [file for file in before.inputFiles() + after.inputFiles() if str(tmp_path) in file]

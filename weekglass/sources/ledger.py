@@ -85,6 +85,8 @@ class Ledger:
         before, after = None, rows
         if combine:
             before = self._matched(self._current([stacks[block] for block in known]), revisions, "left_semi")
+            # The search shuffles whole blocks, which is not to be repeated for each reader.
+            before = written(before, "before") if known else before
             if precombined:
                 after = combine(before.unionByName(revisions)).unionByName(rows.where(~self._lies_in(known)))
             else:
