@@ -49,6 +49,7 @@ def test_the_callers_own_settings_still_apply(busy, export, setting, size):
         "stg_sessions",
         "data_quality_notes",
         "dq_field_completeness",
+        "build_models",
     ],
 )
 def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
