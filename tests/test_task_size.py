@@ -52,6 +52,7 @@ def test_the_callers_own_settings_still_apply(busy, export, setting, size):
         "build_models",
         "mart_weekly_dimensions",
         "approx_weekly_users",
+        "weekly_signals",
     ],
 )
 def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
