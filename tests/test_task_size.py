@@ -54,6 +54,7 @@ def test_the_callers_own_settings_still_apply(busy, export, setting, size):
         "approx_weekly_users",
         "weekly_signals",
         "purchase_propensity",
+        "dim_users",
     ],
 )
 def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
