@@ -130,6 +130,13 @@ def test_a_fast_model_is_asked_everything_once_in_few_waves(spark, tmp_path, mon
     assert appended.count("model_calls") <= 10
 
 
+def test_many_payloads_are_briefed_in_few_waves(spark, tmp_path):
+    payloads = frame(spark, "saved_payloads", [saved(key, document(), site_id=key) for key in range(80)])
+    model = Model(NAME, lambda _, text=GOOD: (text, 0, 0), parallel_calls=1)
+    assert request_briefs(payloads, model, str(tmp_path)).where("status = 'validated'").count() == 80
+    assert len(list(tmp_path.glob("model_calls/*.parquet"))) <= 8
+
+
 def test_waves_follow_the_pace_of_the_model():
     def sizes(seconds_per_lot):
         now, waves = [0], []

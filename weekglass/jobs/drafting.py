@@ -61,7 +61,6 @@ def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int =
         "allowed",
         opening(instructions(), F.col("payload_json")).alias("messages"),
     )
-    started = conversations = written(conversations, "conversations")
 
     attempts = []
     for attempt in range(1, MAX_ATTEMPTS + 1):
@@ -70,7 +69,7 @@ def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int =
             judged = with_verdicts(draft_briefs(spread(attempts[-1].where("failure IS NULL"))))
             complaint = complaint_about(F.struct("outcome", "bad_fields", "invalid"))
             told_why = judged.where(F.col("outcome") != PASSED).withColumn("messages", continued(complaint))
-            conversations = written(told_why.select(*started.columns), "conversations")
+            conversations = told_why.select(*conversations.columns)
 
     columns = f"{BRIEF_REPLIES}, week_start date"
     log = Table(archive.sparkSession, target, "brief_replies.parquet", columns, ("week_start",))
@@ -78,7 +77,8 @@ def request_briefs(archive: DataFrame, model: Model, target: str, run_no: int =
     received = asked.where("failure IS NULL").withColumn("reply_id", F.xxhash64(*RUN, "attempt"))
     received = received.select(*log.schema.names)
     log.upsert_rows(received, RUN)
-    runs = resolve_runs(received, archive).unionByName(_never_answered(started, received), allowMissingColumns=True)
+    unanswered = _never_answered(attempts[0], received)
+    runs = resolve_runs(received, archive).unionByName(unanswered, allowMissingColumns=True)
     failures = asked.where("failure IS NOT NULL").selectExpr("payload_id", "failure AS call_failure")
     return runs.drop("call_failure").join(failures, "payload_id", "left")
 
