@@ -6,6 +6,7 @@ import pytest
 from tests.support.builders import arrow_table, event
 from weekglass.plans.catalogue import QUERIES
 from weekglass.sources.inputs import read_events
+from weekglass.streaming.feeds import merge_batches, read_feed
 
 # Spark counts every file as 4 MB at least, so these stand for an export of 320 MB.
 FILES, TASKS = 80, 10
@@ -66,3 +67,16 @@ def test_sessions_are_built_from_small_shares_of_the_export(busy, export, name):
         context.setLocalProperty("spark.jobGroup.id", None)
     stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
     assert TASKS in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
+
+
+def test_a_stream_of_events_is_cut_as_finely_and_runs_in_the_callers_session(busy, export, tmp_path):
+    batches = []
+
+    def note(batch, _):
+        batches.append((batch.rdd.getNumPartitions(), batch.count()))
+
+    feed = read_feed(busy, "web_events", f"{export}/web_events.parquet")
+    assert feed.sparkSession is busy
+    merge_batches(feed, note, str(tmp_path), "events", None).awaitTermination()
+    assert batches == [(TASKS, FILES)]
+    assert not busy.catalog.listTables("global_temp")

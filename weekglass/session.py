@@ -1,5 +1,7 @@
 """The Spark session that the command line uses, and a way to run independent jobs side by side."""
 
+import re
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -7,7 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -43,6 +45,25 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return session
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes of a setting that Spark spells like 128m or 134217728b."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session. A union belongs to that of its first part, which the optimiser drops."""
+    if not rows.isStreaming:
+        return spark.sql("VALUES (0)").where("false").select().unionByName(rows, allowMissingColumns=True)
+    # A stream can't be united with a table, but every session sees a global view.
+    view = f"weekglass_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that no executor idles while one of them finishes.
 

@@ -1,13 +1,13 @@
 """The input tables. A data folder holds each of them as NAME.parquet, a file or a folder of files."""
 
-import re
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekglass.session import with_settings
+from weekglass.session import handed_to, size_setting, with_settings
 from weekglass.sources.schemas import INPUTS
 
 # To build sessions a task sorts its events, which then take over ten times their size on disk.
@@ -27,21 +27,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     def opened_by(session: SparkSession) -> DataFrame:
         return session.read.schema(schema).parquet(input_path(data_dir, name)).select(*schema.names)
 
-    if name != "web_events" or _in_bytes(spark.conf.get(_BYTES_PER_TASK)) <= EVENT_BYTES_PER_TASK:
-        return opened_by(spark)
-    # Files are split by the settings of the session that opened them, so the caller's other reads keep their size.
-    return _handed_to(spark, opened_by(with_settings(spark, {_BYTES_PER_TASK: str(EVENT_BYTES_PER_TASK)})))
-
+    return open_input(spark, name, opened_by)
 
-def _in_bytes(size: str) -> int:
-    """A size as Spark's settings spell it, such as 128m or 134217728b."""
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
-    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
-
-def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The same rows in another session. A union belongs to that of its first part, which the optimiser drops."""
-    return spark.sql("VALUES (0)").where("false").select().unionByName(rows, allowMissingColumns=True)
+def open_input(spark: SparkSession, name: str, opened_by: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Open the files of an input, as a table or a stream, so that a task gets a bounded share of the events."""
+    if name != "web_events" or size_setting(spark, _BYTES_PER_TASK) <= EVENT_BYTES_PER_TASK:
+        return opened_by(spark)
+    # Files are split by the settings of the session that opened them, so the caller's other reads keep their size.
+    return handed_to(spark, opened_by(with_settings(spark, {_BYTES_PER_TASK: str(EVENT_BYTES_PER_TASK)})))
 
 
 def read_events(

@@ -5,13 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weekglass.sources.inputs import open_input
 from weekglass.sources.schemas import INPUTS
 
 
 def read_feed(spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive under `inbox`, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+
+    def opened_by(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+
+    return open_input(spark, table, opened_by)
 
 
 def writer_for(stream: DataFrame, target: str, name: str, every: str | None) -> DataStreamWriter:
