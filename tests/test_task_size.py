@@ -1,5 +1,7 @@
 """A task gets a bounded share of the event export. The rows are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -80,3 +82,19 @@ def test_a_stream_of_events_is_cut_as_finely_and_runs_in_the_callers_session(bus
     merge_batches(feed, note, str(tmp_path), "events", None).awaitTermination()
     assert batches == [(TASKS, FILES)]
     assert not busy.catalog.listTables("global_temp")
+
+
+@pytest.mark.parametrize(("name", "period"), [("mart_weekly_dimensions", "week_start"), ("mart_daily_metrics", "date")])
+def test_users_are_counted_in_more_tasks_as_the_export_grows(busy, tmp_path, monkeypatch, capsys, name, period):
+    folder = tmp_path / "web_events.parquet"
+    folder.mkdir()
+    monkeypatch.setattr("weekglass.sources.spread.BYTES_PER_SHARE", 10, raising=False)
+    tasks = []
+    for user in "ab":
+        pq.write_table(arrow_table("web_events", [event(user=user)]), folder / f"{user}.parquet")
+        QUERIES[name](busy, str(tmp_path)).explain()
+        shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\)", capsys.readouterr().out)
+        ((keys, count),) = (each for each in shuffles if f"{period}#" in each[0] and "user_pseudo_id#" in each[0])
+        assert re.findall(r"(\w+)#", keys) == [period, "user_pseudo_id"]
+        tasks.append(int(count))
+    assert tasks[1] == pytest.approx(2 * tasks[0], abs=2)

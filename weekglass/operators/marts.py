@@ -10,6 +10,7 @@ from weekglass.functions.dates import export_day, week_of, weekday_bit
 from weekglass.functions.measures import cents, earliest, money_sum
 from weekglass.functions.text import NOT_SET
 from weekglass.sources.schemas import TRAFFIC_MEASURES
+from weekglass.sources.spread import in_shares
 
 USERS = """
     user_pseudo_id string, first_seen date, last_seen date, sessions bigint, purchases bigint, revenue double,
@@ -64,12 +65,18 @@ def build_users(sessions: DataFrame) -> DataFrame:
 def build_daily_metrics(sessions: DataFrame) -> DataFrame:
     """Traffic, funnel and revenue per day, source, medium, campaign, device and country."""
     keys = ("date", "source", "medium", "campaign", "device", "country")
-    return _traffic(sessions.withColumn("date", F.col("session_date")), keys).drop("days_in_data")
+    days = in_shares(sessions.withColumn("date", F.col("session_date")), "date", "user_pseudo_id")
+    return _traffic(days, keys).drop("days_in_data")
 
 
 def build_weekly_segments(sessions: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The long weekly table: one row per week for the whole business and for each of its segments."""
-    return _traffic(by_segment(with_week(sessions, "session_date"), dimensions), ("week_start", *SEGMENT))
+    """The long weekly table: one row per week for the whole business and for each of its segments.
+
+    Sessions are shuffled by week and user before they are copied for each dimension. So the copies never
+    leave their task, and it counts a bounded share of the users.
+    """
+    weeks = in_shares(with_week(sessions, "session_date"), "week_start", "user_pseudo_id")
+    return _traffic(by_segment(weeks, dimensions), ("week_start", *SEGMENT))
 
 
 def with_week(rows: DataFrame, day: str) -> DataFrame:

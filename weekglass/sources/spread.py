@@ -1,10 +1,12 @@
-"""Keeping all cores busy on an input that is small in bytes but costly to parse."""
+"""Sizing tasks for work that takes far more time or memory than its compressed bytes suggest."""
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = 16 << 20
+# A table of every user in every segment takes up to forty times the size of their sessions on disk.
+BYTES_PER_SHARE = 4 << 20
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -18,8 +20,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
+    return rows.repartition(cores, *keys) if _bytes_of(spark, files) <= SMALL_INPUT_BYTES else rows
+
+
+def in_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` so that a larger input makes more tasks and not larger ones. Spark won't merge them."""
+    return rows.repartition(_shares(rows), *keys)
+
+
+def _shares(rows: DataFrame) -> int:
+    """How many tasks the files behind `rows` call for. Rows that come from no files follow the session's setting."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not files:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, _bytes_of(spark, files) // BYTES_PER_SHARE + 1)
+
+
+def _bytes_of(spark: SparkSession, files: list[str]) -> int:
     sizes = spark.read.format("binaryFile").load([_literal(file) for file in files]).select("length").collect()
-    return rows.repartition(cores, *keys) if sum(size for (size,) in sizes) <= SMALL_INPUT_BYTES else rows
+    return sum(size for (size,) in sizes)
 
 
 def _literal(uri: str) -> str:
