@@ -98,3 +98,25 @@ def test_users_are_counted_in_more_tasks_as_the_export_grows(busy, tmp_path, mon
         assert re.findall(r"(\w+)#", keys) == [period, "user_pseudo_id"]
         tasks.append(int(count))
     assert tasks[1] == pytest.approx(2 * tasks[0], abs=2)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_models",
+    ],
+)
+def test_too_few_shuffle_partitions_do_not_put_all_sessions_in_one_task(busy, export, name):
+    busy.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    busy.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    settings = busy.conf.getAll
+    context, tracker, group = busy.sparkContext, busy.sparkContext.statusTracker(), f"shuffles of {name}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert QUERIES[name](busy, export).sparkSession is busy
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sorted(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    steps = [list(map(tracker.getStageInfo, stages)) for stages in jobs if len(stages) == 2]
+    assert max(after.numTasks for scan, after in steps if scan and after and scan.numTasks == TASKS) > 1
+    assert busy.conf.getAll == settings

@@ -1,5 +1,6 @@
 """Building the seven analytics tables from the raw export."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from weekglass.session import side_by_side
 from weekglass.sources.inputs import read_events
 from weekglass.sources.schemas import WEEKLY_SEGMENTS
 from weekglass.sources.scratch import checkpointed_together, written
+from weekglass.sources.spread import in_small_tasks
 from weekglass.sources.store import BY_WEEK, Table
 
 _PRODUCT_DAYS = f"{marts.PRODUCT_DAYS}, week_start date"
@@ -43,13 +45,14 @@ class Warehouse:
         """
         if self._week_days.exists():
             self._week_days.replace(self._week_days.empty())
+        events = in_small_tasks(events)
         side_by_side(
             self.spark,
             lambda: self.sessions.replace(sessions.build_sessions(events)),
             lambda: self.orders.replace(sessions.build_orders(events)),
             lambda: self.product_days.replace(_product_days(events)),
         )
-        visits = self.sessions.read()
+        visits = replace(self.sessions, spark=events.sparkSession).read()
         others = (
             lambda: self.users.replace(marts.build_users(visits)),
             lambda: self.daily_metrics.replace(marts.build_daily_metrics(visits)),

@@ -4,9 +4,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekglass.session import handed_to, size_setting, with_settings
+
 SMALL_INPUT_BYTES = 16 << 20
 # A table of every user in every segment takes up to forty times the size of their sessions on disk.
 BYTES_PER_SHARE = 4 << 20
+SMALL_TASK_BYTES = 16 << 20
+_TASK_SIZES = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -28,6 +33,18 @@ def in_shares(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shares(rows), *keys)
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, where every shuffle and every later read is cut into small tasks.
+
+    This is for jobs that store their results. What goes back to the caller is `handed_to` the caller's session.
+    """
+    spark = rows.sparkSession
+    settings = {key: str(min(size_setting(spark, key), SMALL_TASK_BYTES)) for key in _TASK_SIZES}
+    partitions = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    settings[_INITIAL_PARTITIONS] = str(max(int(partitions), _shares(rows)))
+    return handed_to(with_settings(spark, settings), rows)
+
+
 def _shares(rows: DataFrame) -> int:
     """How many tasks the files behind `rows` call for. Rows that come from no files follow the session's setting."""
     spark, files = rows.sparkSession, rows.inputFiles()
