@@ -10,13 +10,14 @@ from weekglass.plans.customers import rfm_users
 from weekglass.plans.models import stg_sessions
 from weekglass.sources.inputs import read_events
 from weekglass.sources.scratch import checkpointed, new_folder
+from weekglass.sources.spread import in_small_tasks
 from weekglass.sources.store import Table
 
 
 def approx_weekly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a user sketch per day and segment, and estimate weekly and four-week users from those."""
     sketches = Table(spark, new_folder(spark, "reach"), "daily_user_sketches", reach.DAILY_SKETCHES)
-    sketches.replace(reach.sketch_days(stg_sessions(spark, data_dir)))
+    sketches.replace(reach.sketch_days(in_small_tasks(stg_sessions(spark, data_dir))))
     return reach.estimate_weekly_users(sketches.read())
 
 
