@@ -105,6 +105,7 @@ def test_users_are_counted_in_more_tasks_as_the_export_grows(busy, tmp_path, mon
     [
         "build_models",
         "approx_weekly_users",
+        "weekly_signals",
     ],
 )
 def test_too_few_shuffle_partitions_do_not_put_all_sessions_in_one_task(busy, export, name):

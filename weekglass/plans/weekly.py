@@ -9,9 +9,11 @@ from weekglass.operators import anomalies, kpis, weeks
 from weekglass.operators.joins import join_weeks
 from weekglass.operators.marts import SEGMENT, TOTAL, build_weekly_segments
 from weekglass.plans.models import complete_weeks, mart_weekly_dimensions, stg_sessions
+from weekglass.session import handed_to
 from weekglass.sources.archive import with_sections
 from weekglass.sources.inputs import read_events, read_input
 from weekglass.sources.scratch import checkpointed, new_folder
+from weekglass.sources.spread import in_small_tasks
 
 
 def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's ranked risks and opportunities, with labels for readers."""
-    signals = anomalies.detect(kpis.as_only_property(checkpointed(mart_weekly_dimensions(spark, data_dir))))
+    segments = checkpointed(in_small_tasks(mart_weekly_dimensions(spark, data_dir)))
+    signals = anomalies.detect(kpis.as_only_property(handed_to(spark, segments)))
     return signals.select(
         "week_start", *SEGMENT, "metric", *anomalies.SIGNAL_FACTS, "metric_label", "change_abs", "in_payload"
     )
