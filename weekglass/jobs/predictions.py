@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from weekglass.learning import propensity, value
 from weekglass.learning.classifier import cutoff_day
 from weekglass.operators.sessions import build_sessions
+from weekglass.session import handed_to
 from weekglass.sources.scratch import checkpointed, written
+from weekglass.sources.spread import in_small_tasks
 from weekglass.sources.store import Table
 
 FORECASTS = "user_pseudo_id string, revenue_before double, actual_revenue double, predicted_revenue double"
@@ -15,11 +17,12 @@ FORECASTS = "user_pseudo_id string, revenue_before double, actual_revenue double
 
 def score_recent_sessions(events: DataFrame, target: str) -> DataFrame:
     """Learn purchase propensity up to the cutoff, and score the sessions of the last four weeks."""
-    known = build_sessions(events.where("user_pseudo_id IS NOT NULL"))
+    known = build_sessions(in_small_tasks(events).where("user_pseudo_id IS NOT NULL"))
     recent = (F.col("session_date") > cutoff_day(events)).alias("recent")
     sessions = written(known.select(*propensity.SESSION_COLUMNS, recent), "sessions")
     model = _stored(propensity.train(sessions.where("NOT recent")), f"{target}/propensity_model")
-    return propensity.score(model, propensity.with_features(sessions).where("recent"))
+    scores = written(propensity.score(model, propensity.with_features(sessions).where("recent")), "scores")
+    return handed_to(events.sparkSession, scores)
 
 
 def forecast_customer_value(events: DataFrame, target: str) -> DataFrame:
